@@ -1,0 +1,124 @@
+"""Following links over any number of steps: connected components, and the roots of a forest."""
+
+import itertools
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from devicetrail.plans.joins import join_lookup
+from devicetrail.plans.scratch import materialize, materialize_counting
+
+# Tasks receive this module's functions whole, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+NODES_PER_TASK = 500_000
+
+
+def connected_components(links: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
+    """Turn ``(left, right)`` links into ``(node, component)``; a component is named by a member.
+
+    Each pass contracts the links of every partition to stars around local roots. A node that
+    got several roots proves these connected, and only such links between roots enter the next
+    pass. Links are dealt out by both ends, so a hub's links are shared among all tasks.
+    """
+    levels = []
+    for pass_no in itertools.count():
+        contested = F.size("roots") > 1
+        level, open_nodes = materialize_counting(_local_roots(links, pass_no), contested)
+        levels.append(level.select("node", F.col("roots")[0].alias("component")))
+        if not open_nodes:
+            break
+        other_roots = F.slice("roots", 2, F.size("roots"))
+        links = (
+            level.where(contested)
+            .select(F.col("roots")[0].alias("left"), F.explode(other_roots).alias("right"))
+            .distinct()
+            .repartition(math.ceil(open_nodes / nodes_per_task), "left", "right")
+        )
+
+    components = levels.pop()
+    for level in reversed(levels):
+        merged = join_lookup(level, components.toDF("component", "merged_into"), "component")
+        components = materialize(
+            merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        )
+    return components
+
+
+def _local_roots(links: DataFrame, seed: int) -> DataFrame:
+    """Each node with the roots that it has in the partitions, at most one from each, best first.
+
+    Roots are chosen by a hash that changes from pass to pass; by name, a chain of consecutive
+    addresses would lose only one node in each.
+    """
+    node_type = links.schema["left"].dataType.simpleString()
+    ranked = links.select(
+        "left",
+        "right",
+        F.xxhash64("left", F.lit(seed)).alias("left_rank"),
+        F.xxhash64("right", F.lit(seed)).alias("right_rank"),
+    )
+    stars = ranked.mapInArrow(_contract_partition, f"node {node_type}, root {node_type}")
+    ranked_root = F.struct(F.xxhash64("root", F.lit(seed)), "root")
+    return stars.groupBy("node").agg(F.sort_array(F.collect_set(ranked_root))["root"].alias("roots"))
+
+
+def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair each node of a partition's links with the lowest-ranked node that it reaches there."""
+    batches = list(batches)
+    if not batches:
+        return
+    links = pa.Table.from_batches(batches)
+    ends = pa.concat_arrays(links["left"].chunks + links["right"].chunks).dictionary_encode()
+    end_ranks = np.concatenate([links["left_rank"], links["right_rank"]])
+
+    ranks = np.empty(len(ends.dictionary), dtype=np.int64)
+    ranks[ends.indices] = end_ranks
+    by_rank = np.argsort(ranks)
+    nodes = ends.dictionary.take(by_rank)
+    left, right = np.split(np.argsort(by_rank)[ends.indices], 2)
+    roots = _lowest_reachable(len(nodes), left, right)
+    yield pa.RecordBatch.from_arrays([nodes, nodes.take(roots)], ["node", "root"])
+
+
+def _lowest_reachable(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find on whole arrays: hook each root under its lowest neighbour, then flatten."""
+    roots = np.arange(node_count)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(flatter := roots[roots], roots):
+            roots = flatter
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
+def forest_roots(parents: DataFrame) -> DataFrame:
+    """Turn ``(node, parent)`` links without cycles into ``(node, root, depth)``.
+
+    Every pass doubles how far a node has climbed, so a chain of a million links takes twenty.
+    Nodes that have reached their root are not written again.
+    """
+    climbing = parents.select(
+        "node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done")
+    )
+    arrived = climbing.limit(0)
+    while True:
+        above = climbing.unionByName(arrived).toDF("root", "next_root", "next_depth", "next_done")
+        climbed = join_lookup(climbing, above, "root").select(
+            "node",
+            F.coalesce("next_root", "root").alias("root"),
+            (F.col("depth") + F.zeroifnull("next_depth")).alias("depth"),
+            F.coalesce("next_done", F.lit(True)).alias("done"),
+        )
+        climbed, still_climbing = materialize_counting(climbed, ~F.col("done"))
+        arrived = arrived.unionByName(climbed.where("done"))
+        climbing = climbed.where(~F.col("done"))
+        if not still_climbing:
+            return arrived.drop("done")
