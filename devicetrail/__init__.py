@@ -1,3 +1,11 @@
 """Device detection and analytics for HTTP traffic, on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks receive the few Python functions that they run whole, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

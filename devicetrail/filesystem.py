@@ -1,13 +1,15 @@
 """Paths on whatever file system the Spark session reaches: local, HDFS or a cloud store.
 
-Nothing here can overwrite or delete a path that the caller names. Only a ``PrivateLocation``,
-whose name this process made up, can be removed.
+Nothing here can delete a path that the caller names. Only a ``PrivateLocation``, whose name this
+process made up, can be removed.
 """
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -15,13 +17,24 @@ class Location:
     """A file or folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        if not str(path).strip():
+            raise ValueError("a location needs a path")
         self.spark = spark
         self.path = str(path)
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @cached_property
+    def _hadoop_path(self):
+        return self._hadoop_class("Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 
     @property
     def name(self) -> str:
@@ -32,36 +45,57 @@ class Location:
         qualified = self._fs.makeQualified(self._hadoop_path)
         return Location(self.spark, qualified.getParent().toString())
 
+    def for_tasks(self) -> tuple[pyarrow.fs.FileSystem, str]:
+        """The file system and the path through which Python tasks reach this location."""
+        uri = self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
+        return pyarrow.fs.FileSystem.from_uri(uri)
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._hadoop_path)
+
     def require(self) -> "Location":
         """This location, after checking that it exists."""
         if not self.exists():
             raise FileNotFoundError(f"{self.path} does not exist")
         return self
 
+    def names(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._entries()]
+
+    def empty_files(self) -> list[str]:
+        """The names of the empty files here, apart from hidden ones such as ``_SUCCESS``."""
+        empty = (entry for entry in self._entries() if entry.getLen() == 0 and entry.isFile())
+        names = (entry.getPath().getName() for entry in empty)
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def modification_times(self) -> dict[str, float]:
-        """The entries of this folder with their modification times, in epoch seconds."""
-        if not self.exists():
-            return {}
+        """The names in this folder with their modification times, in epoch seconds."""
         return {
             entry.getPath().getName(): entry.getModificationTime() / 1000
-            for entry in self._fs.listStatus(self._hadoop_path)
+            for entry in self._entries()
         }
 
-    def partition_values(self, column: str) -> list[str]:
-        """The values of the subfolders named ``column=value``."""
+    def numbers(self, column: str) -> list[int]:
+        """The numbers of the subfolders named ``column=number``, ascending."""
         prefix = f"{column}="
-        names = self.modification_times()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        numbered = (name for name in self.names() if name.startswith(prefix))
+        return sorted(int(name.removeprefix(prefix)) for name in numbered)
+
+    def _entries(self) -> list:
+        return list(self._fs.listStatus(self._hadoop_path)) if self.exists() else []
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
-    def rename_to(self, target: "Location") -> None:
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder to a path that is still free."""
         if target.exists():
             raise FileExistsError(f"{target.path} already exists")
+        target.parent.make_folder()
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
@@ -71,12 +105,27 @@ class Location:
 
 
 class PrivateLocation(Location):
-    """A path that this process named itself, so that it holds nobody else's data."""
+    """A path that holds only what this process wrote."""
 
     def touch(self) -> None:
         """Write an empty file here, or write it anew."""
         self._fs.create(self._hadoop_path, True).close()
 
+    def publish_as(self, target: Location) -> "PrivateLocation":
+        """Move to a free path, and remain removable there."""
+        self.move_to(target)
+        return PrivateLocation(self.spark, target.path)
+
+    def replace_file(self, target: Location) -> None:
+        """Make this file the new content of ``target`` in one step. A folder is never replaced."""
+        rename_option = self._hadoop_class("Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename_option, 1)
+        options[0] = rename_option.OVERWRITE
+        files = self._hadoop_class("FileContext").getFileContext(
+            self._fs.getUri(), self._fs.getConf()
+        )
+        files.rename(self._hadoop_path, target._hadoop_path, options)
+
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path, True)
 
@@ -84,19 +133,25 @@ class PrivateLocation(Location):
         self._fs.deleteOnExit(self._hadoop_path)
 
 
+@contextmanager
+def drafting(folder: Location) -> Iterator[PrivateLocation]:
+    """Yield a path in ``folder`` that readers ignore; whatever is left there is removed."""
+    draft = folder.private_child("_draft")
+    try:
+        yield draft
+    finally:
+        draft.remove()
+
+
 @contextmanager
 def publishing(target: Location) -> Iterator[PrivateLocation]:
-    """Yield a hidden folder to fill, and rename it to ``target`` if the block succeeds.
+    """Yield a draft folder to fill, and rename it to ``target`` if the block succeeds.
 
     Readers see all of the output or none of it, wherever the writer stops. Like Spark's
     streaming checkpoints, this needs a file system whose rename is atomic.
     """
     if target.exists():
         raise FileExistsError(f"{target.path} already exists")
-    draft = target.parent.private_child("_draft")
-    try:
+    with drafting(target.parent) as draft:
         yield draft
-        draft.rename_to(target)
-    except BaseException:
-        draft.remove()
-        raise
+        draft.move_to(target)

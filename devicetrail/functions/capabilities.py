@@ -1,11 +1,12 @@
 """Device capabilities: their names, their types and the device that stands for "unknown"."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from devicetrail.functions.text import digits_to_int, non_empty
+from devicetrail.functions.text import digits_to_int, equals_ignoring_case, non_empty
 
 # The capabilities that nearly every answer has. A catalog may hold any others, as text.
 TEXT_CAPABILITIES = (
@@ -41,8 +42,11 @@ GENERIC_DEVICE = {
 
 
 def with_device_id(names: Iterable[str]) -> list[str]:
-    """The capability names without repeats, led by ``device_id``."""
-    return list(dict.fromkeys(["device_id", *names]))
+    """The capability names without repeats, led by ``device_id``. Each must suit a column."""
+    names = list(dict.fromkeys(["device_id", *names]))
+    if unusable := [name for name in names if not re.fullmatch("[a-z][a-z0-9_]*", name)]:
+        raise ValueError(f"capability names must be in lower snake case: {unusable}")
+    return names
 
 
 def generic_capabilities() -> Column:
@@ -53,8 +57,8 @@ def generic_capabilities() -> Column:
 def typed_capability(name: str, text: Column) -> Column:
     """Flags as booleans and resolutions as integers, null if unreadable; the rest stays text."""
     if name in FLAG_CAPABILITIES:
-        word = F.lower(text)
-        return F.when(word == "true", True).when(word == "false", False)
+        is_true, is_false = (equals_ignoring_case(text, word) for word in ("true", "false"))
+        return F.when(is_true, True).when(is_false, False)
     if name in RESOLUTION_CAPABILITIES:
         return digits_to_int(text)
     return text

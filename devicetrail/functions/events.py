@@ -1,8 +1,12 @@
 """Expressions over playback events, as JSON text and in the typed layout."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from devicetrail.functions.expressions import bind
+from devicetrail.functions.headers import DEVICE_HEADERS, LONG_ALLOW_LIST
 from devicetrail.functions.text import BYTE_ORDER_MARK, first_non_empty, without_prefix
 from devicetrail.functions.times import add_seconds
 
@@ -40,6 +44,7 @@ PLAY_FAILURE = "VIDEO_FAILURE"
 # Seconds that a record may take to reach us before it counts as late.
 ARRIVAL_DELAY = 300
 
+_HIDDEN_ADDRESS = "unknown"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -59,24 +64,27 @@ def parse_event_array(text: Column) -> Column:
         ends_there = F.get(F.get(frame, 1), 0)["end"] == end_mark
         return F.when(ends_there & F.forall(events, F.isnotnull), events)
 
-    # Passing the parsed value through a lambda binds it to a name, so it is parsed only once.
-    return F.get(F.transform(F.array(parsed), checked), 0)
+    return bind(parsed, checked)
 
 
-def typed_device_agent() -> Column:
-    """The agent that names a typed event's device: a side header if sent, else the user agent."""
-    return first_non_empty("x_operamini_phone_ua", "x_ucbrowser_device_ua", "user_agent")
+def typed_device_agent(allow_list: Sequence[str] = LONG_ALLOW_LIST) -> Column:
+    """The agent that names a typed event's device, among the headers on the allow-list."""
+    allowed = {key.lower(): column for column, key in TYPED_KEYS.items() if key in allow_list}
+    best_first = map(str.lower, DEVICE_HEADERS)
+    return first_non_empty(*(allowed[name] for name in best_first if name in allowed))
 
 
 def address_list() -> Column:
     """The addresses in ``x_forwarded_for``, the client's first."""
-    entries = F.split(F.trim("x_forwarded_for"), " *, *")
-    return F.array_remove(F.array_remove(entries, ""), "unknown")
+    entries = F.split(F.regexp_replace(F.trim("x_forwarded_for"), " *, *", ","), ",")
+    return F.array_remove(F.array_remove(entries, ""), _HIDDEN_ADDRESS)
 
 
 def client_address() -> Column:
     """The first address in ``x_forwarded_for``, else null."""
-    return F.get(address_list(), 0)
+    first_entry = F.trim(F.substring_index("x_forwarded_for", ",", 1))
+    is_address = ~first_entry.isin("", _HIDDEN_ADDRESS)
+    return F.when(is_address, first_entry).otherwise(F.get(address_list(), 0))
 
 
 def is_play() -> Column:

@@ -7,6 +7,8 @@ it can hold a name twice, which real requests do; the last one then counts.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from devicetrail.functions.expressions import bind
+
 HEADER_LIST = "array<struct<header_name: string, header_value: string>>"
 
 # The headers that name a device, best first. Proxy browsers send their own User-Agent and pass
@@ -31,18 +33,39 @@ def header(name: Column, value: Column) -> Column:
     return F.struct(name.alias("header_name"), value.alias("header_value"))
 
 
-def value_of(name: Column | str, names: Column, values: Column) -> Column:
-    """The value at the place where ``name`` first stands in ``names``, else null."""
-    return F.get(values, (F.array_position(names, name) - 1).cast("int"))
+def last_per_name(headers: Column) -> Column:
+    """One entry per name, with its last ``header_value`` and the ``times_sent``.
+
+    Repeats are found by sorting, so a hostile request with thousands of headers stays cheap.
+    """
 
+    def entry(sent: Column, times_sent: Column) -> Column:
+        return header(sent["header_name"], sent["header_value"]).withField("times_sent", times_sent)
 
-def last_header(headers: Column, name: Column | str) -> Column:
-    """The value of the last header with exactly this name, else null."""
-    return value_of(name, F.reverse(headers["header_name"]), F.reverse(headers["header_value"]))
+    def with_place(sent: Column, place: Column) -> Column:
+        name, value = sent["header_name"], sent["header_value"]
+        return F.struct(name.alias("header_name"), place, value.alias("header_value"))
 
+    def last_of_each_run(ordered: Column) -> Column:
+        def ends_run(place: Column) -> Column:
+            name, next_name = (F.get(ordered, place + step)["header_name"] for step in (0, 1))
+            return ~name.eqNullSafe(next_name)
 
-def last_per_name(headers: Column) -> Column:
-    """The list with one entry per name, holding that name's last value."""
-    names = F.array_distinct(headers["header_name"])
-    rebuilt = F.transform(names, lambda name: header(name, last_header(headers, name)))
-    return F.when(F.size(names) == F.size(headers), headers).otherwise(rebuilt)
+        def entries(ends: Column) -> Column:
+            return F.transform(
+                ends,
+                lambda end, run: entry(
+                    ordered[end], end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
+                ),
+            )
+
+        return bind(F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), ends_run), entries)
+
+    def reduced(sent: Column) -> Column:
+        has_repeats = F.size(F.array_distinct(sent["header_name"])) < F.size(sent)
+        merged = bind(F.sort_array(F.transform(sent, with_place)), last_of_each_run)
+        return F.when(has_repeats, merged).otherwise(
+            F.transform(sent, lambda only: entry(only, F.lit(1)))
+        )
+
+    return bind(headers, reduced)

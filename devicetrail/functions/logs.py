@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from devicetrail.functions.headers import header
-from devicetrail.functions.text import without_suffix
+from devicetrail.functions.text import non_empty, without_suffix
 
 # The combined log format, and the fields that its groups capture. The ident field is skipped.
 COMBINED_FORMAT = (
@@ -23,17 +23,12 @@ ACCESS_FIELDS = (
 
 # How the combined format writes a time, such as 07/Mar/2025:09:05:00 -0500.
 _LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-_LOG_TIME_SHAPE = r"\A\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
+_LOG_TIME_SHAPE = r"\A\d\d/[A-Z][a-z]{2}/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
 
 # With (?d), only a line feed stops a dot.
 _WHOLE_LINE = rf"(?d)\A{COMBINED_FORMAT}\z"
 
 
-def is_access_line(line: Column) -> Column:
-    """Whether all of the line is in the combined format."""
-    return line.rlike(_WHOLE_LINE)
-
-
 def access_fields(line: Column) -> Column:
     """The line's ``ACCESS_FIELDS`` as an array. The first is empty if the line is malformed.
 
@@ -62,7 +57,7 @@ def request_path(request: Column | str) -> Column:
 
 def referring_target(referrer: Column | str) -> Column:
     """The path and query of a referrer URL; null if it has no scheme or no path."""
-    return F.nullif(F.regexp_extract(referrer, r"(?s)://[^/]*(/.*)", 1), F.lit(""))
+    return non_empty(F.regexp_extract(referrer, r"(?s)://[^/]*(/.*)", 1))
 
 
 def forensic_text(line: Column) -> Column:

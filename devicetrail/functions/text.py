@@ -1,16 +1,23 @@
-"""Text expressions shared by the parsers and the reports."""
+"""Text expressions shared by the parsers and the reports.
 
+"Ignoring case" means the letters A to Z only, as in HTTP. Spark's ``lower`` folds others too.
+"""
+
+import re
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "\ufeff"
+from devicetrail.functions.expressions import as_column
+
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def non_empty(text: Column | str) -> Column:
     """The text, or null if it is empty."""
-    return F.nullif(text, F.lit(""))
+    text = as_column(text)
+    return F.when(text != "", text)
 
 
 def first_non_empty(*texts: Column | str) -> Column:
@@ -19,19 +26,33 @@ def first_non_empty(*texts: Column | str) -> Column:
 
 
 def ascii_lower(text: Column | str) -> Column:
-    """Lower-case the letters A to Z only, as HTTP does; ``lower`` would also fold accented letters."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
+    """The text with the letters A to Z in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def equals_ignoring_case(text: Column | str, *words: str) -> Column:
+    """Whether the text is one of the words."""
+    return as_column(text).rlike(rf"\A{_any_of(words)}\z")
+
 
+def contains_ignoring_case(text: Column | str, *words: str) -> Column:
+    """Whether one of the words occurs in the text."""
+    return as_column(text).rlike(_any_of(words))
 
-def digits_to_int(text: Column) -> Column:
+
+def _any_of(words: tuple[str, ...]) -> str:
+    return f"(?i:{'|'.join(map(re.escape, words))})"
+
+
+def digits_to_int(text: Column | str) -> Column:
     """The number written as 1 to 9 ASCII digits; null for signs, spaces, fractions and the rest."""
+    text = as_column(text)
     return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("int"))
 
 
-def digits_to_long(text: Column) -> Column:
+def digits_to_long(text: Column | str) -> Column:
     """The number written as 1 to 18 ASCII digits, else null."""
+    text = as_column(text)
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
 
 
@@ -45,7 +66,7 @@ def without_suffix(text: Column, suffix: str) -> Column:
     return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
 
 
-def on_one_line(text: Column) -> Column:
+def on_one_line(text: Column | str) -> Column:
     r"""The text with its line breaks spelled ``\r`` and ``\n``."""
     return F.replace(F.replace(text, F.lit("\r"), F.lit(r"\r")), F.lit("\n"), F.lit(r"\n"))
 
@@ -55,3 +76,9 @@ def common_prefix_length(left: Column | str, right: Column | str) -> Column:
     alike = F.zip_with(F.split(left, ""), F.split(right, ""), lambda a, b: a.eqNullSafe(b))
     first_difference = F.array_position(F.array_append(alike, False), False)
     return F.length(F.left(left, (first_difference - 1).cast("int")))
+
+
+def agent_tokens(agent: Column | str) -> Column:
+    """The distinct lower-case pieces of an agent, split at spaces, semicolons and parentheses."""
+    spaced = F.translate(agent, string.ascii_uppercase + ";()", string.ascii_lowercase + "   ")
+    return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))

@@ -3,8 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = 3_600
+MINUTE = 60
+HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 MICROS_PER_SECOND = 1_000_000
 
 
@@ -26,5 +28,4 @@ def utc_date(instant: Column | str) -> Column:
 
 def utc_week_start(instant: Column | str) -> Column:
     """The Monday of the instant's UTC week."""
-    day = utc_date(instant)
-    return F.date_sub(day, F.weekday(day))
+    return F.trunc(utc_date(instant), "week")

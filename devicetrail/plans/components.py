@@ -1,26 +1,21 @@
-"""Following links over any number of steps: connected components, and the roots of a forest."""
+"""Connected components of a graph with hubs and long chains."""
 
 import itertools
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devicetrail.plans.joins import join_lookup
-from devicetrail.plans.scratch import materialize, materialize_counting
+from devicetrail.plans.scratch import materialize, materialize_measuring
 
-# Tasks receive this module's functions whole, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+LINKS_PER_TASK = 500_000
 
-NODES_PER_TASK = 500_000
 
-
-def connected_components(links: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Turn ``(left, right)`` links into ``(node, component)``; a component is named by a member.
 
     Each pass contracts the links of every partition to stars around local roots. A node that
@@ -29,17 +24,17 @@ def connected_components(links: DataFrame, nodes_per_task: int = NODES_PER_TASK)
     """
     levels = []
     for pass_no in itertools.count():
-        contested = F.size("roots") > 1
-        level, open_nodes = materialize_counting(_local_roots(links, pass_no), contested)
+        level, measured = materialize_measuring(
+            _local_roots(links, pass_no), links_left=F.sum(F.size("roots") - 1)
+        )
         levels.append(level.select("node", F.col("roots")[0].alias("component")))
-        if not open_nodes:
+        if not measured["links_left"]:
             break
         other_roots = F.slice("roots", 2, F.size("roots"))
         links = (
-            level.where(contested)
-            .select(F.col("roots")[0].alias("left"), F.explode(other_roots).alias("right"))
+            level.select(F.col("roots")[0].alias("left"), F.explode(other_roots).alias("right"))
             .distinct()
-            .repartition(math.ceil(open_nodes / nodes_per_task), "left", "right")
+            .repartition(math.ceil(measured["links_left"] / links_per_task), "left", "right")
         )
 
     components = levels.pop()
@@ -97,28 +92,3 @@ def _lowest_reachable(node_count: int, left: np.ndarray, right: np.ndarray) -> n
         apart = roots[left] != roots[right]
         left, right = roots[left[apart]], roots[right[apart]]
     return roots
-
-
-def forest_roots(parents: DataFrame) -> DataFrame:
-    """Turn ``(node, parent)`` links without cycles into ``(node, root, depth)``.
-
-    Every pass doubles how far a node has climbed, so a chain of a million links takes twenty.
-    Nodes that have reached their root are not written again.
-    """
-    climbing = parents.select(
-        "node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done")
-    )
-    arrived = climbing.limit(0)
-    while True:
-        above = climbing.unionByName(arrived).toDF("root", "next_root", "next_depth", "next_done")
-        climbed = join_lookup(climbing, above, "root").select(
-            "node",
-            F.coalesce("next_root", "root").alias("root"),
-            (F.col("depth") + F.zeroifnull("next_depth")).alias("depth"),
-            F.coalesce("next_done", F.lit(True)).alias("done"),
-        )
-        climbed, still_climbing = materialize_counting(climbed, ~F.col("done"))
-        arrived = arrived.unionByName(climbed.where("done"))
-        climbing = climbed.where(~F.col("done"))
-        if not still_climbing:
-            return arrived.drop("done")

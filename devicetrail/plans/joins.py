@@ -2,30 +2,34 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampType
 
 from devicetrail.plans.layout import MEBIBYTE, estimated_bytes, shuffle_partitions
+from devicetrail.plans.scratch import materialize, materialize_measuring
 
-# The most uncompressed data that is sent to every executor.
-BROADCAST_LIMIT = 256 * MEBIBYTE
-# A key with more than this share of the rows is salted.
-HOT_SHARE = 0.005
+# The most uncompressed data that is sent to every executor, and the setting that changes it.
+BROADCAST_BYTES = 128 * MEBIBYTE
+BROADCAST_SETTING = "spark.devicetrail.broadcastBytes"
 
-_TOO_SMALL_TO_MEASURE = 2 * MEBIBYTE
+_GREATEST_COMPRESSION = 256
 _BYTES_PER_FIELD = 16
+_PIECES_PER_PARTITION = 8
 
 
-def fits_broadcast(table: DataFrame, limit: int = BROADCAST_LIMIT) -> bool:
-    """Whether a table is small enough to broadcast.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table, or a selection from it, is small enough to broadcast.
 
-    Agent strings compress tenfold and more, so the size of the files settles only the clear
-    cases; in between, the rows are measured. A session that turns broadcasts off is obeyed.
+    Agents compress tenfold and more, so the size of the files settles only the clear cases; in
+    between, the rows are measured. A session that turns broadcasts off is obeyed.
     """
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    settings = table.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
+    limit = int(settings.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     stored = estimated_bytes(table)
     if stored > limit:
         return False
-    return stored <= _TOO_SMALL_TO_MEASURE or _measured_bytes(table) <= limit
+    return stored * _GREATEST_COMPRESSION <= limit or _measured_bytes(table) <= limit
 
 
 def _measured_bytes(table: DataFrame) -> int:
@@ -38,32 +42,51 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table that has few rows per ``key``; ``how`` is inner or a left kind.
 
-    A lookup table that fits is broadcast, and ``rows`` stay where they are. Otherwise both sides
-    are shuffled, after one pass over the keys of ``rows`` that finds the hot ones for salting.
-    ``skewed=False`` saves that pass where ``rows`` are already aggregated by the key.
+    A lookup table that fits is broadcast, and ``rows`` stay where they are. Otherwise one pass
+    counts the keys of ``rows``. If the part of the table that they use fits, as for a micro-batch,
+    that part is broadcast. Failing that, both sides are shuffled with the hot keys salted.
+
+    ``skewed=False`` saves the counting where ``rows`` are already aggregated by the key.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+
+    # Agents all begin alike, which makes them slow to sort. Their hash goes first in the join key.
+    rows, lookup = (side.withColumn("_hash", F.xxhash64(key)) for side in (rows, lookup))
     if rows.isStreaming or not skewed:
-        return rows.join(lookup, key, how)
-    return _salted_join(rows, lookup, key, how)
+        return rows.join(lookup, ["_hash", key], how).drop("_hash")
 
+    usage, measured = materialize_measuring(rows.groupBy("_hash").count(), rows=F.sum("count"))
+    if fits_broadcast(used_keys := usage.select("_hash")):
+        lookup = materialize(lookup.join(F.broadcast(used_keys), "_hash", "left_semi"))
+        if fits_broadcast(lookup):
+            return rows.join(F.broadcast(lookup), key, how).drop("_hash")
+    return _salted_join(rows, lookup, key, how, usage, measured["rows"] or 0).drop("_hash")
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    """Spread each hot key over all reducers, and copy its lookup rows to each of them.
 
-    The salt is the number of the input partition, not a random value, so a retried task sends
-    every row where the lost attempt sent it.
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, usage: DataFrame, row_count: int
+) -> DataFrame:
+    """Cut each hot key into pieces far smaller than a partition, and copy its lookup rows to each.
+
+    The salt is no random value, so a retried task sends every row where the lost attempt sent it.
     """
-    key_hash = F.xxhash64(key)
-    # The sketch holds at most 1 / HOT_SHARE hashes, whatever the size of the input.
-    hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-    salts = shuffle_partitions(rows)
-    one_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", one_salt)
-        .join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
-        .drop("_salt")
+    most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
+    piece_size = row_count // most_pieces + 1
+    # Fewer than most_pieces keys can exceed piece_size, whatever the size of the input.
+    hot_keys = F.broadcast(
+        usage.where(F.col("count") > piece_size).select(
+            "_hash", F.ceil(F.col("count") / piece_size).alias("_pieces")
+        )
     )
+    pieces = F.coalesce("_pieces", F.lit(1))
+    ids_and_times = [
+        field.name
+        for field in rows.schema
+        if isinstance(field.dataType, IntegralType | TimestampType)
+    ]
+    one_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *ids_and_times), pieces)
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    salted = rows.join(hot_keys, "_hash", "left").withColumn("_salt", one_piece)
+    copied = lookup.join(hot_keys, "_hash", "left").withColumn("_salt", every_piece)
+    return salted.join(copied, ["_hash", "_salt", key], how).drop("_salt", "_pieces")

@@ -14,21 +14,27 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def core_count(rows: DataFrame) -> int:
+    """How many tasks the cluster runs at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *row_key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out over all cores before costly parsing.
 
-    A few megabytes of Parquet can hold minutes of parsing, yet are scanned by one task. An input
-    large enough to occupy the cluster by itself is left alone.
+    A few megabytes of Parquet can hold a minute of parsing, yet are scanned by one task. An input
+    with enough files or bytes to occupy the cluster by itself is left alone.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _NOT_WORTH_SPREADING < estimated_bytes(rows) < cores * _FILLS_ONE_CORE:
-        return rows.repartition(cores, *row_key)
-    return rows
+    if rows.isStreaming:
+        return rows
+    cores = core_count(rows)
+    is_small = _NOT_WORTH_SPREADING < estimated_bytes(rows) < cores * _FILLS_ONE_CORE
+    return rows.repartition(cores) if is_small and len(rows.inputFiles()) < cores else rows
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

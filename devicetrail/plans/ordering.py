@@ -1,10 +1,10 @@
 """Running totals and neighbouring rows in groups that are too large for one task.
 
-A window function sorts each group in a single task. Here the order is cut into chunks instead:
-the window runs inside each chunk, and a table with one row per chunk carries the rest across.
+A window function sorts each group in a single task. Here the order is cut into chunks of even
+size instead: the window runs inside each chunk, and a summary of the chunks carries the rest.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,46 +12,49 @@ from pyspark.sql import functions as F
 from devicetrail.plans.layout import shuffle_partitions
 from devicetrail.plans.scratch import materialize
 
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
 def with_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``chunk``, which cuts the order into stretches of about equal size, numbered upwards.
 
-    The cuts come from sampling, so the result is stored: all its readers must see the same ones.
+    The cuts come from a sample, so the result is stored: all its readers must see the same ones.
     """
     return materialize(rows.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id()))
 
 
 def with_running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    chunk: Column,
-    order: Sequence[Column | str],
-    totals: Mapping[str, Column],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column
 ) -> DataFrame:
-    """Add, under each name in ``totals``, the sum of its value over the group up to this row.
+    """Add, under each keyword, the sum of its value over the group up to and including this row.
 
-    ``chunk`` must never fall along ``order``, and ``order`` must have no ties within a group.
+    ``total_<keyword>`` gets the sum over the whole group. ``order`` must have no ties in a group.
     """
-    rows = rows.withColumn("_stretch", F.struct(*keys, chunk.alias("_chunk")))
-    earlier_chunks = (
-        Window.partitionBy(*(F.col("_stretch")[key] for key in keys))
-        .orderBy("_stretch._chunk")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = F.struct(
-        *(F.sum(name).over(earlier_chunks).alias(name) for name in totals)
-    ).alias("_carried")
+    chunked = with_chunks(rows, [*keys, *order]).withColumn("_stretch", F.struct(*keys, "chunk"))
+
+    group = Window.partitionBy(*(F.col("_stretch")[key] for key in keys))
+    earlier_chunks = group.orderBy("_stretch.chunk").rowsBetween(*EARLIER_ROWS)
     carries = (
-        rows.groupBy("_stretch")
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select("_stretch", carried)
+        chunked.groupBy("_stretch")
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        .select(
+            "_stretch",
+            *(F.sum(name).over(earlier_chunks).alias(f"_carried_{name}") for name in values),
+            *(F.sum(name).over(group).alias(f"total_{name}") for name in values),
+        )
     )
-    so_far = Window.partitionBy("_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    so_far = Window.partitionBy("_stretch").orderBy(*order).rowsBetween(*ROWS_SO_FAR)
     running = {
-        name: F.zeroifnull(F.col("_carried")[name]) + F.sum(value).over(so_far)
-        for name, value in totals.items()
+        name: F.zeroifnull(f"_carried_{name}") + F.sum(value).over(so_far)
+        for name, value in values.items()
     }
-    return rows.join(carries, "_stretch", "left").withColumns(running).drop("_stretch", "_carried")
+    return (
+        chunked.join(carries, "_stretch", "left")
+        .withColumns(running)
+        .drop("chunk", "_stretch", *(f"_carried_{name}" for name in values))
+    )
 
 
 def with_neighbours(
@@ -78,9 +81,9 @@ def with_neighbours(
     for name, direction, outermost in ((before, F.asc, F.max_by), (after, F.desc, F.min_by)):
         if name is None:
             continue
-        passed = Window.rowsBetween(Window.unboundedPreceding, -1)
+        passed = Window.rowsBetween(*EARLIER_ROWS)
         in_chunk = passed.partitionBy("chunk").orderBy(*map(direction, whole_order))
-        # This window has no partitions, but it sees only one row per chunk.
+        # One row per chunk: few enough for a window without partitions and for a broadcast.
         over_chunks = passed.orderBy(direction("chunk"))
         carries = (
             chunked.groupBy("chunk")
@@ -88,9 +91,9 @@ def with_neighbours(
             .select("chunk", F.last("edge", ignorenulls=True).over(over_chunks).alias("_carried"))
         )
         nearest = F.coalesce("_in_chunk", "_carried")
-        result = result.withColumn("_in_chunk", F.last(offer, ignorenulls=True).over(in_chunk))
         result = (
-            result.join(F.broadcast(carries), "chunk", "left")
+            result.withColumn("_in_chunk", F.last(offer, ignorenulls=True).over(in_chunk))
+            .join(F.broadcast(carries), "chunk", "left")
             .withColumn(name, F.when(nearest["group"] == group, nearest["value"]))
             .drop("_in_chunk", "_carried")
         )

@@ -1,41 +1,55 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
-import functools
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from devicetrail.filesystem import Location, PrivateLocation
+from devicetrail.functions.expressions import named
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[PrivateLocation | None] = ContextVar("scratch_scope", default=None)
 
-def shared_folder(spark: SparkSession) -> str:
+
+def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors reach. Only a local session may do without the setting."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return Location(spark, folder)
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="devicetrail-"))
-    return context.getCheckpointDir()
+    return Location(spark, context.getCheckpointDir())
 
 
-@functools.cache
-def _session_folder(spark: SparkSession, shared: str) -> PrivateLocation:
-    folder = Location(spark, shared).private_child("devicetrail")
-    folder.make_folder()
-    folder.remove_at_exit()
-    return folder
+def scratch_folder(spark: SparkSession, purpose: str) -> PrivateLocation:
+    """A fresh path in the shared folder.
 
+    It is removed when the enclosing ``scratch_scope`` ends, or else with the application.
+    """
+    if scope := _scope.get():
+        return scope.private_child(purpose)
+    holder = shared_folder(spark).private_child("devicetrail")
+    holder.make_folder()
+    holder.remove_at_exit()
+    return holder.private_child(purpose)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> PrivateLocation:
-    """A fresh path in the shared folder. What is written there lasts until the application ends."""
-    return _session_folder(spark, shared_folder(spark)).private_child(purpose)
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, so that long runs don't pile up."""
+    folder = shared_folder(spark).private_child("devicetrail")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,16 +63,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """``materialize``, counting the rows that meet ``condition`` in the same pass."""
-    seen = Observation()
-    table = materialize(rows.observe(seen, F.count_if(condition).alias("matching")))
-    return table, seen.get["matching"]
+def materialize_measuring(
+    rows: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and compute the named aggregates over the stored rows."""
+    # An Observation would save the second job. But once a Spark 4.1 session has had one, it can
+    # no longer send fitted models to the executors.
+    table = materialize(rows)
+    return table, table.agg(*named(**aggregates)).first().asDict()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached while a block writes them to several places."""
+    """Keep rows cached while a block uses them several times. Lost blocks are recomputed."""
     rows.persist()
     try:
         yield rows

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicetrail.functions.times import add_seconds, interval_start
+from devicetrail.plans.ordering import EARLIER_ROWS, ROWS_SO_FAR
 
 
 def merge_sessions(
@@ -27,8 +28,8 @@ def merge_sessions(
     slots = spans.groupBy(*keys, interval_start("session_start", gap).alias("_slot")).agg(*merged)
 
     in_order = Window.partitionBy(*keys).orderBy("_slot")
-    busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    breaks_so_far = F.count_if("_break").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    busy_until = F.max("session_end").over(in_order.rowsBetween(*EARLIER_ROWS))
+    breaks_so_far = F.count_if("_break").over(in_order.rowsBetween(*ROWS_SO_FAR))
     return (
         slots.withColumn("_break", F.col("session_start") > add_seconds(busy_until, gap))
         .withColumn("_session", breaks_so_far)
