@@ -41,7 +41,7 @@ def induce_rules(catalog: DataFrame, min_agents: int = 2, min_precision: float =
         .withColumn("phrase", F.explode(_phrases(F.col("user_agent"))))
         .drop("user_agent")
     )
-    training = occurrences.where(~F.col("held_out"))
+    training = occurrences.where(~F.col("held_out")).withColumn("found", F.lit(False))
 
     stages, remaining = [], training
     for stage in range(_DEVICE_PASSES):
@@ -52,8 +52,7 @@ def induce_rules(catalog: DataFrame, min_agents: int = 2, min_precision: float =
         if not measured["rules"]:
             break
         stages.append(learned)
-        found = join_lookup(remaining, learned.select("phrase"), "phrase", "left_semi")
-        remaining = materialize(remaining.join(found, "agent", "left_anti"))
+        remaining = _mark_found(training, functools.reduce(DataFrame.union, stages))
     stages.append(_best_phrases(training, "device_os", _DEVICE_PASSES, min_agents, min_precision))
 
     rules = _prioritised(functools.reduce(DataFrame.union, stages))
@@ -104,19 +103,28 @@ def _as_pattern(phrase: Column) -> Column:
 def _best_phrases(
     occurrences: DataFrame, label: str, stage: int, min_agents: int, min_precision: float
 ) -> DataFrame:
-    """For each value of ``label``, the precise phrase that finds most agents; then the shortest."""
-    commonest = F.max(F.struct(F.col("count").alias("agents"), F.col(label).alias("label")))
+    """For each value of ``label``, the precise phrase that finds most agents not yet ``found``.
+
+    Among equals the one wins that is rarest overall, and then the shortest.
+    """
+    commonest = F.max(F.struct("agents", F.col(label).alias("label"))).alias("commonest")
     precise = (
         occurrences.groupBy("phrase", label)
-        .count()
+        .agg(F.count_if(~F.col("found")).alias("agents"), F.count("*").alias("overall"))
         .groupBy("phrase")
-        .agg(commonest.alias("commonest"), F.sum("count").alias("all_agents"))
+        .agg(commonest, F.sum("agents").alias("all_agents"), F.sum("overall").alias("overall"))
         .where(F.col("commonest.agents") >= F.col("all_agents") * min_precision)
-        .select("phrase", "commonest.*", F.lit(stage).alias("stage"))
+        .select("phrase", "commonest.*", "overall", F.lit(stage).alias("stage"))
         .where(F.isnotnull("label") & (F.col("agents") >= min_agents))
     )
-    order = [F.desc("agents"), F.length("phrase"), "phrase"]
-    return top_per_group(precise, ["label"], order, 1, "rank").drop("rank")
+    order = [F.desc("agents"), "overall", F.length("phrase"), "phrase"]
+    return top_per_group(precise, ["label"], order, 1, "rank")
+
+
+def _mark_found(occurrences: DataFrame, rules: DataFrame) -> DataFrame:
+    hits = join_lookup(occurrences, rules.select("phrase"), "phrase", "left_semi")
+    found = materialize(hits.select("agent", F.lit(True).alias("found")).distinct())
+    return join_lookup(occurrences.drop("found"), found, "agent", skewed=False).fillna(False)
 
 
 def _prioritised(learned: DataFrame) -> DataFrame:

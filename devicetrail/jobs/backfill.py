@@ -1,5 +1,7 @@
 """A table of enriched events, and bringing it up to date after detection answers have changed."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +28,14 @@ class EnrichedEvents:
             Location(spark, path), schema, SnapshotTable, "received_at", period_seconds
         )
 
-    def fill(self, events: DataFrame, catalog: DataFrame) -> "EnrichedEvents":
-        """Enrich and store the events of the periods that the table does not have yet."""
-        unstored = events.where(~self.table.period().isin(self.table.periods())).distinct()
-        enriched = lookup_user_agent(unstored, catalog, typed_device_agent(), DEVICE_COLUMNS)
-        self.table.write(0, enriched)
+    def add(self, events: DataFrame, catalog: DataFrame) -> Self:
+        """Enrich and store the events that the table does not have yet."""
+        with exclusive(self.table.location):
+            number = self.table.last_number() + 1
+            stored = self.table.read(self.table.periods_of(events) if number > 1 else [])
+            fresh = events.distinct().join(stored, "event_id", "left_anti")
+            enriched = lookup_user_agent(fresh, catalog, typed_device_agent(), DEVICE_COLUMNS)
+            self.table.write(number, stored.union(enriched.select(*stored.columns)))
         return self
 
     def backfill(self, updates: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ def reenrich_changed_devices(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "video_events", "agent_catalog", "catalog_updates"
     )
     stored = EnrichedEvents(spark, scratch_folder(spark, "enriched-events").path, WEEK)
-    return stored.fill(events, catalog).backfill(updates)
+    return stored.add(events, catalog).backfill(updates)
 
 
 def _new_log_store(spark: SparkSession) -> LogStore:

@@ -64,7 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(
-    rows: DataFrame, **aggregates: Column
+    rows: DataFrame, /, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, and compute the named aggregates over the stored rows."""
     # An Observation would save the second job. But once a Spark 4.1 session has had one, it can

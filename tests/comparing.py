@@ -47,6 +47,8 @@ def _rows(table: pa.Table) -> Counter:
             return column.cast(pa.int64()).to_pylist()
         if pa.types.is_floating(column.type):
             return [None if value is None else f"{value:.11g}" for value in column.to_pylist()]
+        if pa.types.is_nested(column.type):
+            return [str(items and sorted(items, key=str)) for items in column.to_pylist()]
         return column.to_pylist()
 
     return Counter(zip(*map(values, table.columns), strict=True))
