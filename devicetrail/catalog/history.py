@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from devicetrail.functions.expressions import as_column, named
 from devicetrail.operators.lookup import answer_columns, default_to_generic
+from devicetrail.plans.joins import join_lookup
 from devicetrail.plans.ordering import with_neighbours
+from devicetrail.plans.scratch import materialize, materialize_measuring
+
+SHORT_HISTORY = 32
 
 
 def lookup_as_of(
@@ -15,39 +19,56 @@ def lookup_as_of(
     catalog: DataFrame,
     updates: DataFrame,
     agent: Column | str,
-    time: str,
-    row_id: str,
+    time: Column | str,
     capabilities: Sequence[str],
+    short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
     """``lookup_user_agent`` by the last update resolved at or before each row's ``time``.
 
-    Adds that ``update_id`` too. Before an agent's first update it is null, and the catalog
-    answers. ``row_id`` must be a unique bigint.
+    Adds that ``update_id`` too. Before an agent's first update it is null, and the catalog answers.
 
-    Rows and answers are sorted into one timeline per agent, in which each row takes the answer
-    before it. No row is paired with all of its agent's updates, and a busy agent's timeline is
-    shared among tasks.
+    An agent with at most ``short_history`` updates gets them all in one array, which makes this an
+    ordinary lookup. The rows and answers of other agents are sorted into timelines that tasks
+    share. Either way, no row is paired with each of its agent's updates.
     """
-    answer = named(**answer_columns(capabilities))
-    timeline_columns = ("agent", "time", "is_row", "id")
-
-    # A null time sorts first, which makes the catalog the oldest answer.
-    history = updates.where(F.isnotnull("user_agent")).unionByName(catalog, allowMissingColumns=True)
+    updates = updates.where(F.isnotnull("user_agent"))
+    answer = F.struct("update_id", *named(**answer_columns(capabilities)))
+    # A catalog row has no time. Null sorts first, which makes it the agent's oldest answer.
     answers = (
-        history.select(
-            "user_agent", "resolved_at", F.lit(False), "update_id", F.struct("update_id", *answer)
-        )
-        .toDF(*timeline_columns, "answer")
+        updates.unionByName(catalog, allowMissingColumns=True)
+        .select(*named(agent=F.col("user_agent"), time=F.col("resolved_at"), answer=answer))
         .distinct()
     )
-    asking = rows.select(as_column(agent), time, F.lit(True), row_id, F.struct("*")).toDF(
-        *timeline_columns, "row"
-    )
-    timeline = with_neighbours(
-        asking.unionByName(answers, allowMissingColumns=True),
-        keys=timeline_columns[:1],
-        order=timeline_columns[1:],
-        value=F.col("answer"),
-        before="current",
+    asking = rows.select(*named(agent=as_column(agent), time=as_column(time), row=F.struct("*")))
+
+    lengths = updates.groupBy(F.col("user_agent").alias("agent")).count()
+    often_updated, measured = materialize_measuring(
+        lengths.where(F.col("count") > short_history).select("agent"), agents=F.count("*")
     )
-    return default_to_generic(timeline.where("is_row").select("row.*", "current.*"), capabilities)
+    if measured["agents"]:
+        short, long = (
+            [join_lookup(side, often_updated, "agent", how) for side in (asking, answers)]
+            for how in ("left_anti", "left_semi")
+        )
+        answered = _answer_from_arrays(*short).union(_answer_from_timelines(*long))
+    else:
+        answered = _answer_from_arrays(asking, answers)
+    return default_to_generic(answered.select("row.*", "current.*"), capabilities)
+
+
+def _answer_from_arrays(asking: DataFrame, answers: DataFrame) -> DataFrame:
+    newest_first = F.sort_array(F.collect_list(F.struct("time", "answer")), asc=False)
+    histories = materialize(answers.groupBy("agent").agg(newest_first.alias("history")))
+    known = F.filter("history", lambda entry: entry.time.isNull() | (entry.time <= F.col("time")))
+    current = F.get(known, 0)["answer"].alias("current")
+    return join_lookup(asking, histories, "agent").select("row", current)
+
+
+def _answer_from_timelines(asking: DataFrame, answers: DataFrame) -> DataFrame:
+    # Rows of one instant are ordered by the partition they came from, so that a burst is cut too.
+    asking = asking.withColumns({"is_row": F.lit(True), "tie": F.spark_partition_id()})
+    answers = answers.withColumns({"is_row": F.lit(False), "tie": F.col("answer.update_id")})
+    timeline = asking.unionByName(answers, allowMissingColumns=True)
+    order = ["time", "is_row", "tie"]
+    answered = with_neighbours(timeline, ["agent"], order, F.col("answer"), before="current")
+    return answered.where("is_row").select("row", "current")

@@ -167,9 +167,7 @@ def _stated_capabilities() -> Column:
 
 
 def _test_results(matches: DataFrame) -> DataFrame:
-    return (
-        matches.groupBy("agent")
-        .agg(F.min(F.struct("rule_priority", "is_right")).alias("winner"))
-        .groupBy("winner.rule_priority")
-        .agg(F.count("*").alias("test_agents"), F.count_if("winner.is_right").alias("correct_agents"))
+    won = matches.groupBy("agent").agg(F.min(F.struct("rule_priority", "is_right")).alias("winner"))
+    return won.groupBy("winner.rule_priority").agg(
+        F.count("*").alias("test_agents"), F.count_if("winner.is_right").alias("correct_agents")
     )

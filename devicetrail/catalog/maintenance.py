@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from devicetrail.catalog.agents import unknown_agents
 from devicetrail.catalog.store import CatalogStore
 from devicetrail.functions.text import non_empty
+from devicetrail.operators.lookup import has_failed
 from devicetrail.plans.scratch import materialize, materialize_measuring
 from devicetrail.sinks.tables import AppendTable
 from devicetrail.sources.tables import SCHEMAS
@@ -33,6 +34,16 @@ def refresh_catalog(
     store.add(new_rows)
 
 
+def resolve_failed_again(store: CatalogStore, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the answers of the agents whose lookup failed by what ``resolve`` says now."""
+
+    def revised(catalog: DataFrame) -> DataFrame:
+        answers = resolve(catalog.where(has_failed()).select("user_agent"))
+        return catalog.where(~has_failed()).union(answers.select(*catalog.columns))
+
+    store.replace(revised)
+
+
 def latest_answers(updates: DataFrame) -> DataFrame:
     """Each agent's newest update, by ``resolved_at`` and then ``update_id``."""
     answer = F.struct("update_id", "capabilities", "lookup_error")

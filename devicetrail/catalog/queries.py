@@ -19,7 +19,7 @@ from devicetrail.catalog.store import CatalogStore
 from devicetrail.catalog.validation import validate_catalog
 from devicetrail.functions.events import typed_device_agent
 from devicetrail.functions.text import non_empty
-from devicetrail.operators.events import distinct_events
+from devicetrail.plans.layout import spread
 from devicetrail.plans.scratch import materialize, scratch_folder
 from devicetrail.sources.tables import read_table, read_tables
 
@@ -96,7 +96,8 @@ def remote_device_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     url = spark.conf.get(SERVICE_SETTING, None)
     factory = partial(ServiceClient, url) if url else OfflineResolver
-    return resolve_headers(read_table(spark, data_dir, "http_requests"), factory).select(
+    requests = read_table(spark, data_dir, "http_requests")
+    return resolve_headers(spread(requests), factory).select(
         "request_id",
         F.lit("service" if url else "offline").alias("detected_by"),
         "outcome",
@@ -111,10 +112,9 @@ def lookup_as_of_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "video_events", "agent_catalog", "catalog_updates"
     )
     shown = ["device_id", "brand_name", "form_factor"]
-    arrivals = distinct_events(events, "received_at")
-    return lookup_as_of(
-        arrivals, catalog, updates, "device_agent", "received_at", "event_id", shown
-    ).select("event_id", "update_id", "outcome", *shown)
+    arrivals = events.select("event_id", "received_at", typed_device_agent().alias("agent"))
+    answered = lookup_as_of(arrivals, catalog, updates, "agent", "received_at", shown)
+    return answered.select("event_id", "update_id", "outcome", *shown).distinct()
 
 
 def unknown_agent_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def _resolve(
     clients: int,
 ) -> DataFrame:
     ask = partial(_answer_partition, factory=factory, question=question, clients=clients)
-    dealt = keys.repartition(tasks or core_count(keys), "user_agent")
+    dealt = keys.repartition(tasks or core_count(keys), F.xxhash64("user_agent"))
     return materialize(dealt.mapInArrow(ask, SCHEMAS["agent_catalog"]))
 
 

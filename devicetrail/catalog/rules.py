@@ -54,7 +54,7 @@ class RuleSet:
     def _apply(self, agents: DataFrame, column: str, combine: Callable[..., Column]) -> DataFrame:
         # Matching is slow for its few bytes, so Spark must not merge the partitions by their size.
         tasks = max(core_count(agents), shuffle_partitions(agents))
-        agents, agent = agents.repartition(tasks, "user_agent"), F.col("user_agent")
+        agents, agent = agents.repartition(tasks, F.xxhash64("user_agent")), F.col("user_agent")
         for pass_no, rules in enumerate(self._passes):
             verdicts = (F.when(agent.rlike(pattern), priority) for priority, pattern in rules)
             so_far = materialize(agents) if pass_no else agents

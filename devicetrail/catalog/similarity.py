@@ -9,19 +9,20 @@ without that:
 2. Two profiles are similar only if dropping a few tokens from each leaves the same set. Each
    profile lists those sets, and for each set only the one candidate with the fewest tokens is
    kept, since it is the best for everybody who lists that set.
-3. Very long agents would list too many sets. They meet the profiles that hold one of their rarest
-   tokens instead, which misses no match either.
+3. Very long agents would list too many sets. Any match of theirs holds one of their rarest tokens,
+   so they try the smallest candidate of each such token. They look at a token's other candidates
+   only if one of those could still be better, which within a family it cannot.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicetrail.catalog.agents import identified_agents
 from devicetrail.functions.text import agent_tokens
 from devicetrail.plans.joins import join_lookup
-from devicetrail.plans.layout import spread
+from devicetrail.plans.layout import spread, with_costly_column
 from devicetrail.plans.scratch import materialize, materialize_measuring
 
 MIN_SIMILARITY = Fraction(4, 5)
@@ -44,29 +45,30 @@ def match_by_tokens(
     """
     is_long = _set_count() > sets_per_profile
     profiled, measured = materialize_measuring(
-        _with_profiles(agents, identified_agents(catalog), min_similarity), long=F.count_if(is_long)
+        _with_profiles(agents, identified_agents(catalog), min_similarity),
+        long_agents=F.count_if(is_long & ~F.col("is_candidate")),
+        long_offers=F.count_if(is_long & F.col("is_candidate")),
     )
     profile = ("tokens", "size", "spare")
     asking = profiled.where(~F.col("is_candidate")).select("user_agent", *profile)
     wanted = asking.select(*profile).distinct()
     offer = F.struct("size", F.col("user_agent").alias("agent"), "device_id", "tokens")
-    offered = (
-        profiled.where("is_candidate").groupBy(*profile).agg(F.min(offer).alias("offer"))
-    )
+    offered = profiled.where("is_candidate").groupBy(*profile).agg(F.min(offer).alias("offer"))
 
+    least = float(min_similarity)
     pairs = _pair_by_reduced_sets(wanted.where(~is_long), offered.where(~is_long))
-    if measured["long"]:
-        pairs = pairs.union(_pair_by_rare_tokens(wanted.where(is_long), offered))
-        pairs = pairs.union(_pair_by_rare_tokens(wanted.where(~is_long), offered.where(is_long)))
+    if measured["long_agents"]:
+        pairs = pairs.union(_pair_by_rare_tokens(wanted.where(is_long), offered, least))
+    if measured["long_offers"]:
+        long_offers = offered.where(is_long)
+        pairs = pairs.union(_pair_by_rare_tokens(wanted.where(~is_long), long_offers, least))
 
-    shared = F.size(F.array_intersect("tokens", "offer.tokens"))
-    either = F.col("size") + F.col("offer.size") - shared
-    ranked = F.struct((-shared / either).alias("rank"), "offer.agent", "offer.device_id")
+    ranked = F.struct(F.negative("similarity").alias("rank"), "offer.agent", "offer.device_id")
     best = (
-        pairs.where(shared * min_similarity.denominator >= either * min_similarity.numerator)
-        .groupBy("tokens", "size")
+        with_costly_column(pairs, "similarity", _similarity())
+        .where(F.col("similarity") >= least)
+        .groupBy(F.struct("tokens", "size").alias("profile"))
         .agg(F.min(ranked).alias("best"))
-        .select(F.struct("tokens", "size").alias("profile"), "best")
     )
     asking = asking.select("user_agent", F.struct("tokens", "size").alias("profile"))
     return join_lookup(asking, materialize(best), "profile", "inner").select(
@@ -140,8 +142,24 @@ def _pair_by_reduced_sets(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     return _with_reduced_sets(wanted).join(best_offers, "kept").select("tokens", "size", "offer")
 
 
-def _pair_by_rare_tokens(wanted: DataFrame, offered: DataFrame) -> DataFrame:
+def _pair_by_rare_tokens(wanted: DataFrame, offered: DataFrame, min_similarity: float) -> DataFrame:
     """Similar profiles lack at most ``spare`` tokens, so they share one of the next rarest."""
-    rare_token = F.explode(F.slice("tokens", 1, F.col("spare") + 1)).alias("token")
-    offers = offered.select(rare_token, "offer")
-    return wanted.select(rare_token, "tokens", "size").join(offers, "token").drop("token")
+    rarest = F.slice("tokens", 1, F.col("spare") + 1)
+    offers = offered.select(F.explode(rarest).alias("token"), "offer")
+    first_tries = materialize(
+        wanted.select("*", F.posexplode(rarest).alias("place", "token"))
+        .join(offers.groupBy("token").agg(F.min("offer").alias("offer")), "token")
+        .withColumn("best_yet", F.max(_similarity()).over(Window.partitionBy("tokens", "size")))
+    )
+
+    # A candidate that is first met at this token lacks the rarer ones, and is no smaller.
+    most_shared = F.size("tokens") - F.col("place")
+    at_best = most_shared / (F.col("size") + F.greatest("offer.size", most_shared) - most_shared)
+    undecided = first_tries.where((at_best > F.col("best_yet")) & (at_best >= min_similarity))
+    further_tries = undecided.drop("offer").join(offers, "token")
+    return first_tries.unionByName(further_tries).select("tokens", "size", "offer")
+
+
+def _similarity() -> Column:
+    shared = F.size(F.array_intersect("tokens", "offer.tokens"))
+    return shared / (F.col("size") + F.col("offer.size") - shared)

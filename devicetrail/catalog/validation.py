@@ -1,16 +1,16 @@
 """Finding the catalog's answers that jobs cannot rely on."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devicetrail.functions.capabilities import (
     DEFAULT_CAPABILITIES,
     FLAG_CAPABILITIES,
     RESOLUTION_CAPABILITIES,
-    typed_capability,
+    USUAL_CAPABILITIES,
     with_device_id,
 )
-from devicetrail.functions.expressions import named
+from devicetrail.functions.text import digits_to_int, equals_ignoring_case
 from devicetrail.operators.lookup import has_failed
 
 
@@ -20,30 +20,21 @@ def validate_catalog(catalog: DataFrame) -> DataFrame:
     The problems are ``no_answer`` for a row without capabilities, ``missing`` for an absent
     default capability, ``empty_id``, and ``bad_flag`` or ``bad_resolution`` for unreadable text.
     """
-    capabilities = F.col("capabilities")
-
-    def finding(problem: str, name: str, value: Column) -> Column:
-        columns = named(problem=F.lit(problem), capability_name=F.lit(name), bad_value=value)
-        return F.struct(*columns)
-
-    def check(problem: str, name: str, applies: Column) -> Column:
-        return F.when(applies, finding(problem, name, capabilities[name]))
-
-    def is_unreadable(name: str) -> Column:
-        return capabilities[name].isNotNull() & typed_capability(name, capabilities[name]).isNull()
-
-    required = with_device_id(DEFAULT_CAPABILITIES)
-    checks = F.array(
-        *(check("missing", name, capabilities[name].isNull()) for name in required),
-        check("empty_id", "device_id", capabilities["device_id"] == ""),
-        *(check("bad_flag", name, is_unreadable(name)) for name in FLAG_CAPABILITIES),
-        *(check("bad_resolution", name, is_unreadable(name)) for name in RESOLUTION_CAPABILITIES),
+    has_answer = F.size("capabilities") > 0
+    to_check = F.when(has_answer, F.lit(list(USUAL_CAPABILITIES))).otherwise(F.lit([""]))
+    name, value = F.col("capability_name"), F.col("bad_value")
+    is_flag = equals_ignoring_case(value, "true", "false")
+    problem = (
+        F.when(name == "", "no_answer")
+        .when(value.isNull(), F.when(name.isin(with_device_id(DEFAULT_CAPABILITIES)), "missing"))
+        .when((name == "device_id") & (value == ""), "empty_id")
+        .when(name.isin(*FLAG_CAPABILITIES) & ~is_flag, "bad_flag")
+        .when(name.isin(*RESOLUTION_CAPABILITIES) & digits_to_int(value).isNull(), "bad_resolution")
     )
-    no_answer = F.array(finding("no_answer", "", F.lit(None).cast("string")))
-    findings = F.when(F.size(capabilities) > 0, checks).otherwise(no_answer)
     return (
         catalog.where(~has_failed())
-        .select("user_agent", F.explode(findings).alias("finding"))
-        .where(F.isnotnull("finding"))
-        .select("user_agent", "finding.*")
+        .withColumn("capability_name", F.explode(to_check))
+        .withColumn("bad_value", F.col("capabilities")[name])
+        .select("user_agent", problem.alias("problem"), name, value)
+        .where(F.isnotnull("problem"))
     )

@@ -137,6 +137,23 @@ def migrate_access_log(
     )
 
 
+@_command
+def retry_failed_lookups(
+    spark: SparkSession,
+    catalog: str,
+    destination: str,
+    capabilities: Sequence[str] = DEFAULT_CAPABILITIES,
+    run_no: int | None = None,
+):
+    """Store the set-aside access records whose agents the catalog has answered since."""
+    access_log.retry_failed_lookups(
+        read_catalog(spark, catalog),
+        LogStore(spark, destination),
+        capabilities=capabilities,
+        run_no=run_no,
+    )
+
+
 @_command
 def ingest_forensic_log(
     spark: SparkSession,
@@ -236,15 +253,19 @@ def refresh_catalog(
     start_from: str | None = None,
     rules: str | None = None,
     service_url: str | None = None,
+    failed_too: bool = False,
 ):
     """Add the agents of typed events that a stored catalog lacks, by RULES or by a service.
 
-    A STORE that does not exist yet begins as a copy of START_FROM, or else empty.
+    A STORE that does not exist yet begins as a copy of START_FROM, or else empty. With
+    --failed-too, the agents whose lookup failed are resolved again.
     """
     resolve = _detection(spark, rules, service_url)
     traffic = read_parquet(spark, events, "video_events")
     catalog = _catalog_store(spark, store, start_from)
     maintenance.refresh_catalog(catalog, traffic, typed_device_agent(), resolve)
+    if failed_too:
+        maintenance.resolve_failed_again(catalog, resolve)
 
 
 @_command

@@ -34,38 +34,46 @@ def header(name: Column, value: Column) -> Column:
 
 
 def last_per_name(headers: Column) -> Column:
-    """One entry per name, with its last ``header_value`` and the ``times_sent``.
+    """The list with one entry per name, holding that name's last value."""
 
-    Repeats are found by sorting, so a hostile request with thousands of headers stays cheap.
-    """
+    def reduced(sent: Column) -> Column:
+        merged = F.transform(_merge_repeats(sent), lambda entry: entry.dropFields("times_sent"))
+        return F.when(_has_repeats(sent), merged).otherwise(sent)
+
+    return bind(headers, reduced)
+
+
+def tally_names(headers: Column) -> Column:
+    """``last_per_name``, with each name's ``times_sent``."""
+
+    def tallied(sent: Column) -> Column:
+        each_once = F.transform(sent, lambda entry: entry.withField("times_sent", F.lit(1)))
+        return F.when(_has_repeats(sent), _merge_repeats(sent)).otherwise(each_once)
 
-    def entry(sent: Column, times_sent: Column) -> Column:
-        return header(sent["header_name"], sent["header_value"]).withField("times_sent", times_sent)
+    return bind(headers, tallied)
 
-    def with_place(sent: Column, place: Column) -> Column:
-        name, value = sent["header_name"], sent["header_value"]
-        return F.struct(name.alias("header_name"), place, value.alias("header_value"))
 
-    def last_of_each_run(ordered: Column) -> Column:
+def _has_repeats(headers: Column) -> Column:
+    return F.size(F.array_distinct(headers["header_name"])) < F.size(headers)
+
+
+def _merge_repeats(headers: Column) -> Column:
+    """Sort the list and keep the end of each run, which is cheap even for thousands of headers."""
+
+    def with_place(entry: Column, place: Column) -> Column:
+        return F.struct(entry["header_name"].alias("name"), place, entry.alias("entry"))
+
+    def ends_of_runs(ordered: Column) -> Column:
         def ends_run(place: Column) -> Column:
-            name, next_name = (F.get(ordered, place + step)["header_name"] for step in (0, 1))
-            return ~name.eqNullSafe(next_name)
+            return ~ordered[place]["name"].eqNullSafe(F.get(ordered, place + 1)["name"])
 
-        def entries(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, run: entry(
-                    ordered[end], end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
-                ),
-            )
+        def with_run_lengths(ends: Column) -> Column:
+            def counted(end: Column, run: Column) -> Column:
+                previous_end = F.coalesce(F.get(ends, run - 1), F.lit(-1))
+                return ordered[end]["entry"].withField("times_sent", end - previous_end)
 
-        return bind(F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), ends_run), entries)
+            return F.transform(ends, counted)
 
-    def reduced(sent: Column) -> Column:
-        has_repeats = F.size(F.array_distinct(sent["header_name"])) < F.size(sent)
-        merged = bind(F.sort_array(F.transform(sent, with_place)), last_of_each_run)
-        return F.when(has_repeats, merged).otherwise(
-            F.transform(sent, lambda only: entry(only, F.lit(1)))
-        )
+        return bind(F.filter(F.sequence(F.lit(0), F.size(ordered) - 1), ends_run), with_run_lengths)
 
-    return bind(headers, reduced)
+    return bind(F.sort_array(F.transform(headers, with_place)), ends_of_runs)

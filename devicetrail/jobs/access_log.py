@@ -3,7 +3,7 @@
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicetrail.functions.capabilities import DEFAULT_CAPABILITIES
@@ -14,7 +14,14 @@ from devicetrail.operators.logs import parse_access_log
 from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.operators.policies import apply_error_policy
 from devicetrail.plans.joins import join_lookup
-from devicetrail.sinks.envelopes import envelop, payload_capabilities, rejection_reason
+from devicetrail.plans.scratch import materialize
+from devicetrail.sinks.envelopes import (
+    LOOKUP_FAILED,
+    envelop,
+    payload_capabilities,
+    rejection_reason,
+    with_payload_fields,
+)
 from devicetrail.sinks.files import json_object
 
 # What the envelopes of access records say by default.
@@ -58,34 +65,85 @@ def migrate_access_log(
             lookup_user_agent(lines, catalog, "useragent", capabilities),
             "fail" if stop_on_failure else "keep",
         )
-        is_malformed = F.isnull("host")
-        envelopes = envelop(
-            looked_up.where(F.col("is_new") | rejection_reason(is_malformed).isNull()),
-            json_object(*_PAYLOAD_FIELDS, *capabilities),
-            is_malformed,
-            identity="record_id",
-            host=F.col("host"),
-            source=F.lit(source),
-            sourcetype=F.lit(SOURCETYPE),
-            origin=F.col("index_name"),
-            position=F.col("index_time"),
-        )
+        is_sound = rejection_reason(is_malformed=F.isnull("host")).isNull()
+        envelopes = _envelop(looked_up.where(F.col("is_new") | is_sound), capabilities, source)
         return RunOutput(envelopes, _positions_reached)
 
     return store.run(prepare, run_no)
 
 
+def retry_failed_lookups(
+    catalog: DataFrame,
+    store: LogStore,
+    *,
+    capabilities: Sequence[str] = DEFAULT_CAPABILITIES,
+    run_no: int | None = None,
+) -> int:
+    """Store the set-aside access records whose lookup no longer fails; return the run's number.
+
+    Each is stored once, however often this runs. Records that are still ahead of their index's
+    checkpoint are left to the next migration, which looks them up again by itself.
+    """
+    capabilities = payload_capabilities(capabilities, _PAYLOAD_FIELDS)
+    store.records.location.require()
+
+    def prepare(progress: DataFrame) -> RunOutput:
+        failed = open_access_records(store.rejected.read(), "raw_line", "reason")
+        passed = _with_checkpoints(failed.where(F.col("reason") == LOOKUP_FAILED), progress).where(
+            F.col("index_time") <= F.col("saved_position")
+        )
+        looked_up = lookup_user_agent(parse_access_log(passed), catalog, "useragent", capabilities)
+        mended = materialize(apply_error_policy(looked_up, "drop"))
+
+        # Only the payloads of records stored in the same seconds are opened.
+        seconds = materialize(mended.select(F.col("index_time").alias("position")).distinct())
+        nearby = join_lookup(store.records.read(), seconds, "position", "left_semi")
+        unstored = mended.join(open_access_records(nearby), "record_id", "left_anti")
+        envelopes = _envelop(unstored, capabilities, F.col("source"))
+        return RunOutput(envelopes, lambda *_: progress.limit(0))
+
+    return store.run(prepare, run_no)
+
+
+def open_access_records(envelopes: DataFrame, *fields: str) -> DataFrame:
+    """The access records among stored envelopes, with their id, index and the named fields."""
+    own = envelopes.where(F.col("sourcetype") == SOURCETYPE)
+    return (
+        with_payload_fields(own, "record_id", *fields)
+        .withColumn("record_id", F.col("record_id").cast("bigint"))
+        .withColumnsRenamed({"origin": "index_name", "position": "index_time"})
+    )
+
+
+def _envelop(lines: DataFrame, capabilities: Sequence[str], source: Column | str) -> DataFrame:
+    return envelop(
+        lines,
+        json_object(*_PAYLOAD_FIELDS, *capabilities),
+        is_malformed=F.isnull("host"),
+        identity="record_id",
+        host=F.col("host"),
+        source=F.lit(source),
+        sourcetype=F.lit(SOURCETYPE),
+        origin=F.col("index_name"),
+        position=F.col("index_time"),
+    )
+
+
+def _with_checkpoints(records: DataFrame, progress: DataFrame) -> DataFrame:
+    checkpoints = progress.withColumnRenamed("source_name", "index_name")
+    return join_lookup(records, checkpoints, "index_name")
+
+
 def _due_lines(raw_log: DataFrame, progress: DataFrame, cutoff: int) -> DataFrame:
     """The parsed records between checkpoint and cutoff. ``is_new`` unless a run examined them.
 
     A pass over two narrow columns finds the earliest of them. That bound reaches the scan, so the
     lines of everything older stay on disk.
     """
-    checkpoints = progress.withColumnRenamed("source_name", "index_name")
     stored_at = F.col("index_time")
 
     def due(records: DataFrame) -> DataFrame:
-        with_checkpoint = join_lookup(records.where(stored_at < cutoff), checkpoints, "index_name")
+        with_checkpoint = _with_checkpoints(records.where(stored_at < cutoff), progress)
         return with_checkpoint.where(stored_at > F.zeroifnull("saved_position"))
 
     (earliest,) = due(raw_log).agg(F.min(stored_at)).first()

@@ -107,13 +107,16 @@ def _enrich(
     enriched = add_device_summary(lookup_user_agent(events, catalog, agent, SUMMARY_CAPABILITIES))
     columns = (*_PLACE, time_column, *TYPED_KEYS, *SUMMARY_COLUMNS)
     error_line = F.concat(F.lit(ERROR_LINE_START), F.coalesce("user_agent", F.lit("null")))
+    as_text = enriched.withColumn("error_line", F.when(has_failed(), error_line)).withColumn(
+        "json", json_object(*columns, "error_line", ascii_only=ascii_only)
+    )
     return _write(
-        enriched,
+        as_text,
         output,
         columns,
-        events=F.when(is_event() & ~has_failed(), json_object(*columns, ascii_only=ascii_only)),
-        error_report=F.when(has_failed(), on_one_line(error_line)),
-        failed_events=F.when(has_failed(), json_object(*columns, error_line.alias("error_line"))),
+        events=F.when(is_event() & ~has_failed(), F.col("json")),
+        error_report=on_one_line("error_line"),
+        failed_events=F.when(has_failed(), F.col("json")),
     )
 
 

@@ -22,7 +22,7 @@ PROGRESS = "source_name string, saved_position bigint, read_until bigint"
 
 @dataclass(frozen=True)
 class RunOutput:
-    """A run's routed envelopes, and its progress as a function of the stored records and rejects."""
+    """A run's routed envelopes, and how to tell its progress from its records and rejects."""
 
     envelopes: DataFrame
     reached: Callable[[DataFrame, DataFrame], DataFrame]

@@ -1,12 +1,21 @@
 """Whole jobs, run on the tables of a data folder. What they store goes to scratch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from devicetrail.catalog.maintenance import resolve_failed_again
+from devicetrail.catalog.rules import RuleSet, classify_agents
+from devicetrail.catalog.store import CatalogStore
 from devicetrail.functions.capabilities import DEFAULT_CAPABILITIES, with_device_id
 from devicetrail.functions.logs import ACCESS_FIELDS
 from devicetrail.functions.times import WEEK
-from devicetrail.jobs.access_log import migrate_access_log
+from devicetrail.jobs.access_log import (
+    migrate_access_log,
+    open_access_records,
+    retry_failed_lookups,
+)
 from devicetrail.jobs.attributes import route_attribute_records
 from devicetrail.jobs.backfill import EnrichedEvents
 from devicetrail.jobs.forensic_log import ingest_forensic_log
@@ -34,12 +43,9 @@ def access_log_first_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_log, catalog = read_tables(spark, data_dir, "access_log", "agent_catalog")
     store = _new_log_store(spark)
     migrate_access_log(raw_log, catalog, store)
-    fields = ("index_name", *ACCESS_FIELDS, *STORED_CAPABILITIES)
-    return with_payload_fields(store.records.read().drop("host"), "record_id", *fields).select(
-        F.col("record_id").cast("bigint"),
-        *fields,
-        F.col("source").alias("envelope_source"),
-        "sourcetype",
+    fields = (*ACCESS_FIELDS, *STORED_CAPABILITIES)
+    return open_access_records(store.records.read().drop("host"), *fields).select(
+        "record_id", "index_name", *fields, F.col("source").alias("envelope_source"), "sourcetype"
     )
 
 
@@ -51,16 +57,28 @@ def access_log_incremental_migration(spark: SparkSession, data_dir: str) -> Data
     store = _new_log_store(spark).create(progress)
     migrate_access_log(raw_log, catalog, store, clock=raw_log.agg(F.max("index_time")).first()[0])
     fields = ("request", "status", "useragent", *STORED_CAPABILITIES)
-    return with_payload_fields(_records_with_new_position(store), "record_id", *fields).select(
-        F.col("record_id").cast("bigint"),
-        F.col("origin").alias("index_name"),
-        F.col("position").alias("index_time"),
-        "host",
-        *fields,
-        "new_position",
+    return open_access_records(_records_with_new_position(store), *fields).select(
+        "record_id", "index_name", "index_time", "host", *fields, "new_position"
     )
 
 
+def access_log_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The access records that a retry recovers once the rules have answered the failed agents."""
+    raw_log, catalog, rules = read_tables(
+        spark, data_dir, "access_log", "agent_catalog", "detection_rules"
+    )
+    store = _new_log_store(spark)
+    migrate_access_log(raw_log, catalog, store)
+
+    mended = CatalogStore(spark, scratch_folder(spark, "catalog").path).start_from(catalog)
+    resolve_failed_again(mended, partial(classify_agents, rules=RuleSet(rules)))
+    run_no = retry_failed_lookups(mended.read(), store)
+
+    recovered = store.records.read_numbered().where(F.col("run_no") == run_no)
+    fields = ("useragent", "device_id", "form_factor")
+    return open_access_records(recovered, *fields).select("record_id", "index_name", *fields)
+
+
 def forensic_log_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue each forensic log after its saved line count."""
     lines, progress, catalog = read_tables(

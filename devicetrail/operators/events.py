@@ -12,12 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from devicetrail.functions.events import (
-    OTHER_VIDEO_KEY,
-    TYPED_KEYS,
-    parse_event_array,
-    typed_device_agent,
-)
+from devicetrail.functions.events import OTHER_VIDEO_KEY, TYPED_KEYS, parse_event_array
 from devicetrail.functions.headers import HEADER_LIST
 from devicetrail.functions.text import BYTE_ORDER_MARK
 from devicetrail.operators.headers import with_header_values
@@ -82,15 +77,6 @@ def project_events(events: DataFrame, **other_keys: str) -> DataFrame:
     )
 
 
-def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
-    """``event_id``, ``device_agent`` and the given columns of typed events, without redeliveries.
-
-    Rows with one ``event_id`` are copies. Each task drops those that it has before the shuffle.
-    """
-    agent = typed_device_agent().alias("device_agent")
-    return events.select("event_id", agent, *columns).distinct()
-
-
 def stamp_ingest_time(rows: DataFrame, clock: datetime | None = None) -> DataFrame:
     """Add ``ingest_time``: the given clock, by default the time at which the job runs."""
     if clock is not None and clock.tzinfo is None:
@@ -110,17 +96,17 @@ def _one_row_per_event(rows: DataFrame, events: Column) -> DataFrame:
 def _cut_texts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """One row with each text's objects and, if it has a tail, one with a null object and that."""
     for batch in batches:
-        places, objects, tails = [], [], []
+        pieces = []
         for place, text in enumerate(batch[column].to_pylist()):
-            found, tail = _leading_objects(text or "")
-            for listed, unreadable in [(found, None), ([None], tail)][: 1 + bool(tail)]:
-                places.append(place)
-                objects.append(listed)
-                tails.append(unreadable)
+            objects, tail = _leading_objects(text or "")
+            pieces.append((place, objects, None))
+            if tail:
+                pieces.append((place, [None], tail))
+        places, object_lists, tails = zip(*pieces, strict=True)
         yield (
             batch.drop_columns(column)
-            .take(pa.array(places, pa.int64()))
-            .append_column("_objects", pa.array(objects, pa.list_(pa.string())))
+            .take(pa.array(places))
+            .append_column("_objects", pa.array(object_lists, pa.list_(pa.string())))
             .append_column("_tail", pa.array(tails, pa.string()))
         )
 

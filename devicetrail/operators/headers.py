@@ -5,17 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from devicetrail.functions.headers import DEVICE_HEADERS, header, last_per_name
+from devicetrail.functions.headers import DEVICE_HEADERS, header, last_per_name, tally_names
 from devicetrail.functions.text import ascii_lower, equals_ignoring_case, first_non_empty
 
 
-def normalize_headers(rows: DataFrame) -> DataFrame:
-    """Lower-case the names, and keep each name's last value together with its ``times_sent``."""
+def normalize_headers(rows: DataFrame, counted: bool = False) -> DataFrame:
+    """Lower-case the names and keep each one's last value; if ``counted``, with ``times_sent``."""
     with_name = F.filter("headers", lambda sent: sent["header_name"].isNotNull())
     lowered = F.transform(
         with_name, lambda sent: header(ascii_lower(sent["header_name"]), sent["header_value"])
     )
-    return rows.withColumn("headers", last_per_name(lowered))
+    return rows.withColumn("headers", tally_names(lowered) if counted else last_per_name(lowered))
 
 
 def select_headers(rows: DataFrame, names: Sequence[str]) -> DataFrame:

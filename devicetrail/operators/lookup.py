@@ -5,7 +5,7 @@ A catalog has one row per ``user_agent``, with its ``capabilities`` and a ``look
 capability null; or ``generic`` without a row, which gives the generic device.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,13 +85,15 @@ def lookup_user_agent(
     *,
     typed: bool = False,
     skewed: bool = True,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``outcome``, ``lookup_error``, ``device_id`` and the named capabilities to every row.
 
     Columns of these names are replaced. ``typed`` makes flags booleans and resolutions integers.
-    Pass ``skewed=False`` if no agent has many rows, as after grouping by agent.
+    Pass ``skewed=False`` if no agent has many rows, as after grouping by agent. ``derived`` adds
+    expressions over the catalog's own columns, which are computed per agent instead of per row.
     """
-    answer = answer_columns(capabilities, typed)
+    answer = answer_columns(capabilities, typed) | dict(derived or {})
     answers = catalog.select(F.col("user_agent").alias("_agent"), *named(**answer))
     asking = rows.withColumn("_agent", as_column(agent)).drop(*answer)
     joined = join_lookup(asking, answers, "_agent", skewed=skewed).drop("_agent")

@@ -28,6 +28,7 @@ from devicetrail.operators.lookup import (
     lookup_user_agent,
 )
 from devicetrail.operators.policies import POLICIES, LookupFailedError, apply_error_policy
+from devicetrail.plans.layout import spread
 from devicetrail.plans.scratch import materialize
 from devicetrail.sources.tables import read_table, read_tables
 
@@ -75,13 +76,13 @@ def forensic_request_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's headers under lower-case names."""
-    requests = normalize_headers(read_table(spark, data_dir, "http_requests"))
+    requests = normalize_headers(_requests(spark, data_dir), counted=True)
     return explode_headers(requests.select("request_id", "headers"))
 
 
 def allowed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's headers that may be passed on to device detection."""
-    requests = select_headers(read_table(spark, data_dir, "http_requests"), LONG_ALLOW_LIST)
+    requests = select_headers(_requests(spark, data_dir), LONG_ALLOW_LIST)
     in_short_list = F.col("header_name").isin(*SHORT_ALLOW_LIST).alias("in_short_list")
     return explode_headers(requests).select(
         "request_id", "header_name", "header_value", in_short_list
@@ -90,7 +91,7 @@ def allowed_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_by_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's device, and the header that named it."""
-    requests, catalog = read_tables(spark, data_dir, "http_requests", "agent_catalog")
+    requests, catalog = _requests(spark, data_dir), read_table(spark, data_dir, "agent_catalog")
     return add_device_summary(lookup_headers(requests, catalog, SUMMARY_CAPABILITIES)).select(
         "request_id", "agent_header", "device_agent", "outcome", "device_id", *SUMMARY_COLUMNS
     )
@@ -100,9 +101,11 @@ def typed_capabilities_by_user_agent(spark: SparkSession, data_dir: str) -> Data
     """Each playback event's flags and screen size, going by its user agent alone."""
     events, catalog = read_tables(spark, data_dir, "video_events", "agent_catalog")
     wanted = FLAG_CAPABILITIES + RESOLUTION_CAPABILITIES
-    agents = events.select("event_id", "user_agent").distinct()
-    return lookup_user_agent(agents, catalog, "user_agent", wanted, typed=True).select(
-        "event_id", "outcome", "device_id", *wanted, is_handset().alias("is_handset")
+    return (
+        lookup_user_agent(events, catalog, "user_agent", wanted, typed=True)
+        .select("event_id", "outcome", "device_id", *wanted)
+        .distinct()
+        .withColumn("is_handset", is_handset())
     )
 
 
@@ -126,3 +129,7 @@ def error_policy_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return functools.reduce(DataFrame.union, map(outcome, POLICIES))
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "http_requests"))

@@ -60,8 +60,8 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
         F.xxhash64("right", F.lit(seed)).alias("right_rank"),
     )
     stars = ranked.mapInArrow(_contract_partition, f"node {node_type}, root {node_type}")
-    ranked_root = F.struct(F.xxhash64("root", F.lit(seed)), "root")
-    return stars.groupBy("node").agg(F.sort_array(F.collect_set(ranked_root))["root"].alias("roots"))
+    best_first = F.sort_array(F.collect_set(F.struct(F.xxhash64("root", F.lit(seed)), "root")))
+    return stars.groupBy("node").agg(best_first["root"].alias("roots"))
 
 
 def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,8 @@ def merge_sessions(
     Spans that start in the same ``gap``-long slot always belong together, so they are merged
     before the shuffle. The window then sees one row per slot, however busy a key is.
     """
+    # Keys are often long texts with equal beginnings. Their hash sorts much faster.
+    spans, keys = spans.withColumn("_key_hash", F.xxhash64(*keys)), ["_key_hash", *keys]
     merge = {"session_start": F.min, "session_end": F.max, **measures}
     merged = [combine(name).alias(name) for name, combine in merge.items()]
     slots = spans.groupBy(*keys, interval_start("session_start", gap).alias("_slot")).agg(*merged)
@@ -35,5 +37,5 @@ def merge_sessions(
         .withColumn("_session", breaks_so_far)
         .groupBy(*keys, "_session")
         .agg(*merged)
-        .drop("_session")
+        .drop("_key_hash", "_session")
     )

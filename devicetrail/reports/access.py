@@ -81,8 +81,9 @@ def robot_load(access_log: DataFrame, catalog: DataFrame) -> DataFrame:
     requests = lookup_user_agent(
         parse_access_requests(access_log), catalog, "useragent", ["is_robot"], typed=True
     )
+    time = F.unix_seconds("request_time").alias("time")
+    hit = F.struct("device_id", "host", "request_path", time)
     # All other requests fall into one row per site, so a single pass yields the totals too.
-    hit = F.struct("device_id", "host", "request_path", F.unix_seconds("request_time").alias("time"))
     tallies = materialize(
         requests.groupBy("index_name", F.when(F.col("is_robot"), hit).alias("hit")).agg(
             F.count("*").alias("requests"), F.sum("response_bytes").alias("bytes")

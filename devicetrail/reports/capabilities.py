@@ -34,7 +34,8 @@ def top_handset_resolutions(
     tally: DataFrame, k: int = 5, exclude_tablets: bool = False
 ) -> DataFrame:
     """The ``k`` commonest screen sizes of handsets, which by default include mobile tablets."""
-    return _top_resolutions(filter_device_class(tally, "phone" if exclude_tablets else "handset"), k)
+    kind = "phone" if exclude_tablets else "handset"
+    return _top_resolutions(filter_device_class(tally, kind), k)
 
 
 def top_tablet_resolutions(tally: DataFrame, k: int = 5) -> DataFrame:

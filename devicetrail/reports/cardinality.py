@@ -1,11 +1,16 @@
 """How many devices and agents there are, and which agents dominate."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicetrail.functions.events import client_address, typed_device_agent
 from devicetrail.functions.times import utc_date
 from devicetrail.operators.lookup import lookup_user_agent
+from devicetrail.plans.ordering import with_running_totals
+
+CACHE_SIZES = (100, 1_000, 20_000, 100_000, 200_000)
 
 # HyperLogLog sketches of 2**15 registers have a standard error of 0.6%.
 _SKETCH_BITS = 15
@@ -65,3 +70,32 @@ def dominant_agents(events: DataFrame, catalog: DataFrame, one_in: int = 200) ->
     )
     looked_up = lookup_user_agent(dominant, catalog, "user_agent", [], skewed=False)
     return looked_up.select(*dominant.columns, "outcome")
+
+
+def cache_hit_rates(events: DataFrame, sizes: Sequence[int] = CACHE_SIZES) -> DataFrame:
+    """How many lookups a cache of each size would save if it kept the busiest agents.
+
+    A kept agent misses once. Agents that are equally busy are alike here, so only the distinct
+    event counts are ranked, not the agents.
+    """
+    tiers = (
+        events.groupBy(typed_device_agent())
+        .agg(F.count("*").alias("events_each"))
+        .dropna()
+        .groupBy("events_each")
+        .agg(F.count("*").alias("agents"))
+    )
+    agents, events_each = F.col("agents"), F.col("events_each")
+    room_left = F.col("cache_size") - (F.col("agents_so_far") - agents)
+    kept = F.greatest(F.least(agents, room_left), F.lit(0))
+    return (
+        with_running_totals(tiers, [], [events_each.desc()], agents_so_far=agents)
+        .withColumn("cache_size", F.explode(F.lit(list(sizes))))
+        .groupBy("cache_size")
+        .agg(
+            F.sum(kept).alias("cached_agents"),
+            F.sum(agents * events_each).alias("lookup_count"),
+            F.sum(kept * (events_each - 1)).alias("hit_count"),
+        )
+        .withColumn("hit_rate", F.col("hit_count") / F.col("lookup_count"))
+    )

@@ -12,7 +12,9 @@ from devicetrail.operators.events import explode_messages
 from devicetrail.operators.headers import with_device_agent
 from devicetrail.operators.lookup import count_by_device, lookup_user_agent
 from devicetrail.plans.aggregates import share_of_group, top_per_group
+from devicetrail.plans.joins import join_lookup
 from devicetrail.plans.ordering import with_neighbours
+from devicetrail.plans.scratch import materialize
 
 
 def brand_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -103,26 +105,27 @@ def version_shares(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def version_changes(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """How often, and how many, devices go from one system version to another between events.
 
-    A device is one client, ``device_id`` and operating system. Downgrades count too.
+    A device is one client, ``device_id`` and operating system. Downgrades count too. Most devices
+    keep their version, so the others are found first, and only their events are put in order.
     """
-    device, order = ["client", "device_id", "device_os"], ["event_time", "event_id"]
+    order = ["event_time", "event_id"]
     traceable = events.withColumn("client", client_address()).dropna(subset=["client", *order])
     sightings = (
         lookup_user_agent(
             traceable, catalog, typed_device_agent(), ["device_os", "device_os_version"]
         )
-        .select(*device, *order, F.col("device_os_version").alias("to_version"))
+        .withColumnRenamed("device_os_version", "to_version")
         .where("device_id != '' AND device_os != '' AND to_version != ''")
-        .distinct()
+        .select(F.struct("client", "device_id", "device_os").alias("device"), *order, "to_version")
     )
+    versions = sightings.groupBy("device").agg(F.count_distinct("to_version").alias("versions"))
+    changing = materialize(versions.where("versions > 1").select("device"))
+    steps = join_lookup(sightings, changing, "device", "left_semi").distinct()
     return (
-        with_neighbours(sightings, device, order, F.col("to_version"), before="from_version")
+        with_neighbours(steps, ["device"], order, F.col("to_version"), before="from_version")
         .where(F.col("from_version") != F.col("to_version"))
-        .groupBy("device_os", "from_version", "to_version")
-        .agg(
-            F.count("*").alias("change_count"),
-            F.count_distinct("client", "device_id").alias("device_count"),
-        )
+        .groupBy("device.device_os", "from_version", "to_version")
+        .agg(F.count("*").alias("change_count"), F.count_distinct("device").alias("device_count"))
     )
 
 

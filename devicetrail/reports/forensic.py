@@ -23,9 +23,8 @@ def unfinished_requests(forensic_log: DataFrame, catalog: DataFrame) -> DataFram
         without_prefix(F.substring_index(line, "|", 1), "+")
     )
     lines = forensic_log.where(completes | is_request_line(line)).withColumn("id", request_id)
-    open_ids = materialize(
-        lines.groupBy("id").agg(F.bool_or(completes).alias("served")).where("NOT served").select("id")
-    )
+    ids = lines.groupBy("id").agg(F.bool_or(completes).alias("served"))
+    open_ids = materialize(ids.where(~F.col("served")).select("id"))
     left_over = materialize(join_lookup(lines.where(~completes), open_ids, "id", "left_semi"))
     return lookup_headers(parse_forensic_log(left_over), catalog, ["form_factor"]).select(
         "file_path", "byte_offset", "forensic_id", "request", "host", "device_id", "form_factor"

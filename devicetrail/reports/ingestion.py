@@ -16,7 +16,8 @@ def arrival_delays(access_log: DataFrame, allowed_delay: int = ARRIVAL_DELAY) ->
     histogram = (
         parse_access_requests(access_log)
         .where(F.isnotnull("request_time"))
-        .groupBy("index_name", (F.col("index_time") - F.unix_seconds("request_time")).alias("delay"))
+        .withColumn("delay", F.col("index_time") - F.unix_seconds("request_time"))
+        .groupBy("index_name", "delay")
         .count()
     )
     return (

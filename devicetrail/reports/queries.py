@@ -154,3 +154,8 @@ def rolling_agent_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user agents that send at least half a percent of the playback events."""
     return cardinality.dominant_agents(*read_tables(spark, data_dir, *_EVENTS))
+
+
+def lookup_cache_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of lookups that caches of various sizes could spare the detection service."""
+    return cardinality.cache_hit_rates(read_table(spark, data_dir, "video_events"))

@@ -5,24 +5,27 @@ from pyspark.sql import functions as F
 
 from devicetrail.functions.events import client_address, is_failure, is_play, typed_device_agent
 from devicetrail.functions.expressions import named
-from devicetrail.operators.events import distinct_events
-from devicetrail.operators.lookup import count_by_device, lookup_user_agent
+from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.plans.aggregates import value_at_percent
 from devicetrail.plans.ordering import ROWS_SO_FAR
 
 # The form factors that an audience profile counts apart from the others.
-_AUDIENCES = {"smartphone_count": "Smartphone", "tablet_count": "Tablet", "desktop_count": "Desktop"}
+_AUDIENCES = {
+    "smartphone_count": "Smartphone",
+    "tablet_count": "Tablet",
+    "desktop_count": "Desktop",
+}
 
 
 def failure_rates(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The share of failed plays per brand and system version, and its lift over that of all."""
-    counts = count_by_device(
-        distinct_events(events.where(is_play()), is_failure().alias("failed")),
-        catalog,
-        "device_agent",
-        ["brand_name", "device_os", "device_os_version"],
-        play_count=F.count("*"),
-        failure_count=F.count_if("failed"),
+    """The share of distinct plays that fail, per brand and system version and against all."""
+    device = ("brand_name", "device_os", "device_os_version")
+    counts = (
+        lookup_user_agent(events.where(is_play()), catalog, typed_device_agent(), device)
+        .select("event_id", *device, is_failure().alias("failed"))
+        .distinct()
+        .groupBy(*device)
+        .agg(F.count("*").alias("play_count"), F.count_if("failed").alias("failure_count"))
     )
     rate = F.col("failure_count") / F.col("play_count")
     overall_rate = counts.agg(F.sum("failure_count") / F.sum("play_count")).scalar()
@@ -34,7 +37,9 @@ def failure_rates(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def audience_profiles(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each video's events by form factor, its distinct clients and its median screen width."""
     views = events.where(F.isnotnull("video_id"))
-    clients = views.groupBy("video_id").agg(F.count_distinct(client_address()).alias("client_count"))
+    clients = views.groupBy("video_id").agg(
+        F.count_distinct(client_address()).alias("client_count")
+    )
 
     form_factor, width = F.coalesce("form_factor", F.lit("")), F.col("resolution_width")
     counts: dict[str, Column] = {

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a task write to all the routes of a job at once instead of sorting by route first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A stream compiles the same plans for every batch, and has more of them than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -18,6 +18,7 @@ ENVELOPE = (
     "payload string, host string, source string, sourcetype string, origin string, position bigint"
 )
 RECORDS, REJECTED = "records", "rejected"
+MALFORMED, LOOKUP_FAILED = "malformed", "lookup_failed"
 
 
 def payload_capabilities(names: Iterable[str], fields: Iterable[str]) -> list[str]:
@@ -30,7 +31,7 @@ def payload_capabilities(names: Iterable[str], fields: Iterable[str]) -> list[st
 
 def rejection_reason(is_malformed: Column) -> Column:
     """Why a looked-up row is set aside: ``malformed`` or ``lookup_failed``. Null if it is not."""
-    return F.when(is_malformed, "malformed").when(has_failed(), "lookup_failed")
+    return F.when(is_malformed, MALFORMED).when(has_failed(), LOOKUP_FAILED)
 
 
 def envelop(

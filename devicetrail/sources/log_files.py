@@ -23,9 +23,8 @@ from devicetrail.plans.layout import MEBIBYTE, core_count
 from devicetrail.plans.ordering import ROWS_SO_FAR, with_running_totals
 from devicetrail.plans.scratch import materialize, materialize_measuring
 
-RANGE_BYTES = 16 * MEBIBYTE
-
 _BYTES_PER_TASK = 128 * MEBIBYTE
+_RANGES_PER_TASK = 32
 _FILE_LIST = pa.schema([("source_name", pa.string()), ("size", pa.int64())])
 
 
@@ -43,7 +42,7 @@ def read_log_files(
     progress: DataFrame,
     *,
     closed: bool = False,
-    range_bytes: int = RANGE_BYTES,
+    min_range_bytes: int = MEBIBYTE // 8,
 ) -> NewLines:
     """Read one file, or every file directly in a folder, from where ``progress`` left off.
 
@@ -59,9 +58,10 @@ def read_log_files(
         .withColumn("lines_skipped", F.nvl2("read_until", "saved_position", F.lit(0)))
         .withColumn("read_until", F.zeroifnull("read_until"))
         .where(F.col("size") > F.col("read_until")),
-        unread_bytes=F.sum(F.col("size") - F.col("read_until")),
+        unread_bytes=F.zeroifnull(F.sum(F.col("size") - F.col("read_until"))),
     )
-    tasks = max(core_count(grown), math.ceil((measured["unread_bytes"] or 0) / _BYTES_PER_TASK))
+    tasks = max(core_count(grown), math.ceil(measured["unread_bytes"] / _BYTES_PER_TASK))
+    range_bytes = max(min_range_bytes, measured["unread_bytes"] // (tasks * _RANGES_PER_TASK))
 
     starts = F.sequence("read_until", F.col("size") - 1, F.lit(range_bytes))
     ranges = grown.withColumn("start", F.explode(starts)).withColumn(

@@ -13,12 +13,12 @@ from devicetrail.streaming.job import StreamJob
 _CAPABILITIES = ("device_id", "brand_name", "form_factor")
 _EVENTS = (
     "event_id bigint, received_at timestamp, event_time timestamp,"
-    f" {text_columns('event_name', 'video_id', 'device_agent', 'outcome', *_CAPABILITIES)}"
+    f" {text_columns('event_name', 'video_id', 'outcome', *_CAPABILITIES)}"
 )
 
 
-def unseen_events(batch: DataFrame, batch_no: int, seen: PeriodTable) -> DataFrame:
-    """The batch's distinct events that no earlier batch has written to ``seen``.
+def earlier_ids(batch: DataFrame, batch_no: int, seen: PeriodTable) -> DataFrame:
+    """The ids that earlier batches wrote to ``seen``, as far as this batch could repeat them.
 
     Copies of an event are equal in all columns. So however late one comes, only the period of its
     own ``received_at`` has to be searched, and there only the batch's range of ids.
@@ -26,8 +26,8 @@ def unseen_events(batch: DataFrame, batch_no: int, seen: PeriodTable) -> DataFra
     periods, lowest_id, highest_id = batch.agg(
         F.collect_set(seen.period()), F.min("event_id"), F.max("event_id")
     ).first()
-    earlier = seen.read(periods, batch_no).where(F.col("event_id").between(lowest_id, highest_id))
-    return batch.distinct().join(earlier, "event_id", "left_anti")
+    earlier = seen.read(periods, before=batch_no).select("event_id")
+    return earlier.where(F.col("event_id").between(lowest_id, highest_id))
 
 
 class DeduplicatedEvents(StreamJob):
@@ -40,10 +40,11 @@ class DeduplicatedEvents(StreamJob):
         )
 
     def narrow(self, source: DataFrame) -> DataFrame:
-        agent = typed_device_agent().alias("device_agent")
-        return source.select("event_id", "received_at", "event_time", "event_name", "video_id", agent)
+        kept = ("event_id", "received_at", "event_time", "event_name", "video_id")
+        return source.select(*kept, typed_device_agent().alias("agent"))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        fresh = unseen_events(batch, batch_no, self.events)
-        enriched = lookup_user_agent(fresh, self.catalog, "device_agent", _CAPABILITIES)
-        self.events.write(batch_no, enriched)
+        enriched = lookup_user_agent(batch, self.catalog, "agent", _CAPABILITIES)
+        events = enriched.drop("agent", "lookup_error").distinct()
+        stored = earlier_ids(batch, batch_no, self.events)
+        self.events.write(batch_no, events.join(stored, "event_id", "left_anti"))

@@ -40,7 +40,7 @@ class DeviceInventory(StreamJob):
             self.inventory.write(batch_no, _merge(entries))
 
     def _check(self, batch: DataFrame) -> DataFrame:
-        """Each record's device, or else the ``reason`` to reject it. Only rejects keep their line."""
+        """Each record's device, or else the ``reason`` to reject it, together with its line."""
         lines = parse_access_log(batch, keep_malformed=True)
         device = ("useragent", "device_id", "device_os_version")
         return (

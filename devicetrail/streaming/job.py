@@ -25,7 +25,7 @@ class StreamJob(ABC):
         self.output = Location(catalog.sparkSession, output)
 
     def narrow(self, source: DataFrame) -> DataFrame:
-        """Choose the rows and columns to read. Choices made within a batch do not reach the scan."""
+        """Choose the rows and columns to read. Choices in ``process`` do not reach the scan."""
         return source
 
     @abstractmethod

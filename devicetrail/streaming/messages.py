@@ -1,6 +1,6 @@
 """Detecting the device of every event in a stream of messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicetrail.filesystem import Location
@@ -8,17 +8,18 @@ from devicetrail.functions.capabilities import USUAL_CAPABILITIES
 from devicetrail.functions.events import TYPED_KEYS, typed_device_agent
 from devicetrail.functions.headers import LONG_ALLOW_LIST
 from devicetrail.operators.events import explode_messages, is_event, project_events
+from devicetrail.operators.headers import with_device_agent
 from devicetrail.operators.lookup import (
     SUMMARY_CAPABILITIES,
     SUMMARY_COLUMNS,
     add_device_summary,
     has_failed,
-    lookup_headers,
     lookup_user_agent,
 )
 from devicetrail.operators.policies import apply_error_policy
 from devicetrail.plans.scratch import cached
 from devicetrail.reports.devices import brand_counts
+from devicetrail.sinks.envelopes import LOOKUP_FAILED, MALFORMED
 from devicetrail.sinks.files import write_csv
 from devicetrail.sinks.tables import AppendTable
 from devicetrail.sources.streams import with_message_ids
@@ -27,8 +28,7 @@ from devicetrail.streaming.job import StreamJob
 
 EVENT_PLACE = "message_id bigint, event_no int"
 
-_OTHERS = "other_capabilities"
-_RECORD_COLUMNS = (*USUAL_CAPABILITIES, _OTHERS)
+_RECORD_COLUMNS = (*USUAL_CAPABILITIES, "other_capabilities")
 
 
 def set_aside_table(output: Location) -> AppendTable:
@@ -43,7 +43,7 @@ def malformed_messages(exploded: DataFrame) -> DataFrame:
         "message_id",
         "received_at",
         F.col("unreadable_text").alias("message_text"),
-        F.lit("malformed").alias("reason"),
+        F.lit(MALFORMED).alias("reason"),
         F.lit(None).cast("string").alias("lookup_error"),
     )
 
@@ -58,7 +58,7 @@ class DeviceStream(StreamJob):
     interval = 10
 
     def __init__(self, catalog: DataFrame, output: str):
-        super().__init__(_with_others_in_one(catalog), output)
+        super().__init__(catalog, output)
         device = text_columns("device_name", "device_os_label", "device_form_factor")
         self.set_aside = set_aside_table(self.output)
         self.devices = AppendTable(self.output / "devices", f"{EVENT_PLACE}, {device}")
@@ -73,12 +73,17 @@ class DeviceStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         messages = with_message_ids(batch, batch_no)
-        exploded = explode_messages(messages, on_malformed="keep")
-        looked_up = lookup_headers(exploded, self.catalog, _RECORD_COLUMNS)
+        looked_up = lookup_user_agent(
+            with_device_agent(explode_messages(messages, on_malformed="keep")),
+            self.catalog,
+            "device_agent",
+            USUAL_CAPABILITIES,
+            derived={"other_capabilities": _other_capabilities()},
+        )
         with cached(looked_up.drop("headers", "agent_header", "device_agent")) as events:
             failures = (
                 events.where(has_failed())
-                .groupBy("message_id", F.lit("lookup_failed").alias("reason"))
+                .groupBy("message_id", F.lit(LOOKUP_FAILED).alias("reason"))
                 .agg(F.min_by("lookup_error", "event_no").alias("lookup_error"))
             )
             dropped = messages.join(failures, "message_id")
@@ -114,9 +119,7 @@ class TypedStream(StreamJob):
             self.events.write(batch_no, add_device_summary(looked_up))
 
 
-def _with_others_in_one(catalog: DataFrame) -> DataFrame:
-    """Fold each answer's unusual capabilities into one, so that all CSV files have one header."""
-    usual = F.map_filter("capabilities", lambda name, _: name.isin(*USUAL_CAPABILITIES))
+def _other_capabilities() -> Column:
+    """An answer's unusual capabilities as one text, so that all CSV files have the same header."""
     others = F.map_filter("capabilities", lambda name, _: ~name.isin(*USUAL_CAPABILITIES))
-    folded = F.create_map(F.lit(_OTHERS), F.nullif(F.to_json(others), F.lit("{}")))
-    return catalog.withColumn("capabilities", F.map_concat(usual, folded))
+    return F.nullif(F.to_json(others), F.lit("{}"))

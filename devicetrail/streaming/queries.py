@@ -1,4 +1,4 @@
-"""Streaming jobs, run to the end of the tables of a data folder. What they store goes to scratch."""
+"""Streaming jobs, run through the tables of a data folder. What they store goes to scratch."""
 
 from functools import partial
 
@@ -46,7 +46,8 @@ def running_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agents that the rules resolved while the messages streamed by."""
-    by_rules = partial(classify_agents, rules=RuleSet(read_table(spark, data_dir, "detection_rules")))
+    rules = RuleSet(read_table(spark, data_dir, "detection_rules"))
+    by_rules = partial(classify_agents, rules=rules)
     return _run(CatalogGrowth, spark, data_dir, "event_messages", resolve=by_rules).learned_agents()
 
 
@@ -64,7 +65,8 @@ def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The viewing sessions of each client and agent."""
-    return _run(ViewingSessions, spark, data_dir, "video_events", period_seconds=WEEK).sessions.read()
+    job = _run(ViewingSessions, spark, data_dir, "video_events", period_seconds=WEEK)
+    return job.sessions.read()
 
 
 def _run[Job: StreamJob](

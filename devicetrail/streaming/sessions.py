@@ -10,7 +10,7 @@ from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.plans.scratch import materialize_measuring
 from devicetrail.plans.sessions import merge_sessions
 from devicetrail.sinks.tables import AppendTable, PeriodTable, SnapshotTable
-from devicetrail.streaming.deduplication import unseen_events
+from devicetrail.streaming.deduplication import earlier_ids
 from devicetrail.streaming.job import StreamJob
 
 SESSION_GAP = 30 * MINUTE
@@ -54,7 +54,8 @@ class ViewingSessions(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         fresh, measured = materialize_measuring(
-            unseen_events(batch, batch_no, self.seen), start=F.min(F.unix_seconds("session_start"))
+            batch.distinct().join(earlier_ids(batch, batch_no, self.seen), "event_id", "left_anti"),
+            start=F.min(F.unix_seconds("session_start")),
         )
         if measured["start"] is None:
             return
@@ -63,7 +64,7 @@ class ViewingSessions(StreamJob):
         earliest_end = measured["start"] - SESSION_GAP
         length = self.sessions.period_seconds
         periods = [period for period in self.sessions.periods() if period + length > earliest_end]
-        stored = self.sessions.read(periods, batch_no)
+        stored = self.sessions.read(periods, before=batch_no)
         may_go_on = F.unix_seconds("session_end") >= earliest_end
 
         spans = fresh.unionByName(stored.where(may_go_on), allowMissingColumns=True)

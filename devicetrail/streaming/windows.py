@@ -44,8 +44,9 @@ class BrandWindows(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self.late.write(batch_no, batch.where(~is_on_time()))
+        hour = interval_start("event_time", HOUR)
         counts = count_by_device(
-            batch.where(is_on_time()).withColumn("window_start", interval_start("event_time", HOUR)),
+            batch.where(is_on_time()).withColumn("window_start", hour),
             self.catalog,
             typed_device_agent(),
             ["brand_name"],
@@ -119,5 +120,5 @@ def _add_counts(table: PeriodTable, batch_no: int, counts: DataFrame, keys: Sequ
     """Add a batch's counts to those that the table had before the batch."""
     counts, measured = materialize_measuring(counts, periods=F.collect_set(table.period()))
     sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
-    earlier = table.read(measured["periods"], batch_no)
+    earlier = table.read(measured["periods"], before=batch_no)
     table.write(batch_no, earlier.unionByName(counts).groupBy(*keys).agg(*sums))

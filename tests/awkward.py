@@ -68,6 +68,8 @@ CELLS = {
     "input_kind": ["touch"],
 }
 ADDRESSES = ["a", "a", "b", " c ", "d", "e", "f", "g", "unknown", "", "Unknown"]
+CHAINS = ["b,unknown, c", ",d ,c", "e,f", "g,g"]
+EVENT_NAMES = ["VIDEO_OK"] * 3 + ["VIDEO_FAILURE"] * 2 + ["video_ok", None]
 # Around midnight, the ends of windows and sessions, a change of the clocks, and the next week.
 SECONDS = [
     day * 86_400 + second
@@ -142,7 +144,7 @@ class _Draw(random.Random):
         request_id = self.choice(["", "a:b", *map(str, range(60))])
         headers = [f"{name}:{value}" for name, value in self.headers()]
         start = self.choice(["+"] * 6 + ["", "++", BOM + "+"])
-        request = "|".join([start + request_id, self.choice(["GET /a:b", ""]), *headers, "no colon"])
+        request = "|".join([start + request_id, self.choice(["GET /a:b", ""]), *headers, "bare"])
         line = self.choice([request] * 6 + [f"-{request_id}"] * 2 + ["", "noise", "a\rb|c"])
         return line.replace("\n", "%0a") + self.choice(["", "", "\r", "\r\r"])
 
@@ -150,12 +152,12 @@ class _Draw(random.Random):
         time = self.time()
         received = at((time - START).total_seconds() + self.choice([0, 1, 300, 300.001, -9_000]))
         fields = {
-            "event_name": self.choice(["VIDEO_OK"] * 3 + ["VIDEO_FAILURE"] * 2 + ["video_ok", None]),
+            "event_name": self.choice(EVENT_NAMES),
             "video_id": self.choice(["v1", "v1", "v2", "", None]),
             "user_agent": self.agent(),
             "x_operamini_phone_ua": self.choice([None] * 6 + ["", self.agent()]),
             "x_ucbrowser_device_ua": self.choice([None] * 6 + ["", self.agent()]),
-            "x_forwarded_for": self.choice([*ADDRESSES, None, "b,unknown, c", ",d ,c", "e,f", "g,g"]),
+            "x_forwarded_for": self.choice([*ADDRESSES, None, *CHAINS]),
             "accept_language": self.choice(["EN-au", "  de;q=1", "\tfr", "*", "é", "", None]),
             "save_data": self.choice(["on", "On", "on ", None]),
         }
@@ -185,8 +187,9 @@ def _lookup_tables(draw: _Draw) -> dict[str, list[tuple]]:
     catalog = [(agent, answer, draw.choice([None, ""])) for agent, answer in answers.items()]
     catalog += [(agent, draw.capabilities(), "Timed out") for agent in FAILING_AGENTS]
 
+    errors = [None, None, "", "No"]
     updates = [
-        (number, draw.agent(), draw.capabilities(), draw.choice([None, None, "", "No"]), draw.time())
+        (number, draw.agent(), draw.capabilities(), draw.choice(errors), draw.time())
         for number in range(-5, 45)
     ]
     reordered = dict(reversed(answers[KNOWN_AGENTS[1]].items()))

@@ -41,7 +41,8 @@ def folder_of(tmp_path, **files: str) -> str:
 
 
 def test_ingest_writes_one_object_per_event_and_sets_bad_files_aside(spark, tmp_path):
-    source = folder_of(tmp_path, good='[{"Accept":"","Event":null,"Other":"x"}]', cut="[{", empty="")
+    good = '[{"Accept":"","Event":null,"Other":"x"}]'
+    source = folder_of(tmp_path, good=good, cut="[{", empty="")
     written = ingest_event_files(spark, source, str(tmp_path / "out"), clock=at(0.000001))
     assert list(map(json.loads, lines_in(tmp_path / "out" / "events"))) == [
         {
@@ -61,7 +62,8 @@ def test_each_object_goes_to_the_events_or_to_the_error_report(spark, catalog, t
         {"X-Ucbrowser-Device-Ua": BROKEN},
         {"Device-Stock-Ua": BROKEN, "timestamp": "soon"},
     ]
-    source = folder_of(tmp_path, sent="".join(json.dumps(item, indent=2) for item in objects) + "{,")
+    text = "".join(json.dumps(item, indent=2) for item in objects)
+    source = folder_of(tmp_path, sent=text + "{,")
     written = enrich_event_objects(spark, source, catalog, str(tmp_path / "out"))
     events = tuples(written.events(), "event_no", "sent_nanos", "device_name")
     assert events == [(1, 12, "Acme A1"), (4, 0, "")]

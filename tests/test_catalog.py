@@ -10,15 +10,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from devicetrail.catalog.agents import distinct_agents, identified_agents, unknown_agents
+from devicetrail.catalog.history import lookup_as_of
 from devicetrail.catalog.induction import induce_rules
 from devicetrail.catalog.maintenance import refresh_catalog, unassigned_updates, upsert_catalog
-from devicetrail.catalog.queries import similar_agent_lookup
+from devicetrail.catalog.queries import lookup_as_of_arrival, similar_agent_lookup
 from devicetrail.catalog.rules import RuleSet, audit_rules, classify_agents
 from devicetrail.catalog.similarity import match_by_tokens
 from devicetrail.catalog.store import CatalogStore, read_catalog
 from devicetrail.functions.events import typed_device_agent
 from devicetrail.plans.scratch import materialize
 from devicetrail.sources.tables import read_table, read_tables
+from tests.comparing import assert_matches_sql
 from tests.samples import BROKEN, PHONE, TABLET, UNKNOWN, at, frame, tuples
 
 
@@ -88,6 +90,16 @@ def test_of_two_simultaneous_additions_one_fails(table, store):
     assert store.read().count() == 4
 
 
+@pytest.mark.parametrize("short_history", [0, 3])
+def test_long_histories_answer_as_short_ones_do(spark, awkward_dir, short_history):
+    tables = read_tables(spark, awkward_dir, "video_events", "agent_catalog", "catalog_updates")
+    shown = ["device_id", "brand_name", "form_factor"]
+    answered = lookup_as_of(*tables, typed_device_agent(), "received_at", shown, short_history)
+    assert answered.count() == tables[0].count()
+    distinct = answered.select("event_id", "update_id", "outcome", *shown).distinct()
+    assert_matches_sql(distinct, lookup_as_of_arrival, awkward_dir)
+
+
 def assert_best_matches(matches, agents: list[str], candidates: list[str], least=Fraction(4, 5)):
     """Compare with the similarity of every pair."""
     tokens = {
@@ -108,10 +120,8 @@ def assert_best_matches(matches, agents: list[str], candidates: list[str], least
 
 def test_similar_agents_of_real_traffic(spark, data_dir):
     events, catalog = read_tables(spark, data_dir, "video_events", "agent_catalog")
-    agents, candidates = (
-        [row.user_agent for row in side.collect()]
-        for side in (unknown_agents(events, catalog, typed_device_agent()), identified_agents(catalog))
-    )
+    sides = unknown_agents(events, catalog, typed_device_agent()), identified_agents(catalog)
+    agents, candidates = ([row.user_agent for row in side.collect()] for side in sides)
     assert_best_matches(similar_agent_lookup(spark, data_dir), agents, candidates)
 
 
@@ -150,7 +160,7 @@ def test_learned_rules_identify_agents_that_they_never_saw(spark, test_data):
 
 
 def test_a_longer_model_name_is_ranked_before_its_beginning(spark, table):
-    models = {"X1+ Max": "x1_max", "X1+": "x1"}
+    models = {"X1+ Max": "x1_max", "X1+": "x1", "Y2": "y2"}
     rows = [
         (f"B/{n} (Handix; {model})", {"device_id": device, "device_os": "Handix", "n": str(n)}, "")
         for model, device in models.items()

@@ -47,7 +47,8 @@ def test_query_with_arguments_from_a_file(run, rows_at, tmp_path, capsys):
 
 def test_from_text_lines_to_csv_reports(run, tmp_path):
     (tmp_path / "lines").write_text(message(PHONE, PHONE))
-    run("stream --job devices --text-lines --source $T/lines --catalog $C --output $T/out --catch-up")
+    locations = "--source $T/lines --catalog $C --output $T/out"
+    run(f"stream --job devices --text-lines --catch-up {locations}")
     run("csv-reports --source $T/out/evs_records --output $T/reports")
     assert (tmp_path / "reports" / "os_counts.csv").read_text() == "OS,Count\nHandix,2\n"
 
@@ -59,6 +60,7 @@ def test_both_logs_into_one_destination(run, tmp_path, capsys):
         "ingest-forensic-log --source $T/forensic.log --catalog $C --destination $T/logs --closed"
         " --capabilities form_factor is_mobile"
     )
+    run("retry-failed-lookups --catalog $C --destination $T/logs")
     run("summarize-logs --destination $T/logs")
     shown = capsys.readouterr().out
     assert "enriched_access_combined" in shown and "Smartphone" in shown
@@ -92,7 +94,7 @@ def test_quarantine(run, rows_at):
 def test_life_of_a_catalog(spark, run, rows_at, tmp_path):
     events, updates = "--events $D/video_events.parquet", "--updates $D/catalog_updates.parquet"
     run("induce-rules --catalog $D/agent_catalog.parquet --output $T/rules")
-    run(f"refresh-catalog --store $T/catalog {events} --rules $T/rules")
+    run(f"refresh-catalog --store $T/catalog {events} --rules $T/rules --failed-too")
     run(f"store-events {events} --catalog $T/catalog --table $T/events")
     run(f"upsert-catalog --store $T/catalog {updates}")
     run(f"backfill --table $T/events {updates} --output $T/changes")
@@ -103,7 +105,7 @@ def test_life_of_a_catalog(spark, run, rows_at, tmp_path):
     ("line", "complaint"),
     [
         ("ingest-event-files --source $T/none --output $T/out", "none does not exist"),
-        ("ingest-forensic-log --source $T/none --catalog $C --destination $T/out", "does not exist"),
+        ("ingest-forensic-log --source $T/no --catalog $C --destination $T/out", "does not exist"),
         ("migrate-access-log --source $T/none --catalog $C --destination $T/out", "does not exist"),
         ("route-attributes --source $T --catalog $C --output $T/out", "set a header prefix"),
         ("refresh-catalog --store $T/out --events $T", "either --rules or --service-url"),

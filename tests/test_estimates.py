@@ -36,8 +36,9 @@ def grouped(rows) -> dict[tuple, list]:
 def test_brand_reach(spark, folder):
     events, catalog = read_tables(spark, folder, "video_events", "agent_catalog")
     pairs = events.select(client_address(), typed_device_agent()).toDF("client", "agent").dropna()
-    devices = lookup_user_agent(pairs, catalog, "agent").select("brand_name", F.struct(*pairs.columns))
-    exact = {brand: (len(seen), about(len(set(seen)))) for (brand,), seen in grouped(devices).items()}
+    branded = lookup_user_agent(pairs, catalog, "agent")
+    devices = grouped(branded.select("brand_name", F.struct("client", "agent")))
+    exact = {brand: (len(seen), about(len(set(seen)))) for (brand,), seen in devices.items()}
     found = tuples(queries.brand_reach_estimate(spark, folder))
     assert {brand: tuple(counts) for brand, *counts in found} == exact
 

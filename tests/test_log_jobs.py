@@ -7,7 +7,7 @@ import time
 import pytest
 
 from devicetrail.filesystem import Location
-from devicetrail.jobs.access_log import migrate_access_log
+from devicetrail.jobs.access_log import migrate_access_log, retry_failed_lookups
 from devicetrail.jobs.forensic_log import ingest_forensic_log
 from devicetrail.jobs.lease import LEASE_SECONDS, AlreadyRunningError, exclusive
 from devicetrail.jobs.log_store import LogStore
@@ -68,7 +68,8 @@ def test_first_migration_takes_everything(table, catalog, store):
 
 def test_later_migrations_keep_strictly_within_their_bounds(table, catalog, store):
     rows = [(second, "main", second, access_line()) for second in (100, 101, 698, 700)]
-    raw_log = table("access_log", [*rows, (699, "main", 699, "noise"), (5, "new", 5, access_line())])
+    rows += [(699, "main", 699, "noise"), (5, "new", 5, access_line())]
+    raw_log = table("access_log", rows)
     store.create(table("ingest_progress", [("main", 100), ("other.log", 7)]))
 
     for _ in range(2):
@@ -100,6 +101,20 @@ def test_a_stop_before_any_rename_loses_and_repeats_nothing(
     assert positions(store) == {"main": 3}
 
 
+def test_failed_lookups_are_recovered_once(table, catalog, store):
+    agents = [BROKEN, PHONE, BROKEN]
+    raw_log = table("access_log", [(n, "main", n, access_line(a)) for n, a in enumerate(agents, 1)])
+    migrate_access_log(raw_log, catalog, store)
+
+    mended = table("agent_catalog", [(BROKEN, {"device_id": "mended"}, None)])
+    for _ in range(2):
+        retry_failed_lookups(mended, store)
+        assert record_ids(store.records) == [1, 2]
+    migrate_access_log(raw_log, mended, store)
+    retry_failed_lookups(mended, store)
+    assert record_ids(store.records) == [1, 2, 3]
+
+
 def test_numbered_runs_are_done_once_and_in_order(table, catalog, store):
     raw_log = table("access_log", [(1, "main", 1, access_line())])
     assert [migrate_access_log(raw_log, catalog, store, run_no=5) for _ in range(2)] == [5, 5]
@@ -109,7 +124,8 @@ def test_numbered_runs_are_done_once_and_in_order(table, catalog, store):
 
 
 def test_a_failed_lookup_can_stop_either_job(table, catalog, store):
-    raw_log = table("access_log", [(1, "main", 1, access_line()), (2, "main", 2, access_line(BROKEN))])
+    rows = [(1, "main", 1, access_line()), (2, "main", 2, access_line(BROKEN))]
+    raw_log = table("access_log", rows)
     lines = table("forensic_log", [("a.log", 0, forensic_line(1, BROKEN))])
     for job, source in ((migrate_access_log, raw_log), (ingest_forensic_log, lines)):
         with pytest.raises(LookupFailedError, match="Detection failed"):
@@ -165,13 +181,15 @@ def test_forensic_files_grow_across_runs_and_a_stop(catalog, store, tmp_path, mo
         ingest_forensic_log(str(logs), catalog, store)
         stored = sorted(payload["raw_line"] for payload in payloads(store.records))
         assert stored == [forensic_line(1), forensic_line(2), forensic_line(4)]
-        assert [item["reason"] for item in payloads(store.rejected)] == ["malformed", "lookup_failed"]
+        reasons = [item["reason"] for item in payloads(store.rejected)]
+        assert reasons == ["malformed", "lookup_failed"]
         assert positions(store) == {str(logs / "a.log"): 5, str(logs / "b.log"): 1}
 
 
 def test_headers_cannot_pose_as_fields(table, catalog, store):
     line = forensic_line(1) + "|device_id:forged|A:1|A:2"
-    ingest_forensic_log(table("forensic_log", [("a.log", 0, line)]), catalog, store, capabilities=[])
+    lines = table("forensic_log", [("a.log", 0, line)])
+    ingest_forensic_log(lines, catalog, store, capabilities=[])
     assert payloads(store.records) == [
         {
             "forensic_id": "+id1",

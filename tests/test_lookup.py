@@ -131,7 +131,7 @@ def as_attributes(capabilities: dict) -> dict:
     [
         (
             HeaderSource(prefix="h.", attribute_name="agent"),
-            {"h.user-agent": PHONE, "h.Old-User-Agent": TABLET, "agent": TABLET, "device.note": None},
+            {"h.user-agent": PHONE, "h.Old-User-Agent": TABLET, "agent": TABLET, "device.x": None},
             "success",
             as_attributes(PHONE_CAPABILITIES),
         ),

@@ -44,8 +44,8 @@ def test_form_factors_beat_the_commonest_label_without_the_test_labels(spark, da
     wrong = F.create_map(F.lit("form_factor"), F.lit("Toaster"))
     relabelled = F.when(F.length("user_agent") % 5 == 0, wrong).otherwise(F.col("capabilities"))
     misled = predict_form_factors(catalog.withColumn("capabilities", relabelled), unknown)
-    answers = (set(tuples(it.rows, "user_agent", "predicted_form_factor")) for it in (predictions, misled))
-    assert set.issubset(*answers)
+    columns = ("user_agent", "predicted_form_factor")
+    assert set(tuples(predictions.rows, *columns)) <= set(tuples(misled.rows, *columns))
 
 
 @pytest.mark.parametrize("labels", [[], ["Tablet"], ["Tablet", "Desktop"]])
@@ -84,14 +84,16 @@ def test_failure_risk_when_nothing_ever_failed(table, catalog):
 
 
 def test_robots_are_told_by_behaviour_alone(spark, test_data):
-    access_log, catalog = read_tables(spark, str(test_data / "sf0.1"), "access_log", "agent_catalog")
+    data_dir = str(test_data / "sf0.1")
+    access_log, catalog = read_tables(spark, data_dir, "access_log", "agent_catalog")
     predictions = score_visitors(access_log, catalog)
     area = area_under_roc(predictions.rows, "known_robot", "robot_score")
     assert area > 0.9 and predictions.quality["area_under_roc"] == pytest.approx(area, abs=0.01)
 
     robot = predictions.rows.where("known_robot").orderBy(F.desc("robot_score")).first()
     line = F.col("raw_line")
-    its_lines = access_log.where(line.rlike(rf"^\Q{robot.host}\E\s") & line.contains(robot.useragent))
+    from_its_host = line.rlike(rf"^\Q{robot.host}\E\s")
+    its_lines = access_log.where(from_its_host & line.contains(robot.useragent))
     disguise = F.concat(F.lit("other-"), F.replace(line, F.lit(robot.useragent), F.lit("Browser")))
     rescored = score_visitors(access_log.union(its_lines.withColumn("raw_line", disguise)), catalog)
     disguised = rescored.rows.where("useragent = 'Browser'").first()

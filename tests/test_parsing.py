@@ -51,7 +51,7 @@ def test_messages_are_read_as_strict_json(spark):
         except ValueError:
             events = None
         if isinstance(events, list) and all(isinstance(event, dict) for event in events):
-            expected += [(number, place, list(event), None) for place, event in enumerate(events, 1)]
+            expected += [(number, place, [*event], None) for place, event in enumerate(events, 1)]
         else:
             expected.append((number, None, None, text))
 
@@ -102,7 +102,8 @@ def test_typed_events_match_keys_exactly_and_take_the_last(spark):
 
 def test_ingest_time_is_the_given_clock_or_now(spark):
     def stamp(clock):
-        return stamp_ingest_time(spark.range(1), clock).select(F.unix_seconds("ingest_time")).first()
+        stamped = stamp_ingest_time(spark.range(1), clock)
+        return stamped.select(F.unix_seconds("ingest_time")).first()
 
     assert stamp(START)[0] == START.timestamp()
     assert stamp(None)[0] == pytest.approx(datetime.now(UTC).timestamp(), abs=60)
@@ -117,7 +118,8 @@ def test_access_lines_are_cut_as_the_plain_pattern_cuts_them(spark):
     matches = enumerate(map(pattern.fullmatch, lines))
     expected = [(number, *match.groups()) for number, match in matches if match]
     assert 1_000 < len(expected) < 4_000
-    assert tuples(parse_access_log(numbered(spark, lines), "text"), "id", *ACCESS_FIELDS) == expected
+    parsed = parse_access_log(numbered(spark, lines), "text")
+    assert tuples(parsed, "id", *ACCESS_FIELDS) == expected
 
 
 def test_request_times_must_be_real_and_in_the_usual_form(spark):
@@ -146,7 +148,7 @@ def test_forensic_values_keep_their_colons(spark):
 
 def test_a_flood_of_headers_is_normalized_and_stays_so(spark):
     flood = [(f"{'Hh'[number % 2]}{number // 2}", str(number)) for number in range(40_000)]
-    once = normalize_headers(frame(spark, f"headers {HEADER_LIST}", [(flood,)]))
+    once = normalize_headers(frame(spark, f"headers {HEADER_LIST}", [(flood,)]), counted=True)
     expected = sorted((f"h{number}", str(2 * number + 1)) for number in range(20_000))
     assert tuples(explode_headers(once)) == [(*entry, 2) for entry in expected]
-    assert tuples(explode_headers(normalize_headers(once))) == [(*entry, 1) for entry in expected]
+    assert tuples(explode_headers(normalize_headers(once))) == expected

@@ -84,7 +84,8 @@ def test_sessions_end_only_after_more_than_the_gap(spark):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark_at_scale, skewed, how):
     lookup = frame(spark_at_scale, "key string, answer int", [("hot", 1), ("", 2), ("unused", 3)])
-    assert tuples(join_lookup(skewed, lookup, "key", how)) == tuples(skewed.join(lookup, "key", how))
+    plain = skewed.join(lookup, "key", how)
+    assert tuples(join_lookup(skewed, lookup, "key", how)) == tuples(plain)
 
 
 def test_salted_join_shares_a_hot_key_among_tasks(spark_at_scale, skewed):
@@ -124,7 +125,7 @@ def test_components_of_a_hub_a_chain_and_pairs(spark_at_scale):
 @pytest.mark.parametrize("layout", ["node", "hash(node)"], ids=["in order", "scattered"])
 def test_roots_of_long_chains(spark_at_scale, layout):
     draw = random.Random(1)
-    parents = {node: None if node in (0, 1, 50) else node - draw.choice([1, 2]) for node in range(70)}
+    parents = {node: node - draw.choice([1, 2]) for node in range(70)} | dict.fromkeys([0, 1, 50])
 
     def climb(node):
         depth = 0

@@ -37,7 +37,7 @@ def test_log_lines_are_numbered_however_the_files_are_cut(spark, tmp_path, range
     (tmp_path / "folder").mkdir()
 
     nothing_read = frame(spark, PROGRESS, [])
-    unread = read_log_files(spark, str(tmp_path), nothing_read, range_bytes=range_bytes)
+    unread = read_log_files(spark, str(tmp_path), nothing_read, min_range_bytes=range_bytes)
     assert tuples(unread.lines) == sorted(
         (str(tmp_path / name), *line) for name in files for line in enumerate(files[name], 1)
     )

@@ -108,7 +108,8 @@ def outcome(request, spark, awkward_dir, tmp_path_factory):
 
     def content(table) -> pa.Table:
         is_csv = table.location.name == "evs_records"
-        rows = (read_capability_csv(spark, table.location.path) if is_csv else table.read()).toArrow()
+        stored = read_capability_csv(spark, table.location.path) if is_csv else table.read()
+        rows = stored.toArrow()
         assert len(rows) > 0
         return rows
 
@@ -121,7 +122,8 @@ def test_scattered_batches_and_stops_give_what_one_batch_gives(outcome, name):
 
 
 def test_device_stream_from_bare_text_lines(spark, catalog, tmp_path):
-    lines = [message(PHONE, PHONE, UNKNOWN), "noise", message(TABLET, BROKEN), "[]", message(TABLET)]
+    spoiled = message(TABLET, BROKEN)
+    lines = [message(PHONE, PHONE, UNKNOWN), "noise", spoiled, "[]", message(TABLET)]
     (tmp_path / "lines.txt").write_text("\n".join(lines), encoding="utf-8")
     job = DeviceStream(catalog, str(tmp_path / "out"))
     job.catch_up(stream_lines(spark, str(tmp_path / "lines.txt")))
@@ -176,7 +178,8 @@ def test_a_growing_catalog_resolves_each_agent_once(spark, table, catalog, tmp_p
 
 
 def test_a_clock_far_ahead_makes_no_other_event_late(spark, catalog, tmp_path):
-    inbox, job = Inbox(spark, tmp_path, "video_events"), BrandWindows(catalog, str(tmp_path / "out"))
+    inbox = Inbox(spark, tmp_path, "video_events")
+    job = BrandWindows(catalog, str(tmp_path / "out"))
     job.catch_up(inbox.deliver([video_event(1, 400 * DAY, delay=-400 * DAY)]))
     job.catch_up(inbox.deliver([video_event(2, 0, delay=300), video_event(3, 0, delay=300.5)]))
     assert tuples(job.windows.read(), "event_count") == [(1,), (1,)]
