@@ -1,6 +1,7 @@
 """A catalog in storage that jobs can add to and update while others read it."""
 
 from collections.abc import Callable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ class CatalogStore:
     def exists(self) -> bool:
         return self._version() > 0
 
-    def start_from(self, catalog: DataFrame) -> "CatalogStore":
+    def start_from(self, catalog: DataFrame) -> Self:
         """Fill the store with a copy of ``catalog``, unless it holds one already."""
         if not self.exists():
             self._publish(1, catalog)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from devicetrail.functions.capabilities import DEFAULT_CAPABILITIES
 from devicetrail.functions.events import ARRIVAL_DELAY
 from devicetrail.functions.logs import ACCESS_FIELDS
-from devicetrail.jobs.log_store import LogStore, RunOutput
+from devicetrail.jobs.log_store import INDEXES, LogStore, RunOutput
 from devicetrail.operators.logs import parse_access_log
 from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.operators.policies import apply_error_policy
@@ -69,7 +69,7 @@ def migrate_access_log(
         envelopes = _envelop(looked_up.where(F.col("is_new") | is_sound), capabilities, source)
         return RunOutput(envelopes, _positions_reached)
 
-    return store.run(prepare, run_no)
+    return store.run(INDEXES, prepare, run_no)
 
 
 def retry_failed_lookups(
@@ -102,7 +102,7 @@ def retry_failed_lookups(
         envelopes = _envelop(unstored, capabilities, F.col("source"))
         return RunOutput(envelopes, lambda *_: progress.limit(0))
 
-    return store.run(prepare, run_no)
+    return store.run(INDEXES, prepare, run_no)
 
 
 def open_access_records(envelopes: DataFrame, *fields: str) -> DataFrame:

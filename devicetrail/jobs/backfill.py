@@ -33,9 +33,9 @@ class EnrichedEvents:
         with exclusive(self.table.location):
             number = self.table.last_number() + 1
             stored = self.table.read(self.table.periods_of(events) if number > 1 else [])
-            fresh = events.distinct().join(stored, "event_id", "left_anti")
-            enriched = lookup_user_agent(fresh, catalog, typed_device_agent(), DEVICE_COLUMNS)
-            self.table.write(number, stored.union(enriched.select(*stored.columns)))
+            enriched = lookup_user_agent(events, catalog, typed_device_agent(), DEVICE_COLUMNS)
+            fresh = enriched.dropDuplicates(["event_id"]).join(stored, "event_id", "left_anti")
+            self.table.write(number, stored.union(fresh.select(*stored.columns)))
         return self
 
     def backfill(self, updates: DataFrame) -> DataFrame:

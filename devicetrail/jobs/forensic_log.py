@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from devicetrail.filesystem import Location
 from devicetrail.functions.capabilities import DEFAULT_CAPABILITIES
-from devicetrail.jobs.log_store import LogStore, RunOutput
+from devicetrail.jobs.log_store import FILES, LogStore, RunOutput
 from devicetrail.operators.headers import drop_repeated_headers
 from devicetrail.operators.logs import parse_forensic_log
 from devicetrail.operators.lookup import lookup_headers
@@ -68,7 +68,7 @@ def ingest_forensic_log(
         )
         return RunOutput(envelopes, lambda *_: unread.reached)
 
-    return store.run(prepare, run_no)
+    return store.run(FILES, prepare, run_no)
 
 
 def header_count() -> Column:

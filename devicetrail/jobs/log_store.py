@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from devicetrail.sinks.envelopes import ENVELOPE, RECORDS, REJECTED, with_payloa
 from devicetrail.sinks.files import write_routes
 from devicetrail.sinks.tables import AppendTable, SnapshotTable
 
+# Progress is kept apart for the two kinds of source, whose names might coincide.
+INDEXES, FILES = "indexes", "files"
+
 # For an index: the greatest index time written, and the greatest one examined.
 # For a file: the number of lines consumed, and their bytes.
 PROGRESS = "source_name string, saved_position bigint, read_until bigint"
@@ -41,31 +45,42 @@ class LogStore:
         self.location = Location(spark, path)
         self.records = AppendTable(self.location / RECORDS, ENVELOPE, "run_no")
         self.rejected = AppendTable(self.location / REJECTED, ENVELOPE, "run_no")
-        self.progress = SnapshotTable(self.location / "progress", PROGRESS, "run_no", math.inf)
+        self.progress = {
+            kind: SnapshotTable(self.location / "progress" / kind, PROGRESS, "run_no", math.inf)
+            for kind in (INDEXES, FILES)
+        }
         self._runs = AppendTable(self.location / "runs", PROGRESS, "run_no")
 
     def exists(self) -> bool:
         return self.records.location.exists()
 
-    def create(self, progress: DataFrame | None = None) -> "LogStore":
+    def create(self, progress: DataFrame | None = None) -> Self:
         """Set up an empty destination, to continue from the ``progress`` of some other tool."""
         if progress is not None:
-            self.progress.write(0, progress.withColumn("read_until", F.lit(None).cast("bigint")))
+            for table in self.progress.values():
+                table.write(0, progress.withColumn("read_until", F.lit(None).cast("bigint")))
         self.records.location.make_folder()
         return self
 
-    def run(self, prepare: Callable[[DataFrame], RunOutput], run_no: int | None = None) -> int:
-        """Store what ``prepare`` makes of the saved progress, and return the run's number.
+    def has_unfinished_run(self) -> bool:
+        """Whether a run has written its output but not saved its progress."""
+        return self._runs.last_number() > max(it.last_number() for it in self.progress.values())
+
+    def run(
+        self, kind: str, prepare: Callable[[DataFrame], RunOutput], run_no: int | None = None
+    ) -> int:
+        """Store what ``prepare`` makes of the progress of ``INDEXES`` or of ``FILES``.
 
-        A scheduler can pass rising numbers of its own; retrying one then only completes that run.
+        Returns the run's number. A scheduler can pass rising numbers of its own; retrying one then
+        only completes that run.
         """
         with exclusive(self.location), scratch_scope(self.location.spark):
             last_run = self._runs.last_number()
-            if last_run > self.progress.last_number():
+            if self.has_unfinished_run():
                 self._complete(last_run)
             run_no = last_run + 1 if run_no is None else run_no
             if run_no > last_run:
-                self._write(run_no, prepare(self.progress.read()))
+                self._write(run_no, kind, prepare(self.progress[kind].read()))
                 self._complete(run_no)
             elif run_no not in self._runs.numbers():
                 raise ValueError(f"run {run_no} cannot follow run {last_run}")
@@ -73,23 +88,24 @@ class LogStore:
 
     def save_progress(self, run_no: int) -> None:
         """Upsert a run's positions. None is ever lowered, and other sources keep theirs."""
-        reached = self._runs.read_folders([self._runs.folder(run_no) / "reached"])
+        run = self._runs.folder(run_no)
+        (kind,) = self.progress.keys() & run.names()
         furthest = (
-            self.progress.read()
-            .union(reached)
+            self._runs.read_folders([run / kind])
+            .union(self.progress[kind].read())
             .groupBy("source_name")
             .agg(
                 F.zeroifnull(F.max("saved_position")).alias("saved_position"),
                 F.max("read_until").alias("read_until"),
             )
         )
-        self.progress.write(run_no, furthest)
+        self.progress[kind].write(run_no, furthest)
 
-    def _write(self, run_no: int, output: RunOutput) -> None:
+    def _write(self, run_no: int, kind: str, output: RunOutput) -> None:
         with publishing(self._runs.folder(run_no)) as draft:
             write_routes(output.envelopes, draft, (RECORDS, REJECTED))
             stored = (self.records.read_folders([draft / route]) for route in (RECORDS, REJECTED))
-            output.reached(*stored).write.parquet((draft / "reached").path)
+            output.reached(*stored).write.parquet((draft / kind).path)
 
     def _complete(self, run_no: int) -> None:
         for route, table in ((REJECTED, self.rejected), (RECORDS, self.records)):

@@ -19,7 +19,7 @@ from devicetrail.jobs.access_log import (
 from devicetrail.jobs.attributes import route_attribute_records
 from devicetrail.jobs.backfill import EnrichedEvents
 from devicetrail.jobs.forensic_log import ingest_forensic_log
-from devicetrail.jobs.log_store import LogStore, summarize_records
+from devicetrail.jobs.log_store import FILES, INDEXES, LogStore, summarize_records
 from devicetrail.jobs.quarantine import split_malformed
 from devicetrail.operators.attributes import (
     DEVICE_PREFIX,
@@ -57,7 +57,7 @@ def access_log_incremental_migration(spark: SparkSession, data_dir: str) -> Data
     store = _new_log_store(spark).create(progress)
     migrate_access_log(raw_log, catalog, store, clock=raw_log.agg(F.max("index_time")).first()[0])
     fields = ("request", "status", "useragent", *STORED_CAPABILITIES)
-    return open_access_records(_records_with_new_position(store), *fields).select(
+    return open_access_records(_records_with_new_position(store, INDEXES), *fields).select(
         "record_id", "index_name", "index_time", "host", *fields, "new_position"
     )
 
@@ -87,7 +87,7 @@ def forensic_log_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _new_log_store(spark).create(progress)
     ingest_forensic_log(lines, catalog, store)
     fields = ("forensic_id", "request", "useragent", *STORED_CAPABILITIES)
-    return with_payload_fields(_records_with_new_position(store), *fields).select(
+    return with_payload_fields(_records_with_new_position(store, FILES), *fields).select(
         F.col("origin").alias("file_path"),
         F.col("position").alias("line_no"),
         "forensic_id",
@@ -158,8 +158,8 @@ def _new_log_store(spark: SparkSession) -> LogStore:
     return LogStore(spark, scratch_folder(spark, "log-store").path)
 
 
-def _records_with_new_position(store: LogStore) -> DataFrame:
-    positions = store.progress.read().select("source_name", "saved_position")
+def _records_with_new_position(store: LogStore, kind: str) -> DataFrame:
+    positions = store.progress[kind].read().select("source_name", "saved_position")
     return join_lookup(store.records.read(), positions.toDF("origin", "new_position"), "origin")
 
 

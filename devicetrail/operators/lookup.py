@@ -25,6 +25,7 @@ from devicetrail.functions.headers import DEVICE_HEADERS
 from devicetrail.functions.text import non_empty
 from devicetrail.operators.headers import with_device_agent
 from devicetrail.plans.joins import join_lookup
+from devicetrail.plans.scratch import materialize
 
 MATCHED, GENERIC, FAILED = "matched", "generic", "failed"
 
@@ -84,19 +85,19 @@ def lookup_user_agent(
     capabilities: Sequence[str] | None = DEFAULT_CAPABILITIES,
     *,
     typed: bool = False,
-    skewed: bool = True,
     derived: Mapping[str, Column] | None = None,
+    **join_options,
 ) -> DataFrame:
     """Add ``outcome``, ``lookup_error``, ``device_id`` and the named capabilities to every row.
 
     Columns of these names are replaced. ``typed`` makes flags booleans and resolutions integers.
-    Pass ``skewed=False`` if no agent has many rows, as after grouping by agent. ``derived`` adds
-    expressions over the catalog's own columns, which are computed per agent instead of per row.
+    ``derived`` adds expressions over the catalog's own columns, computed per agent instead of per
+    row. ``join_options`` are those of ``join_lookup``.
     """
     answer = answer_columns(capabilities, typed) | dict(derived or {})
     answers = catalog.select(F.col("user_agent").alias("_agent"), *named(**answer))
     asking = rows.withColumn("_agent", as_column(agent)).drop(*answer)
-    joined = join_lookup(asking, answers, "_agent", skewed=skewed).drop("_agent")
+    joined = join_lookup(asking, answers, "_agent", **join_options).drop("_agent")
     return default_to_generic(joined, capabilities, typed)
 
 
@@ -111,22 +112,32 @@ def lookup_headers(
     return lookup_user_agent(with_agent, catalog, "device_agent", capabilities)
 
 
-def count_by_device(
+def sum_by_device(
     rows: DataFrame,
     catalog: DataFrame,
     agent: Column | str,
-    capabilities: Sequence[str],
+    device: Sequence[str],
     by: Sequence[str] = (),
-    **counts: Column,
+    typed: bool = False,
+    **amounts: Column,
 ) -> DataFrame:
-    """Compute counts or sums per value of the capabilities and of the columns in ``by``.
+    """Sum each of the ``amounts`` per value of the columns in ``by`` and in ``device``.
 
-    Rows are counted per agent before the lookup, so a busy agent is joined once per group rather
-    than once per request. That pays where ``by`` has few values, as days or languages do.
+    ``device`` names capabilities, ``outcome`` or ``lookup_error``. A condition counts as 1 where
+    it holds. If the catalog is too large to broadcast, the amounts are summed per agent before the
+    lookup, so that the rows are still read only once and are not shuffled one by one.
     """
-    per_agent = rows.groupBy(*by, as_column(agent).alias("_counted")).agg(*named(**counts))
-    devices = lookup_user_agent(per_agent, catalog, "_counted", capabilities, skewed=False)
-    return devices.groupBy(*by, *capabilities).agg(*(F.sum(name).alias(name) for name in counts))
+    sums = [F.sum(name).alias(name) for name in amounts]
+    as_numbers = {name: F.zeroifnull(amount.cast("bigint")) for name, amount in amounts.items()}
+    looked_up = lookup_user_agent(
+        rows.withColumns(as_numbers),
+        catalog,
+        agent,
+        [name for name in device if name not in ("outcome", "lookup_error")],
+        typed=typed,
+        before_shuffle=lambda asking: materialize(asking.groupBy(*by, "_agent").agg(*sums)),
+    )
+    return looked_up.groupBy(*by, *device).agg(*sums)
 
 
 def select_capabilities(rows: DataFrame, names: Sequence[str], typed: bool = False) -> DataFrame:

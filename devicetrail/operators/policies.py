@@ -1,8 +1,11 @@
 """What becomes of rows whose lookup failed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from devicetrail.operators.lookup import has_failed
+from devicetrail.plans.joins import join_lookup
+from devicetrail.plans.scratch import materialize
 
 POLICIES = ("keep", "drop", "drop_message", "fail")
 
@@ -23,8 +26,18 @@ def apply_error_policy(rows: DataFrame, policy: str) -> DataFrame:
     if policy == "drop":
         return rows.where(~has_failed())
     if policy == "drop_message":
-        spoiled = rows.where(has_failed()).select("message_id").distinct()
-        return rows.join(spoiled, "message_id", "left_anti")
+        return drop_messages(rows, spoiled_messages(rows))
     if policy == "fail" and (failed := rows.where(has_failed()).select("lookup_error").first()):
         raise LookupFailedError(failed.lookup_error)
     return rows
+
+
+def spoiled_messages(rows: DataFrame) -> DataFrame:
+    """The ``message_id`` of each message with a failed lookup, and the least of its errors."""
+    failed = rows.where(has_failed()).groupBy("message_id")
+    return materialize(failed.agg(F.min("lookup_error").alias("lookup_error")))
+
+
+def drop_messages(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Remove the rows that belong to one of the messages."""
+    return join_lookup(rows, messages.select("message_id"), "message_id", "left_anti", skewed=False)

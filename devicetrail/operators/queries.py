@@ -17,6 +17,7 @@ from devicetrail.operators.headers import (
     explode_headers,
     normalize_headers,
     select_headers,
+    with_device_agent,
 )
 from devicetrail.operators.logs import parse_access_requests, parse_forensic_log
 from devicetrail.operators.lookup import (
@@ -26,6 +27,7 @@ from devicetrail.operators.lookup import (
     has_failed,
     lookup_headers,
     lookup_user_agent,
+    sum_by_device,
 )
 from devicetrail.operators.policies import POLICIES, LookupFailedError, apply_error_policy
 from devicetrail.plans.layout import spread
@@ -112,8 +114,12 @@ def typed_capabilities_by_user_agent(spark: SparkSession, data_dir: str) -> Data
 def error_policy_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of the messages' events under each policy for failed lookups."""
     messages, catalog = read_tables(spark, data_dir, "event_messages", "agent_catalog")
-    events = lookup_headers(explode_messages(messages), catalog, [])
-    tallies = materialize(events.groupBy("message_id", "lookup_error").count())
+    events = with_device_agent(explode_messages(messages))
+    tallies = materialize(
+        sum_by_device(
+            events, catalog, "device_agent", ["lookup_error"], by=["message_id"], count=F.lit(1)
+        )
+    )
 
     def outcome(policy: str) -> DataFrame:
         try:

@@ -1,8 +1,10 @@
 """Joining traffic to a lookup table of any size, however unevenly the traffic uses its keys."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampType
+from pyspark.sql.types import IntegralType
 
 from devicetrail.plans.layout import MEBIBYTE, estimated_bytes, shuffle_partitions
 from devicetrail.plans.scratch import materialize, materialize_measuring
@@ -38,7 +40,13 @@ def _measured_bytes(table: DataFrame) -> int:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", skewed: bool = True
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    skewed: bool = True,
+    before_shuffle: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table that has few rows per ``key``; ``how`` is inner or a left kind.
 
@@ -46,13 +54,18 @@ def join_lookup(
     counts the keys of ``rows``. If the part of the table that they use fits, as for a micro-batch,
     that part is broadcast. Failing that, both sides are shuffled with the hot keys salted.
 
-    ``skewed=False`` saves the counting where ``rows`` are already aggregated by the key.
+    ``skewed=False`` saves the counting where no key can have many rows. ``before_shuffle`` is
+    applied to the rows only if the table does not fit. Pass ``materialize`` for rows that are too
+    costly to compute for both passes.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    if before_shuffle:
+        rows = before_shuffle(rows)
 
     # Agents all begin alike, which makes them slow to sort. Their hash goes first in the join key.
-    rows, lookup = (side.withColumn("_hash", F.xxhash64(key)) for side in (rows, lookup))
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType.simpleString()))
+    rows, lookup = (side.withColumn("_hash", key_hash) for side in (rows, lookup))
     if rows.isStreaming or not skewed:
         return rows.join(lookup, ["_hash", key], how).drop("_hash")
 
@@ -69,7 +82,8 @@ def _salted_join(
 ) -> DataFrame:
     """Cut each hot key into pieces far smaller than a partition, and copy its lookup rows to each.
 
-    The salt is no random value, so a retried task sends every row where the lost attempt sent it.
+    A row's piece follows from its partition and its first integer column, usually an id. With a
+    random salt, a retried task would not send every row where the lost attempt sent it.
     """
     most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
     piece_size = row_count // most_pieces + 1
@@ -80,12 +94,8 @@ def _salted_join(
         )
     )
     pieces = F.coalesce("_pieces", F.lit(1))
-    ids_and_times = [
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, IntegralType | TimestampType)
-    ]
-    one_piece = F.pmod(F.xxhash64(F.spark_partition_id(), *ids_and_times), pieces)
+    first_number = next(it.name for it in rows.schema if isinstance(it.dataType, IntegralType))
+    one_piece = F.pmod(F.xxhash64(F.spark_partition_id(), first_number), pieces)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     salted = rows.join(hot_keys, "_hash", "left").withColumn("_salt", one_piece)
     copied = lookup.join(hot_keys, "_hash", "left").withColumn("_salt", every_piece)

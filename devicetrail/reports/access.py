@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from devicetrail.functions.times import HOUR, MINUTE, utc_date
 from devicetrail.operators.logs import parse_access_requests
-from devicetrail.operators.lookup import lookup_user_agent
+from devicetrail.operators.lookup import lookup_user_agent, sum_by_device
 from devicetrail.plans.aggregates import share_of_group, top_per_group, value_at_percent
 from devicetrail.plans.ordering import with_running_totals
 from devicetrail.plans.scratch import materialize, materialize_measuring
@@ -21,28 +21,33 @@ def daily_traffic(access_log: DataFrame, catalog: DataFrame) -> DataFrame:
     def status_class(digit: str) -> Column:
         return (F.length("status") == 3) & F.col("status").startswith(digit)
 
-    return (
-        _with_form_factor(parse_access_requests(access_log), catalog)
-        .groupBy("index_name", utc_date("request_time").alias("request_day"), "form_factor")
-        .agg(
-            F.count("*").alias("request_count"),
-            F.count_distinct("host").alias("host_count"),
-            F.zeroifnull(F.sum("response_bytes")).alias("total_bytes"),
-            F.count_if(status_class("4")).alias("client_errors"),
-            F.count_if(status_class("5")).alias("server_errors"),
-        )
+    amounts = {
+        "total_bytes": F.col("response_bytes"),
+        "client_errors": status_class("4"),
+        "server_errors": status_class("5"),
+    }
+    per_host = sum_by_device(
+        parse_access_requests(access_log).withColumn("request_day", utc_date("request_time")),
+        catalog,
+        "useragent",
+        ["form_factor"],
+        by=["index_name", "request_day", "host"],
+        requests=F.lit(1),
+        **amounts,
+    )
+    return per_host.groupBy("index_name", "request_day", "form_factor").agg(
+        F.sum("requests").alias("request_count"),
+        F.count("host").alias("host_count"),
+        *(F.sum(name).alias(name) for name in amounts),
     )
 
 
 def top_paths(access_log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """Each form factor's ``k`` most requested paths, and its share of their requests."""
     requests = parse_access_requests(access_log).where(F.col("request_path") != "")
-    counts = (
-        _with_form_factor(requests, catalog)
-        .groupBy("form_factor", "request_path")
-        .agg(F.count("*").alias("request_count"))
-        .withColumn("path_share", share_of_group("request_count", "request_path"))
-    )
+    counts = sum_by_device(
+        requests, catalog, "useragent", ["form_factor"], by=["request_path"], request_count=F.lit(1)
+    ).withColumn("path_share", share_of_group("request_count", "request_path"))
     order = [F.desc("request_count"), "request_path"]
     return top_per_group(counts, ["form_factor"], order, k, "path_rank").select(
         "form_factor", "path_rank", "request_path", "request_count", "path_share"
@@ -54,10 +59,10 @@ def size_quantiles(access_log: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Each estimate is a size that occurs, and its rank is off by at most one in two thousand.
     """
-    sized = parse_access_requests(access_log).where(F.isnotnull("response_bytes"))
-    responses = _with_form_factor(sized, catalog).select(
-        F.struct("index_name", "form_factor").alias("group"), "response_bytes"
-    )
+    sizes = parse_access_requests(access_log).select("index_name", "useragent", "response_bytes")
+    responses = lookup_user_agent(
+        sizes.dropna(), catalog, "useragent", ["form_factor"], before_shuffle=materialize
+    ).select(F.struct("index_name", "form_factor").alias("group"), "response_bytes")
     shares = [percent / 100 for percent in _SIZE_PERCENTS.values()]
     estimates = F.percentile_approx("response_bytes", shares, _QUANTILE_ACCURACY)
     is_huge = F.col("max_bytes") > _EXACT_AS_DOUBLE
@@ -78,8 +83,11 @@ def size_quantiles(access_log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def robot_load(access_log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each detected robot's requests per site, and the most that it made in any 60 seconds."""
+    parsed = parse_access_requests(access_log).select(
+        "index_name", "useragent", "host", "request_path", "request_time", "response_bytes"
+    )
     requests = lookup_user_agent(
-        parse_access_requests(access_log), catalog, "useragent", ["is_robot"], typed=True
+        parsed, catalog, "useragent", ["is_robot"], typed=True, before_shuffle=materialize
     )
     time = F.unix_seconds("request_time").alias("time")
     hit = F.struct("device_id", "host", "request_path", time)
@@ -115,10 +123,6 @@ def robot_load(access_log: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _with_form_factor(requests: DataFrame, catalog: DataFrame) -> DataFrame:
-    return lookup_user_agent(requests, catalog, "useragent", ["form_factor"])
-
-
 def _exact_size_quantiles(responses: DataFrame) -> DataFrame:
     histogram = responses.groupBy("group", "response_bytes").count()
     cumulative = with_running_totals(histogram, ["group"], ["response_bytes"], seen=F.col("count"))

@@ -10,7 +10,7 @@ from devicetrail.functions.text import ascii_lower, equals_ignoring_case, non_em
 from devicetrail.functions.times import utc_date, utc_week_start
 from devicetrail.operators.events import explode_messages
 from devicetrail.operators.headers import with_device_agent
-from devicetrail.operators.lookup import count_by_device, lookup_user_agent
+from devicetrail.operators.lookup import sum_by_device, lookup_user_agent
 from devicetrail.plans.aggregates import share_of_group, top_per_group
 from devicetrail.plans.joins import join_lookup
 from devicetrail.plans.ordering import with_neighbours
@@ -25,9 +25,7 @@ def brand_counts(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def brand_shares(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """How many of the messages' events came from each brand, and which share of all that is."""
     events = with_device_agent(explode_messages(messages))
-    counts = count_by_device(
-        events, catalog, "device_agent", ["brand_name"], request_count=F.count("*")
-    )
+    counts = sum_by_device(events, catalog, "device_agent", ["brand_name"], request_count=F.lit(1))
     all_requests = counts.agg(F.sum("request_count")).scalar()
     return counts.withColumn("request_share", F.col("request_count") / all_requests)
 
@@ -38,10 +36,9 @@ def roll_up_devices(events: DataFrame, catalog: DataFrame) -> DataFrame:
     ``detail_level`` counts the columns grouped by, which tells a subtotal from a null capability.
     """
     levels = ["form_factor", "brand_name", "model_name"]
-    per_client = (
-        lookup_user_agent(events, catalog, typed_device_agent(), levels)
-        .groupBy(*levels, client_address().alias("client"))
-        .count()
+    with_client = events.withColumn("client", client_address())
+    per_client = sum_by_device(
+        with_client, catalog, typed_device_agent(), levels, by=["client"], count=F.lit(1)
     )
     # Spark's rollup of no rows has no grand total. A row that weighs nothing provides one.
     weightless = events.sparkSession.range(1).toDF("count")
@@ -61,13 +58,13 @@ def roll_up_devices(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def leading_brands(events: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
     """Each day's ``k`` busiest brands, with their share of the day and their most used model."""
     timed = events.where(F.isnotnull("event_time")).withColumn("event_day", utc_date("event_time"))
-    per_model = count_by_device(
+    per_model = sum_by_device(
         timed,
         catalog,
         typed_device_agent(),
         ["brand_name", "model_name"],
         by=["event_day"],
-        events=F.count("*"),
+        events=F.lit(1),
     )
     by_use = F.when(F.col("model_name") != "", F.struct(-F.col("events"), "model_name"))
     brands = (
@@ -86,13 +83,13 @@ def version_shares(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each version's weekly share of its operating system, beside that of the week before."""
     version = ["device_os", "device_os_version"]
     timed = events.where(F.isnotnull("event_time"))
-    counts = count_by_device(
+    counts = sum_by_device(
         timed.withColumn("week_start", utc_week_start("event_time")),
         catalog,
         typed_device_agent(),
         version,
         by=["week_start"],
-        event_count=F.count("*"),
+        event_count=F.lit(1),
     )
     by_day = Window.partitionBy(*version).orderBy(F.unix_date("week_start"))
     return (
@@ -132,14 +129,14 @@ def version_changes(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def language_preferences(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The language that each form factor asks for first, and how often it asks to save data."""
     language = non_empty(ascii_lower(F.regexp_extract("accept_language", r"\A *([A-Za-z]*)", 1)))
-    counts = count_by_device(
+    counts = sum_by_device(
         events.withColumn("language_code", language),
         catalog,
         typed_device_agent(),
         ["form_factor"],
         by=["language_code"],
-        event_count=F.count("*"),
-        save_data_count=F.count_if(equals_ignoring_case("save_data", "on")),
+        event_count=F.lit(1),
+        save_data_count=equals_ignoring_case("save_data", "on"),
     )
     share = share_of_group("event_count", "form_factor").alias("language_share")
     return counts.select("form_factor", "language_code", "event_count", share, "save_data_count")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from devicetrail.functions.events import address_list, client_address, typed_device_agent
 from devicetrail.functions.text import non_empty
-from devicetrail.operators.lookup import MATCHED, lookup_user_agent
+from devicetrail.operators.lookup import MATCHED, sum_by_device
 from devicetrail.plans.components import connected_components
 from devicetrail.plans.joins import join_lookup
 
@@ -28,15 +28,18 @@ def forwarding_networks(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min("node").alias("network_id"), F.count("*").alias("address_count")
     )
 
-    model = F.when(F.col("outcome") == MATCHED, non_empty("device_id"))
-    per_client = (
-        lookup_user_agent(events, catalog, typed_device_agent(), [])
-        .groupBy(client_address().alias("node"), model.alias("model"))
-        .count()
+    per_client = sum_by_device(
+        events.withColumn("node", client_address()),
+        catalog,
+        typed_device_agent(),
+        ["outcome", "device_id"],
+        by=["node"],
+        count=F.lit(1),
     )
+    model = F.when(F.col("outcome") == MATCHED, non_empty("device_id"))
     traffic = (
         join_lookup(per_client, members, "node", "inner", skewed=False)
         .groupBy("component")
-        .agg(F.sum("count").alias("event_count"), F.count_distinct("model").alias("device_count"))
+        .agg(F.sum("count").alias("event_count"), F.count_distinct(model).alias("device_count"))
     )
     return networks.join(traffic, "component").drop("component")

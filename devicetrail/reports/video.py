@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from devicetrail.functions.events import client_address, is_failure, is_play, typed_device_agent
 from devicetrail.functions.expressions import named
-from devicetrail.operators.lookup import lookup_user_agent
+from devicetrail.operators.lookup import lookup_user_agent, sum_by_device
 from devicetrail.plans.aggregates import value_at_percent
-from devicetrail.plans.ordering import ROWS_SO_FAR
 
 # The form factors that an audience profile counts apart from the others.
 _AUDIENCES = {
@@ -41,28 +40,33 @@ def audience_profiles(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count_distinct(client_address()).alias("client_count")
     )
 
+    screens = sum_by_device(
+        views,
+        catalog,
+        typed_device_agent(),
+        ["form_factor", "resolution_width"],
+        by=["video_id"],
+        typed=True,
+        events=F.lit(1),
+    )
+
+    def events_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("events")).otherwise(0))
+
     form_factor, width = F.coalesce("form_factor", F.lit("")), F.col("resolution_width")
-    counts: dict[str, Column] = {
-        "event_count": F.count("*"),
-        **{name: F.count_if(form_factor == kind) for name, kind in _AUDIENCES.items()},
-        "other_count": F.count_if(~form_factor.isin(*_AUDIENCES.values())),
+    counts = {
+        "event_count": F.sum("events"),
+        **{name: events_where(form_factor == kind) for name, kind in _AUDIENCES.items()},
+        "other_count": events_where(~form_factor.isin(*_AUDIENCES.values())),
     }
-    screens = lookup_user_agent(
-        views, catalog, typed_device_agent(), ["form_factor", "resolution_width"], typed=True
-    )
-    # The window sees one row per width, however popular the video is.
+    median = value_at_percent("resolution_width", "so_far", "measured", 50)
+    # The window sees one row per form factor and width, however popular the video is.
     video = Window.partitionBy("video_id")
-    measured = F.sum(F.when(width.isNotNull(), F.col("event_count")))
     profiles = (
-        screens.groupBy("video_id", width)
-        .agg(*named(**counts))
-        .withColumn("so_far", measured.over(video.orderBy(width).rowsBetween(*ROWS_SO_FAR)))
-        .withColumn("measured", measured.over(video))
+        screens.withColumn("so_far", events_where(width.isNotNull()).over(video.orderBy(width)))
+        .withColumn("measured", events_where(width.isNotNull()).over(video))
         .groupBy("video_id")
-        .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            value_at_percent("resolution_width", "so_far", "measured", 50).alias("median_width"),
-        )
+        .agg(*named(**counts, median_width=median))
     )
     return profiles.join(clients, "video_id").select(
         "video_id", *counts, "client_count", "median_width"

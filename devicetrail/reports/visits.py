@@ -21,7 +21,7 @@ _VISITOR = ("index_name", "host", "useragent")
 def cut_visits(access_log: DataFrame, catalog: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """One row per visit, which ends when the visitor pauses for more than ``gap`` seconds."""
     step = F.struct("request_time", "record_id", "request_path")
-    steps = _timed_requests(access_log, catalog).withColumns(
+    steps = _timed_requests(access_log).withColumns(
         {
             "session_start": F.col("request_time"),
             "session_end": F.col("request_time"),
@@ -31,7 +31,7 @@ def cut_visits(access_log: DataFrame, catalog: DataFrame, gap: int = VISIT_GAP)
         }
     )
     measures = {"request_count": F.sum, "entry": F.min, "exit": F.max}
-    return merge_sessions(steps, [*_VISITOR, "form_factor"], gap, measures).select(
+    return _with_form_factor(merge_sessions(steps, _VISITOR, gap, measures), catalog).select(
         F.col("entry.record_id").alias("first_record_id"),
         *_VISITOR,
         F.col("session_start").alias("visit_start"),
@@ -49,19 +49,17 @@ def trace_landings(access_log: DataFrame, catalog: DataFrame, gap: int = VISIT_G
     A request's parent is the visitor's latest earlier request, at most ``gap`` seconds before,
     for the page that its referrer names.
     """
-    requests = materialize(
-        _timed_requests(access_log, catalog).select(
-            *named(
-                node=F.col("record_id"),
-                visitor=F.xxhash64(*_VISITOR),
-                time=F.unix_seconds("request_time"),
-                page=_visitors_page(request_target("request")),
-                referring_page=_visitors_page(referring_target("referrer")),
-                label=F.col("referrer"),
-            ),
-            "form_factor",
-        )
+    columns = named(
+        node=F.col("record_id"),
+        visitor=F.xxhash64(*_VISITOR),
+        time=F.unix_seconds("request_time"),
+        page=_visitors_page(request_target("request")),
+        referring_page=_visitors_page(referring_target("referrer")),
+        label=F.col("referrer"),
     )
+    parsed = _timed_requests(access_log).select("useragent", *columns)
+    looked_up = _with_form_factor(parsed, catalog).select(*parsed.columns, "form_factor")
+    requests = materialize(looked_up.drop("useragent"))
     return with_roots(_with_parents(requests, gap), layout=["visitor", "time", "node"]).select(
         *named(
             record_id=F.col("node"),
@@ -73,9 +71,14 @@ def trace_landings(access_log: DataFrame, catalog: DataFrame, gap: int = VISIT_G
     )
 
 
-def _timed_requests(access_log: DataFrame, catalog: DataFrame) -> DataFrame:
-    timed = parse_access_requests(access_log).where(F.isnotnull("request_time"))
-    return lookup_user_agent(timed, catalog, "useragent", ["form_factor"])
+def _timed_requests(access_log: DataFrame) -> DataFrame:
+    return parse_access_requests(access_log).where(F.isnotnull("request_time"))
+
+
+def _with_form_factor(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    return lookup_user_agent(
+        rows, catalog, "useragent", ["form_factor"], before_shuffle=materialize
+    )
 
 
 def _visitors_page(target: Column) -> Column:

@@ -45,6 +45,6 @@ class DeduplicatedEvents(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         enriched = lookup_user_agent(batch, self.catalog, "agent", _CAPABILITIES)
-        events = enriched.drop("agent", "lookup_error").distinct()
+        events = enriched.dropDuplicates(["event_id"])
         stored = earlier_ids(batch, batch_no, self.events)
         self.events.write(batch_no, events.join(stored, "event_id", "left_anti"))

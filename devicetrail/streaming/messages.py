@@ -13,10 +13,10 @@ from devicetrail.operators.lookup import (
     SUMMARY_CAPABILITIES,
     SUMMARY_COLUMNS,
     add_device_summary,
-    has_failed,
     lookup_user_agent,
 )
-from devicetrail.operators.policies import apply_error_policy
+from devicetrail.operators.policies import drop_messages, spoiled_messages
+from devicetrail.plans.joins import join_lookup
 from devicetrail.plans.scratch import cached
 from devicetrail.reports.devices import brand_counts
 from devicetrail.sinks.envelopes import LOOKUP_FAILED, MALFORMED
@@ -81,15 +81,11 @@ class DeviceStream(StreamJob):
             derived={"other_capabilities": _other_capabilities()},
         )
         with cached(looked_up.drop("headers", "agent_header", "device_agent")) as events:
-            failures = (
-                events.where(has_failed())
-                .groupBy("message_id", F.lit(LOOKUP_FAILED).alias("reason"))
-                .agg(F.min_by("lookup_error", "event_no").alias("lookup_error"))
-            )
-            dropped = messages.join(failures, "message_id")
+            spoiled = spoiled_messages(events).withColumn("reason", F.lit(LOOKUP_FAILED))
+            dropped = join_lookup(messages, spoiled, "message_id", "inner", skewed=False)
             self.set_aside.write(batch_no, malformed_messages(events).unionByName(dropped))
 
-            kept = apply_error_policy(events.where(is_event()), "drop_message")
+            kept = drop_messages(events.where(is_event()), spoiled)
             self.devices.write(batch_no, add_device_summary(kept))
             self.records.write(batch_no, kept)
             self.brand_counts.write(batch_no, brand_counts(kept, by=["message_id"]))

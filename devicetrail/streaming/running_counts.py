@@ -44,11 +44,11 @@ class RunningBrandCounts(StreamJob):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         new_tallies = tally_messages(with_message_ids(batch, batch_no), self.catalog)
         periods = self.tallies.write(batch_no, new_tallies)
-        touched = self.tallies.read_batch(batch_no, periods).select("batch_start").distinct()
-        recounted = accumulate_brands(
-            self.tallies.read(periods).join(touched, "batch_start", "left_semi")
-        )
-        unchanged = self.counts.read(periods, batch_no).join(touched, "batch_start", "left_anti")
+        start = F.unix_seconds("batch_start")
+        written = self.tallies.read_batch(batch_no, periods)
+        is_touched = start.between(*written.agg(F.min(start), F.max(start)).first())
+        recounted = accumulate_brands(self.tallies.read(periods).where(is_touched))
+        unchanged = self.counts.read(periods, before=batch_no).where(~is_touched)
         self.counts.write(batch_no, unchanged.unionByName(recounted))
 
 

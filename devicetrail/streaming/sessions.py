@@ -7,7 +7,7 @@ from devicetrail.functions.events import client_address, is_failure, is_on_time,
 from devicetrail.functions.expressions import named
 from devicetrail.functions.times import HOUR, MINUTE
 from devicetrail.operators.lookup import lookup_user_agent
-from devicetrail.plans.scratch import materialize_measuring
+from devicetrail.plans.scratch import materialize, materialize_measuring
 from devicetrail.plans.sessions import merge_sessions
 from devicetrail.sinks.tables import AppendTable, PeriodTable, SnapshotTable
 from devicetrail.streaming.deduplication import earlier_ids
@@ -53,8 +53,9 @@ class ViewingSessions(StreamJob):
         return source.where(is_on_time()).select("event_id", "received_at", *as_session).dropna()
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
+        seen_ids = earlier_ids(batch, batch_no, self.seen)
         fresh, measured = materialize_measuring(
-            batch.distinct().join(earlier_ids(batch, batch_no, self.seen), "event_id", "left_anti"),
+            batch.dropDuplicates(["event_id"]).join(seen_ids, "event_id", "left_anti"),
             start=F.min(F.unix_seconds("session_start")),
         )
         if measured["start"] is None:
@@ -70,6 +71,8 @@ class ViewingSessions(StreamJob):
         spans = fresh.unionByName(stored.where(may_go_on), allowMissingColumns=True)
         measures = {"event_count": F.sum, "failure_count": F.sum}
         merged = merge_sessions(spans, _VIEWER, SESSION_GAP, measures)
-        looked_up = lookup_user_agent(merged, self.catalog, "device_agent", ["form_factor"])
+        looked_up = lookup_user_agent(
+            merged, self.catalog, "device_agent", ["form_factor"], before_shuffle=materialize
+        )
         sessions = stored.where(~may_go_on).union(looked_up.select(*stored.columns))
         self.sessions.write(batch_no, sessions, periods)

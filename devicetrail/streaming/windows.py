@@ -17,7 +17,7 @@ from devicetrail.functions.events import (
     typed_device_agent,
 )
 from devicetrail.functions.times import HOUR, WEEK, interval_start
-from devicetrail.operators.lookup import count_by_device
+from devicetrail.operators.lookup import sum_by_device
 from devicetrail.plans.scratch import materialize_measuring
 from devicetrail.sinks.tables import AppendTable, PeriodTable, SnapshotTable
 from devicetrail.sources.tables import SCHEMAS
@@ -45,14 +45,14 @@ class BrandWindows(StreamJob):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self.late.write(batch_no, batch.where(~is_on_time()))
         hour = interval_start("event_time", HOUR)
-        counts = count_by_device(
+        counts = sum_by_device(
             batch.where(is_on_time()).withColumn("window_start", hour),
             self.catalog,
             typed_device_agent(),
             ["brand_name"],
             by=["window_start"],
-            event_count=F.count("*"),
-            failure_count=F.count_if(is_failure()),
+            event_count=F.lit(1),
+            failure_count=is_failure(),
         )
         _add_counts(self.windows, batch_no, counts, ["window_start", "brand_name"])
 
@@ -86,14 +86,14 @@ class FailureAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         # Counting per hour first leaves little to copy into the overlapping windows.
-        hourly = count_by_device(
+        hourly = sum_by_device(
             batch,
             self.catalog,
             "device_agent",
             ["device_os"],
             by=["hour"],
-            play_count=F.count("*"),
-            failure_count=F.count_if("failed"),
+            play_count=F.lit(1),
+            failure_count=F.col("failed"),
         )
         window = F.window("hour", f"{ALERT_WINDOW} seconds", f"{HOUR} seconds")
         counts = hourly.where(F.col("device_os") != "").withColumn("window_start", window.start)

@@ -241,7 +241,7 @@ def _log_tables(draw: _Draw) -> dict[str, list[tuple]]:
     epoch = int(START.timestamp())
     stored_at = [epoch + second + shift for second in SECONDS for shift in (0, 300, 301)]
     indexes = ["main"] * 6 + ["Main", "", "new/é=1"]
-    sizes = {"logs/a.log": 150, "logs/b (old).log": 40, "../é:*": 9, "_one": 1, "two": 2, " ": 5}
+    sizes = {"logs/a.log": 150, "logs/b (old).log": 40, "../é:*": 9, "_one": 1, "two": 2, "": 5}
     return {
         "access_log": [
             (number, draw.choice(indexes), draw.choice(stored_at), draw.access_line())

@@ -10,7 +10,7 @@ from devicetrail.filesystem import Location
 from devicetrail.jobs.access_log import migrate_access_log, retry_failed_lookups
 from devicetrail.jobs.forensic_log import ingest_forensic_log
 from devicetrail.jobs.lease import LEASE_SECONDS, AlreadyRunningError, exclusive
-from devicetrail.jobs.log_store import LogStore
+from devicetrail.jobs.log_store import FILES, INDEXES, LogStore
 from devicetrail.operators.policies import LookupFailedError
 from tests.samples import BROKEN, PHONE, UNKNOWN, access_line, forensic_line, tuples
 
@@ -32,8 +32,8 @@ def record_ids(table) -> list[int]:
     return sorted(payload["record_id"] for payload in payloads(table))
 
 
-def positions(store) -> dict[str, int]:
-    return dict(tuples(store.progress.read(), "source_name", "saved_position"))
+def positions(store, kind=INDEXES) -> dict[str, int]:
+    return dict(tuples(store.progress[kind].read(), "source_name", "saved_position"))
 
 
 def test_first_migration_takes_everything(table, catalog, store):
@@ -130,7 +130,7 @@ def test_a_failed_lookup_can_stop_either_job(table, catalog, store):
     for job, source in ((migrate_access_log, raw_log), (ingest_forensic_log, lines)):
         with pytest.raises(LookupFailedError, match="Detection failed"):
             job(source, catalog, store, stop_on_failure=True)
-    assert not store.exists() and positions(store) == {}
+    assert not store.exists() and positions(store) == positions(store, FILES) == {}
 
 
 @pytest.mark.parametrize(
@@ -183,7 +183,7 @@ def test_forensic_files_grow_across_runs_and_a_stop(catalog, store, tmp_path, mo
         assert stored == [forensic_line(1), forensic_line(2), forensic_line(4)]
         reasons = [item["reason"] for item in payloads(store.rejected)]
         assert reasons == ["malformed", "lookup_failed"]
-        assert positions(store) == {str(logs / "a.log"): 5, str(logs / "b.log"): 1}
+        assert positions(store, FILES) == {str(logs / "a.log"): 5, str(logs / "b.log"): 1}
 
 
 def test_headers_cannot_pose_as_fields(table, catalog, store):
