@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from devicetrail.functions.expressions import as_column
 from devicetrail.operators.lookup import has_failed
 from devicetrail.plans.joins import join_lookup
+from devicetrail.plans.scratch import materialize
 
 
 def distinct_agents(rows: DataFrame, agent: Column | str = "user_agent") -> DataFrame:
@@ -15,8 +16,8 @@ def distinct_agents(rows: DataFrame, agent: Column | str = "user_agent") -> Data
 
 def unknown_agents(rows: DataFrame, catalog: DataFrame, agent: Column | str) -> DataFrame:
     """The distinct agents for which the catalog has no row, not even a failed one."""
-    known = catalog.select("user_agent")
-    return join_lookup(distinct_agents(rows, agent), known, "user_agent", "left_anti", skewed=False)
+    agents, known = distinct_agents(rows, agent), catalog.select("user_agent")
+    return join_lookup(agents, known, "user_agent", "left_anti", before_shuffle=materialize)
 
 
 def identified_agents(catalog: DataFrame, capability: str = "device_id") -> DataFrame:

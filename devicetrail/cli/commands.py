@@ -56,7 +56,9 @@ def _command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @_command
-def query(spark: SparkSession, name: Literal[*QUERIES], tables: str, output: str | None = None):
+def query(
+    spark: SparkSession, name: Literal[*QUERIES], tables: str, output: str | None = None
+) -> None:
     """Run a ready-made query on a folder of tables.
 
     The result is written to OUTPUT as Parquet. Without OUTPUT, its first rows are shown.
@@ -79,7 +81,7 @@ def stream(
     attribute_name: str = "",
     rules: str | None = None,
     service_url: str | None = None,
-):
+) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder.
 
     It runs until it is stopped or, with --catch-up, until it has read what is there. Started again
@@ -118,7 +120,7 @@ def migrate_access_log(
     envelope_source: str = access_log.SOURCE,
     stop_on_failure: bool = False,
     run_no: int | None = None,
-):
+) -> None:
     """Enrich the access-log records stored since the last run.
 
     SOURCE is a Parquet path or table:NAME. Records stored in the last DELAY seconds before CLOCK,
@@ -144,7 +146,7 @@ def retry_failed_lookups(
     destination: str,
     capabilities: Sequence[str] = DEFAULT_CAPABILITIES,
     run_no: int | None = None,
-):
+) -> None:
     """Store the set-aside access records whose agents the catalog has answered since."""
     access_log.retry_failed_lookups(
         read_catalog(spark, catalog),
@@ -164,7 +166,7 @@ def ingest_forensic_log(
     closed: bool = False,
     stop_on_failure: bool = False,
     run_no: int | None = None,
-):
+) -> None:
     """Enrich the lines added to a forensic log file, or a folder of them, since the last run.
 
     A last line without a line feed is read only if the files are --closed.
@@ -181,7 +183,7 @@ def ingest_forensic_log(
 
 
 @_command
-def summarize_logs(spark: SparkSession, destination: str, output: str | None = None):
+def summarize_logs(spark: SparkSession, destination: str, output: str | None = None) -> None:
     """Count the records that the log jobs stored, by source and form factor."""
     records = LogStore(spark, destination).records
     records.location.require()
@@ -191,7 +193,7 @@ def summarize_logs(spark: SparkSession, destination: str, output: str | None = N
 @_command
 def ingest_event_files(
     spark: SparkSession, source: str, output: str, clock: datetime | None = None
-):
+) -> None:
     """Turn JSON array files into typed JSON lines, stamped with CLOCK or the current time."""
     event_files.ingest_event_files(spark, source, output, clock)
 
@@ -199,13 +201,13 @@ def ingest_event_files(
 @_command
 def enrich_event_files(
     spark: SparkSession, source: str, catalog: str, output: str, clock: datetime | None = None
-):
+) -> None:
     """Turn JSON array files into enriched, ASCII-only JSON lines and an error report."""
     event_files.enrich_event_files(spark, source, read_catalog(spark, catalog), output, clock)
 
 
 @_command
-def enrich_event_objects(spark: SparkSession, source: str, catalog: str, output: str):
+def enrich_event_objects(spark: SparkSession, source: str, catalog: str, output: str) -> None:
     """Turn files of back-to-back JSON objects into enriched JSON lines and an error report."""
     event_files.enrich_event_objects(spark, source, read_catalog(spark, catalog), output)
 
@@ -218,7 +220,7 @@ def route_attributes(
     output: str,
     prefix: str = "",
     attribute_name: str = "",
-):
+) -> None:
     """Enrich Parquet records that have an attrs map into a success and a failure table.
 
     Headers are the attributes under PREFIX. Without one, ATTRIBUTE_NAME holds the user agent.
@@ -229,13 +231,13 @@ def route_attributes(
 
 
 @_command
-def csv_reports(spark: SparkSession, source: str, output: str):
+def csv_reports(spark: SparkSession, source: str, output: str) -> None:
     """Write or replace the four reports on systems and screen sizes from capability CSV."""
     write_csv_reports(spark, source, output)
 
 
 @_command
-def quarantine(spark: SparkSession, access: str, forensic: str, messages: str, output: str):
+def quarantine(spark: SparkSession, access: str, forensic: str, messages: str, output: str) -> None:
     """Split the raw access, forensic and message tables into accepted and quarantined rows."""
     split_malformed(
         scan_raw_log(spark, access),
@@ -254,7 +256,7 @@ def refresh_catalog(
     rules: str | None = None,
     service_url: str | None = None,
     failed_too: bool = False,
-):
+) -> None:
     """Add the agents of typed events that a stored catalog lacks, by RULES or by a service.
 
     A STORE that does not exist yet begins as a copy of START_FROM, or else empty. With
@@ -269,7 +271,9 @@ def refresh_catalog(
 
 
 @_command
-def upsert_catalog(spark: SparkSession, store: str, updates: str, start_from: str | None = None):
+def upsert_catalog(
+    spark: SparkSession, store: str, updates: str, start_from: str | None = None
+) -> None:
     """Merge each agent's latest answer into a stored catalog.
 
     A STORE that does not exist yet begins as a copy of START_FROM, or else empty.
@@ -279,20 +283,20 @@ def upsert_catalog(spark: SparkSession, store: str, updates: str, start_from: st
 
 
 @_command
-def induce_rules(spark: SparkSession, catalog: str, output: str):
+def induce_rules(spark: SparkSession, catalog: str, output: str) -> None:
     """Learn detection rules from a catalog, and write them as a table that --rules accepts."""
     _deliver(induction.induce_rules(read_catalog(spark, catalog)), output)
 
 
 @_command
-def store_events(spark: SparkSession, events: str, catalog: str, table: str):
+def store_events(spark: SparkSession, events: str, catalog: str, table: str) -> None:
     """Enrich typed events into a table that can be backfilled, leaving out those that it has."""
     traffic = read_parquet(spark, events, "video_events")
     EnrichedEvents(spark, table).add(traffic, read_catalog(spark, catalog))
 
 
 @_command
-def backfill(spark: SparkSession, table: str, updates: str, output: str | None = None):
+def backfill(spark: SparkSession, table: str, updates: str, output: str | None = None) -> None:
     """Apply newer detection answers to stored events, and report the events that changed."""
     stored = EnrichedEvents(spark, table)
     stored.table.location.require()

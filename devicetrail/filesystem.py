@@ -118,6 +118,9 @@ class PrivateLocation(Location):
 
     def replace_file(self, target: Location) -> None:
         """Make this file the new content of ``target`` in one step. A folder is never replaced."""
+        if not target.exists():
+            self.move_to(target)
+            return
         rename_option = self._hadoop_class("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename_option, 1)
         options[0] = rename_option.OVERWRITE

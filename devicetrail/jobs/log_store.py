@@ -14,7 +14,7 @@ from devicetrail.jobs.lease import exclusive
 from devicetrail.plans.scratch import scratch_scope
 from devicetrail.sinks.envelopes import ENVELOPE, RECORDS, REJECTED, with_payload_fields
 from devicetrail.sinks.files import write_routes
-from devicetrail.sinks.tables import AppendTable, SnapshotTable
+from devicetrail.sinks.tables import AppendTable, SnapshotTable, read_folders
 
 # Progress is kept apart for the two kinds of source, whose names might coincide.
 INDEXES, FILES = "indexes", "files"
@@ -91,7 +91,7 @@ class LogStore:
         run = self._runs.folder(run_no)
         (kind,) = self.progress.keys() & run.names()
         furthest = (
-            self._runs.read_folders([run / kind])
+            read_folders(run.spark, PROGRESS, [run / kind])
             .union(self.progress[kind].read())
             .groupBy("source_name")
             .agg(
@@ -103,8 +103,9 @@ class LogStore:
 
     def _write(self, run_no: int, kind: str, output: RunOutput) -> None:
         with publishing(self._runs.folder(run_no)) as draft:
-            write_routes(output.envelopes, draft, (RECORDS, REJECTED))
-            stored = (self.records.read_folders([draft / route]) for route in (RECORDS, REJECTED))
+            routes = (RECORDS, REJECTED)
+            write_routes(output.envelopes, draft, routes)
+            stored = (read_folders(draft.spark, ENVELOPE, [draft / route]) for route in routes)
             output.reached(*stored).write.parquet((draft / kind).path)
 
     def _complete(self, run_no: int) -> None:

@@ -47,7 +47,7 @@ def score_binary(
     rows, positives = training.agg(F.count("*"), F.count_if(label)).first()
     as_number = F.col(label).cast("double").alias("label")
     if 0 < positives < rows:
-        settings = {learner.regParam: penalty / rows}
+        settings = {learner.regParam: penalty / rows, learner.rawPredictionCol: ""}
         model = learner.fit(training.select("features", as_number), settings)
         scored = model.transform(examples).withColumn(score, vector_to_array("probability")[1])
     else:

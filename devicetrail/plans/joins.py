@@ -67,7 +67,7 @@ def join_lookup(
     key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType.simpleString()))
     rows, lookup = (side.withColumn("_hash", key_hash) for side in (rows, lookup))
     if rows.isStreaming or not skewed:
-        return rows.join(lookup, ["_hash", key], how).drop("_hash")
+        return rows.join(lookup.hint("merge"), ["_hash", key], how).drop("_hash")
 
     usage, measured = materialize_measuring(rows.groupBy("_hash").count(), rows=F.sum("count"))
     if fits_broadcast(used_keys := usage.select("_hash")):
@@ -99,4 +99,5 @@ def _salted_join(
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     salted = rows.join(hot_keys, "_hash", "left").withColumn("_salt", one_piece)
     copied = lookup.join(hot_keys, "_hash", "left").withColumn("_salt", every_piece)
-    return salted.join(copied, ["_hash", "_salt", key], how).drop("_salt", "_pieces")
+    # Without the hint, Spark would go by the compressed size and might broadcast after all.
+    return salted.join(copied.hint("merge"), ["_hash", "_salt", key], how).drop("_salt", "_pieces")

@@ -9,6 +9,7 @@ from devicetrail.functions.events import client_address, typed_device_agent
 from devicetrail.functions.times import utc_date
 from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.plans.ordering import with_running_totals
+from devicetrail.plans.scratch import materialize
 
 CACHE_SIZES = (100, 1_000, 20_000, 100_000, 200_000)
 
@@ -68,7 +69,7 @@ def dominant_agents(events: DataFrame, catalog: DataFrame, one_in: int = 200) ->
         .where(F.col("count") * one_in >= F.col("total_count"))
         .withColumnRenamed("count", "count_estimate")
     )
-    looked_up = lookup_user_agent(dominant, catalog, "user_agent", [], skewed=False)
+    looked_up = lookup_user_agent(dominant, catalog, "user_agent", [], before_shuffle=materialize)
     return looked_up.select(*dominant.columns, "outcome")
 
 

@@ -1,13 +1,13 @@
-"""Parquet tables that a batch or a run can write to twice without harm.
+"""Tables that a batch or a run can write to twice without harm.
 
 Every write is a folder that carries the batch's number and appears by one rename. A batch that
 is replayed after a stop finds its folder and leaves it be.
 """
 
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,28 +15,33 @@ from devicetrail.filesystem import Location, PrivateLocation, drafting
 from devicetrail.functions.times import interval_start
 
 
-def _write_parquet(rows: DataFrame, path: str) -> None:
-    rows.write.parquet(path)
+def read_folders(
+    spark: SparkSession, schema: str | StructType, folders: Iterable[Location], **options
+) -> DataFrame:
+    """Read any number of folders, even none, as Parquet or as the reader's ``options`` say."""
+    if paths := [folder.path for folder in folders]:
+        return spark.read.format("parquet").schema(schema).load(paths, **options)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema))
+    return spark.range(0).select(*nulls).limit(0)
 
 
 class AppendTable:
-    """A table of the folders ``<counter>=N``, which any Parquet reader can read as a whole."""
+    """A table of the folders ``<counter>=N``, which any reader of its format can read as a whole.
+
+    ``options`` go to Spark's reader and writer. Without a ``format`` the files are Parquet.
+    """
 
     def __init__(
-        self,
-        location: Location,
-        schema: str | StructType,
-        counter: str = "batch_no",
-        write_files: Callable[[DataFrame, str], None] = _write_parquet,
+        self, location: Location, schema: str | StructType, counter: str = "batch_no", **options
     ):
         self.location = location
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.counter = counter
-        self._write_files = write_files
+        self.schema = _as_struct(schema)
+        self._counter = counter
+        self._options = {"format": "parquet"} | options
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The numbers of the batches that were written, ascending."""
-        written = self.location.numbers(self.counter)
+        written = self.location.numbers(self._counter)
         return [number for number in written if before is None or number < before]
 
     def last_number(self) -> int:
@@ -44,7 +49,7 @@ class AppendTable:
         return max(self.numbers(), default=0)
 
     def folder(self, number: int) -> Location:
-        return self.location / f"{self.counter}={number}"
+        return self.location / f"{self._counter}={number}"
 
     def folders(self, before: int | None = None) -> list[Location]:
         """The folders that make up the table, now or as it was before a batch."""
@@ -52,26 +57,19 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, now or as it was before a batch."""
-        return self.read_folders(self.folders(before))
+        return read_folders(self.location.spark, self.schema, self.folders(before), **self._options)
 
     def read_numbered(self) -> DataFrame:
-        """The table, with the number of the batch that wrote each row."""
-        self.location.make_folder()
-        numbered = StructType(list(self.schema)).add(self.counter, "integer")
-        return self.location.spark.read.schema(numbered).parquet(self.location.path)
-
-    def read_folders(self, folders: Iterable[Location]) -> DataFrame:
-        spark = self.location.spark
-        if paths := [folder.path for folder in folders]:
-            return spark.read.schema(self.schema).parquet(*paths)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return spark.range(0).select(*nulls).limit(0)
+        """The rows of all batches, each with its batch's number."""
+        numbered = StructType(list(self.schema)).add(self._counter, "integer")
+        whole = [self.location] if self.numbers() else []
+        return read_folders(self.location.spark, numbered, whole, **self._options)
 
     def write(self, number: int, rows: DataFrame) -> None:
-        """Write a batch's rows, unless that has been done."""
+        """Write the schema's columns of a batch's rows, unless that has been done."""
         if not self.folder(number).exists():
             with drafting(self.location) as draft:
-                self._write_files(rows.select(*self.schema.names), draft.path)
+                rows.select(*self.schema.names).write.save(draft.path, **self._options)
                 self.publish(number, draft)
 
     def publish(self, number: int, draft: PrivateLocation) -> None:
@@ -120,20 +118,20 @@ class PeriodTable:
         time_column: str,
         period_seconds: int,
     ):
-        self._whole = AppendTable(location, schema)
-        self._kind = kind
-        self._parts: dict[int, AppendTable] = {}
-        self._period_name = f"period_{period_seconds}s"
         self.location = location
-        self.time_column = time_column
+        self.schema = _as_struct(schema)
         self.period_seconds = period_seconds
+        self._kind = kind
+        self._time_column = time_column
+        self._period_name = f"period_{period_seconds}s"
+        self._parts: dict[int, AppendTable] = {}
         visible = (name for name in location.names() if not name.startswith(("_", ".")))
         if any(not name.startswith(f"{self._period_name}=") for name in visible):
             raise ValueError(f"{location.path} is not cut into periods of {period_seconds} seconds")
 
     def period(self) -> Column:
         """The period to which a row belongs."""
-        return F.unix_seconds(interval_start(self.time_column, self.period_seconds))
+        return F.unix_seconds(interval_start(self._time_column, self.period_seconds))
 
     def periods(self) -> list[int]:
         """The periods that the table has."""
@@ -143,25 +141,27 @@ class PeriodTable:
         """The periods to which some of these rows belong."""
         return sorted(period for (period,) in rows.select(self.period()).distinct().collect())
 
+    def last_number(self) -> int:
+        """The greatest number of a batch that wrote to any period, or 0."""
+        return max((self._part(period).last_number() for period in self.periods()), default=0)
+
     def read(self, periods: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
         """The rows of these periods, by default of all, now or as they were before a batch."""
         parts = map(self._part, self.periods() if periods is None else periods)
-        return self._whole.read_folders(folder for part in parts for folder in part.folders(before))
+        folders = (folder for part in parts for folder in part.folders(before))
+        return read_folders(self.location.spark, self.schema, folders)
 
     def read_batch(self, number: int, periods: Iterable[int]) -> DataFrame:
         """What one batch wrote to these periods."""
-        return self._whole.read_folders(self._part(period).folder(number) for period in periods)
-
-    def last_number(self) -> int:
-        """The greatest number of a batch that wrote to any period, or 0."""
-        return max((self._part(period).last_number() for period in self.periods()), default=0)
+        folders = (self._part(period).folder(number) for period in periods)
+        return read_folders(self.location.spark, self.schema, folders)
 
     def write(self, number: int, rows: DataFrame, periods: Iterable[int] = ()) -> list[int]:
         """Write a batch to the periods of its rows, and to ``periods`` even if they get none.
 
         Returns all of these periods.
         """
-        columns = (*self._whole.schema.names, self.period().alias(self._period_name))
+        columns = (*self.schema.names, self.period().alias(self._period_name))
         with drafting(self.location) as draft:
             rows.select(*columns).write.partitionBy(self._period_name).parquet(draft.path)
             periods = sorted({*periods, *draft.numbers(self._period_name)})
@@ -175,5 +175,9 @@ class PeriodTable:
     def _part(self, period: int) -> AppendTable:
         if period not in self._parts:
             folder = self.location / f"{self._period_name}={period}"
-            self._parts[period] = self._kind(folder, self._whole.schema)
+            self._parts[period] = self._kind(folder, self.schema)
         return self._parts[period]
+
+
+def _as_struct(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -20,8 +20,8 @@ from devicetrail.plans.joins import join_lookup
 from devicetrail.plans.scratch import cached
 from devicetrail.reports.devices import brand_counts
 from devicetrail.sinks.envelopes import LOOKUP_FAILED, MALFORMED
-from devicetrail.sinks.files import write_csv
 from devicetrail.sinks.tables import AppendTable
+from devicetrail.sources.capability_csv import CSV_DIALECT
 from devicetrail.sources.streams import with_message_ids
 from devicetrail.sources.tables import SCHEMAS, text_columns
 from devicetrail.streaming.job import StreamJob
@@ -65,7 +65,9 @@ class DeviceStream(StreamJob):
         self.records = AppendTable(
             self.output / "evs_records",
             f"{EVENT_PLACE}, {text_columns(*_RECORD_COLUMNS)}",
-            write_files=write_csv,
+            format="csv",
+            multiLine=True,
+            **CSV_DIALECT,
         )
         self.brand_counts = AppendTable(
             self.output / "brand_counts", "message_id bigint, brand_name string, event_count bigint"

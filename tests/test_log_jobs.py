@@ -80,7 +80,7 @@ def test_later_migrations_keep_strictly_within_their_bounds(table, catalog, stor
     assert (record_ids(store.records), record_ids(store.rejected)) == ([5, 101, 698, 700], [699])
 
 
-@pytest.mark.parametrize("unreached", ["runs", "rejected", "records", "progress"])
+@pytest.mark.parametrize("unreached", ["runs", "rejected", "records", f"progress/{INDEXES}"])
 def test_a_stop_before_any_rename_loses_and_repeats_nothing(
     table, catalog, store, monkeypatch, unreached
 ):
@@ -89,7 +89,7 @@ def test_a_stop_before_any_rename_loses_and_repeats_nothing(
     move_to = Location.move_to
 
     def move_or_stop(source, target):
-        if target.parent.name == unreached:
+        if target.parent.path.endswith(unreached):
             raise Stopped
         move_to(source, target)
 

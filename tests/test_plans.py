@@ -97,17 +97,18 @@ def test_salted_join_shares_a_hot_key_among_tasks(spark_at_scale, skewed):
 def test_tables_are_broadcast_by_their_real_size(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, str(100_000))
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
     # Two megabytes that Parquet stores in a few kilobytes.
     padded = session.range(0, 2_000, 1, 1).withColumn("text", F.repeat(F.lit("x"), 1_000))
     lookup = materialize(padded)
     assert not fits_broadcast(lookup)
     assert fits_broadcast(lookup.select("id"))
 
-    few = join_lookup(session.range(5), lookup, "id")
-    assert "BroadcastHashJoin" in few._jdf.queryExecution().executedPlan().toString()
-    assert tuples(few) == [(number, "x" * 1_000) for number in range(5)]
-    assert join_lookup(session.range(2_001), lookup, "id").dropna().count() == 2_000
+    def is_shuffled(joined) -> bool:
+        return "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+    few, many = (join_lookup(session.range(keys), lookup, "id") for keys in (5, 2_001))
+    assert not is_shuffled(few) and tuples(few) == [(number, "x" * 1_000) for number in range(5)]
+    assert is_shuffled(many) and many.dropna().count() == 2_000
 
 
 def test_components_of_a_hub_a_chain_and_pairs(spark_at_scale):

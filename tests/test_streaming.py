@@ -17,7 +17,6 @@ from devicetrail.cli.commands import STREAMS
 from devicetrail.functions.times import DAY, HOUR
 from devicetrail.operators.attributes import HEADER_PREFIX, HeaderSource
 from devicetrail.sinks.tables import AppendTable, PeriodTable
-from devicetrail.sources.capability_csv import read_capability_csv
 from devicetrail.sources.streams import stream_lines, stream_parquet, stream_table
 from devicetrail.sources.tables import SCHEMAS, read_table, table_path
 from devicetrail.streaming.catalog_growth import CatalogGrowth
@@ -104,14 +103,9 @@ def outcome(request, spark, awkward_dir, tmp_path_factory):
         disturbed = new_job(output).catch_up(inbox.deliver(third))
 
         for table in tables_of(calm).keys() - {"alerts"}:
-            assert_same_table(*(content(getattr(job, table)) for job in (disturbed, calm)))
-
-    def content(table) -> pa.Table:
-        is_csv = table.location.name == "evs_records"
-        stored = read_capability_csv(spark, table.location.path) if is_csv else table.read()
-        rows = stored.toArrow()
-        assert len(rows) > 0
-        return rows
+            actual, expected = (getattr(job, table).read().toArrow() for job in (disturbed, calm))
+            assert len(expected) > 0
+            assert_same_table(actual, expected)
 
     yield from start_cases(request, check)
 
@@ -160,6 +154,12 @@ def test_a_started_job_keeps_reading_and_numbers_lines_apart(spark, catalog, tmp
     assert (DeviceStream.interval, TypedStream.interval) == (10, 30)
 
 
+def test_socket_lines_have_the_columns_of_file_lines(spark, tmp_path):
+    # The stream is never started, so nothing connects.
+    from_socket = stream_lines(spark, "socket://feed.example:9999")
+    assert from_socket.dtypes[:2] == stream_lines(spark, str(tmp_path)).dtypes[:2]
+
+
 def test_a_growing_catalog_resolves_each_agent_once(spark, table, catalog, tmp_path):
     rules = RuleSet(table("detection_rules", [(1, "Unheard", {"device_id": "found"})]))
     asked = []
