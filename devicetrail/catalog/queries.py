@@ -20,7 +20,7 @@ from devicetrail.catalog.validation import validate_catalog
 from devicetrail.functions.events import typed_device_agent
 from devicetrail.functions.text import non_empty
 from devicetrail.plans.layout import spread
-from devicetrail.plans.scratch import materialize, scratch_folder
+from devicetrail.plans.scratch import scratch_folder
 from devicetrail.sources.tables import read_table, read_tables
 
 
@@ -28,9 +28,11 @@ def classify_agents_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a catalog for the agents of the playback events from the rules alone."""
     events, rules = read_tables(spark, data_dir, "video_events", "detection_rules")
     agents = distinct_agents(events, typed_device_agent())
-    catalog = materialize(classify_agents(agents, RuleSet(rules)))
+    catalog, path = classify_agents(agents, RuleSet(rules)), scratch_folder(spark, "catalog").path
+    catalog.write.parquet(path)
+    written = spark.read.schema(catalog.schema).parquet(path)
     shown = _stored("device_id", "brand_name", "model_name", "device_os", "form_factor")
-    return catalog.select("user_agent", "rule_priority", *shown)
+    return written.select("user_agent", "rule_priority", *shown)
 
 
 def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,17 +90,12 @@ def stream(
     RULES or SERVICE_URL.
     """
     kind, layout = STREAMS[job]
-    if text_lines and layout != "event_messages":
-        raise ValueError(f"the job {job} does not read messages, so it cannot read text lines")
+    rows = _stream_source(spark, source, layout, text_lines, files_per_batch)
     if kind is AttributeRouting:
         kind = partial(kind, headers=HeaderSource(prefix, attribute_name))
     elif kind is CatalogGrowth:
         kind = partial(kind, resolve=_detection(spark, rules, service_url))
 
-    if text_lines:
-        rows = stream_lines(spark, source, files_per_batch)
-    else:
-        rows = stream_parquet(spark, source, layout, files_per_batch)
     running = kind(read_catalog(spark, catalog), output)
     if catch_up:
         running.catch_up(rows)
@@ -236,6 +231,16 @@ def csv_reports(spark: SparkSession, source: str, output: str) -> None:
     write_csv_reports(spark, source, output)
 
 
+@_command
+def message_reports(
+    spark: SparkSession, source: str, catalog: str, output: str, text_lines: bool = False
+) -> None:
+    """Catch the devices stream up, and then write its four CSV reports to OUTPUT/reports."""
+    job = DeviceStream(read_catalog(spark, catalog), output)
+    job.catch_up(_stream_source(spark, source, "event_messages", text_lines, FILES_PER_BATCH))
+    job.write_reports((job.output / "reports").path)
+
+
 @_command
 def quarantine(spark: SparkSession, access: str, forensic: str, messages: str, output: str) -> None:
     """Split the raw access, forensic and message tables into accepted and quarantined rows."""
@@ -303,6 +308,16 @@ def backfill(spark: SparkSession, table: str, updates: str, output: str | None =
     _deliver(stored.backfill(read_parquet(spark, updates, "catalog_updates")), output)
 
 
+def _stream_source(
+    spark: SparkSession, source: str, layout: str, text_lines: bool, files_per_batch: int
+) -> DataFrame:
+    if not text_lines:
+        return stream_parquet(spark, source, layout, files_per_batch)
+    if layout != "event_messages":
+        raise ValueError("only messages can be read as text lines")
+    return stream_lines(spark, source, files_per_batch)
+
+
 def _detection(
     spark: SparkSession, rules: str | None, service_url: str | None
 ) -> Callable[[DataFrame], DataFrame]:

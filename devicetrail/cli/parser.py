@@ -62,7 +62,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     if option.get("default"):
         option["help"] = "default: %(default)s"
     if get_origin(kind) is Literal:
-        return option | {"choices": get_args(kind)}
+        return option | {"choices": get_args(kind), "metavar": "NAME", "help": "%(choices)s"}
     if get_origin(kind) is Sequence:
         return option | {"nargs": "+"}
     kind, *_ = get_args(kind) or (kind,)

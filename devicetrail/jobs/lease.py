@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from devicetrail.filesystem import Location
 
-LEASE_SECONDS = 120
+LEASE_SECONDS = 60
 
 _RENEWALS_PER_LEASE = 4
 

@@ -13,7 +13,7 @@ from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.plans.scratch import materialize
 
 _CAPABILITIES = ("brand_name", "form_factor", "device_os", "device_os_version", "video_codecs")
-_HASHED_FEATURES = 1 << 17
+_HASHED_FEATURES = 1 << 16
 
 
 def score_failure_risk(events: DataFrame, catalog: DataFrame) -> Predictions:
@@ -34,10 +34,9 @@ def score_failure_risk(events: DataFrame, catalog: DataFrame) -> Predictions:
     )
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES)
     # Without standardization the penalty shrinks rare values most, as it should.
-    learner = LogisticRegression(standardization=False, maxIter=25, tol=1e-4)
-    return score_binary(
-        hashing.transform(examples).drop("traits"), "is_failure", "failure_probability", learner, 10
-    )
+    learner = LogisticRegression(standardization=False, maxIter=20, tol=1e-4)
+    featured = hashing.transform(examples).drop("traits")
+    return score_binary(featured, "is_failure", "failure_probability", learner, penalty=10)
 
 
 def _trait_hashes() -> Column:

@@ -30,7 +30,7 @@ def drop_repeated_headers(rows: DataFrame) -> DataFrame:
 
 
 def explode_headers(rows: DataFrame) -> DataFrame:
-    """One row per header, in place of the list."""
+    """One row per named header, in place of the list."""
     # A plain inline would make Catalyst build the list twice more, to test it for emptiness.
     each_header = rows.select("*", F.inline_outer("headers")).drop("headers")
     return each_header.where(F.col("header_name").isNotNull())

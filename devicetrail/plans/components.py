@@ -18,7 +18,7 @@ LINKS_PER_TASK = 500_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Turn ``(left, right)`` links into ``(node, component)``; a component is named by a member.
 
-    Each pass contracts the links of every partition to stars around local roots. A node that
+    Each pass collapses the links of every partition to stars around local roots. A node that
     got several roots proves these connected, and only such links between roots enter the next
     pass. Links are dealt out by both ends, so a hub's links are shared among all tasks.
     """
@@ -59,12 +59,12 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
         F.xxhash64("left", F.lit(seed)).alias("left_rank"),
         F.xxhash64("right", F.lit(seed)).alias("right_rank"),
     )
-    stars = ranked.mapInArrow(_contract_partition, f"node {node_type}, root {node_type}")
+    stars = ranked.mapInArrow(_collapse_partition, f"node {node_type}, root {node_type}")
     best_first = F.sort_array(F.collect_set(F.struct(F.xxhash64("root", F.lit(seed)), "root")))
     return stars.groupBy("node").agg(best_first["root"].alias("roots"))
 
 
-def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair each node of a partition's links with the lowest-ranked node that it reaches there."""
     batches = list(batches)
     if not batches:

@@ -25,13 +25,19 @@ def with_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    chunk: Column | None = None,
+    **values: Column,
 ) -> DataFrame:
     """Add, under each keyword, the sum of its value over the group up to and including this row.
 
     ``total_<keyword>`` gets the sum over the whole group. ``order`` must have no ties in a group.
+    If the order has natural stretches of bounded size, numbering them in ``chunk`` saves a shuffle.
     """
-    chunked = with_chunks(rows, [*keys, *order]).withColumn("_stretch", F.struct(*keys, "chunk"))
+    rows = with_chunks(rows, [*keys, *order]) if chunk is None else rows.withColumn("chunk", chunk)
+    chunked = rows.withColumn("_stretch", F.struct(*keys, "chunk"))
 
     group = Window.partitionBy(*(F.col("_stretch")[key] for key in keys))
     earlier_chunks = group.orderBy("_stretch.chunk").rowsBetween(*EARLIER_ROWS)

@@ -1,7 +1,7 @@
 """Capability records in CSV files with a header row."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from devicetrail.filesystem import Location
 from devicetrail.functions.capabilities import USUAL_CAPABILITIES, typed_capability
@@ -28,14 +28,15 @@ def read_capability_csv(spark: SparkSession, path: str, line_breaks: bool = True
     """
     reader = spark.read.options(**CSV_DIALECT, recursiveFileLookup=True, enforceSchema=False)
     path = Location(spark, path).require().path
-    all_text = reader.csv(path).schema
-    if missing := [name for name in USUAL_CAPABILITIES if name not in all_text.names]:
+    header = reader.csv(path).columns
+    if missing := [name for name in USUAL_CAPABILITIES if name not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return type_capability_records(reader.csv(path, all_text, multiLine=line_breaks))
+    declared = StructType([StructField(name, StringType()) for name in header])
+    return type_capability_records(reader.schema(declared).csv(path, multiLine=line_breaks))
 
 
 def type_capability_records(cells: DataFrame) -> DataFrame:
     """Make flags booleans and resolutions integers. Empty and unreadable cells become null."""
     return cells.withColumns(
-        {name: typed_capability(name, non_empty(F.col(name))) for name in USUAL_CAPABILITIES}
+        {name: typed_capability(name, non_empty(name)) for name in USUAL_CAPABILITIES}
     )

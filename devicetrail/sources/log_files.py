@@ -14,12 +14,12 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from devicetrail.filesystem import Location
 from devicetrail.plans.joins import join_lookup
-from devicetrail.plans.layout import MEBIBYTE, core_count
+from devicetrail.plans.layout import MEBIBYTE, core_count, estimated_bytes
 from devicetrail.plans.ordering import ROWS_SO_FAR, with_running_totals
 from devicetrail.plans.scratch import materialize, materialize_measuring
 
@@ -87,7 +87,7 @@ def read_log_files(
 
 def read_line_table(lines: DataFrame, progress: DataFrame) -> NewLines:
     """``read_log_files`` for logs that a collector stores by ``file_path`` and ``byte_offset``."""
-    numbered = with_running_totals(lines, ["file_path"], ["byte_offset"], line_no=F.lit(1))
+    numbered = with_file_totals(lines, line_no=F.lit(1))
     consumed = progress.select(F.col("source_name").alias("file_path"), "saved_position")
     unread = join_lookup(numbered, consumed, "file_path").where(
         F.col("line_no") > F.zeroifnull("saved_position")
@@ -98,6 +98,16 @@ def read_line_table(lines: DataFrame, progress: DataFrame) -> NewLines:
     return NewLines(unread.select("file_path", "line_no", "raw_line"), reached)
 
 
+def with_file_totals(lines: DataFrame, **values: Column) -> DataFrame:
+    """``with_running_totals`` along each file of a table of lines, in blocks of bytes.
+
+    Blocks grow with the table, so that neither a block's lines nor a file's blocks get too many.
+    """
+    block_bytes = min(math.isqrt(estimated_bytes(lines)) * 8 + 1, 32 * MEBIBYTE)
+    block = F.floor(F.col("byte_offset") / block_bytes)
+    return with_running_totals(lines, ["file_path"], ["byte_offset"], block, **values)
+
+
 def _list_files(files: pyarrow.fs.FileSystem, root: str) -> pa.Table:
     found = files.get_file_info(root)
     entries = [found] if found.is_file else files.get_file_info(pyarrow.fs.FileSelector(root))

@@ -7,6 +7,7 @@ from devicetrail.filesystem import Location
 from devicetrail.functions.capabilities import USUAL_CAPABILITIES
 from devicetrail.functions.events import TYPED_KEYS, typed_device_agent
 from devicetrail.functions.headers import LONG_ALLOW_LIST
+from devicetrail.jobs.csv_reports import write_csv_reports
 from devicetrail.operators.events import explode_messages, is_event, project_events
 from devicetrail.operators.headers import with_device_agent
 from devicetrail.operators.lookup import (
@@ -92,6 +93,10 @@ class DeviceStream(StreamJob):
             self.records.write(batch_no, kept)
             self.brand_counts.write(batch_no, brand_counts(kept, by=["message_id"]))
 
+    def write_reports(self, output: str) -> DataFrame:
+        """Make the four CSV reports from the records of all batches so far."""
+        return write_csv_reports(self.output.spark, self.records.location.path, output)
+
 
 class TypedStream(StreamJob):
     """Binds events to the typed layout and adds a device summary, null after a failed lookup.

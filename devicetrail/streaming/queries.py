@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from devicetrail.catalog.rules import RuleSet, classify_agents
 from devicetrail.functions.times import WEEK
-from devicetrail.jobs.csv_reports import write_csv_reports
 from devicetrail.operators.lookup import SUMMARY_COLUMNS
 from devicetrail.plans.scratch import scratch_folder
 from devicetrail.sources.streams import stream_table
@@ -27,7 +26,7 @@ def device_stream_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def messages_to_csv_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages into capability CSV, and make the four reports from that."""
     job = _run(DeviceStream, spark, data_dir, "event_messages")
-    return write_csv_reports(spark, job.records.location.path, (job.output / "reports").path)
+    return job.write_reports((job.output / "reports").path)
 
 
 def typed_stream_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,16 +74,18 @@ def accumulate_brands(tallies: DataFrame) -> DataFrame:
     A burst can put any number of messages into one half minute, so they are cut into chunks. Each
     chunk learns the brands before it and their counts, and accumulates only its own messages.
     """
-    messages = with_chunks(tallies, ["batch_start", "received_at", "message_id"]).withColumn(
-        "place", F.struct("received_at", "message_id")
+    # Names are wrapped in structs, in which the null brand can be found like any other.
+    names = F.transform("brands", lambda entry: entry.dropFields("count"))
+    messages = with_chunks(tallies, ["batch_start", "received_at", "message_id"]).withColumns(
+        {"place": F.struct("received_at", "message_id"), "names": names}
     )
-    own_entry = F.filter("brands", lambda entry: entry.brand_name.eqNullSafe(F.col("brand_name")))
+    own_entry = F.get("brands", F.array_position("names", F.struct("brand_name")).cast("int") - 1)
     in_chunk = Window.partitionBy("batch_start", "chunk", "brand_name").orderBy("place")
     running_count = F.col("carried") + F.sum("own").over(in_chunk.rowsBetween(*ROWS_SO_FAR))
     return (
         messages.join(_brands_by_chunk(messages), ["batch_start", "chunk"])
         .where(F.col("place") >= F.col("first_place"))
-        .withColumn("own", F.zeroifnull(F.get(own_entry, 0)["count"]))
+        .withColumn("own", F.zeroifnull(own_entry["count"]))
         .select("batch_start", "message_id", "brand_name", running_count.alias("running_count"))
     )
 

@@ -46,11 +46,17 @@ def test_query_with_arguments_from_a_file(run, rows_at, tmp_path, capsys):
 
 
 def test_from_text_lines_to_csv_reports(run, tmp_path):
-    (tmp_path / "lines").write_text(message(PHONE, PHONE))
-    locations = "--source $T/lines --catalog $C --output $T/out"
-    run(f"stream --job devices --text-lines --catch-up {locations}")
-    run("csv-reports --source $T/out/evs_records --output $T/reports")
-    assert (tmp_path / "reports" / "os_counts.csv").read_text() == "OS,Count\nHandix,2\n"
+    settings = "--text-lines --source $T/lines --catalog $C --output $T/out"
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "first").write_text(message(PHONE, PHONE))
+    run(f"stream --job devices --catch-up {settings}")
+    run("csv-reports --source $T/out/evs_records --output $T/out/reports")
+    report = tmp_path / "out" / "reports" / "os_counts.csv"
+    assert report.read_text() == "OS,Count\nHandix,2\n"
+
+    (tmp_path / "lines" / "second").write_text(message(PHONE))
+    run(f"message-reports {settings}")
+    assert report.read_text() == "OS,Count\nHandix,3\n"
 
 
 def test_both_logs_into_one_destination(run, tmp_path, capsys):
