@@ -19,6 +19,7 @@ from devicetrail.catalog.store import CatalogStore
 from devicetrail.catalog.validation import validate_catalog
 from devicetrail.functions.events import typed_device_agent
 from devicetrail.functions.text import non_empty
+from devicetrail.operators.events import drop_redeliveries
 from devicetrail.plans.layout import spread
 from devicetrail.plans.scratch import scratch_folder
 from devicetrail.sources.tables import read_table, read_tables
@@ -116,7 +117,7 @@ def lookup_as_of_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = ["device_id", "brand_name", "form_factor"]
     arrivals = events.select("event_id", "received_at", typed_device_agent().alias("agent"))
     answered = lookup_as_of(arrivals, catalog, updates, "agent", "received_at", shown)
-    return answered.select("event_id", "update_id", "outcome", *shown).distinct()
+    return drop_redeliveries(answered).select("event_id", "update_id", "outcome", *shown)
 
 
 def unknown_agent_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from devicetrail.catalog.agents import identified_agents
 from devicetrail.functions.capabilities import generic_capabilities
 from devicetrail.plans.joins import join_lookup
-from devicetrail.plans.layout import core_count, shuffle_partitions, with_costly_column
+from devicetrail.plans.layout import (
+    MEBIBYTE,
+    core_count,
+    estimated_bytes,
+    shuffle_partitions,
+    with_costly_column,
+)
 from devicetrail.plans.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -53,7 +59,8 @@ class RuleSet:
 
     def _apply(self, agents: DataFrame, column: str, combine: Callable[..., Column]) -> DataFrame:
         # Matching is slow for its few bytes, so Spark must not merge the partitions by their size.
-        tasks = max(core_count(agents), shuffle_partitions(agents))
+        by_size = min(estimated_bytes(agents) // MEBIBYTE, shuffle_partitions(agents))
+        tasks = max(core_count(agents), by_size)
         agents, agent = agents.repartition(tasks, F.xxhash64("user_agent")), F.col("user_agent")
         for pass_no, rules in enumerate(self._passes):
             verdicts = (F.when(agent.rlike(pattern), priority) for priority, pattern in rules)

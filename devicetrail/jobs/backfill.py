@@ -10,6 +10,7 @@ from devicetrail.filesystem import Location
 from devicetrail.functions.events import typed_device_agent
 from devicetrail.functions.times import DAY
 from devicetrail.jobs.lease import exclusive
+from devicetrail.operators.events import drop_redeliveries
 from devicetrail.operators.lookup import answer_columns, lookup_user_agent
 from devicetrail.plans.joins import join_lookup
 from devicetrail.plans.scratch import materialize
@@ -34,7 +35,7 @@ class EnrichedEvents:
             number = self.table.last_number() + 1
             stored = self.table.read(self.table.periods_of(events) if number > 1 else [])
             enriched = lookup_user_agent(events, catalog, typed_device_agent(), DEVICE_COLUMNS)
-            fresh = enriched.dropDuplicates(["event_id"]).join(stored, "event_id", "left_anti")
+            fresh = drop_redeliveries(enriched).join(stored, "event_id", "left_anti")
             self.table.write(number, stored.union(fresh.select(*stored.columns)))
         return self
 

@@ -9,6 +9,7 @@ from devicetrail.functions.capabilities import os_label
 from devicetrail.functions.events import is_failure, is_play, typed_device_agent
 from devicetrail.functions.times import WEEK, add_seconds
 from devicetrail.models.training import TEST, TRAIN, Predictions, score_binary
+from devicetrail.operators.events import drop_redeliveries
 from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.plans.scratch import materialize
 
@@ -24,14 +25,13 @@ def score_failure_risk(events: DataFrame, catalog: DataFrame) -> Predictions:
     """
     test_start = events.agg(add_seconds(F.max("received_at"), -WEEK)).scalar()
     plays = lookup_user_agent(events.where(is_play()), catalog, typed_device_agent(), _CAPABILITIES)
-    examples = materialize(
-        plays.select(
-            "event_id",
-            F.when(F.col("received_at") > test_start, TEST).otherwise(TRAIN).alias("data_split"),
-            is_failure().alias("is_failure"),
-            _trait_hashes().alias("traits"),
-        ).distinct()
+    described = plays.select(
+        "event_id",
+        F.when(F.col("received_at") > test_start, TEST).otherwise(TRAIN).alias("data_split"),
+        is_failure().alias("is_failure"),
+        _trait_hashes().alias("traits"),
     )
+    examples = materialize(drop_redeliveries(described))
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES)
     # Without standardization the penalty shrinks rare values most, as it should.
     learner = LogisticRegression(standardization=False, maxIter=20, tol=1e-4)

@@ -11,7 +11,7 @@ from devicetrail.functions.capabilities import (
     is_handset,
 )
 from devicetrail.functions.headers import LONG_ALLOW_LIST, SHORT_ALLOW_LIST
-from devicetrail.operators.events import explode_messages
+from devicetrail.operators.events import drop_redeliveries, explode_messages
 from devicetrail.operators.headers import (
     drop_repeated_headers,
     explode_headers,
@@ -103,11 +103,9 @@ def typed_capabilities_by_user_agent(spark: SparkSession, data_dir: str) -> Data
     """Each playback event's flags and screen size, going by its user agent alone."""
     events, catalog = read_tables(spark, data_dir, "video_events", "agent_catalog")
     wanted = FLAG_CAPABILITIES + RESOLUTION_CAPABILITIES
-    return (
-        lookup_user_agent(events, catalog, "user_agent", wanted, typed=True)
-        .select("event_id", "outcome", "device_id", *wanted)
-        .distinct()
-        .withColumn("is_handset", is_handset())
+    looked_up = lookup_user_agent(events, catalog, "user_agent", wanted, typed=True)
+    return drop_redeliveries(looked_up).select(
+        "event_id", "outcome", "device_id", *wanted, is_handset().alias("is_handset")
     )
 
 

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from devicetrail.plans.layout import shuffle_partitions
 from devicetrail.plans.scratch import materialize
 
 EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -83,7 +82,7 @@ def with_neighbours(
     group = F.struct("_key_hash", *keys)
     offer = F.when(value.isNotNull(), F.struct(group.alias("group"), value.alias("value")))
 
-    result = chunked.repartitionById(shuffle_partitions(rows), "chunk")
+    result = chunked.repartitionById(max(len(chunked.inputFiles()), 1), "chunk")
     for name, direction, outermost in ((before, F.asc, F.max_by), (after, F.desc, F.min_by)):
         if name is None:
             continue

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from devicetrail.functions.events import client_address, is_failure, is_play, typed_device_agent
 from devicetrail.functions.expressions import named
+from devicetrail.operators.events import drop_redeliveries
 from devicetrail.operators.lookup import lookup_user_agent, sum_by_device
 from devicetrail.plans.aggregates import value_at_percent
 
@@ -19,10 +20,9 @@ _AUDIENCES = {
 def failure_rates(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The share of distinct plays that fail, per brand and system version and against all."""
     device = ("brand_name", "device_os", "device_os_version")
+    plays = lookup_user_agent(events.where(is_play()), catalog, typed_device_agent(), device)
     counts = (
-        lookup_user_agent(events.where(is_play()), catalog, typed_device_agent(), device)
-        .select("event_id", *device, is_failure().alias("failed"))
-        .distinct()
+        drop_redeliveries(plays.withColumn("failed", is_failure()))
         .groupBy(*device)
         .agg(F.count("*").alias("play_count"), F.count_if("failed").alias("failure_count"))
     )

@@ -3,12 +3,13 @@
 import re
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from devicetrail.filesystem import Location
-from devicetrail.plans.ordering import with_running_totals
+from devicetrail.plans.joins import join_lookup
+from devicetrail.plans.scratch import materialize
 from devicetrail.sources.tables import SCHEMAS, table_path
 
 # A backlog is worked off in batches of at most this many files.
@@ -41,7 +42,7 @@ def stream_lines(
     if address.scheme == "socket":
         options = {"host": address.hostname, "port": address.port, "includeTimestamp": True}
         lines = spark.readStream.load(format="socket", **options)
-        received_at = origin = F.col("timestamp")
+        received_at, origin = F.col("timestamp"), F.lit(source)
     else:
         lines = _load(spark.readStream, spark, source, "text", files_per_batch)
         received_at = F.col("_metadata.file_modification_time")
@@ -56,14 +57,22 @@ def stream_lines(
 def with_message_ids(batch: DataFrame, batch_no: int) -> DataFrame:
     """Give a batch of bare lines ids that rise in reading order and are the same on a replay.
 
-    Messages that have ids keep them.
+    Messages that have ids keep them. Lines are numbered where they are read; only the line counts
+    of the batch's file splits are shuffled, to tell each split where its numbers begin.
     """
     if "message_id" in batch.columns:
         return batch
-    in_order = batch.withColumn("_read_as", F.monotonically_increasing_id())
-    numbered = with_running_totals(in_order, [], ["line_origin", "_read_as"], line_no=F.lit(1))
-    message_id = F.col("line_no") + batch_no * _IDS_PER_BATCH
-    return numbered.select(message_id.alias("message_id"), "received_at", "message_text")
+    split = F.struct("line_origin", F.spark_partition_id())
+    lines = batch.withColumns({"split": split, "read_as": F.monotonically_increasing_id()})
+    last_id = batch_no * _IDS_PER_BATCH + F.sum("line_count").over(Window.orderBy("split"))
+    shifts = materialize(
+        lines.groupBy("split")
+        .agg(F.count("*").alias("line_count"), F.max("read_as").alias("last_read"))
+        .select("split", (last_id - F.col("last_read")).alias("shift"))
+    )
+    message_id = (F.col("read_as") + F.col("shift")).alias("message_id")
+    numbered = join_lookup(lines, shifts, "split", skewed=False)
+    return numbered.select(message_id, "received_at", "message_text")
 
 
 def _load(

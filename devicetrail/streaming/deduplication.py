@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from devicetrail.functions.events import typed_device_agent
 from devicetrail.functions.times import HOUR
+from devicetrail.operators.events import drop_redeliveries
 from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.sinks.tables import AppendTable, PeriodTable
 from devicetrail.sources.tables import text_columns
@@ -23,6 +24,8 @@ def earlier_ids(batch: DataFrame, batch_no: int, seen: PeriodTable) -> DataFrame
     Copies of an event are equal in all columns. So however late one comes, only the period of its
     own ``received_at`` has to be searched, and there only the batch's range of ids.
     """
+    if batch_no == 0:
+        return seen.read(periods=[])
     periods, lowest_id, highest_id = batch.agg(
         F.collect_set(seen.period()), F.min("event_id"), F.max("event_id")
     ).first()
@@ -45,6 +48,6 @@ class DeduplicatedEvents(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         enriched = lookup_user_agent(batch, self.catalog, "agent", _CAPABILITIES)
-        events = enriched.dropDuplicates(["event_id"])
         stored = earlier_ids(batch, batch_no, self.events)
-        self.events.write(batch_no, events.join(stored, "event_id", "left_anti"))
+        fresh = drop_redeliveries(enriched).join(stored, "event_id", "left_anti")
+        self.events.write(batch_no, fresh)

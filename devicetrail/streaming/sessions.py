@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from devicetrail.functions.events import client_address, is_failure, is_on_time, typed_device_agent
 from devicetrail.functions.expressions import named
 from devicetrail.functions.times import HOUR, MINUTE
+from devicetrail.operators.events import drop_redeliveries
 from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.plans.scratch import materialize, materialize_measuring
 from devicetrail.plans.sessions import merge_sessions
@@ -55,7 +56,7 @@ class ViewingSessions(StreamJob):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         seen_ids = earlier_ids(batch, batch_no, self.seen)
         fresh, measured = materialize_measuring(
-            batch.dropDuplicates(["event_id"]).join(seen_ids, "event_id", "left_anti"),
+            drop_redeliveries(batch).join(seen_ids, "event_id", "left_anti"),
             start=F.min(F.unix_seconds("session_start")),
         )
         if measured["start"] is None:

@@ -60,5 +60,14 @@ def test_reports_read_only_their_columns_and_push_filters_down(final_plan):
     assert "PushedFilters: [IsNotNull(event_time)]" in scan
 
 
-def test_rankings_are_cut_before_their_shuffle(final_plan):
-    assert re.search(r"WindowGroupLimit .*Partial", final_plan("top_paths_by_form_factor"))
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_paths_by_form_factor",
+        "typed_capabilities_by_user_agent",
+        "lookup_as_of_arrival",
+        "video_failure_by_device",
+    ],
+)
+def test_rankings_and_copies_are_cut_before_their_shuffle(final_plan, name):
+    assert re.search(r"WindowGroupLimit .*Partial", final_plan(name))

@@ -33,6 +33,7 @@ from tests.samples import (
     UNKNOWN,
     as_arrow,
     at,
+    frame,
     message,
     tuples,
     video_event,
@@ -154,6 +155,19 @@ def test_a_started_job_keeps_reading_and_numbers_lines_apart(spark, catalog, tmp
     assert (DeviceStream.interval, TypedStream.interval) == (10, 30)
 
 
+@pytest.mark.parametrize("split_bytes", [300, 1 << 20])
+def test_lines_get_the_same_ids_however_their_files_are_split(spark, tmp_path, split_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    lines = [f"line {number}" for number in range(1, 201)]
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a").write_text("\n".join(lines[:50]))
+    (tmp_path / "inbox" / "b").write_text("\n".join(lines[50:]))
+    job = TypedStream(frame(session, SCHEMAS["agent_catalog"], []), str(tmp_path / "out"))
+    job.catch_up(stream_lines(session, str(tmp_path / "inbox")))
+    assert tuples(job.set_aside.read(), "message_id", "message_text") == list(enumerate(lines, 1))
+
+
 def test_socket_lines_have_the_columns_of_file_lines(spark, tmp_path):
     # The stream is never started, so nothing connects.
     from_socket = stream_lines(spark, "socket://feed.example:9999")
