@@ -68,6 +68,15 @@ class CatalogStore:
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read a catalog from a ``CatalogStore`` or from plain Parquet files."""
+    """Read a catalog from a ``CatalogStore`` or from plain Parquet files.
+
+    An agent with two rows would double its requests in every lookup. A store never has one, but
+    plain files are checked each time.
+    """
     store = CatalogStore(spark, path)
-    return store.read() if store.exists() else read_parquet(spark, path, "agent_catalog")
+    if store.exists():
+        return store.read()
+    catalog = read_parquet(spark, path, "agent_catalog")
+    if repeated := catalog.groupBy("user_agent").count().where("count > 1").dropna().first():
+        raise ValueError(f"{path} has several rows for the agent {repeated.user_agent!r}")
+    return catalog

@@ -109,6 +109,7 @@ def migrate_access_log(
     source: str,
     catalog: str,
     destination: str,
+    indexes: Sequence[str] = (),
     clock: int | None = None,
     delay: int = ARRIVAL_DELAY,
     capabilities: Sequence[str] = DEFAULT_CAPABILITIES,
@@ -120,9 +121,11 @@ def migrate_access_log(
 
     SOURCE is a Parquet path or table:NAME. Records stored in the last DELAY seconds before CLOCK,
     which is in epoch seconds and by default now, wait for the next run. A first run takes all.
+    Without INDEXES, every index of the source is migrated.
     """
+    raw_log = scan_raw_log(spark, source)
     access_log.migrate_access_log(
-        scan_raw_log(spark, source),
+        raw_log.where(raw_log.index_name.isin(*indexes)) if indexes else raw_log,
         read_catalog(spark, catalog),
         LogStore(spark, destination),
         clock=clock,

@@ -64,7 +64,12 @@ class Location:
 
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._entries()]
+        if not self.exists():
+            return []
+        # A table gains a folder with every run. Fetching their names one by one would get slow.
+        paths = self._hadoop_class("FileUtil").stat2Paths(self._fs.listStatus(self._hadoop_path))
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def empty_files(self) -> list[str]:
         """The names of the empty files here, apart from hidden ones such as ``_SUCCESS``."""

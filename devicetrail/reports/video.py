@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from devicetrail.functions.events import client_address, is_failure, is_play, typed_device_agent
 from devicetrail.functions.expressions import named
-from devicetrail.operators.events import drop_redeliveries
 from devicetrail.operators.lookup import lookup_user_agent, sum_by_device
 from devicetrail.plans.aggregates import value_at_percent
 
@@ -22,7 +21,8 @@ def failure_rates(events: DataFrame, catalog: DataFrame) -> DataFrame:
     device = ("brand_name", "device_os", "device_os_version")
     plays = lookup_user_agent(events.where(is_play()), catalog, typed_device_agent(), device)
     counts = (
-        drop_redeliveries(plays.withColumn("failed", is_failure()))
+        plays.select("event_id", *device, is_failure().alias("failed"))
+        .distinct()
         .groupBy(*device)
         .agg(F.count("*").alias("play_count"), F.count_if("failed").alias("failure_count"))
     )

@@ -21,7 +21,7 @@ from devicetrail.functions.events import typed_device_agent
 from devicetrail.plans.scratch import materialize
 from devicetrail.sources.tables import read_table, read_tables
 from tests.comparing import assert_matches_sql
-from tests.samples import BROKEN, PHONE, TABLET, UNKNOWN, at, frame, tuples
+from tests.samples import BROKEN, PHONE, TABLET, UNKNOWN, at, frame, tuples, write_table
 
 
 @pytest.fixture
@@ -56,6 +56,12 @@ def test_a_second_refresh_resolves_nothing(spark, table, store):
     assert device_ids(read_catalog(spark, store.location.path)) == [*before, (UNKNOWN, "by_rule")]
 
 
+def test_a_catalog_with_a_repeated_agent_is_refused(spark, tmp_path):
+    path = write_table(tmp_path, "agent_catalog", [("twice", {}, None), ("twice", None, "Failed")])
+    with pytest.raises(ValueError, match="several rows for the agent 'twice'"):
+        read_catalog(spark, path)
+
+
 def test_merging_again_changes_nothing(table, store):
     rows = [
         (1, TABLET, {"device_id": "newest"}, None, at(9)),

@@ -8,7 +8,7 @@ import pytest
 from devicetrail.catalog.store import read_catalog
 from devicetrail.cli import parser
 from devicetrail.cli.commands import COMMANDS
-from tests.samples import PHONE, forensic_line, lines_in, message
+from tests.samples import PHONE, access_line, forensic_line, lines_in, message, tuples, write_table
 
 
 @pytest.fixture
@@ -72,6 +72,14 @@ def test_both_logs_into_one_destination(run, tmp_path, capsys):
     assert "enriched_access_combined" in shown and "Smartphone" in shown
 
 
+def test_migrating_chosen_indexes(spark, run, tmp_path):
+    write_table(tmp_path, "access_log", [(n, f"index{n}", 1, access_line()) for n in range(3)])
+    locations = "--source $T/access_log.parquet --catalog $C --destination $T/logs"
+    run(f"migrate-access-log {locations} --indexes index0 index2")
+    stored = spark.read.parquet(str(tmp_path / "logs" / "records"))
+    assert tuples(stored, "origin") == [("index0",), ("index2",)]
+
+
 def test_event_file_commands(run, tmp_path):
     (tmp_path / "array").write_text(message(PHONE))
     (tmp_path / "objects").write_text(message(PHONE)[1:-1] * 2)

@@ -61,13 +61,7 @@ def test_reports_read_only_their_columns_and_push_filters_down(final_plan):
 
 
 @pytest.mark.parametrize(
-    "name",
-    [
-        "top_paths_by_form_factor",
-        "typed_capabilities_by_user_agent",
-        "lookup_as_of_arrival",
-        "video_failure_by_device",
-    ],
+    "name", ["top_paths_by_form_factor", "typed_capabilities_by_user_agent", "lookup_as_of_arrival"]
 )
 def test_rankings_and_copies_are_cut_before_their_shuffle(final_plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(name))

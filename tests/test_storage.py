@@ -110,6 +110,14 @@ def test_csv_without_the_usual_columns_is_refused(spark, tmp_path):
         read_capability_csv(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("names", [[], ["only"], ["a b", "é,=%20", "two\nlines"]])
+def test_listing_a_folder(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).touch()
+    assert sorted(Location(spark, str(tmp_path)).names()) == sorted(names)
+    assert Location(spark, str(tmp_path / "missing")).names() == []
+
+
 def test_a_batch_is_written_once_and_whole(spark, location, tmp_path):
     table = AppendTable(location, "id bigint")
     table.write(0, spark.range(2))
