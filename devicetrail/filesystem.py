@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
+from typing import Self
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -22,7 +23,7 @@ class Location:
         self.spark = spark
         self.path = str(path)
 
-    def __truediv__(self, name: str) -> "Location":
+    def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @cached_property
@@ -68,7 +69,8 @@ class Location:
             return []
         # A table gains a folder with every run. Fetching their names one by one would get slow.
         paths = self._hadoop_class("FileUtil").stat2Paths(self._fs.listStatus(self._hadoop_path))
-        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
+        sequences = getattr(self.spark._jvm, "scala.collection.immutable.ArraySeq")
+        listing = sequences.unsafeWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def empty_files(self) -> list[str]:
@@ -96,13 +98,14 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
-    def move_to(self, target: "Location") -> None:
-        """Rename this file or folder to a path that is still free."""
+    def move_to(self, target: "Location") -> Self:
+        """Rename this file or folder to a path that is still free, and return it there."""
         if target.exists():
             raise FileExistsError(f"{target.path} already exists")
         target.parent.make_folder()
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+        return type(self)(self.spark, target.path)
 
     def private_child(self, prefix: str) -> "PrivateLocation":
         """A path in this folder under a fresh, unique name."""
@@ -116,11 +119,6 @@ class PrivateLocation(Location):
         """Write an empty file here, or write it anew."""
         self._fs.create(self._hadoop_path, True).close()
 
-    def publish_as(self, target: Location) -> "PrivateLocation":
-        """Move to a free path, and remain removable there."""
-        self.move_to(target)
-        return PrivateLocation(self.spark, target.path)
-
     def replace_file(self, target: Location) -> None:
         """Make this file the new content of ``target`` in one step. A folder is never replaced."""
         if not target.exists():

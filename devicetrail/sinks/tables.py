@@ -5,7 +5,7 @@ is replayed after a stop finds its folder and leaves it be.
 """
 
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,12 +69,16 @@ class AppendTable:
         """Write the schema's columns of a batch's rows, unless that has been done."""
         if not self.folder(number).exists():
             with drafting(self.location) as draft:
-                rows.select(*self.schema.names).write.save(draft.path, **self._options)
+                self.write_files(rows, draft)
                 self.publish(number, draft)
 
-    def publish(self, number: int, draft: PrivateLocation) -> None:
+    def write_files(self, rows: DataFrame, folder: Location) -> None:
+        """Write rows as this table stores them, to a folder that is not part of it yet."""
+        rows.select(*self.schema.names).write.save(folder.path, **self._options)
+
+    def publish(self, number: int, files: Location) -> None:
         """Make a folder of finished files a batch of this table."""
-        draft.move_to(self.folder(number))
+        files.move_to(self.folder(number))
 
 
 class SnapshotTable(AppendTable):
@@ -98,12 +102,35 @@ class SnapshotTable(AppendTable):
     def folders(self, before: int | None = None) -> list[Location]:
         return super().folders(before)[-1:]
 
-    def publish(self, number: int, draft: PrivateLocation) -> None:
-        self._own_versions.append(draft.publish_as(self.folder(number)))
+    def publish(self, number: int, files: Location) -> None:
+        version = files.move_to(self.folder(number))
+        if isinstance(version, PrivateLocation):
+            self._own_versions.append(version)
         if len(self._own_versions) > self._versions_kept:
             self._own_versions.popleft().remove()
 
 
+def write_together(
+    output: Location, number: int, rows_for: Mapping[AppendTable, DataFrame]
+) -> None:
+    """Write one batch to several tables in ``output`` that must agree with each other.
+
+    All files are written before any table gets its share. A replay hands out the rest of those
+    files instead of computing them again, since the catalog may have changed in the meantime.
+    """
+    pending = output / "_pending" / str(number)
+    if not pending.exists() and not all(table.folder(number).exists() for table in rows_for):
+        with drafting(output) as draft:
+            for table, rows in rows_for.items():
+                table.write_files(rows, draft / table.location.name)
+            pending = draft.move_to(pending)
+    for table in rows_for:
+        if (files := pending / table.location.name).exists():
+            table.publish(number, files)
+    if isinstance(pending, PrivateLocation):
+        pending.remove()
+
+
 class PeriodTable:
     """A table cut into periods of time, so that a batch touches only the periods it has rows in.
 

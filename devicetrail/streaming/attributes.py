@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from devicetrail.operators.attributes import FAILURE, SUCCESS, HeaderSource, enrich_attributes
 from devicetrail.plans.scratch import cached
-from devicetrail.sinks.tables import AppendTable
+from devicetrail.sinks.tables import AppendTable, write_together
 from devicetrail.sources.tables import SCHEMAS
 from devicetrail.streaming.job import StreamJob
 
@@ -28,5 +28,8 @@ class AttributeRouting(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         with cached(enrich_attributes(batch, self.catalog, self.headers)) as routed:
-            self.success.write(batch_no, routed.where(F.col("route") == SUCCESS))
-            self.failure.write(batch_no, routed.where(F.col("route") == FAILURE))
+            rows_for = {
+                self.success: routed.where(F.col("route") == SUCCESS),
+                self.failure: routed.where(F.col("route") == FAILURE),
+            }
+            write_together(self.output, batch_no, rows_for)

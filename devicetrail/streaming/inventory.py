@@ -8,7 +8,7 @@ from devicetrail.operators.logs import parse_access_log
 from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.plans.scratch import cached
 from devicetrail.sinks.envelopes import rejection_reason
-from devicetrail.sinks.tables import AppendTable, SnapshotTable
+from devicetrail.sinks.tables import AppendTable, SnapshotTable, write_together
 from devicetrail.sources.tables import SCHEMAS
 from devicetrail.streaming.job import StreamJob
 
@@ -34,10 +34,13 @@ class DeviceInventory(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         with cached(self._check(batch)) as checked:
-            self.set_aside.write(batch_no, checked.where(F.isnotnull("reason")))
             sightings = checked.where(F.isnull("reason") & (F.col("device_id") != ""))
             entries = self.inventory.read(before=batch_no).unionByName(_as_entries(sightings))
-            self.inventory.write(batch_no, _merge(entries))
+            rows_for = {
+                self.set_aside: checked.where(F.isnotnull("reason")),
+                self.inventory: _merge(entries),
+            }
+            write_together(self.output, batch_no, rows_for)
 
     def _check(self, batch: DataFrame) -> DataFrame:
         """Each record's device, or else the ``reason`` to reject it, together with its line."""

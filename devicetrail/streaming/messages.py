@@ -21,7 +21,7 @@ from devicetrail.plans.joins import join_lookup
 from devicetrail.plans.scratch import cached
 from devicetrail.reports.devices import brand_counts
 from devicetrail.sinks.envelopes import LOOKUP_FAILED, MALFORMED
-from devicetrail.sinks.tables import AppendTable
+from devicetrail.sinks.tables import AppendTable, write_together
 from devicetrail.sources.capability_csv import CSV_DIALECT
 from devicetrail.sources.streams import with_message_ids
 from devicetrail.sources.tables import SCHEMAS, text_columns
@@ -86,12 +86,14 @@ class DeviceStream(StreamJob):
         with cached(looked_up.drop("headers", "agent_header", "device_agent")) as events:
             spoiled = spoiled_messages(events).withColumn("reason", F.lit(LOOKUP_FAILED))
             dropped = join_lookup(messages, spoiled, "message_id", "inner", skewed=False)
-            self.set_aside.write(batch_no, malformed_messages(events).unionByName(dropped))
-
             kept = drop_messages(events.where(is_event()), spoiled)
-            self.devices.write(batch_no, add_device_summary(kept))
-            self.records.write(batch_no, kept)
-            self.brand_counts.write(batch_no, brand_counts(kept, by=["message_id"]))
+            rows_for = {
+                self.set_aside: malformed_messages(events).unionByName(dropped),
+                self.devices: add_device_summary(kept),
+                self.records: kept,
+                self.brand_counts: brand_counts(kept, by=["message_id"]),
+            }
+            write_together(self.output, batch_no, rows_for)
 
     def write_reports(self, output: str) -> DataFrame:
         """Make the four CSV reports from the records of all batches so far."""

@@ -91,7 +91,7 @@ def test_a_stop_before_any_rename_loses_and_repeats_nothing(
     def move_or_stop(source, target):
         if target.parent.path.endswith(unreached):
             raise Stopped
-        move_to(source, target)
+        return move_to(source, target)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Location, "move_to", move_or_stop)

@@ -19,6 +19,7 @@ from devicetrail.operators.attributes import HEADER_PREFIX, HeaderSource
 from devicetrail.sinks.tables import AppendTable, PeriodTable
 from devicetrail.sources.streams import stream_lines, stream_parquet, stream_table
 from devicetrail.sources.tables import SCHEMAS, read_table, table_path
+from devicetrail.streaming.attributes import AttributeRouting
 from devicetrail.streaming.catalog_growth import CatalogGrowth
 from devicetrail.streaming.job import StreamJob
 from devicetrail.streaming.messages import DeviceStream, TypedStream
@@ -59,19 +60,21 @@ def tables_of(job: StreamJob) -> dict[str, AppendTable | PeriodTable]:
     return {name: it for name, it in vars(job).items() if isinstance(it, AppendTable | PeriodTable)}
 
 
-def stopping_after(writes: int, job: StreamJob) -> StreamJob:
-    """Make a job raise once it has written so many tables."""
-    done = []
+def run_until_stopped(job: StreamJob, source, after_one_table: bool) -> None:
+    """Stop a job in its next batch, once the first table has it or else once all of them have."""
 
-    def write_and_count(write, *arguments):
-        done.append(write(*arguments))
-        if len(done) == writes:
-            raise RuntimeError("stopped by the test")
-        return done[-1]
+    def do_and_stop(step, *arguments):
+        step(*arguments)
+        raise RuntimeError("stopped by the test")
 
-    for table in tables_of(job).values():
-        table.write = partial(write_and_count, table.write)
-    return job
+    steps = [
+        (table, "write" if isinstance(table, PeriodTable) else "publish")
+        for table in tables_of(job).values()
+    ]
+    for owner, step in steps if after_one_table else [(job, "process")]:
+        setattr(owner, step, partial(do_and_stop, getattr(owner, step)))
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        job.catch_up(source)
 
 
 @pytest.fixture(scope="module")
@@ -98,9 +101,8 @@ def outcome(request, spark, awkward_dir, tmp_path_factory):
         inbox, output = Inbox(spark, root / name, layout), str(root / name / "disturbed")
         new_job(output).catch_up(inbox.deliver(first))
         with_second = inbox.deliver(second)
-        for writes in sorted({1, len(tables_of(calm).keys() - {"alerts"})}):
-            with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                stopping_after(writes, new_job(output)).catch_up(with_second)
+        for after_one_table in (True, False):
+            run_until_stopped(new_job(output), with_second, after_one_table)
         disturbed = new_job(output).catch_up(inbox.deliver(third))
 
         for table in tables_of(calm).keys() - {"alerts"}:
@@ -116,6 +118,18 @@ def test_scattered_batches_and_stops_give_what_one_batch_gives(outcome, name):
     outcome(name)
 
 
+def test_a_catalog_changed_during_a_stop_cannot_misroute_a_record(spark, table, catalog, tmp_path):
+    records = [(1, at(0), {"agent": PHONE}, None), (2, at(0), {"agent": BROKEN}, None)]
+    source = Inbox(spark, tmp_path, "flow_records").deliver(records)
+    settings = {"output": str(tmp_path / "out"), "headers": HeaderSource(attribute_name="agent")}
+    run_until_stopped(AttributeRouting(catalog, **settings), source, after_one_table=True)
+
+    the_other_way = table("agent_catalog", [(PHONE, None, "Timed out"), (BROKEN, {}, None)])
+    job = AttributeRouting(the_other_way, **settings).catch_up(source)
+    assert tuples(job.success.read(), "record_id") == [(1,)]
+    assert tuples(job.failure.read(), "record_id") == [(2,)]
+
+
 def test_device_stream_from_bare_text_lines(spark, catalog, tmp_path):
     spoiled = message(TABLET, BROKEN)
     lines = [message(PHONE, PHONE, UNKNOWN), "noise", spoiled, "[]", message(TABLET)]
