@@ -44,7 +44,7 @@ class ServiceClient:
         self._pauses = [0, *(first_pause * 2**retry for retry in range(attempts - 1))]
 
     def __call__(self, question: str | Mapping[str, str]) -> Mapping[str, str]:
-        answer = json.loads(self._post(json.dumps({"headers": _as_headers(question)})))
+        answer = self._post(json.dumps({"headers": _as_headers(question)}))
         if answer.get("error"):
             raise LookupError(answer["error"])
         return answer["capabilities"]
@@ -52,7 +52,7 @@ class ServiceClient:
     def close(self) -> None:
         self.connection.close()
 
-    def _post(self, body: str) -> bytes:
+    def _post(self, body: str) -> dict:
         for pause in self._pauses:
             time.sleep(pause)
             try:
@@ -61,12 +61,12 @@ class ServiceClient:
                 )
                 response = self.connection.getresponse()
                 content, trouble = response.read(), f"HTTP {response.status}"
-            except (OSError, http.client.HTTPException) as error:
+                if response.status == HTTPStatus.OK:
+                    return json.loads(content)
+            except (OSError, ValueError, http.client.HTTPException) as error:
                 self.connection.close()
                 trouble = repr(error)
                 continue
-            if response.status == HTTPStatus.OK:
-                return content
             if response.status in _BAD_REQUEST:
                 raise LookupError(f"The service refused the request with {trouble}")
         raise ServiceUnavailableError(f"the detection service does not answer: {trouble}")

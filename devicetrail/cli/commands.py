@@ -327,6 +327,8 @@ def _detection(
     if bool(rules) == bool(service_url):
         raise ValueError("give either --rules or --service-url")
     if service_url:
+        # Making a client connects to nothing, but refuses a bad address before any task does.
+        ServiceClient(service_url).close()
         return partial(resolve_agents, factory=partial(ServiceClient, service_url))
     return partial(classify_agents, rules=RuleSet(read_parquet(spark, rules, "detection_rules")))
 

@@ -123,6 +123,7 @@ def test_life_of_a_catalog(spark, run, rows_at, tmp_path):
         ("migrate-access-log --source $T/none --catalog $C --destination $T/out", "does not exist"),
         ("route-attributes --source $T --catalog $C --output $T/out", "set a header prefix"),
         ("refresh-catalog --store $T/out --events $T", "either --rules or --service-url"),
+        ("refresh-catalog --store $T/out --events $T --service-url nowhere", "no HTTP address"),
         ("stream --job sessions --text-lines --source $T --catalog $C --output $T/out", "text"),
         ("enrich-event-files --source $C --catalog $C --output $T", "already exists"),
     ],

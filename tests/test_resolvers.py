@@ -97,7 +97,9 @@ class ScriptedConnection:
         step = self.script.pop(0)
         if isinstance(step, Exception):
             raise step
-        return SimpleNamespace(status=step[0], read=lambda: json.dumps(step[1]).encode())
+        status, body = step
+        content = body if isinstance(body, bytes) else json.dumps(body).encode()
+        return SimpleNamespace(status=status, read=lambda: content)
 
     def close(self):
         pass
@@ -123,6 +125,7 @@ def test_the_client_retries_passing_trouble():
         ([(200, {"error": "No such device"})], LookupError, "No such device"),
         ([(413, None)], LookupError, "HTTP 413"),
         ([(401, None)] * 3, ServiceUnavailableError, "HTTP 401"),
+        ([(200, b"<html>")] * 3, ServiceUnavailableError, "JSONDecodeError"),
         ([TimeoutError()] * 3, ServiceUnavailableError, "TimeoutError"),
     ],
 )
