@@ -77,6 +77,7 @@ def stream(
     interval: float | None = None,
     catch_up: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
+    period_seconds: int | None = None,
     prefix: str = "",
     attribute_name: str = "",
     rules: str | None = None,
@@ -87,16 +88,22 @@ def stream(
     It runs until it is stopped or, with --catch-up, until it has read what is there. Started again
     with the same OUTPUT, it resumes. With --text-lines, messages are the lines of text files or of
     socket://host:port. The job attributes needs PREFIX or ATTRIBUTE_NAME, and catalog-growth needs
-    RULES or SERVICE_URL.
+    RULES or SERVICE_URL. The tables of running-counts, deduplicate and sessions are cut into
+    periods of PERIOD_SECONDS, which must stay the same from start to start.
     """
     kind, layout = STREAMS[job]
     rows = _stream_source(spark, source, layout, text_lines, files_per_batch)
+    settings = {}
     if kind is AttributeRouting:
-        kind = partial(kind, headers=HeaderSource(prefix, attribute_name))
-    elif kind is CatalogGrowth:
-        kind = partial(kind, resolve=_detection(spark, rules, service_url))
-
-    running = kind(read_catalog(spark, catalog), output)
+        settings["headers"] = HeaderSource(prefix, attribute_name)
+    if kind is CatalogGrowth:
+        settings["resolve"] = _detection(spark, rules, service_url)
+    if period_seconds is not None:
+        if kind not in (RunningBrandCounts, DeduplicatedEvents, ViewingSessions):
+            raise ValueError(f"the job {job} has no periods to choose")
+        settings["period_seconds"] = period_seconds
+
+    running = kind(read_catalog(spark, catalog), output, **settings)
     if catch_up:
         running.catch_up(rows)
     else:

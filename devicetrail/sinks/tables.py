@@ -145,6 +145,8 @@ class PeriodTable:
         time_column: str,
         period_seconds: int,
     ):
+        if period_seconds <= 0:
+            raise ValueError("a period must last at least a second")
         self.location = location
         self.schema = _as_struct(schema)
         self.period_seconds = period_seconds

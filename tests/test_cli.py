@@ -97,6 +97,12 @@ def test_attribute_commands(run, rows_at):
     assert rows_at("batch/success") == rows_at("stream/success") > 0
 
 
+def test_a_stream_with_periods_of_its_own(run, rows_at, tmp_path):
+    locations = "--source $D/video_events.parquet --catalog $C --output $T/out"
+    run(f"stream --job deduplicate --catch-up --period-seconds 864000 {locations}")
+    assert rows_at("out/events") > 0 and list(tmp_path.glob("out/events/period_864000s=*"))
+
+
 def test_quarantine(run, rows_at):
     run(
         "quarantine --access $D/access_log.parquet --forensic $D/forensic_log.parquet"

@@ -80,6 +80,19 @@ def test_later_migrations_keep_strictly_within_their_bounds(table, catalog, stor
     assert (record_ids(store.records), record_ids(store.rejected)) == ([5, 101, 698, 700], [699])
 
 
+def test_both_time_bounds_reach_the_scan(table, catalog, store, monkeypatch):
+    raw_log = table("access_log", [(second, "main", second, "") for second in (100, 150, 900)])
+    store.create(table("ingest_progress", [("main", 100)]))
+
+    def plan_only(kind, prepare, _):
+        return prepare(store.progress[kind].read()).envelopes._jdf.queryExecution().sparkPlan()
+
+    monkeypatch.setattr(store, "run", plan_only)
+    log_scan = migrate_access_log(raw_log, catalog, store, clock=1_000).collectLeaves().head()
+    pushed = log_scan.metadata().apply("PushedFilters")
+    assert "GreaterThanOrEqual(index_time,150)" in pushed and "LessThan(index_time,700)" in pushed
+
+
 @pytest.mark.parametrize("unreached", ["runs", "rejected", "records", f"progress/{INDEXES}"])
 def test_a_stop_before_any_rename_loses_and_repeats_nothing(
     table, catalog, store, monkeypatch, unreached
