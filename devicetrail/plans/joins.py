@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -13,7 +13,7 @@ from devicetrail.plans.scratch import materialize, materialize_measuring
 BROADCAST_BYTES = 128 * MEBIBYTE
 BROADCAST_SETTING = "spark.devicetrail.broadcastBytes"
 
-_GREATEST_COMPRESSION = 256
+_USUAL_COMPRESSION, _GREATEST_COMPRESSION = 16, 256
 _BYTES_PER_FIELD = 16
 _PIECES_PER_PARTITION = 8
 
@@ -22,18 +22,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table, or a selection from it, is small enough to broadcast.
 
     Agents compress tenfold and more, so the size of the files settles only the clear cases; in
-    between, the rows are measured. A session that turns broadcasts off is obeyed.
+    between, the rows are measured.
     """
-    settings = table.sparkSession.conf
-    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    limit = int(settings.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    stored = estimated_bytes(table)
+    limit, stored = _broadcast_limit(table.sparkSession), estimated_bytes(table)
     if stored > limit:
         return False
     return stored * _GREATEST_COMPRESSION <= limit or _measured_bytes(table) <= limit
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """A session that lowers Spark's own threshold lowers the default too, or turns it off."""
+    compressed_limit = spark._jconf.autoBroadcastJoinThreshold()
+    if compressed_limit < 0:
+        return -1
+    default = min(BROADCAST_BYTES, compressed_limit * _USUAL_COMPRESSION)
+    return int(spark.conf.get(BROADCAST_SETTING, str(default)))
+
+
 def _measured_bytes(table: DataFrame) -> int:
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
     return table.agg(F.sum(row_bytes)).first()[0] or 0

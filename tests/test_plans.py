@@ -111,6 +111,13 @@ def test_tables_are_broadcast_by_their_real_size(spark):
     assert is_shuffled(many) and many.dropna().count() == 2_000
 
 
+@pytest.mark.parametrize(("threshold", "fits"), [("10MB", True), ("1k", False), ("-1", False)])
+def test_the_sessions_own_broadcast_threshold_is_respected(spark, threshold, fits):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert fits_broadcast(session.range(10_000)) == fits
+
+
 def test_components_of_a_hub_a_chain_and_pairs(spark_at_scale):
     groups = [[f"chain{number:03}" for number in range(200)], ["x", "y"], ["é", ""]]
     links = [link for group in groups for link in itertools.pairwise(group)]
