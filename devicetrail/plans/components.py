@@ -78,11 +78,11 @@ def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     by_rank = np.argsort(ranks)
     nodes = ends.dictionary.take(by_rank)
     left, right = np.split(np.argsort(by_rank)[ends.indices], 2)
-    roots = _lowest_reachable(len(nodes), left, right)
+    roots = lowest_reachable(len(nodes), left, right)
     yield pa.RecordBatch.from_arrays([nodes, nodes.take(roots)], ["node", "root"])
 
 
-def _lowest_reachable(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_reachable(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Union-find on whole arrays: hook each root under its lowest neighbour, then flatten."""
     roots = np.arange(node_count)
     while len(left):
