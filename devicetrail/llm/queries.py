@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicetrail.llm.chunk_dedup import remove_repeated_chunks
+from devicetrail.llm.context_mixing import fit_context_model, score_texts
+from devicetrail.llm.corpus import in_fold
 from devicetrail.llm.decontamination import flag_contaminated
 from devicetrail.llm.jaccard_join import jaccard_classes
+from devicetrail.llm.language_id import fit_languages, identify_languages
+from devicetrail.llm.nearest_neighbours import build_index, search_index
 from devicetrail.llm.packing import pack_pieces
 from devicetrail.llm.spans import span_bytes
 from devicetrail.llm.suffix_dedup import remove_repeats
 from devicetrail.llm.tables import store
 from devicetrail.llm.tokenizing import Tokenization, token_pieces, tokenizer_file
+from devicetrail.llm.toxicity import fit_toxicity, score_toxicity
+from devicetrail.llm.unigram import score_unigrams
 from devicetrail.sources.tables import table_path
 
 SEQUENCE_LENGTH = 2048
@@ -46,6 +52,16 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(read_corpus_table(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity and toxic passages. A fifth of the labels is held out."""
+    documents, held_out = read_corpus_table(spark, data_dir), in_fold(5, 0)
+    model = fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        *("doc_id", held_out.alias("held_out"), "score", "predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that occurred before, and how much of it repeats."""
     return remove_repeated_chunks(read_corpus_table(spark, data_dir)).select(
@@ -64,6 +80,35 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_corpus_table(spark, data_dir), benchmark)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability by word counts and by context mixing. A seventh is held out."""
+    documents, held_out = read_corpus_table(spark, data_dir), in_fold(7, 2)
+    training = documents.where(~held_out)
+    mixed = score_texts(documents, fit_context_model(training))
+    return (
+        score_unigrams(documents, training)
+        .join(mixed, "doc_id")
+        .select(
+            *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens"),
+            *("base_score", "score", "bits_per_byte"),
+        )
+    )
+
+
+def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the language that its text is in. A quarter is held out."""
+    documents, held_out = read_corpus_table(spark, data_dir), in_fold(4, 2)
+    return identify_languages(documents, fit_languages(documents.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected", "bits_per_char"
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all other embeddings, for each one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), count=5)
+
+
 def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, listing each piece with the CRC-32 of its ids in place of the ids."""
     path = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
