@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from devicetrail.llm import arrays
 from devicetrail.llm.corpus import Columns, map_texts, texts_of
 from devicetrail.llm.spans import cut_spans, merge_spans, or_no_spans, span_list
-from devicetrail.llm.tables import join_counted, store, stored
+from devicetrail.llm.tables import join_counted, join_shuffled, store, stored
 from devicetrail.llm.words import fingerprints
 from devicetrail.plans.layout import MEBIBYTE
 
@@ -45,8 +45,8 @@ def remove_repeated_chunks(
     repeated rows are one document, other columns are ignored, and no documents give no rows.
     """
     texts = texts_of(documents)
-    spans = or_no_spans("spans")
-    return texts.join(_repeated_passages(texts, min_span, radius), "doc_id", "left").select(
+    passages, spans = _repeated_passages(texts, min_span, radius), or_no_spans("spans")
+    return join_shuffled(texts, passages, "doc_id", "left").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from devicetrail.llm import arrays
 from devicetrail.llm.banding import Banding
 from devicetrail.llm.corpus import Columns, as_characters, map_texts, texts_of
-from devicetrail.llm.tables import join_counted, store, stored
+from devicetrail.llm.tables import join_counted, join_shuffled, store, stored
 from devicetrail.llm.union_find import union_find
 from devicetrail.llm.words import lower_words, word_ngrams
 from devicetrail.plans.components import lowest_reachable
@@ -144,8 +144,7 @@ def _verify(
     """Find the links of each tile, and return what ``report`` makes of them."""
     placed = _place_in_blocks(variants, settings).join(variants.drop("digest"), "node")
     tiles = (
-        texts.withColumnRenamed("doc_id", "node")
-        .join(placed, "node")
+        join_shuffled(texts.withColumnRenamed("doc_id", "node"), placed, "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             *("group", "block", "node", "uses", "bands", "own_bands", "text"),

@@ -20,7 +20,7 @@ from devicetrail.llm import arrays
 from devicetrail.llm.corpus import Columns, map_texts, texts_of
 from devicetrail.llm.spans import cut_spans, merge_spans, or_no_spans, span_list
 from devicetrail.llm.suffix_array import SuffixSorter
-from devicetrail.llm.tables import join_counted, store, stored
+from devicetrail.llm.tables import join_counted, join_shuffled, store, stored
 from devicetrail.plans.layout import MEBIBYTE
 
 _SHORTEST_GRAM = 8
@@ -47,8 +47,8 @@ def remove_repeats(
     if not _SHORTEST_GRAM <= min_length <= _WINDOWS_PER_SCAN:
         raise ValueError(f"min_length must be from {_SHORTEST_GRAM} to {_WINDOWS_PER_SCAN}")
     texts = texts_of(documents)
-    spans = or_no_spans("spans")
-    return texts.join(_repeated_spans(texts, min_length, shard_bytes), "doc_id", "left").select(
+    repeats, spans = _repeated_spans(texts, min_length, shard_bytes), or_no_spans("spans")
+    return join_shuffled(texts, repeats, "doc_id", "left").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         spans.alias("spans"),
@@ -116,7 +116,7 @@ def _shared_segments(sources: DataFrame, window: int, gram: int) -> DataFrame:
         .agg(F.collect_list(F.struct("anchor", "offset", "length")).alias("wanted"))
     )
     return (
-        sources.join(wanted, "source")
+        join_shuffled(sources, wanted, "source")
         .select("source", "text", F.inline("wanted"))
         .selectExpr("source", "offset", "anchor", "substring(text, offset + 1, length) AS text")
         .withColumn("digest", F.unhex(F.sha2("text", 224)))

@@ -12,6 +12,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_PER_PIECE = 1_000
 _HOTTEST_KEYS = 10_000
 _MOST_PIECES = 100_000
+_FILTER_WORDS = 1 << 18
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -47,6 +48,30 @@ def _store_at(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def join_shuffled(
+    rows: DataFrame, other: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the corpus, with the same plan at every size.
+
+    Left to itself, Spark would go by the compressed size of a stored table, and broadcast it.
+    """
+    return rows.join(other.hint("merge"), key, how)
+
+
+def flag_possible(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Add ``possible``, which is false only where ``wanted`` lacks the row's 64-bit hash ``key``.
+
+    This is a Bloom filter of fixed size, as a broadcast table, so ``rows`` are not shuffled. The
+    more keys it holds, the fewer rows it rules out.
+    """
+    word = F.expr(f"{key} >>> 18 & {_FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({key} >> {it} & 63))" for it in (0, 6, 12)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    possible = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.select(*rows.columns, possible.alias("possible"))
+
+
 def join_counted(
     rows: DataFrame, counted: DataFrame, key: str, salt: Column, how: str = "inner"
 ) -> DataFrame:
@@ -69,4 +94,4 @@ def join_counted(
         side.join(hottest, key, "left").withColumn("_piece", piece).drop("_pieces")
         for side, piece in ((rows, one_piece), (counted, every_piece))
     )
-    return dealt.join(copied, [key, "_piece"], how).drop("_piece")
+    return join_shuffled(dealt, copied, [key, "_piece"], how).drop("_piece")
