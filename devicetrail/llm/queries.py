@@ -13,6 +13,7 @@ from devicetrail.llm.corpus import in_fold
 from devicetrail.llm.decontamination import flag_contaminated
 from devicetrail.llm.jaccard_join import jaccard_classes
 from devicetrail.llm.language_id import fit_languages, identify_languages
+from devicetrail.llm.line_dedup import remove_similar_lines
 from devicetrail.llm.nearest_neighbours import build_index, search_index
 from devicetrail.llm.packing import pack_pieces
 from devicetrail.llm.spans import span_bytes
@@ -80,6 +81,13 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_corpus_table(spark, data_dir), benchmark)
 
 
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the lines that go because they equal or resemble an earlier line."""
+    return remove_similar_lines(read_corpus_table(spark, data_dir)).select(
+        "doc_id", F.size("removed").alias("n_removed"), F.col("removed").alias("removed_lines")
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its probability by word counts and by context mixing. A seventh is held out."""
     documents, held_out = read_corpus_table(spark, data_dir), in_fold(7, 2)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from devicetrail.functions.expressions import bind
+
 SPAN_LIST = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -48,6 +50,5 @@ def cut_spans(text: str, spans: Column) -> Column:
         )
         return F.array_join(pieces, "")
 
-    # The one-element list binds the bytes once; else the whole text is copied for every gap.
-    cut = F.transform(F.array(F.col(text).cast("binary")), gaps)[0]
+    cut = bind(F.col(text).cast("binary"), gaps)
     return F.when(F.size(spans) == 0, F.col(text)).otherwise(cut).cast("binary")
