@@ -6,9 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devicetrail.plans.layout import MEBIBYTE, core_count, shuffle_partitions
 from devicetrail.plans.scratch import scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MERGES_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+_READ_PER_FILE = 4 * MEBIBYTE
 _ROWS_PER_PIECE = 1_000
 _HOTTEST_KEYS = 10_000
 _MOST_PIECES = 100_000
@@ -42,12 +45,25 @@ def _store_at(rows: DataFrame, path: str) -> DataFrame:
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(path)
+        _in_few_files(rows).write.parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Where Spark does not merge small partitions, gather the finished rows of a small input.
+
+    A file costs far more than a task. The work before it keeps all of its partitions.
+    """
+    if rows.sparkSession.conf.get(_MERGES_PARTITIONS) == "true":
+        return rows
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = sum(int(str(leaves.apply(it).stats().sizeInBytes())) for it in range(leaves.size()))
+    files = max(core_count(rows), read // _READ_PER_FILE)
+    return rows.repartition(files) if 4 * files < shuffle_partitions(rows) else rows
+
+
 def join_shuffled(
     rows: DataFrame, other: DataFrame, key: str | list[str], how: str = "inner"
 ) -> DataFrame:

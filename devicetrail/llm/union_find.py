@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from devicetrail.llm.tables import store, stored
 
+_PASSES_PER_ORDER = 4
+
 
 @stored
 def union_find(links: DataFrame) -> DataFrame:
     """Turn ``(left, right)`` links into ``(node, root)``; connected nodes get the same root.
 
     Each pass hooks every node under the first of itself and its neighbours, and goes on with the
-    links between different parents. After the first pass the order is a fresh hash each time, so
-    even a chain loses a fixed share of its nodes per pass (Bögeholz, Brand and Todor, 2020). A hub
-    is no bottleneck: its parent is a partial aggregate, and Spark splits its side of the joins.
+    links between different parents. A few passes in one order collapse any dense group. The order
+    then changes to a fresh hash, so that even a chain keeps losing a fixed share of its nodes
+    (Bögeholz, Brand and Todor, 2020). A hub is no bottleneck: its parent is a partial aggregate,
+    and Spark splits its side of the joins.
 
     The root is one of the connected nodes. ``links`` is read twice, so it should be stored.
     """
     levels = []
     for pass_no in itertools.count():
-        levels.append(parents := store(_hook(links, pass_no)))
+        levels.append(parents := store(_hook(links, pass_no // _PASSES_PER_ORDER)))
         links = store(links_between_roots(links, parents))
         if links.isEmpty():
             break
@@ -46,9 +49,9 @@ def links_between_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
     return ordered.where(F.col("left") != F.col("right")).distinct()
 
 
-def _hook(links: DataFrame, pass_no: int) -> DataFrame:
+def _hook(links: DataFrame, order: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        rank = F.xxhash64(end, F.lit(pass_no)) if pass_no else F.col(end)
+        rank = F.xxhash64(end, F.lit(order)) if order else F.col(end)
         return F.struct(rank.alias("rank"), F.col(end).alias("parent"))
 
     first = F.least(ranked("left"), ranked("right"))
