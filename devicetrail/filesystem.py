@@ -73,10 +73,16 @@ class Location:
         listing = sequences.unsafeWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
+    def files(self) -> list[pyarrow.fs.FileInfo]:
+        """This file, or the files directly in this folder, with their sizes, from one listing."""
+        system, path = self.for_tasks()
+        found = system.get_file_info(path)
+        entries = [found] if found.is_file else system.get_file_info(pyarrow.fs.FileSelector(path))
+        return [entry for entry in entries if entry.is_file]
+
     def empty_files(self) -> list[str]:
         """The names of the empty files here, apart from hidden ones such as ``_SUCCESS``."""
-        empty = (entry for entry in self._entries() if entry.getLen() == 0 and entry.isFile())
-        names = (entry.getPath().getName() for entry in empty)
+        names = (entry.base_name for entry in self.files() if entry.size == 0)
         return [name for name in names if not name.startswith(("_", "."))]
 
     def modification_times(self) -> dict[str, float]:

@@ -1,6 +1,6 @@
 """Expressions over playback events, as JSON text and in the typed layout."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +47,14 @@ ARRIVAL_DELAY = 300
 _HIDDEN_ADDRESS = "unknown"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A member whose value is nested, or a number that a double or an integer would write differently.
+_FRAGILE_VALUE = r'"\s*+:\s*+(?:[\[{]|-0|-?\d++[.eE])'
+# All up to the next number outside a string, and that number, if it is a whole value.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
 
 def parse_event_array(text: Column) -> Column:
     """The objects of a JSON array as maps; null unless the text is exactly one such array.
@@ -55,16 +63,41 @@ def parse_event_array(text: Column) -> Column:
     array, followed by its own hash, and counts only if that hash is the very next element.
     """
     end_mark = F.xxhash64(text).cast("string")
-    body = without_prefix(text, BYTE_ORDER_MARK)
-    framed = F.concat(F.lit("["), body, F.lit(',[{"end":'), end_mark, F.lit("}]]"))
-    parsed = F.from_json(framed, "array<array<map<string, string>>>", _STANDARD_JSON)
 
     def checked(frame: Column) -> Column:
         events = F.get(frame, 0)
         ends_there = F.get(F.get(frame, 1), 0)["end"] == end_mark
         return F.when(ends_there & F.forall(events, F.isnotnull), events)
 
-    return bind(parsed, checked)
+    def parse(body: Column) -> Column:
+        framed = F.concat(F.lit("["), body, F.lit(',[{"end":'), end_mark, F.lit("}]]"))
+        parsed = F.from_json(framed, "array<array<map<string, string>>>", _STANDARD_JSON)
+        return bind(parsed, checked)
+
+    return _keeping_numbers(without_prefix(text, BYTE_ORDER_MARK), end_mark, parse)
+
+
+def _keeping_numbers(text: Column, mark: Column, parse: Callable[[Column], Column]) -> Column:
+    """Parse events so that numbers stay as written; ``from_json`` would turn 13.10 into 13.1.
+
+    Where that could happen, numbers become strings with a ``mark`` that the text cannot hold. It
+    is taken off again afterwards, in nested values together with the quotes.
+    """
+
+    def with_mark(mark: Column) -> Column:
+        def restored(_: Column, value: Column) -> Column:
+            nested = F.concat(F.lit('"'), mark, F.lit('([^"]*)"'))
+            return F.replace(F.regexp_replace(value, nested, F.lit("$1")), mark)
+
+        def restore_all(events: Column) -> Column:
+            each = F.transform(events, lambda event: F.transform_values(event, restored))
+            return F.nvl2(mark, each, events)
+
+        quoted = F.concat(F.lit('$1"'), mark, F.lit('$2"'))
+        marked = F.nvl2(mark, F.regexp_replace(text, F.lit(_NEXT_NUMBER), quoted), text)
+        return bind(parse(marked), restore_all)
+
+    return bind(F.when(text.rlike(_FRAGILE_VALUE), F.concat(mark, F.lit("#"))), with_mark)
 
 
 def typed_device_agent(allow_list: Sequence[str] = LONG_ALLOW_LIST) -> Column:

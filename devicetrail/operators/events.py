@@ -1,28 +1,31 @@
 """From JSON text to one row per event, with open or with typed fields."""
 
+import io
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from functools import partial
-from typing import Literal, get_args
+from itertools import count
+from typing import Literal, TextIO, get_args
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from devicetrail.functions.events import OTHER_VIDEO_KEY, TYPED_KEYS, parse_event_array
 from devicetrail.functions.headers import HEADER_LIST
 from devicetrail.functions.text import BYTE_ORDER_MARK
 from devicetrail.operators.headers import with_header_values
 from devicetrail.plans.aggregates import top_per_group
-from devicetrail.plans.layout import spread
+from devicetrail.plans.layout import MEBIBYTE, spread, with_costly_column
 
 OnMalformed = Literal["skip", "keep", "fail"]
 
-_EVENT = "map<string, string>"
 _JSON_SPACE = re.compile(r"[ \t\r\n]*")
+# The characters of an escaped surrogate pair.
+_LONGEST_TOKEN = 12
 _SHOWN_IN_ERRORS = 200
 
 
@@ -52,15 +55,25 @@ def explode_messages(
 def explode_objects(rows: DataFrame, column: str = "file_text") -> DataFrame:
     """Replace a column of back-to-back JSON objects by one row per event.
 
-    Reading stops at the first thing that is no complete object. The rest of the text is kept as
-    one more row, as by ``explode_messages(on_malformed="keep")``.
+    Reading stops at the first thing that is no complete object. The rest of the text is kept in
+    further rows, as by ``explode_messages(on_malformed="keep")``.
     """
-    pieces = [StructField("_objects", ArrayType(StringType())), StructField("_tail", StringType())]
-    schema = StructType([*rows.drop(column).schema, *pieces])
-    cut = spread(rows).mapInArrow(partial(_cut_texts, column=column), schema)
-    events = F.transform("_objects", lambda text: F.from_json(text, _EVENT))
-    exploded = _one_row_per_event(cut.withColumnRenamed("_tail", "unreadable_text"), events)
-    return exploded.drop("_objects")
+    return cut_objects(spread(rows), column, lambda text: io.StringIO(text or ""))
+
+
+def cut_objects(
+    rows: DataFrame, column: str, open_text: Callable[[str], TextIO], buffer_chars: int = MEBIBYTE
+) -> DataFrame:
+    """``explode_objects`` for the text that ``open_text`` finds for each value of the column.
+
+    It is read through a buffer, which grows only for a single object that is longer.
+    """
+    pieces = StructType.fromDDL("event_no int, _object string, unreadable_text string")
+    cut = partial(_cut_texts, column=column, open_text=open_text, buffer_chars=buffer_chars)
+    objects = rows.mapInArrow(cut, StructType([*rows.drop(column).schema, *pieces]))
+    event = F.get(parse_event_array(F.concat(F.lit("["), "_object", F.lit("]"))), 0)
+    headers = F.map_entries(event).cast(HEADER_LIST)
+    return with_costly_column(objects, "headers", headers).drop("_object")
 
 
 def is_event() -> Column:
@@ -103,40 +116,77 @@ def _one_row_per_event(rows: DataFrame, events: Column) -> DataFrame:
     return exploded.withColumns(numbered).drop("_place", "_event")
 
 
-def _cut_texts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """One row with each text's objects and, if it has a tail, one with a null object and that."""
+def _cut_texts(
+    batches: Iterator[pa.RecordBatch],
+    column: str,
+    open_text: Callable[[str], TextIO],
+    buffer_chars: int,
+) -> Iterator[pa.RecordBatch]:
+    """One row per object, with its number, and one per piece of an unreadable tail."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for place, value in enumerate(batch[column]):
+            with open_text(value.as_py()) as source:
+                yield from ((place, *piece) for piece in _objects_and_tail(source, buffer_chars))
+
     for batch in batches:
-        pieces = []
-        for place, text in enumerate(batch[column].to_pylist()):
-            objects, tail = _leading_objects(text or "")
-            pieces.append((place, objects, None))
-            if tail:
-                pieces.append((place, [None], tail))
-        places, object_lists, tails = zip(*pieces, strict=True)
-        yield (
-            batch.drop_columns(column)
-            .take(pa.array(places))
-            .append_column("_objects", pa.array(object_lists, pa.list_(pa.string())))
-            .append_column("_tail", pa.array(tails, pa.string()))
-        )
-
-
-def _leading_objects(text: str) -> tuple[list[str], str]:
-    """The JSON objects with which a text begins, and the text after them.
+        for some in _in_portions(pieces(batch), buffer_chars):
+            places, numbers, objects, tails = zip(*some, strict=True)
+            yield (
+                batch.drop_columns(column)
+                .take(pa.array(places))
+                .append_column("event_no", pa.array(numbers, pa.int32()))
+                .append_column("_object", pa.array(objects, pa.string()))
+                .append_column("unreadable_text", pa.array(tails, pa.string()))
+            )
+
+
+def _in_portions(pieces: Iterator[tuple], portion_chars: int) -> Iterator[list[tuple]]:
+    portion, chars = [], 0
+    for piece in pieces:
+        portion.append(piece)
+        chars += len(piece[-2] or piece[-1])
+        if chars >= portion_chars:
+            yield portion
+            portion, chars = [], 0
+    if portion:
+        yield portion
+
+
+def _objects_and_tail(
+    source: TextIO, buffer_chars: int
+) -> Iterator[tuple[int | None, str | None, str | None]]:
+    """The numbered JSON objects with which a text begins, and then the text after them.
 
     Spark's JSON functions cannot tell where a value ends, so that alone is found out here.
     """
-    decoder = json.JSONDecoder(parse_int=str, parse_constant=_refuse_constant)
-    objects = []
-    start = _JSON_SPACE.match(text, int(text.startswith(BYTE_ORDER_MARK))).end()
-    while text.startswith("{", start):
-        try:
-            _, end = decoder.raw_decode(text, start)
-        except (ValueError, RecursionError):
+    finder = json.JSONDecoder(parse_int=str, parse_constant=_refuse_constant, object_pairs_hook=len)
+    text, start, numbers = source.read(buffer_chars).removeprefix(BYTE_ORDER_MARK), 0, count(1)
+    while True:
+        start = _JSON_SPACE.match(text, start).end()
+        if text[start : start + 1] not in ("{", ""):
             break
-        objects.append(text[start:end])
-        start = _JSON_SPACE.match(text, end).end()
-    return objects, text[start:]
+        try:
+            _, end = finder.raw_decode(text, start)
+        except (ValueError, RecursionError) as error:
+            wanted = max(buffer_chars, len(text) - start)
+            if not (_may_be_cut_off(error) and (more := source.read(wanted))):
+                break
+            text, start = text[start:] + more, 0
+        else:
+            yield next(numbers), text[start:end], None
+            start = end
+    tail = text[start:]
+    while tail:
+        yield None, None, tail
+        tail = source.read(buffer_chars)
+
+
+def _may_be_cut_off(error: Exception) -> bool:
+    """Whether more text could mend the error: it lies in the last token, or in an open string."""
+    return isinstance(error, json.JSONDecodeError) and (
+        error.msg.startswith("Unterminated string") or len(error.doc) - error.pos <= _LONGEST_TOKEN
+    )
 
 
 def _refuse_constant(name: str) -> None:

@@ -1,11 +1,18 @@
-"""Files of JSON events. Files are read in parallel, each of them whole."""
+"""Files of JSON events. Files are read in parallel, each by one task."""
+
+import io
+import math
+from typing import TextIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicetrail.filesystem import Location
-from devicetrail.operators.events import explode_messages, explode_objects
+from devicetrail.operators.events import cut_objects, explode_messages
+from devicetrail.plans.layout import MEBIBYTE
+
+_BYTES_PER_TASK = 128 * MEBIBYTE
 
 
 def read_event_files(spark: SparkSession, path: str) -> DataFrame:
@@ -19,9 +26,24 @@ def read_event_files(spark: SparkSession, path: str) -> DataFrame:
 def read_event_objects(spark: SparkSession, path: str) -> DataFrame:
     """The events of files that hold back-to-back JSON objects, by ``file_name`` and ``event_no``.
 
-    A damaged tail gives one row with a null ``event_no`` and its ``unreadable_text``.
+    A damaged tail gives rows with a null ``event_no`` and its ``unreadable_text``. Files are
+    streamed, so they may be larger than a task's memory.
     """
-    return explode_objects(read_whole_files(spark, path), "file_text")
+    source = Location(spark, path).require()
+    files, _ = source.for_tasks()
+    visible = [entry for entry in source.files() if not entry.base_name.startswith(("_", "."))]
+    tasks = math.ceil(sum(entry.size for entry in visible) / _BYTES_PER_TASK)
+
+    def open_text(file: str) -> TextIO:
+        return io.TextIOWrapper(files.open_input_stream(file), "utf-8", "replace", newline="")
+
+    paths = pa.table({"path": pa.array([entry.path for entry in visible], pa.string())})
+    listing = (
+        spark.createDataFrame(paths)
+        .withColumn("file_name", F.substring_index("path", "/", -1))
+        .repartition(max(tasks, spark.sparkContext.defaultParallelism), "path")
+    )
+    return cut_objects(listing, "path", open_text)
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:

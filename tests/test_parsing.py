@@ -1,5 +1,6 @@
 """The parsers against Python's own, on texts that are made up and then damaged at random."""
 
+import io
 import json
 import random
 import re
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from devicetrail.functions.headers import HEADER_LIST
 from devicetrail.functions.logs import ACCESS_FIELDS, COMBINED_FORMAT, request_time
 from devicetrail.operators.events import (
+    cut_objects,
     explode_messages,
     explode_objects,
     project_events,
@@ -72,6 +74,32 @@ def test_values_other_than_strings_stand_as_their_json(spark):
     }
 
 
+def test_numbers_stay_as_they_are_written(spark):
+    written = ["13.10", "1e3", "12345678.5", "1e400", "-0", "0.1" + "23" * 20, "[1.50]"]
+    written += ['{"2.0":[-1E+2,"3.0"]}']
+    members = ",".join(f'"{place}": {value}' for place, value in enumerate(written))
+    event = f'{{"text": "a \\": 1.0, {"b" * 100_000}",{members}}}'
+    expected = [(['a ": 1.0, ' + "b" * 100_000, *written],)]
+    malformed = ['[{"a":1.0,2:3}]', '[{"a":01.0}]']
+    for parsed in (
+        explode_messages(numbered(spark, [f"[{event}]", *malformed]), "text"),
+        explode_objects(numbered(spark, [event]), "text"),
+    ):
+        assert tuples(parsed, "headers.header_value") == expected
+
+
+def test_objects_are_cut_alike_through_any_buffer(spark):
+    sound = '{"a":"x}\\u00e9","b":[true,-1.5e3]} \n{"c":{"d":null}}{}'
+    texts = numbered(spark, damaged_copies(sound * 3, [*'{}":\\ ', ""], 500))
+
+    def read(buffer_chars: int) -> tuple[list, list]:
+        rows = cut_objects(texts, "text", io.StringIO, buffer_chars)
+        tails = rows.groupBy("id").agg(F.sum(F.length("unreadable_text")))
+        return tuples(rows.where("event_no > 0"), "id", "event_no", "headers"), tuples(tails)
+
+    assert read(3) == read(10_000)
+
+
 def test_malformed_messages_can_fail_the_job(spark):
     assert explode_messages(numbered(spark, ["[{}]", "[]"]), "text", "fail").count() == 1
     with pytest.raises(PySparkException, match="not a JSON array of objects: oops"):
