@@ -10,7 +10,7 @@ without that:
    profile lists those sets, and for each set only the one candidate with the fewest tokens is
    kept, since it is the best for everybody who lists that set.
 3. Very long agents would list too many sets. Any match of theirs holds one of their rarest tokens,
-   so they try the smallest candidate of each such token. They look at a token's other candidates
+   so for each such token they try one candidate of each fitting size. They look at the others
    only if one of those could still be better, which within a family it cannot.
 """
 
@@ -31,6 +31,7 @@ MIN_SIMILARITY = Fraction(4, 5)
 SETS_PER_PROFILE = 2_000
 
 _MOST_DROPPED = 4
+_OFFERS_PER_PIECE = 1_000
 
 
 def match_by_tokens(
@@ -143,21 +144,38 @@ def _pair_by_reduced_sets(wanted: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _pair_by_rare_tokens(wanted: DataFrame, offered: DataFrame, min_similarity: float) -> DataFrame:
-    """Similar profiles lack at most ``spare`` tokens, so they share one of the next rarest."""
-    rarest = F.slice("tokens", 1, F.col("spare") + 1)
-    offers = offered.select(F.explode(rarest).alias("token"), "offer")
+    """Similar profiles lack at most ``spare`` tokens, so they share one of the next rarest.
+
+    A token's candidates are put on *shelves* by their size and by how many tokens they have from
+    this one on. That bounds the similarity of a whole shelf before any of it is paired.
+    """
+
+    def by_rare_token(profiles: DataFrame) -> DataFrame:
+        rarest = F.posexplode(F.slice("tokens", 1, F.col("spare") + 1)).alias("place", "token")
+        return profiles.select("*", rarest).withColumn("rest", F.size("tokens") - F.col("place"))
+
+    shelf = F.struct("token", "size", "rest").alias("shelf")
+    offers = by_rare_token(offered).select(F.xxhash64("offer").alias("salt"), shelf, "offer")
+    pieces = F.ceil(F.count("*") / _OFFERS_PER_PIECE).alias("pieces")
+    shelves = materialize(offers.groupBy("shelf").agg(F.min("offer").alias("offer"), pieces))
+
+    # Profiles that first meet at this token share none of the rarer ones.
+    most_shared = F.least("rest", "shelf.rest")
+    at_best = most_shared / (F.col("size") + F.col("shelf.size") - most_shared)
     first_tries = materialize(
-        wanted.select("*", F.posexplode(rarest).alias("place", "token"))
-        .join(offers.groupBy("token").agg(F.min("offer").alias("offer")), "token")
+        join_lookup(by_rare_token(wanted), shelves.select("*", "shelf.token"), "token", "inner")
+        .where(at_best >= min_similarity)
         .withColumn("best_yet", F.max(_similarity()).over(Window.partitionBy("tokens", "size")))
     )
 
-    # A candidate that is first met at this token lacks the rarer ones, and is no smaller.
-    most_shared = F.size("tokens") - F.col("place")
-    at_best = most_shared / (F.col("size") + F.greatest("offer.size", most_shared) - most_shared)
-    undecided = first_tries.where((at_best > F.col("best_yet")) & (at_best >= min_similarity))
-    further_tries = undecided.drop("offer").join(offers, "token")
-    return first_tries.unionByName(further_tries).select("tokens", "size", "offer")
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+    undecided = first_tries.where(at_best > F.col("best_yet"))
+    dealt = join_lookup(offers, shelves.drop("offer"), "shelf", "inner")
+    further_tries = undecided.select("tokens", "size", "shelf", every_piece).join(
+        dealt.withColumn("piece", F.pmod("salt", "pieces")), ["shelf", "piece"]
+    )
+    columns = ("tokens", "size", "offer")
+    return first_tries.select(*columns).union(further_tries.select(*columns))
 
 
 def _similarity() -> Column:

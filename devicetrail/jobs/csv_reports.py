@@ -27,12 +27,16 @@ GROUP_HEADINGS = {
 COUNT_HEADING = {"record_count": "Count"}
 
 
-def write_csv_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
+def write_csv_reports(
+    spark: SparkSession, source: str, output: str, line_breaks: bool = True
+) -> DataFrame:
     """Read capability CSV, and write or replace one ``<report>.csv`` per report in ``output``.
 
-    Returns the lines of all four, each with its ``report`` and ``report_rank``.
+    Returns the lines of all four, each with its ``report`` and ``report_rank``. ``line_breaks`` is
+    as for ``read_capability_csv``.
     """
-    tally = materialize(capabilities.tally_records(read_capability_csv(spark, source)))
+    records = read_capability_csv(spark, source, line_breaks)
+    tally = materialize(capabilities.tally_records(records))
     reports = {name: report(tally) for name, report in REPORTS.items()}
     all_lines = functools.reduce(
         functools.partial(DataFrame.unionByName, allowMissingColumns=True),

@@ -23,7 +23,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     pass. Links are dealt out by both ends, so a hub's links are shared among all tasks.
     """
     levels = []
+    links, measured = materialize_measuring(links.distinct(), links_left=F.count("*"))
     for pass_no in itertools.count():
+        tasks = math.ceil(measured["links_left"] / links_per_task) or 1
+        links = links.repartition(tasks, "left", "right")
         level, measured = materialize_measuring(
             _local_roots(links, pass_no), links_left=F.sum(F.size("roots") - 1)
         )
@@ -31,11 +34,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         if not measured["links_left"]:
             break
         other_roots = F.slice("roots", 2, F.size("roots"))
-        links = (
-            level.select(F.col("roots")[0].alias("left"), F.explode(other_roots).alias("right"))
-            .distinct()
-            .repartition(math.ceil(measured["links_left"] / links_per_task), "left", "right")
-        )
+        ends = F.col("roots")[0].alias("left"), F.explode(other_roots).alias("right")
+        links = level.select(*ends).distinct()
 
     components = levels.pop()
     for level in reversed(levels):

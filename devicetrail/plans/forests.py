@@ -1,5 +1,6 @@
 """Following parent links to their end, however long the chains are."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, S
 from devicetrail.plans.joins import join_lookup
 from devicetrail.plans.scratch import materialize, materialize_measuring
 
+NODES_PER_TASK = 500_000
+
 _CLIMB_FIELDS = [
     StructField("root", LongType()),
     StructField("depth", IntegerType()),
@@ -19,18 +22,23 @@ _CLIMB_FIELDS = [
 ]
 
 
-def with_roots(nodes: DataFrame, layout: Sequence[Column | str]) -> DataFrame:
+def with_roots(
+    nodes: DataFrame, layout: Sequence[Column | str], nodes_per_task: int = NODES_PER_TASK
+) -> DataFrame:
     """Add each node's ``root`` and ``depth``, and give it the root's ``label``.
 
     ``nodes`` has a bigint ``node``, its ``parent``, which is null for a root, and a ``label``.
     There must be no cycles. ``layout`` is an order in which nodes lie close to their parents.
 
-    Each task follows the links inside one stretch of that order. What is left are the few nodes
-    at which a chain enters another stretch. Among these, every pass doubles the distance climbed,
-    so a chain through a thousand stretches takes ten.
+    Each task follows the links inside one stretch of about ``nodes_per_task`` in that order. What
+    is left are the few nodes at which a chain enters another stretch. Among these, every pass
+    doubles the distance climbed, so a chain through a thousand stretches takes ten.
     """
     schema = StructType([*nodes.drop("parent").schema, *_CLIMB_FIELDS])
-    climbed, unfinished = _stored(nodes.repartitionByRange(*layout).mapInArrow(_climb, schema))
+    nodes, measured = materialize_measuring(nodes, nodes=F.count("*"))
+    tasks = math.ceil(measured["nodes"] / nodes_per_task) or 1
+    stretches = nodes.repartitionByRange(tasks, *layout)
+    climbed, unfinished = _stored(stretches.mapInArrow(_climb, schema))
     if not unfinished:
         return climbed.drop("arrived")
 

@@ -1,6 +1,7 @@
 """Capability records in CSV files with a header row."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from devicetrail.filesystem import Location
@@ -24,13 +25,17 @@ def read_capability_csv(spark: SparkSession, path: str, line_breaks: bool = True
     capabilities then get their types. Files whose headers disagree are refused.
 
     Cells may hold ``line_breaks`` only if each file is read by one task. Turn that off to have a
-    single huge file split.
+    single huge file split; files are then refused if some line ends inside quotes.
     """
     reader = spark.read.options(**CSV_DIALECT, recursiveFileLookup=True, enforceSchema=False)
     path = Location(spark, path).require().path
     header = reader.csv(path).columns
     if missing := [name for name in USUAL_CAPABILITIES if name not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    if not line_breaks:
+        lines = spark.read.text(path, recursiveFileLookup=True)
+        if not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty():
+            raise ValueError(f"{path} cannot be split, as a cell may hold a line break")
     declared = StructType([StructField(name, StringType()) for name in header])
     return type_capability_records(reader.schema(declared).csv(path, multiLine=line_breaks))
 

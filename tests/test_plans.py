@@ -143,10 +143,29 @@ def test_roots_of_long_chains(spark_at_scale, layout):
 
     rows = [(node, parent, f"label {node}") for node, parent in parents.items()]
     nodes = frame(spark_at_scale, "node bigint, parent bigint, label string", rows)
-    found = tuples(with_roots(nodes, [F.expr(layout)]), "node", "root", "depth", "label")
+    found = tuples(with_roots(nodes, [F.expr(layout)], 14), "node", "root", "depth", "label")
     assert found == [(node, *climb(node)) for node in parents]
 
 
+@pytest.mark.parametrize("step", ["components", "roots"])
+def test_no_python_task_gets_much_more_than_its_share_of_rows(spark, monkeypatch, step):
+    rows = spark.range(0, 3_000, 1, 1)
+    map_in_arrow, largest = type(rows).mapInArrow, []
+
+    def measuring(frame, *arguments):
+        per_task = frame.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        largest.append(per_task.agg(F.max("count")).first()[0])
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", measuring)
+    if step == "components":
+        connected_components(rows.selectExpr("id AS left", "-1L AS right"), 500)
+    else:
+        nodes = rows.selectExpr("id AS node", "bigint(NULL) AS parent", "0 AS label")
+        with_roots(nodes, ["node"], 500)
+    assert max(largest) < 1_000
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         (uri,) = materialize(spark.range(0, 1, 1, 1)).inputFiles()
