@@ -30,6 +30,7 @@ from devicetrail.operators.lookup import (
     has_failed,
     lookup_user_agent,
 )
+from devicetrail.plans.scratch import materialize
 from devicetrail.sinks.files import JSON_DIALECT, json_object, write_lines
 from devicetrail.sources.event_files import read_event_files, read_event_objects
 
@@ -104,7 +105,9 @@ def _enrich(
     ascii_only: bool,
 ) -> EventOutput:
     agent = typed_device_agent(allow_list)
-    enriched = add_device_summary(lookup_user_agent(events, catalog, agent, SUMMARY_CAPABILITIES))
+    enriched = add_device_summary(
+        lookup_user_agent(events, catalog, agent, SUMMARY_CAPABILITIES, before_shuffle=materialize)
+    )
     columns = (*_PLACE, time_column, *TYPED_KEYS, *SUMMARY_COLUMNS)
     error_line = F.concat(F.lit(ERROR_LINE_START), F.coalesce("user_agent", F.lit("null")))
     as_text = enriched.withColumn("error_line", F.when(has_failed(), error_line)).withColumn(

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from devicetrail.plans.scratch import materialize, materialize_measuring
 
 _KNOWN, _PREDICTED = "known_form_factor", "predicted_form_factor"
 _TESTED_ONE_IN = 5
+_HASHED_FEATURES = 1 << 14
 
 
 def predict_form_factors(catalog: DataFrame, unknown_agents: DataFrame) -> Predictions:
@@ -50,11 +51,10 @@ def predict_form_factors(catalog: DataFrame, unknown_agents: DataFrame) -> Predi
 def _with_predictions(agents: DataFrame) -> tuple[DataFrame, str | None]:
     """Fit a softmax model to the words of the training agents. Also returns their commonest label.
 
-    Words that only one agent has, as most version numbers do, tell nothing about others.
+    Words are hashed, so all of them count and no vocabulary is gathered. They are not standardised,
+    which would give rare words, such as version numbers, the greatest weights.
     """
-    # The empty word, which every agent gets, keeps the vocabulary from ever being empty.
-    words = F.array_append(agent_tokens(F.translate("user_agent", "/", " ")), "")
-    agents = agents.withColumn("words", words)
+    agents = agents.withColumn("words", agent_tokens(F.translate("user_agent", "/", " ")))
     training = agents.where(in_split(TRAIN))
 
     numbering = StringIndexer(inputCol=_KNOWN, outputCol="label").fit(training)
@@ -63,8 +63,8 @@ def _with_predictions(agents: DataFrame) -> tuple[DataFrame, str | None]:
         return agents.withColumn(_PREDICTED, F.lit(commonest).cast("string")), commonest
 
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", minDF=2),
-        LogisticRegression(family="multinomial", regParam=0.01, maxIter=15),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES),
+        LogisticRegression(family="multinomial", regParam=0.001, standardization=False, maxIter=20),
         IndexToString(inputCol="prediction", outputCol=_PREDICTED, labels=numbering.labels),
     ]
     return Pipeline(stages=stages).fit(numbering.transform(training)).transform(agents), commonest

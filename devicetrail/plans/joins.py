@@ -16,6 +16,9 @@ BROADCAST_SETTING = "spark.devicetrail.broadcastBytes"
 _USUAL_COMPRESSION, _GREATEST_COMPRESSION = 16, 256
 _BYTES_PER_FIELD = 16
 _PIECES_PER_PARTITION = 8
+_SIZES_REMEMBERED = 1_000
+
+_measured: dict[tuple[int, int, int], int] = {}
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -40,8 +43,17 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    """The same selection from the same files is measured once, not for every lookup and batch."""
+    files = table.inputFiles()
+    version = (table.semanticHash(), estimated_bytes(table), hash(frozenset(files)))
+    if not files or (size := _measured.get(version)) is None:
+        fields = _BYTES_PER_FIELD * len(table.columns)
+        row_bytes = F.octet_length(F.struct("*").cast("string")) + fields
+        size = table.agg(F.sum(row_bytes)).first()[0] or 0
+        if len(_measured) >= _SIZES_REMEMBERED:
+            _measured.clear()
+        _measured[version] = size
+    return size
 
 
 def join_lookup(
@@ -87,8 +99,8 @@ def _salted_join(
 ) -> DataFrame:
     """Cut each hot key into pieces far smaller than a partition, and copy its lookup rows to each.
 
-    A row's piece follows from its partition and its first integer column, usually an id. With a
-    random salt, a retried task would not send every row where the lost attempt sent it.
+    A row's piece follows from its partition and its first integer, usually an id. With a random
+    salt, a retried task would not send every row where the lost attempt sent it.
     """
     most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
     piece_size = row_count // most_pieces + 1

@@ -106,11 +106,12 @@ def version_changes(events: DataFrame, catalog: DataFrame) -> DataFrame:
     keep their version, so the others are found first, and only their events are put in order.
     """
     order = ["event_time", "event_id"]
-    traceable = events.withColumn("client", client_address()).dropna(subset=["client", *order])
-    sightings = (
-        lookup_user_agent(
-            traceable, catalog, typed_device_agent(), ["device_os", "device_os_version"]
-        )
+    traceable = events.select(
+        *order, client_address().alias("client"), typed_device_agent().alias("agent")
+    ).dropna()
+    system = ["device_os", "device_os_version"]
+    sightings = materialize(
+        lookup_user_agent(traceable, catalog, "agent", system, before_shuffle=materialize)
         .withColumnRenamed("device_os_version", "to_version")
         .where("device_id != '' AND device_os != '' AND to_version != ''")
         .select(F.struct("client", "device_id", "device_os").alias("device"), *order, "to_version")
