@@ -1,9 +1,10 @@
 """Learning detection rules from the catalog, by sequential covering.
 
-A rule looks for one phrase of up to three whole words. Each pass gives every device the phrase
-that finds most of its remaining agents and hardly any others, and then puts the agents found
-aside. So "X1 Max" is learned, and ranked, before "X1". Last come rules for whole operating
-systems, which tell what they can about models that have no rule.
+A rule looks for any of a few phrases of whole words. In each pass, every agent not yet found votes
+for its phrase that finds most agents of its device and hardly any others. The elected phrases of a
+device become one rule, and the agents that they find are put aside. So "X1 Max" is learned, and
+ranked, before "X1". Passes go on, with longer phrases where those could help, until one learns
+nothing. Last come rules for whole operating systems, for models that have no rule.
 """
 
 import functools
@@ -21,122 +22,153 @@ from devicetrail.plans.scratch import materialize, materialize_measuring
 
 _SEPARATOR = "[ ;()/]"
 _WORD = "[^ ;()/]+"
-_MOST_WORDS = 3
-_DEVICE_PASSES = 3
+_FIRST_PHRASE_WORDS = 4
 _HELD_OUT_ONE_IN = 5
 _PRIORITY_STEP = 10
 
 
 def induce_rules(catalog: DataFrame, min_agents: int = 2, min_precision: float = 0.9) -> DataFrame:
-    """Learn a table for ``RuleSet`` from four fifths of the catalog, and try it on the rest.
+    """Learn a table for ``RuleSet`` from the whole catalog.
 
-    A rule must find ``min_agents`` and be right about ``min_precision`` of them. It states the
-    capabilities on which that share of its agents agree. ``training_agents`` counts those,
-    ``test_agents`` the held-out agents that it wins, and ``correct_agents`` the ones among them
-    whose device it gets right or, for a system's rule, whose system.
+    A phrase must find ``min_agents`` and be right about ``min_precision`` of them. A rule states
+    the capabilities on which that share of its ``training_agents`` agree.
+
+    The quality comes from a trial that learns from four fifths. ``held_out_accuracy`` is the share
+    of all the other agents that it gives their exact device; no rule or a system's rule is wrong.
     """
     answers = _answers(catalog)
-    occurrences = materialize(
-        spread(answers.drop("capabilities"))
-        .withColumn("phrase", F.explode(_phrases(F.col("user_agent"))))
-        .drop("user_agent")
+    agents = materialize(answers.drop("capabilities"))
+    held_out = F.pmod("agent", F.lit(_HELD_OUT_ONE_IN)) == 0
+    trial = _cover(agents.where(~held_out), min_agents, min_precision)
+    accuracy = _device_accuracy(agents.where(held_out), _prioritised(trial))
+
+    occurrences = _occurrences(agents, _FIRST_PHRASE_WORDS)
+    of_systems = _precise_phrases(occurrences, "device_os", min_agents, min_precision)
+    phrases = _cover(agents, min_agents, min_precision).unionByName(
+        top_per_group(of_systems, ["label"], ["merit"], 1, "rank"), allowMissingColumns=True
     )
-    training = occurrences.where(~F.col("held_out")).withColumn("found", F.lit(False))
-
-    stages, remaining = [], training
-    for stage in range(_DEVICE_PASSES):
-        learned, measured = materialize_measuring(
-            _best_phrases(remaining, "device_id", stage, min_agents, min_precision),
-            rules=F.count("*"),
-        )
-        if not measured["rules"]:
-            break
-        stages.append(learned)
-        remaining = _mark_found(training, functools.reduce(DataFrame.union, stages))
-    stages.append(_best_phrases(training, "device_os", _DEVICE_PASSES, min_agents, min_precision))
-
-    rules = _prioritised(functools.reduce(DataFrame.union, stages))
-    matches = materialize(
-        join_lookup(occurrences, rules, "phrase", "inner").select(
-            "agent", "held_out", "rule_priority", _is_right().alias("is_right")
-        )
+    rules = _prioritised(materialize(phrases))
+    actual = F.when(F.col("is_for_system"), F.col("device_os")).otherwise(F.col("device_id"))
+    examples = _matches(agents, rules).where(actual == F.col("label"))
+    agreed = _agreed_capabilities(
+        examples.select("agent", "rule_priority").distinct(), answers, min_precision
     )
-    examples = matches.where(~F.col("held_out") & F.col("is_right"))
-    return (
-        rules.join(_agreed_capabilities(examples, answers, min_precision), "rule_priority")
-        .join(_test_results(matches.where("held_out")), "rule_priority", "left")
-        .select(
-            "rule_priority",
-            _as_pattern(F.col("phrase")).alias("agent_pattern"),
-            _stated_capabilities().alias("capabilities"),
-            "training_agents",
-            F.zeroifnull("test_agents").alias("test_agents"),
-            F.zeroifnull("correct_agents").alias("correct_agents"),
-        )
+    return rules.join(agreed, "rule_priority").select(
+        "rule_priority",
+        _as_pattern(F.col("phrases")).alias("agent_pattern"),
+        _stated_capabilities().alias("capabilities"),
+        "training_agents",
+        F.lit(accuracy).cast("double").alias("held_out_accuracy"),
     )
 
 
 def _answers(catalog: DataFrame) -> DataFrame:
-    agent = F.xxhash64("user_agent")
     labels = (non_empty(F.col("capabilities")[n]).alias(n) for n in ("device_id", "device_os"))
-    held_out = (F.pmod(agent, F.lit(_HELD_OUT_ONE_IN)) == 0).alias("held_out")
     return (
         catalog.where(~has_failed())
-        .select(agent.alias("agent"), held_out, *labels, "user_agent", "capabilities")
+        .select(F.xxhash64("user_agent").alias("agent"), *labels, "user_agent", "capabilities")
         .where(F.isnotnull("device_id"))
     )
 
 
-def _phrases(agent: Column) -> Column:
-    """The distinct runs of words that single spaces hold together."""
-    runs = (" ".join([_WORD] * words) for words in range(1, _MOST_WORDS + 1))
+def _occurrences(agents: DataFrame, most_words: int) -> DataFrame:
+    """A row for each distinct run of up to so many words that single spaces hold together."""
+    runs = (f"{_WORD}(?: {_WORD}){{{more}}}" for more in range(most_words))
     at_each_word = (F.lit(f"(?<=^|{_SEPARATOR})(?=({run}))") for run in runs)
-    return F.array_distinct(F.concat(*(F.regexp_extract_all(agent, at) for at in at_each_word)))
-
-
-def _as_pattern(phrase: Column) -> Column:
-    """The expression that matches just the agents among whose ``_phrases`` this one is."""
-    escaped = F.regexp_replace(phrase, r"[\\.\[\]{}*+?^$|]", r"\\$0")
-    return F.concat(F.lit(f"(^|{_SEPARATOR})"), escaped, F.lit(f"({_SEPARATOR}|$)"))
-
-
-def _best_phrases(
-    occurrences: DataFrame, label: str, stage: int, min_agents: int, min_precision: float
+    phrases = F.concat(*(F.regexp_extract_all("user_agent", at) for at in at_each_word))
+    each_phrase = F.explode(F.array_distinct(phrases))
+    return spread(agents).withColumn("phrase", each_phrase).drop("user_agent")
+
+
+def _as_pattern(phrases: Column) -> Column:
+    """The expression that matches just the agents in which one of the phrases occurs."""
+    escaped = F.transform(phrases, lambda it: F.regexp_replace(it, r"[\\.\[\]{}*+?^$|]", r"\\$0"))
+    return F.format_string(f"(^|{_SEPARATOR})(%s)({_SEPARATOR}|$)", F.array_join(escaped, "|"))
+
+
+def _cover(agents: DataFrame, min_agents: int, min_precision: float) -> DataFrame:
+    """The elected phrases, each with its device as ``label``, its ``agents`` and its ``stage``."""
+    stages, most_words = [], _FIRST_PHRASE_WORDS
+    # Among the last few agents even a browser's name looks precise, but it is common overall.
+    overall = _occurrences(agents, most_words).groupBy("phrase").agg(F.count("*").alias("overall"))
+    overall = materialize(overall.where(F.col("overall") >= min_agents))
+    while True:
+        occurrences = materialize(_occurrences(agents, most_words))
+        precise = _precise_phrases(occurrences, "device_id", min_agents, min_precision)
+        elected = _elect(occurrences, materialize(precise.join(overall, "phrase", "left")))
+        learned = materialize(elected.where(F.col("agents") >= min_agents))
+        stages.append(learned.withColumn("stage", F.lit(len(stages))))
+        if not learned.isEmpty():
+            found = join_lookup(occurrences, learned.select("phrase"), "phrase", "left_semi")
+            agents = materialize(agents.join(found, "agent", "left_anti"))
+        elif _longer_phrases_could_help(occurrences, most_words, min_agents):
+            most_words *= 2
+        else:
+            return functools.reduce(DataFrame.union, stages)
+
+
+def _precise_phrases(
+    occurrences: DataFrame, label: str, min_agents: int, min_precision: float
 ) -> DataFrame:
-    """For each value of ``label``, the precise phrase that finds most agents not yet ``found``.
-
-    Among equals the one wins that is rarest overall, and then the shortest.
-    """
-    commonest = F.max(F.struct("agents", F.col(label).alias("label"))).alias("commonest")
-    precise = (
+    """The phrases that stand for one ``label``. The least ``merit`` finds most, and is shortest."""
+    commonest = F.max(F.struct(F.col("count").alias("agents"), F.col(label).alias("label")))
+    return (
         occurrences.groupBy("phrase", label)
-        .agg(F.count_if(~F.col("found")).alias("agents"), F.count("*").alias("overall"))
+        .count()
         .groupBy("phrase")
-        .agg(commonest, F.sum("agents").alias("all_agents"), F.sum("overall").alias("overall"))
+        .agg(commonest.alias("commonest"), F.sum("count").alias("all_agents"))
         .where(F.col("commonest.agents") >= F.col("all_agents") * min_precision)
-        .select("phrase", "commonest.*", "overall", F.lit(stage).alias("stage"))
+        .select("phrase", "commonest.*")
         .where(F.isnotnull("label") & (F.col("agents") >= min_agents))
+        .withColumn("merit", F.struct(-F.col("agents"), F.length("phrase"), "phrase"))
     )
-    order = [F.desc("agents"), "overall", F.length("phrase"), "phrase"]
-    return top_per_group(precise, ["label"], order, 1, "rank")
 
 
-def _mark_found(occurrences: DataFrame, rules: DataFrame) -> DataFrame:
-    hits = join_lookup(occurrences, rules.select("phrase"), "phrase", "left_semi")
-    found = materialize(hits.select("agent", F.lit(True).alias("found")).distinct())
-    return join_lookup(occurrences.drop("found"), found, "agent", skewed=False).fillna(False)
+def _elect(occurrences: DataFrame, precise: DataFrame) -> DataFrame:
+    """How many ``agents`` vote for each phrase. Among equals, that which is rarest overall wins."""
+    preference = F.struct(-F.col("agents"), F.coalesce("overall", "agents"), "merit")
+    return (
+        join_lookup(occurrences, precise, "phrase", "inner")
+        .where("label = device_id")
+        .groupBy("agent", "label")
+        .agg(F.min(preference)["merit"]["phrase"].alias("phrase"))
+        .groupBy("phrase", "label")
+        .agg(F.count("*").alias("agents"))
+    )
 
 
-def _prioritised(learned: DataFrame) -> DataFrame:
-    order = ["stage", F.desc("agents"), "phrase"]
-    numbered = with_running_totals(learned, [], order, rule_priority=F.lit(_PRIORITY_STEP))
-    is_for_system = (F.col("stage") == _DEVICE_PASSES).alias("is_for_system")
-    return materialize(numbered.select("rule_priority", "phrase", "label", is_for_system))
+def _longer_phrases_could_help(occurrences: DataFrame, most_words: int, min_agents: int) -> bool:
+    """A longer phrase can find enough agents of a device only if its beginning does."""
+    longest = occurrences.where(_word_count() == most_words).groupBy("phrase", "device_id").count()
+    return not longest.where(F.col("count") >= min_agents).isEmpty()
 
 
-def _is_right() -> Column:
-    actual = F.when(F.col("is_for_system"), F.col("device_os")).otherwise(F.col("device_id"))
-    return actual.eqNullSafe(F.col("label"))
+def _word_count() -> Column:
+    return F.size(F.split("phrase", " "))
+
+
+def _matches(agents: DataFrame, rules: DataFrame) -> DataFrame:
+    phrases, measured = materialize_measuring(
+        rules.withColumn("phrase", F.explode("phrases")).drop("phrases"), words=F.max(_word_count())
+    )
+    occurrences = _occurrences(agents, measured["words"] or 1)
+    return join_lookup(occurrences, phrases, "phrase", "inner", before_shuffle=materialize)
+
+
+def _device_accuracy(agents: DataFrame, rules: DataFrame) -> float | None:
+    is_right = F.min_by(F.expr("label = device_id"), "rule_priority").alias("is_right")
+    right = _matches(agents, rules).groupBy("agent").agg(is_right).where("is_right").count()
+    return right / total if (total := agents.count()) else None
+
+
+def _prioritised(phrases: DataFrame) -> DataFrame:
+    """One rule per stage and label. The phrases of systems have no stage, and come last."""
+    rules = phrases.groupBy(F.isnull("stage").alias("is_for_system"), "stage", "label").agg(
+        F.sort_array(F.collect_list("phrase")).alias("phrases"), F.sum("agents").alias("agents")
+    )
+    order = ["is_for_system", "stage", F.desc("agents"), "label"]
+    numbered = with_running_totals(rules, [], order, rule_priority=F.lit(_PRIORITY_STEP))
+    return materialize(numbered.select("rule_priority", "phrases", "label", "is_for_system"))
 
 
 def _agreed_capabilities(examples: DataFrame, answers: DataFrame, min_share: float) -> DataFrame:
@@ -164,10 +196,3 @@ def _stated_capabilities() -> Column:
     device_id = F.when(F.col("is_for_system"), system_id).otherwise(F.col("label"))
     others = F.map_filter("agreed", lambda name, _: name != "device_id")
     return F.map_concat(F.create_map(F.lit("device_id"), device_id), others)
-
-
-def _test_results(matches: DataFrame) -> DataFrame:
-    won = matches.groupBy("agent").agg(F.min(F.struct("rule_priority", "is_right")).alias("winner"))
-    return won.groupBy("winner.rule_priority").agg(
-        F.count("*").alias("test_agents"), F.count_if("winner.is_right").alias("correct_agents")
-    )

@@ -1,6 +1,7 @@
 """Keeping a stored catalog current: adding new agents, and merging newer answers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from devicetrail.catalog.agents import unknown_agents
 from devicetrail.catalog.store import CatalogStore
 from devicetrail.functions.text import non_empty
-from devicetrail.operators.lookup import has_failed
+from devicetrail.operators.lookup import has_failed, lookup_user_agent
 from devicetrail.plans.scratch import materialize, materialize_measuring
 from devicetrail.sinks.tables import AppendTable
 from devicetrail.sources.tables import SCHEMAS
@@ -34,12 +35,35 @@ def refresh_catalog(
     store.add(new_rows)
 
 
+@dataclass(frozen=True)
+class GrowingCatalog:
+    """A stored catalog to which a job first adds its unknown agents, answered by ``resolve``."""
+
+    store: CatalogStore
+    resolve: Callable[[DataFrame], DataFrame]
+
+
+def lookup_parsed(
+    rows: DataFrame, catalog: DataFrame | GrowingCatalog, agent: str, capabilities: Sequence[str]
+) -> DataFrame:
+    """``lookup_user_agent`` in either kind of catalog, for rows too costly to compute twice."""
+    if isinstance(catalog, DataFrame):
+        return lookup_user_agent(rows, catalog, agent, capabilities, before_shuffle=materialize)
+    rows = materialize(rows)
+    refresh_catalog(catalog.store, rows, agent, catalog.resolve)
+    return lookup_user_agent(rows, catalog.store.read(), agent, capabilities)
+
+
 def resolve_failed_again(store: CatalogStore, resolve: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the answers of the agents whose lookup failed by what ``resolve`` says now."""
+    """Replace the answers of the agents whose lookup failed by what ``resolve`` says now.
+
+    An agent for which it has no row stays failed.
+    """
 
     def revised(catalog: DataFrame) -> DataFrame:
         answers = resolve(catalog.where(has_failed()).select("user_agent"))
-        return catalog.where(~has_failed()).union(answers.select(*catalog.columns))
+        answers = materialize(answers.select(*catalog.columns))
+        return catalog.join(answers, "user_agent", "left_anti").union(answers)
 
     store.replace(revised)
 

@@ -11,16 +11,15 @@ from devicetrail.catalog.history import lookup_as_of
 from devicetrail.catalog.induction import induce_rules
 from devicetrail.catalog.maintenance import refresh_catalog, upsert_catalog
 from devicetrail.catalog.prefixes import match_by_prefix
-from devicetrail.catalog.resolvers import resolve_agents, resolve_headers
+from devicetrail.catalog.resolvers import resolve_agents
 from devicetrail.catalog.rules import RuleSet, audit_rules, classify_agents
-from devicetrail.catalog.service import SERVICE_SETTING, OfflineResolver, ServiceClient
+from devicetrail.catalog.service import OfflineResolver
 from devicetrail.catalog.similarity import match_by_tokens
 from devicetrail.catalog.store import CatalogStore
 from devicetrail.catalog.validation import validate_catalog
 from devicetrail.functions.events import typed_device_agent
 from devicetrail.functions.text import non_empty
 from devicetrail.operators.events import drop_redeliveries
-from devicetrail.plans.layout import spread
 from devicetrail.plans.scratch import scratch_folder
 from devicetrail.sources.tables import read_table, read_tables
 
@@ -75,14 +74,13 @@ def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detection_rule_induction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules learned from the catalog, with their results on agents that they never saw."""
+    """Rules learned from the catalog, with the device accuracy of a trial on unseen agents."""
     return induce_rules(read_table(spark, data_dir, "agent_catalog")).select(
         "rule_priority",
         "agent_pattern",
         *_stored("device_id", "brand_name", "model_name", "form_factor", "device_os"),
         "training_agents",
-        "test_agents",
-        "correct_agents",
+        "held_out_accuracy",
     )
 
 
@@ -92,23 +90,6 @@ def resolve_agents_with_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("user_agent", *_stored("product", "platform"), "lookup_error")
 
 
-def remote_device_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's capabilities, as JSON, from the service that the session's settings name.
-
-    Without that setting the offline resolver answers, and ``detected_by`` says so.
-    """
-    url = spark.conf.get(SERVICE_SETTING, None)
-    factory = partial(ServiceClient, url) if url else OfflineResolver
-    requests = read_table(spark, data_dir, "http_requests")
-    return resolve_headers(spread(requests), factory).select(
-        "request_id",
-        F.lit("service" if url else "offline").alias("detected_by"),
-        "outcome",
-        F.to_json("capabilities").alias("capabilities"),
-        "lookup_error",
-    )
-
-
 def lookup_as_of_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each playback event's device, as it was known when the event arrived."""
     events, catalog, updates = read_tables(

@@ -10,9 +10,6 @@ from urllib.parse import urlsplit
 from devicetrail.catalog.resolvers import ServiceUnavailableError
 from devicetrail.functions.headers import DEVICE_HEADERS
 
-# The session setting that names the service for the queries.
-SERVICE_SETTING = "spark.devicetrail.serviceUrl"
-
 _CONNECTIONS = {"http": http.client.HTTPConnection, "https": http.client.HTTPSConnection}
 
 # The answers that blame the request. Any other but OK means that the service is not working.
@@ -27,6 +24,16 @@ def _as_headers(question: str | Mapping[str, str]) -> Mapping[str, str]:
     return {"User-Agent": question} if isinstance(question, str) else question
 
 
+def _checked_answer(answer: object) -> dict:
+    """Anything else, such as a maintenance notice, says nothing about the agent."""
+    match answer:
+        case {"error": str(error)} if error:
+            return answer
+        case {"capabilities": dict()} if not answer.get("error"):
+            return answer
+    raise ValueError("the answer has neither capabilities nor an error")
+
+
 class ServiceClient:
     """Asks a service over one kept-alive HTTP connection, and retries with growing pauses.
 
@@ -62,7 +69,7 @@ class ServiceClient:
                 response = self.connection.getresponse()
                 content, trouble = response.read(), f"HTTP {response.status}"
                 if response.status == HTTPStatus.OK:
-                    return json.loads(content)
+                    return _checked_answer(json.loads(content))
             except (OSError, ValueError, http.client.HTTPException) as error:
                 self.connection.close()
                 trouble = repr(error)

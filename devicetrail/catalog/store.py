@@ -34,6 +34,11 @@ class CatalogStore:
         """The catalog as it is now. Later writes do not change what this DataFrame reads."""
         return self.read_with_additions().drop("addition")
 
+    def read_versioned(self) -> tuple[int, DataFrame]:
+        """The number of the current version, and the catalog as that very version has it."""
+        version = self._version()
+        return version, self._additions(version).read()
+
     def read_with_additions(self) -> DataFrame:
         """The catalog, with the ``addition`` that brought each row; 0 for the version's own."""
         return self._additions().read_numbered()
@@ -56,10 +61,10 @@ class CatalogStore:
     def _version(self) -> int:
         return max(self.location.numbers("version"), default=0)
 
-    def _additions(self) -> AppendTable:
+    def _additions(self, version: int | None = None) -> AppendTable:
         if not self.exists():
             raise FileNotFoundError(f"{self.location.path} holds no catalog")
-        folder = self.location / f"version={self._version()}"
+        folder = self.location / f"version={version or self._version()}"
         return AppendTable(folder, SCHEMAS["agent_catalog"], "addition")
 
     def _publish(self, version: int, catalog: DataFrame) -> None:

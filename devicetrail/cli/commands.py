@@ -8,13 +8,14 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from devicetrail.catalog import induction, maintenance
-from devicetrail.catalog.resolvers import resolve_agents
+from devicetrail.catalog.resolvers import resolve_agents, resolve_headers
 from devicetrail.catalog.rules import RuleSet, classify_agents
 from devicetrail.catalog.service import ServiceClient
 from devicetrail.catalog.store import CatalogStore, read_catalog
 from devicetrail.functions.capabilities import DEFAULT_CAPABILITIES
 from devicetrail.functions.events import ARRIVAL_DELAY, typed_device_agent
-from devicetrail.jobs import access_log, event_files, forensic_log
+from devicetrail.functions.headers import DEVICE_HEADERS
+from devicetrail.jobs import access_log, event_files, forensic_log, log_backfill
 from devicetrail.jobs.attributes import route_attribute_records
 from devicetrail.jobs.backfill import EnrichedEvents
 from devicetrail.jobs.csv_reports import write_csv_reports
@@ -28,7 +29,7 @@ from devicetrail.streaming.attributes import AttributeRouting
 from devicetrail.streaming.catalog_growth import CatalogGrowth
 from devicetrail.streaming.deduplication import DeduplicatedEvents
 from devicetrail.streaming.inventory import DeviceInventory
-from devicetrail.streaming.messages import DeviceStream, TypedStream
+from devicetrail.streaming.messages import DeviceStream, TypedStream, VersionedStream
 from devicetrail.streaming.running_counts import RunningBrandCounts
 from devicetrail.streaming.sessions import ViewingSessions
 from devicetrail.streaming.windows import BrandWindows, FailureAlerts
@@ -37,6 +38,7 @@ from devicetrail.streaming.windows import BrandWindows, FailureAlerts
 STREAMS = {
     "devices": (DeviceStream, "event_messages"),
     "typed-events": (TypedStream, "event_messages"),
+    "versioned-events": (VersionedStream, "event_messages"),
     "running-counts": (RunningBrandCounts, "event_messages"),
     "catalog-growth": (CatalogGrowth, "event_messages"),
     "attributes": (AttributeRouting, "flow_records"),
@@ -80,6 +82,7 @@ def stream(
     period_seconds: int | None = None,
     prefix: str = "",
     attribute_name: str = "",
+    device_headers: Sequence[str] = DEVICE_HEADERS,
     rules: str | None = None,
     service_url: str | None = None,
 ) -> None:
@@ -89,13 +92,14 @@ def stream(
     with the same OUTPUT, it resumes. With --text-lines, messages are the lines of text files or of
     socket://host:port. The job attributes needs PREFIX or ATTRIBUTE_NAME, and catalog-growth needs
     RULES or SERVICE_URL. The tables of running-counts, deduplicate and sessions are cut into
-    periods of PERIOD_SECONDS, which must stay the same from start to start.
+    periods of PERIOD_SECONDS, which must stay the same from start to start. If CATALOG is a store,
+    each batch uses its latest answers; only catalog-growth keeps a copy of its own.
     """
     kind, layout = STREAMS[job]
     rows = _stream_source(spark, source, layout, text_lines, files_per_batch)
     settings = {}
     if kind is AttributeRouting:
-        settings["headers"] = HeaderSource(prefix, attribute_name)
+        settings["headers"] = HeaderSource(prefix, attribute_name, device_headers)
     if kind is CatalogGrowth:
         settings["resolve"] = _detection(spark, rules, service_url)
     if period_seconds is not None:
@@ -103,7 +107,9 @@ def stream(
             raise ValueError(f"the job {job} has no periods to choose")
         settings["period_seconds"] = period_seconds
 
-    running = kind(read_catalog(spark, catalog), output, **settings)
+    stored = CatalogStore(spark, catalog)
+    is_live = stored.exists() and kind is not CatalogGrowth
+    running = kind(stored if is_live else read_catalog(spark, catalog), output, **settings)
     if catch_up:
         running.catch_up(rows)
     else:
@@ -123,17 +129,20 @@ def migrate_access_log(
     envelope_source: str = access_log.SOURCE,
     stop_on_failure: bool = False,
     run_no: int | None = None,
+    rules: str | None = None,
+    service_url: str | None = None,
 ) -> None:
     """Enrich the access-log records stored since the last run.
 
     SOURCE is a Parquet path or table:NAME. Records stored in the last DELAY seconds before CLOCK,
     which is in epoch seconds and by default now, wait for the next run. A first run takes all.
-    Without INDEXES, every index of the source is migrated.
+    Without INDEXES, every index of the source is migrated. With RULES or SERVICE_URL, unknown
+    agents are resolved and added to CATALOG, which must then be a store.
     """
     raw_log = scan_raw_log(spark, source)
     access_log.migrate_access_log(
         raw_log.where(raw_log.index_name.isin(*indexes)) if indexes else raw_log,
-        read_catalog(spark, catalog),
+        _log_catalog(spark, catalog, rules, service_url),
         LogStore(spark, destination),
         clock=clock,
         delay=delay,
@@ -149,11 +158,12 @@ def retry_failed_lookups(
     spark: SparkSession,
     catalog: str,
     destination: str,
+    log: Literal["access", "forensic"] = "access",
     capabilities: Sequence[str] = DEFAULT_CAPABILITIES,
     run_no: int | None = None,
 ) -> None:
-    """Store the set-aside access records whose agents the catalog has answered since."""
-    access_log.retry_failed_lookups(
+    """Store the set-aside lines of one LOG whose agents the catalog has answered since."""
+    (access_log if log == "access" else forensic_log).retry_failed_lookups(
         read_catalog(spark, catalog),
         LogStore(spark, destination),
         capabilities=capabilities,
@@ -171,14 +181,17 @@ def ingest_forensic_log(
     closed: bool = False,
     stop_on_failure: bool = False,
     run_no: int | None = None,
+    rules: str | None = None,
+    service_url: str | None = None,
 ) -> None:
     """Enrich the lines added to a forensic log file, or a folder of them, since the last run.
 
     A last line without a line feed is read only if the files are --closed.
+    With RULES or SERVICE_URL, unknown agents are resolved and added to CATALOG, a store.
     """
     forensic_log.ingest_forensic_log(
         source,
-        read_catalog(spark, catalog),
+        _log_catalog(spark, catalog, rules, service_url),
         LogStore(spark, destination),
         capabilities=capabilities,
         closed=closed,
@@ -187,6 +200,19 @@ def ingest_forensic_log(
     )
 
 
+@_command
+def backfill_capabilities(
+    spark: SparkSession,
+    catalog: str,
+    destination: str,
+    capabilities: Sequence[str],
+    run_no: int | None = None,
+) -> None:
+    """Rewrite the stored log records to a new list of capabilities, without the logs."""
+    answers, store = read_catalog(spark, catalog), LogStore(spark, destination)
+    log_backfill.backfill_capabilities(answers, store, capabilities, run_no)
+
+
 @_command
 def summarize_logs(spark: SparkSession, destination: str, output: str | None = None) -> None:
     """Count the records that the log jobs stored, by source and form factor."""
@@ -225,20 +251,25 @@ def route_attributes(
     output: str,
     prefix: str = "",
     attribute_name: str = "",
+    device_headers: Sequence[str] = DEVICE_HEADERS,
 ) -> None:
     """Enrich Parquet records that have an attrs map into a success and a failure table.
 
-    Headers are the attributes under PREFIX. Without one, ATTRIBUTE_NAME holds the user agent.
+    Headers are the attributes under PREFIX, of which the first non-empty of DEVICE_HEADERS names
+    the device. Without a prefix, ATTRIBUTE_NAME holds the user agent.
     """
-    headers = HeaderSource(prefix, attribute_name)
+    headers = HeaderSource(prefix, attribute_name, device_headers)
     records = spark.read.parquet(source)
     route_attribute_records(records, read_catalog(spark, catalog), headers, output)
 
 
 @_command
-def csv_reports(spark: SparkSession, source: str, output: str) -> None:
-    """Write or replace the four reports on systems and screen sizes from capability CSV."""
-    write_csv_reports(spark, source, output)
+def csv_reports(spark: SparkSession, source: str, output: str, split_files: bool = False) -> None:
+    """Write or replace the four reports on systems and screen sizes from capability CSV.
+
+    With --split-files, many tasks share a large file. Cells with line breaks are then refused.
+    """
+    write_csv_reports(spark, source, output, line_breaks=not split_files)
 
 
 @_command
@@ -285,6 +316,13 @@ def refresh_catalog(
         maintenance.resolve_failed_again(catalog, resolve)
 
 
+@_command
+def detect_requests(spark: SparkSession, requests: str, service_url: str, output: str) -> None:
+    """Add a service's answer to each request, asking once per distinct set of device headers."""
+    factory = _service(service_url)
+    _deliver(resolve_headers(read_parquet(spark, requests, "http_requests"), factory), output)
+
+
 @_command
 def upsert_catalog(
     spark: SparkSession, store: str, updates: str, start_from: str | None = None
@@ -334,12 +372,26 @@ def _detection(
     if bool(rules) == bool(service_url):
         raise ValueError("give either --rules or --service-url")
     if service_url:
-        # Making a client connects to nothing, but refuses a bad address before any task does.
-        ServiceClient(service_url).close()
-        return partial(resolve_agents, factory=partial(ServiceClient, service_url))
+        return partial(resolve_agents, factory=_service(service_url))
     return partial(classify_agents, rules=RuleSet(read_parquet(spark, rules, "detection_rules")))
 
 
+def _service(url: str) -> Callable[[], ServiceClient]:
+    # Making a client connects to nothing, but refuses a bad address before any task does.
+    ServiceClient(url).close()
+    return partial(ServiceClient, url)
+
+
+def _log_catalog(
+    spark: SparkSession, path: str, rules: str | None, service_url: str | None
+) -> DataFrame | maintenance.GrowingCatalog:
+    if not (rules or service_url):
+        return read_catalog(spark, path)
+    if not (store := CatalogStore(spark, path)).exists():
+        raise ValueError(f"{path} is no catalog store; make one with refresh-catalog")
+    return maintenance.GrowingCatalog(store, _detection(spark, rules, service_url))
+
+
 def _catalog_store(spark: SparkSession, path: str, start_from: str | None) -> CatalogStore:
     empty = spark.createDataFrame([], SCHEMAS["agent_catalog"])
     first_content = read_catalog(spark, start_from) if start_from else empty

@@ -6,23 +6,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devicetrail.catalog.maintenance import GrowingCatalog, lookup_parsed
 from devicetrail.functions.capabilities import DEFAULT_CAPABILITIES
 from devicetrail.functions.events import ARRIVAL_DELAY
 from devicetrail.functions.logs import ACCESS_FIELDS
 from devicetrail.jobs.log_store import INDEXES, LogStore, RunOutput
 from devicetrail.operators.logs import parse_access_log
-from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.operators.policies import apply_error_policy
 from devicetrail.plans.joins import join_lookup
+from devicetrail.plans.layout import spread
 from devicetrail.plans.scratch import materialize
 from devicetrail.sinks.envelopes import (
-    LOOKUP_FAILED,
     envelop,
     payload_capabilities,
     rejection_reason,
     with_payload_fields,
 )
 from devicetrail.sinks.files import json_object
+from devicetrail.sources.tables import text_columns
 
 # What the envelopes of access records say by default.
 SOURCE, SOURCETYPE = "apache_test", "enriched_access_combined"
@@ -32,7 +33,7 @@ _PAYLOAD_FIELDS = ("record_id", "index_name", "index_time", *ACCESS_FIELDS, "out
 
 def migrate_access_log(
     raw_log: DataFrame,
-    catalog: DataFrame,
+    catalog: DataFrame | GrowingCatalog,
     store: LogStore,
     *,
     clock: int | None = None,
@@ -49,7 +50,8 @@ def migrate_access_log(
     epoch seconds and by default now. Only written records move a checkpoint.
 
     Malformed lines and failed lookups are set aside, once. With ``stop_on_failure`` a failed
-    lookup raises ``LookupFailedError`` instead, and nothing is stored.
+    lookup raises ``LookupFailedError`` instead, and nothing is stored. Nor is anything stored if a
+    ``GrowingCatalog`` cannot resolve the run's unknown agents.
     """
     if delay < 0:
         raise ValueError("the arrival delay cannot be negative")
@@ -58,16 +60,17 @@ def migrate_access_log(
 
     def prepare(progress: DataFrame) -> RunOutput:
         if store.exists():
-            lines = _due_lines(raw_log, progress, cutoff)
+            due = _due_records(raw_log, store, progress, cutoff)
         else:
-            lines = parse_access_log(raw_log, keep_malformed=True).withColumn("is_new", F.lit(True))
+            due = raw_log.withColumn("was_set_aside", F.lit(False))
+        lines = parse_access_log(due, keep_malformed=True)
         looked_up = apply_error_policy(
-            lookup_user_agent(lines, catalog, "useragent", capabilities),
+            lookup_parsed(lines, catalog, "useragent", capabilities),
             "fail" if stop_on_failure else "keep",
         )
         is_sound = rejection_reason(is_malformed=F.isnull("host")).isNull()
-        envelopes = _envelop(looked_up.where(F.col("is_new") | is_sound), capabilities, source)
-        return RunOutput(envelopes, _positions_reached)
+        news = looked_up.where(is_sound | ~F.col("was_set_aside"))
+        return RunOutput(_envelop(news, capabilities, source), _positions_reached)
 
     return store.run(INDEXES, prepare, run_no)
 
@@ -81,28 +84,30 @@ def retry_failed_lookups(
 ) -> int:
     """Store the set-aside access records whose lookup no longer fails; return the run's number.
 
-    Each is stored once, however often this runs. Records that are still ahead of their index's
-    checkpoint are left to the next migration, which looks them up again by itself.
+    Each leaves ``rejected`` and is stored once, however often this or a migration runs.
     """
     capabilities = payload_capabilities(capabilities, _PAYLOAD_FIELDS)
-    store.records.location.require()
 
-    def prepare(progress: DataFrame) -> RunOutput:
-        failed = open_access_records(store.rejected.read(), "raw_line", "reason")
-        passed = _with_checkpoints(failed.where(F.col("reason") == LOOKUP_FAILED), progress).where(
-            F.col("index_time") <= F.col("saved_position")
-        )
-        looked_up = lookup_user_agent(parse_access_log(passed), catalog, "useragent", capabilities)
-        mended = materialize(apply_error_policy(looked_up, "drop"))
+    def look_up(failed: DataFrame) -> DataFrame:
+        lines = parse_access_log(open_access_records(failed))
+        return lookup_parsed(lines, catalog, "useragent", capabilities)
 
-        # Only the payloads of records stored in the same seconds are opened.
-        seconds = materialize(mended.select(F.col("index_time").alias("position")).distinct())
-        nearby = join_lookup(store.records.read(), seconds, "position", "left_semi")
-        unstored = mended.join(open_access_records(nearby), "record_id", "left_anti")
-        envelopes = _envelop(unstored, capabilities, F.col("source"))
-        return RunOutput(envelopes, lambda *_: progress.limit(0))
+    def envelop_mended(mended: DataFrame) -> DataFrame:
+        return _envelop(mended, capabilities, F.col("source"))
+
+    return store.retry(INDEXES, SOURCETYPE, look_up, envelop_mended, run_no)
+
+
+def payload_of(capabilities: Sequence[str]) -> Column:
+    """A looked-up line's fields and these capabilities, as flat JSON."""
+    return json_object(*_PAYLOAD_FIELDS, *payload_capabilities(capabilities, _PAYLOAD_FIELDS))
 
-    return store.run(INDEXES, prepare, run_no)
+
+def reopen_payloads(records: DataFrame) -> DataFrame:
+    """Add the fields that a stored ``payload`` was made from, and its ``device_agent``."""
+    fields = f"record_id long, index_time long, {text_columns('index_name', *ACCESS_FIELDS)}"
+    opened = records.drop("host").select("*", F.inline(F.array(F.from_json("payload", fields))))
+    return opened.withColumn("device_agent", F.col("useragent"))
 
 
 def open_access_records(envelopes: DataFrame, *fields: str) -> DataFrame:
@@ -118,7 +123,7 @@ def open_access_records(envelopes: DataFrame, *fields: str) -> DataFrame:
 def _envelop(lines: DataFrame, capabilities: Sequence[str], source: Column | str) -> DataFrame:
     return envelop(
         lines,
-        json_object(*_PAYLOAD_FIELDS, *capabilities),
+        payload_of(capabilities),
         is_malformed=F.isnull("host"),
         identity="record_id",
         host=F.col("host"),
@@ -129,26 +134,37 @@ def _envelop(lines: DataFrame, capabilities: Sequence[str], source: Column | str
     )
 
 
-def _with_checkpoints(records: DataFrame, progress: DataFrame) -> DataFrame:
-    checkpoints = progress.withColumnRenamed("source_name", "index_name")
-    return join_lookup(records, checkpoints, "index_name")
-
-
-def _due_lines(raw_log: DataFrame, progress: DataFrame, cutoff: int) -> DataFrame:
-    """The parsed records between checkpoint and cutoff. ``is_new`` unless a run examined them.
+def _due_records(
+    raw_log: DataFrame, store: LogStore, progress: DataFrame, cutoff: int
+) -> DataFrame:
+    """The unstored records between checkpoint and cutoff, and whether each ``was_set_aside``.
 
-    A pass over two narrow columns finds the earliest of them. That bound reaches the scan, so the
-    lines of everything older stay on disk.
+    A pass over two narrow columns finds the earliest of them. That bound reaches the scans of the
+    log and of the destination, so everything older stays on disk.
     """
     stored_at = F.col("index_time")
+    checkpoints = progress.select(F.col("source_name").alias("index_name"), "saved_position")
 
     def due(records: DataFrame) -> DataFrame:
-        with_checkpoint = _with_checkpoints(records.where(stored_at < cutoff), progress)
+        with_checkpoint = join_lookup(records.where(stored_at < cutoff), checkpoints, "index_name")
         return with_checkpoint.where(stored_at > F.zeroifnull("saved_position"))
 
     (earliest,) = due(raw_log).agg(F.min(stored_at)).first()
-    recent = parse_access_log(raw_log.where(stored_at >= earliest), keep_malformed=True)
-    return due(recent).withColumn("is_new", ~(stored_at <= F.col("read_until")).eqNullSafe(True))
+    # Beyond a checkpoint lie only rejects, and the records that a retry has made of them.
+    stored, set_aside = (
+        open_access_records(table.read().where(F.col("position") >= earliest))
+        .select("record_id", "index_name", "index_time")
+        .withColumn("was_stored", F.lit(table is store.records))
+        for table in (store.records, store.rejected)
+    )
+    earlier = due(stored.union(set_aside)).groupBy("record_id").agg(F.bool_or("was_stored"))
+    earlier = materialize(earlier.toDF("record_id", "was_stored"))
+    recent = due(spread(raw_log.where(stored_at >= earliest)))
+    return (
+        join_lookup(recent, earlier, "record_id", skewed=False)
+        .where("was_stored IS NOT TRUE")
+        .withColumn("was_set_aside", F.isnotnull("was_stored"))
+    )
 
 
 def _positions_reached(records: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Enriching attribute records and routing them to a success and a failure table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +11,23 @@ from devicetrail.sinks.files import write_routes
 
 
 def route_attribute_records(
-    records: DataFrame, catalog: DataFrame, headers: HeaderSource, output: str
+    records: DataFrame,
+    catalog: DataFrame,
+    headers: HeaderSource,
+    output: str,
+    shown: Sequence[str] = (),
 ) -> DataFrame:
     """Create the tables ``success`` and ``failure`` in ``output``, in one pass.
 
-    Returns the rows of both as they were stored, each with its ``route``.
+    Returns the rows of both as they were stored, each with its ``route``. ``shown`` is as for
+    ``enrich_attributes``.
     """
     location = Location(records.sparkSession, output)
     with publishing(location) as draft:
-        write_routes(enrich_attributes(records, catalog, headers), draft, (SUCCESS, FAILURE))
+        routed = enrich_attributes(records, catalog, headers, shown)
+        write_routes(routed, draft, (SUCCESS, FAILURE))
 
-    reader = location.spark.read.schema(records.schema)
+    reader = location.spark.read.schema(routed.drop("route").schema)
     success, failure = (
         reader.parquet((location / route).path).withColumn("route", F.lit(route))
         for route in (SUCCESS, FAILURE)

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devicetrail.catalog.maintenance import GrowingCatalog, lookup_parsed
 from devicetrail.filesystem import Location
-from devicetrail.functions.capabilities import DEFAULT_CAPABILITIES
+from devicetrail.functions.capabilities import DEFAULT_CAPABILITIES, with_device_id
 from devicetrail.jobs.log_store import FILES, LogStore, RunOutput
-from devicetrail.operators.headers import drop_repeated_headers
+from devicetrail.operators.headers import drop_repeated_headers, with_device_agent
 from devicetrail.operators.logs import parse_forensic_log
-from devicetrail.operators.lookup import lookup_headers
 from devicetrail.operators.policies import apply_error_policy
-from devicetrail.sinks.envelopes import envelop, payload_capabilities
+from devicetrail.sinks.envelopes import envelop, payload_capabilities, with_payload_fields
 from devicetrail.sources.log_files import read_line_table, read_log_files
 
 SOURCETYPE = "mod_log_forensic"
@@ -21,11 +21,12 @@ SOURCETYPE = "mod_log_forensic"
 HEADER_FIELD_PREFIX = "header."
 
 _PAYLOAD_FIELDS = ("forensic_id", "request", "useragent", "raw_line", "outcome")
+_TAKEN_NAMES = (*_PAYLOAD_FIELDS, "host", "line_no")
 
 
 def ingest_forensic_log(
     source: str | DataFrame,
-    catalog: DataFrame,
+    catalog: DataFrame | GrowingCatalog,
     store: LogStore,
     *,
     capabilities: Sequence[str] = DEFAULT_CAPABILITIES,
@@ -39,10 +40,11 @@ def ingest_forensic_log(
     A file's last line waits for its line feed, unless the files are ``closed``.
 
     Malformed lines and failed lookups are set aside. With ``stop_on_failure`` a failed lookup
-    raises ``LookupFailedError`` instead, and nothing is stored.
+    raises ``LookupFailedError`` instead, and nothing is stored. Nor is anything stored if a
+    ``GrowingCatalog`` cannot resolve the run's unknown agents.
     """
     spark = store.location.spark
-    capabilities = payload_capabilities(capabilities, (*_PAYLOAD_FIELDS, "host", "line_no"))
+    capabilities = payload_capabilities(capabilities, _TAKEN_NAMES)
     if not isinstance(source, DataFrame):
         Location(spark, source).require()
 
@@ -51,36 +53,86 @@ def ingest_forensic_log(
             unread = read_line_table(source, progress)
         else:
             unread = read_log_files(spark, source, progress, closed=closed)
-        requests = parse_forensic_log(unread.lines, keep_malformed=True)
         looked_up = apply_error_policy(
-            lookup_headers(requests, catalog, capabilities), "fail" if stop_on_failure else "keep"
-        )
-        envelopes = envelop(
-            drop_repeated_headers(looked_up),
-            _flat_payload([*_PAYLOAD_FIELDS, *capabilities]),
-            is_malformed=F.isnull("request"),
-            identity="line_no",
-            host=F.col("host"),
-            source=F.col("file_path"),
-            sourcetype=F.lit(SOURCETYPE),
-            origin=F.col("file_path"),
-            position=F.col("line_no"),
+            lookup_parsed(_parse(unread.lines), catalog, "device_agent", capabilities),
+            "fail" if stop_on_failure else "keep",
         )
-        return RunOutput(envelopes, lambda *_: unread.reached)
+        return RunOutput(_envelop(looked_up, capabilities), lambda *_: unread.reached)
 
     return store.run(FILES, prepare, run_no)
 
 
+def retry_failed_lookups(
+    catalog: DataFrame,
+    store: LogStore,
+    *,
+    capabilities: Sequence[str] = DEFAULT_CAPABILITIES,
+    run_no: int | None = None,
+) -> int:
+    """Store the set-aside forensic lines whose lookup no longer fails; return the run's number.
+
+    Each leaves ``rejected`` and is stored once, however often this runs. The files are not read.
+    """
+    capabilities = payload_capabilities(capabilities, _TAKEN_NAMES)
+
+    def look_up(failed: DataFrame) -> DataFrame:
+        lines = failed.withColumnsRenamed({"origin": "file_path", "position": "line_no"})
+        return lookup_parsed(_parse_again(lines), catalog, "device_agent", capabilities)
+
+    return store.retry(FILES, SOURCETYPE, look_up, lambda it: _envelop(it, capabilities), run_no)
+
+
+def stored_requests(store: LogStore) -> DataFrame:
+    """The stored requests with the default capabilities, and the lines consumed of their files."""
+    records = store.records_with_progress(FILES).where(F.col("sourcetype") == SOURCETYPE)
+    fields = ("forensic_id", "request", "useragent", *with_device_id(DEFAULT_CAPABILITIES))
+    return with_payload_fields(records, *fields).select(
+        F.col("origin").alias("file_path"),
+        F.col("position").alias("line_no"),
+        *(*fields[:2], "host", *fields[2:], "new_position"),
+    )
+
+
+def reopen_payloads(records: DataFrame) -> DataFrame:
+    """Add the fields that a stored ``payload`` was made from, and its ``device_agent``."""
+    return _parse_again(with_payload_fields(records, "raw_line"))
+
+
 def header_count() -> Column:
     """How many headers a stored record's payload has."""
     names = F.json_object_keys("payload")
     return F.size(F.filter(names, lambda name: name.startswith(HEADER_FIELD_PREFIX)))
 
 
-def _flat_payload(fields: list[str]) -> Column:
+def payload_of(capabilities: Sequence[str]) -> Column:
+    """A looked-up request's fields, these capabilities and its headers, as flat JSON."""
+    fields = [*_PAYLOAD_FIELDS, *payload_capabilities(capabilities, _TAKEN_NAMES)]
     header_fields = F.transform(
         "headers.header_name", lambda name: F.concat(F.lit(HEADER_FIELD_PREFIX), name)
     )
     names = F.concat(F.lit(fields), header_fields)
     values = F.concat(F.array(*fields), "headers.header_value")
     return F.to_json(F.map_filter(F.map_from_arrays(names, values), lambda _, v: v.isNotNull()))
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    return drop_repeated_headers(with_device_agent(parse_forensic_log(lines, keep_malformed=True)))
+
+
+def _parse_again(lines: DataFrame) -> DataFrame:
+    """A stored line has already lost its carriage return, and must not lose a second one."""
+    return _parse(lines.withColumn("raw_line", F.concat("raw_line", F.lit("\r"))))
+
+
+def _envelop(requests: DataFrame, capabilities: Sequence[str]) -> DataFrame:
+    return envelop(
+        requests,
+        payload_of(capabilities),
+        is_malformed=F.isnull("request"),
+        identity="line_no",
+        host=F.col("host"),
+        source=F.col("file_path"),
+        sourcetype=F.lit(SOURCETYPE),
+        origin=F.col("file_path"),
+        position=F.col("line_no"),
+    )

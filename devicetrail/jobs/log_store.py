@@ -1,8 +1,8 @@
 """The destination of the log jobs, and how a run writes to it exactly once."""
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 from devicetrail.filesystem import Location, publishing
 from devicetrail.functions.text import equals_ignoring_case
 from devicetrail.jobs.lease import exclusive
-from devicetrail.plans.scratch import scratch_scope
-from devicetrail.sinks.envelopes import ENVELOPE, RECORDS, REJECTED, with_payload_fields
+from devicetrail.operators.lookup import has_failed
+from devicetrail.plans.joins import join_lookup
+from devicetrail.plans.scratch import materialize_measuring, scratch_scope
+from devicetrail.sinks.envelopes import (
+    ENVELOPE,
+    LOOKUP_FAILED,
+    RECORDS,
+    REJECTED,
+    with_payload_fields,
+)
 from devicetrail.sinks.files import write_routes
 from devicetrail.sinks.tables import AppendTable, SnapshotTable, read_folders
 
@@ -24,12 +32,22 @@ INDEXES, FILES = "indexes", "files"
 PROGRESS = "source_name string, saved_position bigint, read_until bigint"
 
 
+@dataclass(frozen=True)
+class Revision:
+    """The ``rows``, each with its ``run_no``, that replace all that these earlier runs wrote."""
+
+    run_numbers: Sequence[int]
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class RunOutput:
-    """A run's routed envelopes, and how to tell its progress from its records and rejects."""
+    """A run's routed envelopes, how to tell its progress from its records and rejects, and what
+    it revises in ``RECORDS`` or ``REJECTED``."""
 
     envelopes: DataFrame
     reached: Callable[[DataFrame, DataFrame], DataFrame]
+    revised: Mapping[str, Revision] = field(default_factory=dict)
 
 
 class LogStore:
@@ -38,7 +56,7 @@ class LogStore:
     Output and progress cannot be saved in one step. So a run first puts its output and the
     positions that it reached under ``runs``, with one rename. Then it moves the output into the
     tables and upserts the progress. If it stops on the way, the next run does the rest for it,
-    whatever has arrived since.
+    whatever has arrived since. The folders that a run revises are kept under ``runs`` too.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -62,6 +80,11 @@ class LogStore:
         self.records.location.make_folder()
         return self
 
+    def records_with_progress(self, kind: str) -> DataFrame:
+        """The records, each with the position now saved for its origin as ``new_position``."""
+        positions = self.progress[kind].read().select("source_name", "saved_position")
+        return join_lookup(self.records.read(), positions.toDF("origin", "new_position"), "origin")
+
     def has_unfinished_run(self) -> bool:
         """Whether a run has written its output but not saved its progress."""
         return self._runs.last_number() > max(it.last_number() for it in self.progress.values())
@@ -86,6 +109,37 @@ class LogStore:
                 raise ValueError(f"run {run_no} cannot follow run {last_run}")
             return run_no
 
+    def retry(
+        self,
+        kind: str,
+        sourcetype: str,
+        look_up: Callable[[DataFrame], DataFrame],
+        envelop: Callable[[DataFrame], DataFrame],
+        run_no: int | None = None,
+    ) -> int:
+        """Move the set-aside lines whose lookup no longer fails to the records, as one run.
+
+        ``look_up`` gets their envelopes with the ``raw_line``. No position changes.
+        """
+        self.records.location.require()
+
+        def prepare(progress: DataFrame) -> RunOutput:
+            complaint = F.struct("sourcetype", "origin", "payload")
+            rejected = self.rejected.read_numbered().withColumn("complaint", complaint)
+            failed = with_payload_fields(rejected, "reason", "raw_line").where(
+                (F.col("sourcetype") == sourcetype) & (F.col("reason") == LOOKUP_FAILED)
+            )
+            mended, measured = materialize_measuring(
+                look_up(failed).where(~has_failed()), runs=F.collect_set("run_no")
+            )
+            left = rejected.where(F.col("run_no").isin(measured["runs"])).join(
+                mended.select("complaint"), "complaint", "left_anti"
+            )
+            revised = {REJECTED: Revision(measured["runs"], left.drop("complaint"))}
+            return RunOutput(envelop(mended), lambda *_: progress.limit(0), revised)
+
+        return self.run(kind, prepare, run_no)
+
     def save_progress(self, run_no: int) -> None:
         """Upsert a run's positions. None is ever lowered, and other sources keep theirs."""
         run = self._runs.folder(run_no)
@@ -107,11 +161,21 @@ class LogStore:
             write_routes(output.envelopes, draft, routes)
             stored = (read_folders(draft.spark, ENVELOPE, [draft / route]) for route in routes)
             output.reached(*stored).write.parquet((draft / kind).path)
+            for route, revision in output.revised.items():
+                revised = draft / "revised" / route
+                revision.rows.write.partitionBy("run_no").parquet(revised.path)
+                for number in revision.run_numbers:
+                    (revised / f"run_no={number}").make_folder()
 
     def _complete(self, run_no: int) -> None:
+        run = self._runs.folder(run_no)
         for route, table in ((REJECTED, self.rejected), (RECORDS, self.records)):
-            if (written := self._runs.folder(run_no) / route).exists():
+            if (written := run / route).exists():
                 written.move_to(table.folder(run_no))
+            for earlier in map(table.folder, (run / "revised" / route).numbers("run_no")):
+                if earlier.exists():
+                    earlier.move_to(run / "superseded" / route / earlier.name)
+                (run / "revised" / route / earlier.name).move_to(earlier)
         self.save_progress(run_no)
 
 

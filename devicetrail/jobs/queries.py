@@ -1,16 +1,17 @@
 """Whole jobs, run on the tables of a data folder. What they store goes to scratch."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicetrail.catalog.maintenance import resolve_failed_again
+from devicetrail.catalog.maintenance import GrowingCatalog, resolve_failed_again
 from devicetrail.catalog.rules import RuleSet, classify_agents
 from devicetrail.catalog.store import CatalogStore
 from devicetrail.functions.capabilities import DEFAULT_CAPABILITIES, with_device_id
 from devicetrail.functions.logs import ACCESS_FIELDS
-from devicetrail.functions.times import WEEK
+from devicetrail.jobs import access_log, forensic_log
 from devicetrail.jobs.access_log import (
     migrate_access_log,
     open_access_records,
@@ -19,7 +20,8 @@ from devicetrail.jobs.access_log import (
 from devicetrail.jobs.attributes import route_attribute_records
 from devicetrail.jobs.backfill import EnrichedEvents
 from devicetrail.jobs.forensic_log import ingest_forensic_log
-from devicetrail.jobs.log_store import FILES, INDEXES, LogStore, summarize_records
+from devicetrail.jobs.log_backfill import backfill_capabilities
+from devicetrail.jobs.log_store import INDEXES, LogStore, summarize_records
 from devicetrail.jobs.quarantine import split_malformed
 from devicetrail.operators.attributes import (
     DEVICE_PREFIX,
@@ -29,7 +31,7 @@ from devicetrail.operators.attributes import (
 )
 from devicetrail.plans.joins import join_lookup
 from devicetrail.plans.layout import spread
-from devicetrail.plans.scratch import scratch_folder
+from devicetrail.plans.scratch import materialize, scratch_folder
 from devicetrail.sinks.envelopes import with_payload_fields
 from devicetrail.sinks.files import write_csv
 from devicetrail.sources.capability_csv import read_capability_csv
@@ -37,6 +39,8 @@ from devicetrail.sources.tables import read_table, read_tables
 
 STORED_CAPABILITIES = with_device_id(DEFAULT_CAPABILITIES)
 
+_LOG_PLACE = ("input_kind", "source_name", "source_position")
+
 
 def access_log_first_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate the whole access log into a new destination, and read the records back."""
@@ -57,7 +61,7 @@ def access_log_incremental_migration(spark: SparkSession, data_dir: str) -> Data
     store = _new_log_store(spark).create(progress)
     migrate_access_log(raw_log, catalog, store, clock=raw_log.agg(F.max("index_time")).first()[0])
     fields = ("request", "status", "useragent", *STORED_CAPABILITIES)
-    return open_access_records(_records_with_new_position(store, INDEXES), *fields).select(
+    return open_access_records(store.records_with_progress(INDEXES), *fields).select(
         "record_id", "index_name", "index_time", "host", *fields, "new_position"
     )
 
@@ -79,24 +83,14 @@ def access_log_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame
     return open_access_records(recovered, *fields).select("record_id", "index_name", *fields)
 
 
-def forensic_log_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue each forensic log after its saved line count."""
+def forensic_table_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue each forensic log of a collector's table of lines after its saved line count."""
     lines, progress, catalog = read_tables(
         spark, data_dir, "forensic_log", "ingest_progress", "agent_catalog"
     )
     store = _new_log_store(spark).create(progress)
     ingest_forensic_log(lines, catalog, store)
-    fields = ("forensic_id", "request", "useragent", *STORED_CAPABILITIES)
-    return with_payload_fields(_records_with_new_position(store, FILES), *fields).select(
-        F.col("origin").alias("file_path"),
-        F.col("position").alias("line_no"),
-        "forensic_id",
-        "request",
-        "host",
-        "useragent",
-        *STORED_CAPABILITIES,
-        "new_position",
-    )
+    return forensic_log.stored_requests(store)
 
 
 def enriched_log_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +104,56 @@ def enriched_log_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_records(store.records.read())
 
 
+def log_ingest_resolving_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both logs while the rules resolve their unknown agents, and tell who found each."""
+    raw_log, lines, catalog, rules = read_tables(
+        spark, data_dir, "access_log", "forensic_log", "agent_catalog", "detection_rules"
+    )
+    stored = CatalogStore(spark, scratch_folder(spark, "catalog").path).start_from(catalog)
+    growing = GrowingCatalog(stored, partial(classify_agents, rules=RuleSet(rules)))
+    store = _new_log_store(spark)
+    migrate_access_log(raw_log, growing, store)
+    (last_of_access,) = stored.read_with_additions().agg(F.max("addition")).first()
+    ingest_forensic_log(lines, growing, store)
+
+    addition = F.col("addition")
+    origin = F.when(addition == 0, "catalog").when(addition <= last_of_access, "access")
+    origins = stored.read_with_additions().select("user_agent", origin.otherwise("forensic"))
+    records = join_lookup(
+        _reopened_records(store, "device_agent", *STORED_CAPABILITIES),
+        origins.toDF("device_agent", "answer_origin"),
+        "device_agent",
+        before_shuffle=materialize,
+    )
+    return records.select(*_LOG_PLACE, "answer_origin", *STORED_CAPABILITIES)
+
+
+def enriched_log_capability_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both logs, then add three capabilities to the records and take ``is_tablet`` away."""
+    raw_log, lines, catalog = read_tables(
+        spark, data_dir, "access_log", "forensic_log", "agent_catalog"
+    )
+    store = _new_log_store(spark)
+    migrate_access_log(raw_log, catalog, store)
+    ingest_forensic_log(lines, catalog, store)
+
+    added = ("model_name", "is_robot", "resolution_width")
+    kept = (name for name in DEFAULT_CAPABILITIES if name != "is_tablet")
+    backfill_capabilities(catalog, store, [*kept, *added])
+    shown = ("host", "request", "device_id", "brand_name", *added, "is_tablet")
+    return _reopened_records(store, *shown)
+
+
+def attribute_enrichment_by_header_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the flow records by a list of headers that a proxy sets, showing which one decided."""
+    names = ("X-Original-User-Agent", "X-UCBrowser-Device-UA", "X-OperaMini-Phone-UA", "User-Agent")
+    shown = ("device_id", "brand_name", "form_factor")
+    routed = _route_flow_records(spark, data_dir, HeaderSource(HEADER_PREFIX, names=names), shown)
+    return routed.select("record_id", "route", "detection.*").select(
+        "record_id", "agent_header", "device_agent", "route", "failure_cause", *shown
+    )
+
+
 def attribute_enrichment_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute of the routed flow records, with headers taken from under their prefix."""
     routed = _route_flow_records(spark, data_dir, HeaderSource(prefix=HEADER_PREFIX))
@@ -150,7 +194,7 @@ def reenrich_changed_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     events, catalog, updates = read_tables(
         spark, data_dir, "video_events", "agent_catalog", "catalog_updates"
     )
-    stored = EnrichedEvents(spark, scratch_folder(spark, "enriched-events").path, WEEK)
+    stored = EnrichedEvents(spark, scratch_folder(spark, "enriched-events").path)
     return stored.add(events, catalog).backfill(updates)
 
 
@@ -158,11 +202,24 @@ def _new_log_store(spark: SparkSession) -> LogStore:
     return LogStore(spark, scratch_folder(spark, "log-store").path)
 
 
-def _records_with_new_position(store: LogStore, kind: str) -> DataFrame:
-    positions = store.progress[kind].read().select("source_name", "saved_position")
-    return join_lookup(store.records.read(), positions.toDF("origin", "new_position"), "origin")
-
-
-def _route_flow_records(spark: SparkSession, data_dir: str, headers: HeaderSource) -> DataFrame:
+def _reopened_records(store: LogStore, *names: str) -> DataFrame:
+    """The records of both logs, each with its place and these fields or capabilities."""
+    parts = []
+    for kind, log, position in (
+        ("access", access_log, "record_id"),
+        ("forensic", forensic_log, "position"),
+    ):
+        own = store.records.read().where(F.col("sourcetype") == log.SOURCETYPE)
+        opened = log.reopen_payloads(own.withColumn("envelope_host", F.col("host")))
+        opened = opened.withColumn("host", F.col("envelope_host"))
+        filled = with_payload_fields(opened, *(it for it in names if it not in opened.columns))
+        parts.append(filled.select(F.lit(kind), "origin", position, *names))
+    return DataFrame.union(*parts).toDF(*_LOG_PLACE, *names)
+
+
+def _route_flow_records(
+    spark: SparkSession, data_dir: str, headers: HeaderSource, shown: Sequence[str] = ()
+) -> DataFrame:
     records, catalog = read_tables(spark, data_dir, "flow_records", "agent_catalog")
-    return route_attribute_records(records, catalog, headers, scratch_folder(spark, "routed").path)
+    output = scratch_folder(spark, "routed").path
+    return route_attribute_records(records, catalog, headers, output, shown)

@@ -19,21 +19,33 @@ HEADER_PREFIX = "http.headers."
 DEVICE_PREFIX = "device."
 FAILURE_CAUSE = "failure.cause"
 
+DETECTION_FIELDS = ("agent_header", "device_agent", "failure_cause")
+
 
 @dataclass(frozen=True)
 class HeaderSource:
-    """Where a record keeps its headers. If both are set, the prefix is used."""
+    """Where a record keeps its headers: under a prefix or, without one, in a single attribute.
+
+    ``names`` are the headers under the prefix that may name the device, best first.
+    """
 
     prefix: str = ""
     attribute_name: str = ""
+    names: Sequence[str] = DEVICE_HEADERS
 
     def __post_init__(self):
         if not (self.prefix.strip() or self.attribute_name.strip()):
             raise ValueError("set a header prefix or the name of the user-agent attribute")
+        if not self.names or not all(name.strip() and name.isascii() for name in self.names):
+            raise ValueError("list at least one device header, each with a name in ASCII")
+
+    @property
+    def precedence(self) -> Sequence[str]:
+        return self.names if self.prefix.strip() else ["User-Agent"]
 
     def with_headers(self, records: DataFrame) -> DataFrame:
         if self.prefix.strip():
-            return headers_from_prefix(records, self.prefix)
+            return headers_from_prefix(records, self.prefix, self.names)
         return headers_from_attribute(records, self.attribute_name)
 
 
@@ -90,13 +102,30 @@ def route_by_outcome(records: DataFrame) -> DataFrame:
     return records.withColumn("route", F.when(has_failed(), FAILURE).otherwise(SUCCESS))
 
 
-def enrich_attributes(records: DataFrame, catalog: DataFrame, source: HeaderSource) -> DataFrame:
-    """Add the device to ``attrs``, and a ``route``. Every other column passes through unchanged."""
-    if "route" in records.columns:
-        raise ValueError("the records already have a column named route")
+def enrich_attributes(
+    records: DataFrame, catalog: DataFrame, source: HeaderSource, shown: Sequence[str] = ()
+) -> DataFrame:
+    """Add the device to ``attrs``, and a ``route``. Every other column passes through unchanged.
+
+    ``attrs`` may hold leftovers of earlier lookups. To tell this lookup from them, name the
+    capabilities to be ``shown`` in a further column, ``detection``, after ``DETECTION_FIELDS``.
+    """
+    added = {"route": F.col("route")} | ({"detection": _detection(source, shown)} if shown else {})
+    if taken := sorted(added.keys() & records.columns):
+        raise ValueError(f"the records already have a column named {taken[0]}")
     # Packed away, the record's own columns cannot clash with those that the lookup adds.
-    packed = spread(records).select("attrs", F.struct("*").alias("record"))
-    looked_up = lookup_headers(source.with_headers(packed), catalog, ALL_CAPABILITIES)
+    others = F.struct("*").withField("attrs", F.lit(0))
+    packed = source.with_headers(spread(records).select("attrs", others.alias("record")))
+    looked_up = lookup_headers(packed, catalog, ALL_CAPABILITIES, source.precedence)
     routed = route_by_outcome(merge_capabilities(looked_up))
     columns = {name: F.col("record")[name] for name in records.columns} | {"attrs": F.col("attrs")}
-    return routed.select(*(value.alias(name) for name, value in columns.items()), "route")
+    return routed.select(*(value.alias(name) for name, value in (columns | added).items()))
+
+
+def _detection(source: HeaderSource, shown: Sequence[str]) -> Column:
+    spellings = (F.when(F.col("agent_header") == name.lower(), name) for name in source.precedence)
+    values = (F.coalesce(*spellings), F.col("device_agent"), F.col("lookup_error"))
+    return F.struct(
+        *(value.alias(name) for value, name in zip(values, DETECTION_FIELDS, strict=True)),
+        *(F.col("capabilities")[name].alias(name) for name in shown),
+    )

@@ -107,9 +107,14 @@ def lookup_headers(
     capabilities: Sequence[str] | None = DEFAULT_CAPABILITIES,
     precedence: Sequence[str] = DEVICE_HEADERS,
 ) -> DataFrame:
-    """``lookup_user_agent`` by the best device header in each row's ``headers``."""
-    with_agent = with_device_agent(rows, precedence)
-    return lookup_user_agent(with_agent, catalog, "device_agent", capabilities)
+    """``lookup_user_agent`` by the best device header in each row's ``headers``, which go.
+
+    The headers are parsed and searched once, whatever the size of the catalog.
+    """
+    rows = with_device_agent(rows, precedence).drop("headers")
+    return lookup_user_agent(
+        rows, catalog, "device_agent", capabilities, before_shuffle=materialize
+    )
 
 
 def sum_by_device(

@@ -4,8 +4,7 @@ Every write is a folder that carries the batch's number and appears by one renam
 is replayed after a stop finds its folder and leaves it be.
 """
 
-from collections import deque
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from devicetrail.filesystem import Location, PrivateLocation, drafting
 from devicetrail.functions.times import interval_start
+from devicetrail.plans.joins import join_lookup
+from devicetrail.plans.scratch import materialize_measuring
 
 
 def read_folders(
@@ -82,10 +83,10 @@ class AppendTable:
 
 
 class SnapshotTable(AppendTable):
-    """A table that each batch writes anew. The folder with the greatest number is current.
+    """A table that each batch writes anew. Its folder shows any reader only the current version.
 
-    A long run removes the versions that it wrote itself, apart from the newest ``versions_kept``,
-    which readers may still be busy with. It never removes those of earlier runs.
+    Earlier versions move to ``_superseded``. A long run removes those that it wrote itself, apart
+    from the newest ``versions_kept``. It never removes those of earlier runs.
     """
 
     def __init__(
@@ -96,18 +97,34 @@ class SnapshotTable(AppendTable):
         versions_kept: float = 3,
     ):
         super().__init__(location, schema, counter)
+        self._current = AppendTable(location, self.schema, counter)
+        self._superseded = AppendTable(location / "_superseded", self.schema, counter)
         self._versions_kept = versions_kept
-        self._own_versions: deque[PrivateLocation] = deque()
+        self._own_versions: dict[int, PrivateLocation] = {}
+
+    def numbers(self, before: int | None = None) -> list[int]:
+        return self._superseded.numbers(before) + self._current.numbers(before)
+
+    def folder(self, number: int) -> Location:
+        superseded = self._superseded.folder(number)
+        return superseded if superseded.exists() else self._current.folder(number)
 
     def folders(self, before: int | None = None) -> list[Location]:
-        return super().folders(before)[-1:]
+        return [self.folder(number) for number in self.numbers(before)[-1:]]
+
+    def read_numbered(self) -> DataFrame:
+        return self._superseded.read_numbered().union(self._current.read_numbered())
 
     def publish(self, number: int, files: Location) -> None:
-        version = files.move_to(self.folder(number))
-        if isinstance(version, PrivateLocation):
-            self._own_versions.append(version)
-        if len(self._own_versions) > self._versions_kept:
-            self._own_versions.popleft().remove()
+        own = self._own_versions
+        for old in self._current.numbers():
+            moved = own.get(old, self._current.folder(old)).move_to(self._superseded.folder(old))
+            if old in own:
+                own[old] = moved
+        if isinstance(version := files.move_to(self._current.folder(number)), PrivateLocation):
+            own[number] = version
+        if len(own) > self._versions_kept:
+            own.pop(min(own)).remove()
 
 
 def write_together(
@@ -190,9 +207,8 @@ class PeriodTable:
 
         Returns all of these periods.
         """
-        columns = (*self.schema.names, self.period().alias(self._period_name))
         with drafting(self.location) as draft:
-            rows.select(*columns).write.partitionBy(self._period_name).parquet(draft.path)
+            self._write_files(rows, draft)
             periods = sorted({*periods, *draft.numbers(self._period_name)})
             for period in periods:
                 part, files = self._part(period), draft / f"{self._period_name}={period}"
@@ -201,6 +217,10 @@ class PeriodTable:
                     part.publish(number, files)
         return periods
 
+    def _write_files(self, rows: DataFrame, folder: Location) -> None:
+        columns = (*self.schema.names, self.period().alias(self._period_name))
+        rows.select(*columns).write.partitionBy(self._period_name).parquet(folder.path)
+
     def _part(self, period: int) -> AppendTable:
         if period not in self._parts:
             folder = self.location / f"{self._period_name}={period}"
@@ -208,5 +228,61 @@ class PeriodTable:
         return self._parts[period]
 
 
+class RevisedTable(PeriodTable):
+    """A table of plain Parquet in which a batch rewrites only the files with rows that it changes.
+
+    A batch first puts its new files, and the names of those that they replace, under
+    ``_revisions`` with one rename. A replay finds them there and only finishes the exchange. A
+    replaced file is kept there too, unless this run wrote it itself.
+    """
+
+    def __init__(self, location: Location, schema: str, time_column: str, period_seconds: int):
+        super().__init__(location, schema, AppendTable, time_column, period_seconds)
+        self._own_folders: dict[tuple[str, str], PrivateLocation] = {}
+
+    def read_with_files(self, periods: Iterable[int]) -> DataFrame:
+        """The rows of these periods, each with the ``file`` that it is in."""
+        rows = self.read(periods)
+        path = F.col("_metadata.file_path") if rows.inputFiles() else F.lit("")
+        return rows.withColumn("file", F.translate(F.substring_index(path, "/", -3), "/", ","))
+
+    def revise(self, number: int, outdated: DataFrame, key: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in place of all rows with the ``key`` of one in ``outdated``.
+
+        ``outdated`` is a selection from ``read_with_files`` that has all rows of its keys.
+        """
+        revision = self.location / "_revisions" / str(number)
+        if not revision.exists():
+            with drafting(self.location) as draft:
+                self._draft(draft, outdated, F.struct(*key).alias("_key"), rows)
+                revision = draft.move_to(revision)
+
+        for name in (revision / "replaced").names():
+            period, batch, file = name.split(",")
+            if own_folder := self._own_folders.get((period, batch)):
+                (own_folder / file).remove()
+            elif (replaced := self.location / period / batch / file).exists():
+                replaced.move_to(revision / "replaced" / name / file)
+        for period in (revision / "new").numbers(self._period_name):
+            part = self._part(period)
+            folder = (revision / "new" / part.location.name).move_to(part.folder(number))
+            if isinstance(folder, PrivateLocation):
+                self._own_folders[part.location.name, folder.name] = folder
+
+    def _draft(self, draft: Location, outdated: DataFrame, key: Column, rows: DataFrame) -> None:
+        rows = rows.select(*self.schema.names)
+        if self.periods():
+            outdated, measured = materialize_measuring(
+                outdated.select(key, "file").distinct(), files=F.collect_set("file")
+            )
+            files = (self.location / name.replace(",", "/") for name in measured["files"])
+            touched = read_folders(draft.spark, self.schema, files).select("*", key)
+            kept = join_lookup(touched, outdated.select("_key"), "_key", "left_anti")
+            rows = rows.unionByName(kept.drop("_key"))
+            for name in measured["files"]:
+                (draft / "replaced" / name).make_folder()
+        self._write_files(rows, draft / "new")
+
+
 def _as_struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

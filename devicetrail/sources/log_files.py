@@ -50,9 +50,10 @@ def read_log_files(
     known, the bytes consumed as ``read_until``. A last line without a line feed may be half
     written, so it is left for the next run unless the files are ``closed``.
     """
-    files, root = Location(spark, path).require().for_tasks()
+    source = Location(spark, path).require()
+    files, _ = source.for_tasks()
     grown, measured = materialize_measuring(
-        spark.createDataFrame(_list_files(files, root))
+        spark.createDataFrame(_list_files(source))
         .join(progress, "source_name", "left")
         .withColumn("saved_position", F.zeroifnull("saved_position"))
         .withColumn("lines_skipped", F.nvl2("read_until", "saved_position", F.lit(0)))
@@ -86,32 +87,47 @@ def read_log_files(
 
 
 def read_line_table(lines: DataFrame, progress: DataFrame) -> NewLines:
-    """``read_log_files`` for logs that a collector stores by ``file_path`` and ``byte_offset``."""
-    numbered = with_file_totals(lines, line_no=F.lit(1))
-    consumed = progress.select(F.col("source_name").alias("file_path"), "saved_position")
-    unread = join_lookup(numbered, consumed, "file_path").where(
-        F.col("line_no") > F.zeroifnull("saved_position")
+    """``read_log_files`` for logs that a collector stores by ``file_path`` and ``byte_offset``.
+
+    The lines of each block of bytes are counted from those two columns. Only the blocks that have
+    unread lines are then numbered, so consumed lines are neither shuffled nor sorted.
+    """
+    in_blocks = lines.withColumn("block", F.struct("file_path", _byte_block(lines).alias("number")))
+    in_file = Window.partitionBy("source_name").orderBy("block.number").rowsBetween(*ROWS_SO_FAR)
+    blocks = materialize(
+        in_blocks.groupBy("block")
+        .count()
+        .withColumn("source_name", F.col("block.file_path"))
+        .withColumn("last_line_no", F.sum("count").over(in_file))
+        .join(progress, "source_name", "left")
+        .selectExpr("block", "count", "last_line_no", "zeroifnull(saved_position) AS consumed")
+        .where("last_line_no > consumed")
     )
-    reached = lines.groupBy(F.col("file_path").alias("source_name")).agg(
-        F.count("*").alias("saved_position"), F.lit(None).cast("bigint").alias("read_until")
+    place = F.row_number().over(Window.partitionBy("block").orderBy("byte_offset"))
+    unread = (
+        join_lookup(in_blocks, blocks, "block", "inner", skewed=False)
+        .withColumn("line_no", F.col("last_line_no") - F.col("count") + place)
+        .where("line_no > consumed")
+    )
+    reached = blocks.groupBy(F.col("block.file_path").alias("source_name")).agg(
+        F.max("last_line_no").alias("saved_position"), F.lit(None).cast("long").alias("read_until")
     )
     return NewLines(unread.select("file_path", "line_no", "raw_line"), reached)
 
 
 def with_file_totals(lines: DataFrame, **values: Column) -> DataFrame:
-    """``with_running_totals`` along each file of a table of lines, in blocks of bytes.
+    """``with_running_totals`` along each file of a table of lines, in blocks of bytes."""
+    return with_running_totals(lines, ["file_path"], ["byte_offset"], _byte_block(lines), **values)
 
-    Blocks grow with the table, so that neither a block's lines nor a file's blocks get too many.
-    """
+
+def _byte_block(lines: DataFrame) -> Column:
+    """Blocks grow with the table, so that neither a block's lines nor a file's blocks get many."""
     block_bytes = min(math.isqrt(estimated_bytes(lines)) * 8 + 1, 32 * MEBIBYTE)
-    block = F.floor(F.col("byte_offset") / block_bytes)
-    return with_running_totals(lines, ["file_path"], ["byte_offset"], block, **values)
+    return F.floor(F.col("byte_offset") / block_bytes)
 
 
-def _list_files(files: pyarrow.fs.FileSystem, root: str) -> pa.Table:
-    found = files.get_file_info(root)
-    entries = [found] if found.is_file else files.get_file_info(pyarrow.fs.FileSelector(root))
-    visible = [entry for entry in entries if entry.is_file and not entry.base_name.startswith(".")]
+def _list_files(source: Location) -> pa.Table:
+    visible = [entry for entry in source.files() if not entry.base_name.startswith(".")]
     sizes = [{"source_name": entry.path, "size": entry.size} for entry in visible]
     return pa.Table.from_pylist(sizes, _FILE_LIST)
 

@@ -219,4 +219,14 @@ access AS (
         unnest(coalesce(answer, GENERIC_ANSWER))
     FROM access_fields f LEFT JOIN answers ON agent = useragent
     WHERE host <> ''
+),
+
+-- The lines of both logs that become stored records.
+log_records AS (
+    SELECT 'access' AS input_kind, index_name AS source_name, record_id AS source_position,
+        useragent AS agent, host, request, outcome, caps
+    FROM access WHERE outcome <> 'failed'
+    UNION ALL
+    SELECT 'forensic', file_path, line_no, agent, host, request, outcome, caps
+    FROM forensic WHERE outcome <> 'failed'
 )

@@ -1,33 +1,49 @@
 """Enriching and routing attribute records as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from devicetrail.operators.attributes import FAILURE, SUCCESS, HeaderSource, enrich_attributes
+from devicetrail.operators.attributes import (
+    DETECTION_FIELDS,
+    FAILURE,
+    SUCCESS,
+    HeaderSource,
+    enrich_attributes,
+)
 from devicetrail.plans.scratch import cached
 from devicetrail.sinks.tables import AppendTable, write_together
-from devicetrail.sources.tables import SCHEMAS
-from devicetrail.streaming.job import StreamJob
+from devicetrail.sources.tables import SCHEMAS, text_columns
+from devicetrail.streaming.job import Catalog, StreamJob
 
 
 class AttributeRouting(StreamJob):
-    """Appends each record, which has the given ``schema``, to ``success`` or to ``failure``."""
+    """Appends each record, which has the given ``schema``, to ``success`` or to ``failure``.
+
+    ``shown`` is as for ``enrich_attributes``.
+    """
 
     def __init__(
         self,
-        catalog: DataFrame,
+        catalog: Catalog,
         output: str,
         headers: HeaderSource,
         schema: str | StructType = SCHEMAS["flow_records"],
+        shown: Sequence[str] = (),
     ):
         super().__init__(catalog, output)
-        self.headers = headers
+        self.headers, self.shown = headers, shown
+        if shown:
+            fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            detection = StructType.fromDDL(text_columns(*DETECTION_FIELDS, *shown))
+            schema = StructType(list(fields)).add("detection", detection)
         self.success = AppendTable(self.output / SUCCESS, schema)
         self.failure = AppendTable(self.output / FAILURE, schema)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(enrich_attributes(batch, self.catalog, self.headers)) as routed:
+        with cached(enrich_attributes(batch, self.catalog, self.headers, self.shown)) as routed:
             rows_for = {
                 self.success: routed.where(F.col("route") == SUCCESS),
                 self.failure: routed.where(F.col("route") == FAILURE),

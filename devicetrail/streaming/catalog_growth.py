@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from devicetrail.catalog.maintenance import refresh_catalog
 from devicetrail.catalog.store import CatalogStore
-from devicetrail.operators.events import explode_messages, is_event
-from devicetrail.operators.headers import with_device_agent
+from devicetrail.operators.events import is_event
 from devicetrail.operators.lookup import lookup_user_agent, select_capabilities
 from devicetrail.plans.scratch import cached
 from devicetrail.sinks.tables import AppendTable
 from devicetrail.sources.streams import with_message_ids
 from devicetrail.sources.tables import text_columns
 from devicetrail.streaming.job import StreamJob
-from devicetrail.streaming.messages import EVENT_PLACE, malformed_messages, set_aside_table
+from devicetrail.streaming.messages import (
+    EVENT_PLACE,
+    malformed_messages,
+    message_agents,
+    set_aside_table,
+)
 
 _CAPABILITIES = ("device_id", "brand_name", "form_factor")
 
@@ -39,8 +43,7 @@ class CatalogGrowth(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        exploded = explode_messages(with_message_ids(batch, batch_no), on_malformed="keep")
-        with cached(with_device_agent(exploded).drop("headers")) as rows:
+        with cached(message_agents(with_message_ids(batch, batch_no))) as rows:
             self.set_aside.write(batch_no, malformed_messages(rows))
             events = rows.where(is_event())
             refresh_catalog(self.store, events, "device_agent", self.resolve)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devicetrail.functions.events import typed_device_agent
-from devicetrail.functions.times import HOUR
+from devicetrail.functions.times import DAY
 from devicetrail.operators.events import drop_redeliveries
 from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.sinks.tables import AppendTable, PeriodTable
 from devicetrail.sources.tables import text_columns
-from devicetrail.streaming.job import StreamJob
+from devicetrail.streaming.job import Catalog, StreamJob
 
 _CAPABILITIES = ("device_id", "brand_name", "form_factor")
 _EVENTS = (
@@ -36,7 +36,7 @@ def earlier_ids(batch: DataFrame, batch_no: int, seen: PeriodTable) -> DataFrame
 class DeduplicatedEvents(StreamJob):
     """Appends each typed event, with its device, to the table ``events`` when it first arrives."""
 
-    def __init__(self, catalog: DataFrame, output: str, period_seconds: int = HOUR):
+    def __init__(self, catalog: Catalog, output: str, period_seconds: int = DAY):
         super().__init__(catalog, output)
         self.events = PeriodTable(
             self.output / "events", _EVENTS, AppendTable, "received_at", period_seconds

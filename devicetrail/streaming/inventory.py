@@ -10,7 +10,7 @@ from devicetrail.plans.scratch import cached
 from devicetrail.sinks.envelopes import rejection_reason
 from devicetrail.sinks.tables import AppendTable, SnapshotTable, write_together
 from devicetrail.sources.tables import SCHEMAS
-from devicetrail.streaming.job import StreamJob
+from devicetrail.streaming.job import Catalog, StreamJob
 
 _LATEST = ("last_index_time", "last_record_id", "last_useragent", "last_os_version")
 _INVENTORY = (
@@ -26,7 +26,7 @@ class DeviceInventory(StreamJob):
     failed lookups go to ``set_aside``.
     """
 
-    def __init__(self, catalog: DataFrame, output: str):
+    def __init__(self, catalog: Catalog, output: str):
         super().__init__(catalog, output)
         rejects = f"{SCHEMAS['access_log']}, reason string, lookup_error string"
         self.set_aside = AppendTable(self.output / "set_aside", rejects)

@@ -6,23 +6,30 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from devicetrail.catalog.store import CatalogStore
 from devicetrail.filesystem import Location
 from devicetrail.plans.scratch import scratch_scope
 
+type Catalog = DataFrame | CatalogStore
+
 
 class StreamJob(ABC):
     """Writes each micro-batch of a stream to the tables in one ``output`` folder.
 
     Spark's checkpoint lies in that folder too. After a stop, Spark hands the unfinished batch over
     again under the same number, and the tables skip whatever part of it they already have.
+
+    Given a ``CatalogStore``, each batch uses the whole version that is current when it starts, so
+    an upsert takes effect without a restart.
     """
 
     # The seconds between batches, unless ``start`` is told otherwise.
     interval = 60
 
-    def __init__(self, catalog: DataFrame, output: str):
-        self.catalog = catalog
-        self.output = Location(catalog.sparkSession, output)
+    def __init__(self, catalog: Catalog, output: str):
+        self._catalog_source = catalog
+        self._open_catalog()
+        self.output = Location(self.catalog.sparkSession, output)
 
     def narrow(self, source: DataFrame) -> DataFrame:
         """Choose the rows and columns to read. Choices in ``process`` do not reach the scan."""
@@ -42,8 +49,14 @@ class StreamJob(ABC):
         self._writer(source).trigger(availableNow=True).start().awaitTermination()
         return self
 
+    def _open_catalog(self) -> None:
+        source = self._catalog_source
+        is_stored = isinstance(source, CatalogStore)
+        self.catalog_version, self.catalog = source.read_versioned() if is_stored else (1, source)
+
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         def process_in_scope(batch: DataFrame, batch_no: int) -> None:
+            self._open_catalog()
             with scratch_scope(batch.sparkSession):
                 self.process(batch, batch_no)
 

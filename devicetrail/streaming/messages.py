@@ -25,7 +25,7 @@ from devicetrail.sinks.tables import AppendTable, write_together
 from devicetrail.sources.capability_csv import CSV_DIALECT
 from devicetrail.sources.streams import with_message_ids
 from devicetrail.sources.tables import SCHEMAS, text_columns
-from devicetrail.streaming.job import StreamJob
+from devicetrail.streaming.job import Catalog, StreamJob
 
 EVENT_PLACE = "message_id bigint, event_no int"
 
@@ -49,6 +49,12 @@ def malformed_messages(exploded: DataFrame) -> DataFrame:
     )
 
 
+def message_agents(messages: DataFrame) -> DataFrame:
+    """Explode messages, keeping malformed ones, with only the ``device_agent`` of each event."""
+    exploded = explode_messages(messages, on_malformed="keep")
+    return with_device_agent(exploded).drop("headers", "agent_header")
+
+
 class DeviceStream(StreamJob):
     """Looks events up by all their headers, and drops each message in which a lookup fails.
 
@@ -58,7 +64,7 @@ class DeviceStream(StreamJob):
 
     interval = 10
 
-    def __init__(self, catalog: DataFrame, output: str):
+    def __init__(self, catalog: Catalog, output: str):
         super().__init__(catalog, output)
         device = text_columns("device_name", "device_os_label", "device_form_factor")
         self.set_aside = set_aside_table(self.output)
@@ -76,24 +82,24 @@ class DeviceStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         messages = with_message_ids(batch, batch_no)
-        looked_up = lookup_user_agent(
-            with_device_agent(explode_messages(messages, on_malformed="keep")),
-            self.catalog,
-            "device_agent",
-            USUAL_CAPABILITIES,
-            derived={"other_capabilities": _other_capabilities()},
-        )
-        with cached(looked_up.drop("headers", "agent_header", "device_agent")) as events:
+        with cached(message_agents(messages)) as rows:
+            events = lookup_user_agent(
+                rows.where(is_event()).select("message_id", "event_no", "device_agent"),
+                self.catalog,
+                "device_agent",
+                USUAL_CAPABILITIES,
+                derived={"other_capabilities": _other_capabilities()},
+            )
             spoiled = spoiled_messages(events).withColumn("reason", F.lit(LOOKUP_FAILED))
             dropped = join_lookup(messages, spoiled, "message_id", "inner", skewed=False)
-            kept = drop_messages(events.where(is_event()), spoiled)
-            rows_for = {
-                self.set_aside: malformed_messages(events).unionByName(dropped),
-                self.devices: add_device_summary(kept),
-                self.records: kept,
-                self.brand_counts: brand_counts(kept, by=["message_id"]),
-            }
-            write_together(self.output, batch_no, rows_for)
+            with cached(drop_messages(events.drop("device_agent"), spoiled)) as kept:
+                rows_for = {
+                    self.set_aside: malformed_messages(rows).unionByName(dropped),
+                    self.devices: add_device_summary(kept),
+                    self.records: kept,
+                    self.brand_counts: brand_counts(kept, by=["message_id"]),
+                }
+                write_together(self.output, batch_no, rows_for)
 
     def write_reports(self, output: str) -> DataFrame:
         """Make the four CSV reports from the records of all batches so far."""
@@ -108,7 +114,7 @@ class TypedStream(StreamJob):
 
     interval = 30
 
-    def __init__(self, catalog: DataFrame, output: str):
+    def __init__(self, catalog: Catalog, output: str):
         super().__init__(catalog, output)
         fields = text_columns(*TYPED_KEYS, *SUMMARY_COLUMNS)
         self.set_aside = set_aside_table(self.output)
@@ -124,6 +130,29 @@ class TypedStream(StreamJob):
             self.events.write(batch_no, add_device_summary(looked_up))
 
 
+class VersionedStream(StreamJob):
+    """Looks events up by all their headers, and notes which version of the catalog answered.
+
+    Writes the tables ``events``, failed lookups included, and ``set_aside``.
+    """
+
+    capabilities = ("complete_device_name", "brand_name", "device_os_version", "form_factor")
+
+    def __init__(self, catalog: Catalog, output: str):
+        super().__init__(catalog, output)
+        answer = f"catalog_version int, {text_columns('outcome', 'device_id', *self.capabilities)}"
+        self.set_aside = set_aside_table(self.output)
+        self.events = AppendTable(self.output / "events", f"{EVENT_PLACE}, {answer}")
+
+    def process(self, batch: DataFrame, batch_no: int) -> None:
+        with cached(message_agents(with_message_ids(batch, batch_no))) as rows:
+            self.set_aside.write(batch_no, malformed_messages(rows))
+            version = F.lit(self.catalog_version)
+            events = rows.where(is_event()).withColumn("catalog_version", version)
+            looked_up = lookup_user_agent(events, self.catalog, "device_agent", self.capabilities)
+            self.events.write(batch_no, looked_up)
+
+
 def _other_capabilities() -> Column:
     """An answer's unusual capabilities as one text, so that all CSV files have the same header."""
     others = F.map_filter("capabilities", lambda name, _: ~name.isin(*USUAL_CAPABILITIES))

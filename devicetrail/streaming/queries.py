@@ -5,10 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from devicetrail.catalog.rules import RuleSet, classify_agents
-from devicetrail.functions.times import WEEK
 from devicetrail.operators.lookup import SUMMARY_COLUMNS
 from devicetrail.plans.scratch import scratch_folder
-from devicetrail.sources.streams import FILES_PER_BATCH, stream_table
+from devicetrail.sources.streams import stream_table
 from devicetrail.sources.tables import read_table
 from devicetrail.streaming.catalog_growth import CatalogGrowth
 from devicetrail.streaming.job import StreamJob
@@ -39,7 +38,7 @@ def typed_stream_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each message, the events per brand so far in its half minute."""
-    return _run_in_periods(RunningBrandCounts, spark, data_dir, "event_messages").counts.read()
+    return _run(RunningBrandCounts, spark, data_dir, "event_messages").counts.read()
 
 
 def stream_catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +56,12 @@ def stream_brand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and failures per operating system in sliding windows, with the outages flagged."""
     job = _run(FailureAlerts, spark, data_dir, "video_events")
-    job.raise_alerts()
     return job.windows.read().withColumn("is_alert", job.is_alert)
 
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The viewing sessions of each client and agent."""
-    return _run_in_periods(ViewingSessions, spark, data_dir, "video_events").sessions.read()
+    return _run(ViewingSessions, spark, data_dir, "video_events").sessions.read()
 
 
 def _run[Job: StreamJob](
@@ -72,12 +70,3 @@ def _run[Job: StreamJob](
     catalog = read_table(spark, data_dir, "agent_catalog")
     job = kind(catalog, scratch_folder(spark, "stream").path, **settings)
     return job.catch_up(stream_table(spark, data_dir, table))
-
-
-def _run_in_periods[Job: StreamJob](
-    kind: type[Job], spark: SparkSession, data_dir: str, table: str
-) -> Job:
-    """Short periods spare later batches work. For a single batch they only make small files."""
-    if len(read_table(spark, data_dir, table).inputFiles()) > FILES_PER_BATCH:
-        return _run(kind, spark, data_dir, table)
-    return _run(kind, spark, data_dir, table, period_seconds=WEEK)

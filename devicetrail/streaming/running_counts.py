@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from devicetrail.functions.events import typed_device_agent
 from devicetrail.functions.text import BYTE_ORDER_MARK
-from devicetrail.functions.times import MINUTE, interval_start
+from devicetrail.functions.times import DAY, interval_start
 from devicetrail.operators.events import explode_messages, project_events
 from devicetrail.operators.lookup import lookup_user_agent
+from devicetrail.plans.joins import join_lookup
 from devicetrail.plans.ordering import ROWS_SO_FAR, with_chunks
-from devicetrail.sinks.tables import AppendTable, PeriodTable, SnapshotTable
+from devicetrail.plans.scratch import materialize_measuring
+from devicetrail.sinks.tables import AppendTable, PeriodTable, RevisedTable
 from devicetrail.sources.streams import with_message_ids
-from devicetrail.streaming.job import StreamJob
+from devicetrail.streaming.job import Catalog, StreamJob
 
 BATCH_SECONDS = 30
 
@@ -28,28 +30,37 @@ class RunningBrandCounts(StreamJob):
 
     Counts start anew every ``BATCH_SECONDS`` of ``received_at``. The brands of each message are
     kept in ``tallies``, so a half minute that gets another message is simply counted again.
+    No other half minute is.
     """
 
     interval = BATCH_SECONDS
 
-    def __init__(self, catalog: DataFrame, output: str, period_seconds: int = 5 * MINUTE):
+    def __init__(self, catalog: Catalog, output: str, period_seconds: int = DAY):
         super().__init__(catalog, output)
         self.tallies = PeriodTable(
             self.output / "tallies", _TALLIES, AppendTable, "batch_start", period_seconds
         )
-        self.counts = PeriodTable(
-            self.output / "running_counts", _COUNTS, SnapshotTable, "batch_start", period_seconds
+        self.counts = RevisedTable(
+            self.output / "running_counts", _COUNTS, "batch_start", period_seconds
         )
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         new_tallies = tally_messages(with_message_ids(batch, batch_no), self.catalog)
         periods = self.tallies.write(batch_no, new_tallies)
-        start = F.unix_seconds("batch_start")
-        written = self.tallies.read_batch(batch_no, periods)
-        is_touched = start.between(*written.agg(F.min(start), F.max(start)).first())
-        recounted = accumulate_brands(self.tallies.read(periods).where(is_touched))
-        unchanged = self.counts.read(periods, before=batch_no).where(~is_touched)
-        self.counts.write(batch_no, unchanged.unionByName(recounted))
+        touched, span = materialize_measuring(
+            self.tallies.read_batch(batch_no, periods).select("batch_start").distinct(),
+            first=F.min("batch_start").cast("long"),
+            last=F.max("batch_start").cast("long"),
+        )
+        first, last = (F.timestamp_seconds(F.lit(span[end])) for end in ("first", "last"))
+        in_span = F.col("batch_start").between(first, last)
+
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return join_lookup(rows.where(in_span), touched, "batch_start", "left_semi")
+
+        outdated = of_touched(self.counts.read_with_files(periods))
+        recounted = accumulate_brands(of_touched(self.tallies.read(periods)))
+        self.counts.revise(batch_no, outdated, ["batch_start"], recounted)
 
 
 def tally_messages(messages: DataFrame, catalog: DataFrame) -> DataFrame:

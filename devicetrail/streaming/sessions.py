@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from devicetrail.functions.events import client_address, is_failure, is_on_time, typed_device_agent
 from devicetrail.functions.expressions import named
-from devicetrail.functions.times import HOUR, MINUTE
+from devicetrail.functions.times import DAY, MINUTE
 from devicetrail.operators.events import drop_redeliveries
 from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.plans.scratch import materialize, materialize_measuring
 from devicetrail.plans.sessions import merge_sessions
-from devicetrail.sinks.tables import AppendTable, PeriodTable, SnapshotTable
+from devicetrail.sinks.tables import AppendTable, PeriodTable, RevisedTable
 from devicetrail.streaming.deduplication import earlier_ids
-from devicetrail.streaming.job import StreamJob
+from devicetrail.streaming.job import Catalog, StreamJob
 
 SESSION_GAP = 30 * MINUTE
 
@@ -28,17 +28,17 @@ class ViewingSessions(StreamJob):
     """Keeps one row per session of a client and agent in ``sessions``, open ones included.
 
     A pause of more than ``SESSION_GAP`` ends a session. Late events are left out, and redelivered
-    ones are recognised by the ids in ``seen``. The table is cut by ``session_end``, so a batch
-    reads and rewrites only the sessions that are recent enough to go on.
+    ones are recognised by the ids in ``seen``. A batch merges only the sessions of its own viewers
+    that lie near its events in time, and rewrites only the files that hold those.
     """
 
-    def __init__(self, catalog: DataFrame, output: str, period_seconds: int = HOUR):
+    def __init__(self, catalog: Catalog, output: str, period_seconds: int = DAY):
         super().__init__(catalog, output)
         self.seen = PeriodTable(
             self.output / "seen", _SEEN, AppendTable, "received_at", period_seconds
         )
-        self.sessions = PeriodTable(
-            self.output / "sessions", _SESSIONS, SnapshotTable, "session_end", period_seconds
+        self.sessions = RevisedTable(
+            self.output / "sessions", _SESSIONS, "session_end", period_seconds
         )
 
     def narrow(self, source: DataFrame) -> DataFrame:
@@ -58,6 +58,7 @@ class ViewingSessions(StreamJob):
         fresh, measured = materialize_measuring(
             drop_redeliveries(batch).join(seen_ids, "event_id", "left_anti"),
             start=F.min(F.unix_seconds("session_start")),
+            end=F.max(F.unix_seconds("session_end")) + 1,
         )
         if measured["start"] is None:
             return
@@ -66,14 +67,17 @@ class ViewingSessions(StreamJob):
         earliest_end = measured["start"] - SESSION_GAP
         length = self.sessions.period_seconds
         periods = [period for period in self.sessions.periods() if period + length > earliest_end]
-        stored = self.sessions.read(periods, before=batch_no)
-        may_go_on = F.unix_seconds("session_end") >= earliest_end
+        is_near = (F.col("session_end") >= F.timestamp_seconds(F.lit(earliest_end))) & (
+            F.col("session_start") <= F.timestamp_seconds(F.lit(measured["end"] + SESSION_GAP))
+        )
+        viewer = F.xxhash64(*_VIEWER).alias("viewer")
+        near = self.sessions.read_with_files(periods).where(is_near).select("*", viewer)
+        reopened = materialize(near.join(fresh.select(viewer).distinct(), "viewer", "left_semi"))
 
-        spans = fresh.unionByName(stored.where(may_go_on), allowMissingColumns=True)
+        spans = fresh.unionByName(reopened, allowMissingColumns=True)
         measures = {"event_count": F.sum, "failure_count": F.sum}
         merged = merge_sessions(spans, _VIEWER, SESSION_GAP, measures)
-        looked_up = lookup_user_agent(
+        sessions = lookup_user_agent(
             merged, self.catalog, "device_agent", ["form_factor"], before_shuffle=materialize
         )
-        sessions = stored.where(~may_go_on).union(looked_up.select(*stored.columns))
-        self.sessions.write(batch_no, sessions, periods)
+        self.sessions.revise(batch_no, reopened, [*_VIEWER, "session_start"], sessions)

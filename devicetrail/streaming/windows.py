@@ -9,19 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from devicetrail.functions.events import (
-    ARRIVAL_DELAY,
-    is_failure,
-    is_on_time,
-    is_play,
-    typed_device_agent,
-)
+from devicetrail.functions.events import is_failure, is_on_time, is_play, typed_device_agent
 from devicetrail.functions.times import HOUR, WEEK, interval_start
 from devicetrail.operators.lookup import sum_by_device
 from devicetrail.plans.scratch import materialize_measuring
 from devicetrail.sinks.tables import AppendTable, PeriodTable, SnapshotTable
 from devicetrail.sources.tables import SCHEMAS
-from devicetrail.streaming.job import StreamJob
+from devicetrail.streaming.job import Catalog, StreamJob
 
 ALERT_WINDOW = 6 * HOUR
 
@@ -35,7 +29,7 @@ class BrandWindows(StreamJob):
     Late events, and those without a time, go to ``late``.
     """
 
-    def __init__(self, catalog: DataFrame, output: str):
+    def __init__(self, catalog: Catalog, output: str):
         super().__init__(catalog, output)
         self.late = AppendTable(self.output / "late", SCHEMAS["video_events"])
         self.windows = PeriodTable(
@@ -60,18 +54,20 @@ class BrandWindows(StreamJob):
 class FailureAlerts(StreamJob):
     """Keeps plays and failures per operating system in six-hour ``windows`` that start hourly.
 
-    A window alerts if it has ``min_plays`` and at least ``failure_share`` of them failed. It is
-    written to ``alerts`` once, when it closes: when a play is received so long after the window's
-    end that no on-time event can follow.
+    A window alerts if it has ``min_plays`` and at least ``failure_share`` of them failed. The
+    table ``alerts`` has one row for each window that does, by all the plays seen so far. Rows may
+    be delivered in any order, so later plays can raise an alert or take one back.
     """
 
     def __init__(
-        self, catalog: DataFrame, output: str, min_plays: int = 20, failure_share: float = 0.25
+        self, catalog: Catalog, output: str, min_plays: int = 20, failure_share: float = 0.25
     ):
         super().__init__(catalog, output)
         plays, failures = F.col("play_count"), F.col("failure_count")
         self.is_alert = (plays >= min_plays) & (failures >= plays * failure_share)
-        self.alerts = AppendTable(self.output / "alerts", _SYSTEM_WINDOWS, "alert_batch")
+        self.alerts = PeriodTable(
+            self.output / "alerts", _SYSTEM_WINDOWS, SnapshotTable, "window_start", WEEK
+        )
         self.windows = PeriodTable(
             self.output / "windows", _SYSTEM_WINDOWS, SnapshotTable, "window_start", WEEK
         )
@@ -97,28 +93,16 @@ class FailureAlerts(StreamJob):
         )
         window = F.window("hour", f"{ALERT_WINDOW} seconds", f"{HOUR} seconds")
         counts = hourly.where(F.col("device_os") != "").withColumn("window_start", window.start)
-        _add_counts(self.windows, batch_no, counts.drop("hour"), ["window_start", "device_os"])
-
-        (clock,) = batch.agg(F.max(F.unix_seconds("received_at"))).first()
-        if clock is not None:
-            self.raise_alerts(clock)
-
-    def raise_alerts(self, clock: int | None = None) -> None:
-        """Write the new alerts of the windows closed at ``clock``, which is in epoch seconds.
-
-        Without a clock all windows count as closed, as they are when the stream has ended.
-        """
-        due = self.windows.read().where(self.is_alert)
-        if clock is not None:
-            due = due.where(F.unix_seconds("window_start") + ALERT_WINDOW + ARRIVAL_DELAY < clock)
-        new = due.join(self.alerts.read(), ["window_start", "device_os"], "left_anti")
-        if not new.isEmpty():
-            self.alerts.write(self.alerts.last_number() + 1, new)
+        keys = ["window_start", "device_os"]
+        periods = _add_counts(self.windows, batch_no, counts.drop("hour"), keys)
+        self.alerts.write(batch_no, self.windows.read(periods).where(self.is_alert), periods)
 
 
-def _add_counts(table: PeriodTable, batch_no: int, counts: DataFrame, keys: Sequence[str]) -> None:
-    """Add a batch's counts to those that the table had before the batch."""
+def _add_counts(
+    table: PeriodTable, batch_no: int, counts: DataFrame, keys: Sequence[str]
+) -> list[int]:
+    """Add a batch's counts to those that the table had before it; return the periods touched."""
     counts, measured = materialize_measuring(counts, periods=F.collect_set(table.period()))
     sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
     earlier = table.read(measured["periods"], before=batch_no)
-    table.write(batch_no, earlier.unionByName(counts).groupBy(*keys).agg(*sums))
+    return table.write(batch_no, earlier.unionByName(counts).groupBy(*keys).agg(*sums))

@@ -1,5 +1,6 @@
 """Rules, the stored catalog, suggestions for unknown agents, and learned rules."""
 
+import itertools
 import random
 import re
 from fractions import Fraction
@@ -9,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from devicetrail.catalog import similarity
 from devicetrail.catalog.agents import distinct_agents, identified_agents, unknown_agents
 from devicetrail.catalog.history import lookup_as_of
 from devicetrail.catalog.induction import induce_rules
@@ -150,6 +152,24 @@ def test_similar_agents_of_any_length(spark, table, least):
     assert_best_matches(match_by_tokens(unknown, catalog, least), agents, candidates, least)
 
 
+def test_many_long_similar_agents_are_not_all_paired(spark, table, monkeypatch):
+    common = " ".join(f"w{number}" for number in range(40))
+    builds = list(itertools.product(range(20), repeat=2))
+    catalog = table("agent_catalog", [(f"{common} a{a} b{b} old", {}, None) for a, b in builds])
+    unknown = frame(spark, "user_agent string", [(f"{common} a{a} b{b}",) for a, b in builds])
+    pair_up, pairs = similarity._pair_by_rare_tokens, []
+
+    def counting(*arguments):
+        paired = pair_up(*arguments)
+        pairs.append(paired.count())
+        return paired
+
+    monkeypatch.setattr(similarity, "_pair_by_rare_tokens", counting)
+    matches = tuples(match_by_tokens(unknown, catalog), "user_agent", "matched_agent")
+    assert matches == [(agent, f"{agent} old") for (agent,) in tuples(unknown)]
+    assert 0 < sum(pairs) < len(builds) ** 2 / 10
+
+
 def test_learned_rules_identify_agents_that_they_never_saw(spark, test_data):
     catalog = read_table(spark, str(test_data / "sf0.1"), "agent_catalog")
     is_hidden = F.crc32("user_agent") % 10 == 0
@@ -160,8 +180,7 @@ def test_learned_rules_identify_agents_that_they_never_saw(spark, test_data):
     answers = dict(device_ids(classify_agents(hidden, rules)))
 
     accuracy = sum(answers[agent] == truth[agent] for agent in truth) / len(truth)
-    (reported,) = learned.agg(F.sum("correct_agents") / F.sum("test_agents")).first()
-    assert accuracy > 0.9 and reported > 0.9
+    assert accuracy > 0.9 and learned.first().held_out_accuracy == pytest.approx(accuracy, abs=0.03)
     assert not rules.invalid and learned.count() < 300
 
 
@@ -178,3 +197,13 @@ def test_a_longer_model_name_is_ranked_before_its_beginning(spark, table):
     answers = dict(tuples(classify_agents(unseen, RuleSet(learned)), "user_agent", "capabilities"))
     assert [answers[agent]["device_id"] for agent in agents] == ["x1_max", "x1", "generic"]
     assert answers["C (X1+)"] == {"device_id": "x1", "device_os": "Handix"}
+
+
+def test_all_codes_of_a_device_become_one_rule_and_unlearnable_agents_count_as_wrong(spark, table):
+    codes = {f"{device}{number}": device for device in "PQ" for number in range(6)}
+    rows = [(f"B/{n} ({it})", {"device_id": codes[it]}, "") for it in codes for n in range(20)]
+    rows += [(f"B/{n % 20} (Z{n})", {"device_id": f"z{n}"}, "") for n in range(240)]
+    learned = materialize(induce_rules(table("agent_catalog", rows)))
+    unseen = frame(spark, "user_agent string", [(code,) for code in codes])
+    assert dict(device_ids(classify_agents(unseen, RuleSet(learned)))) == codes
+    assert learned.count() == 2 and 0.3 < learned.first().held_out_accuracy < 0.7

@@ -67,6 +67,8 @@ def test_both_logs_into_one_destination(run, tmp_path, capsys):
         " --capabilities form_factor is_mobile"
     )
     run("retry-failed-lookups --catalog $C --destination $T/logs")
+    run("retry-failed-lookups --catalog $C --destination $T/logs --log forensic")
+    run("backfill-capabilities --catalog $C --destination $T/logs --capabilities form_factor")
     run("summarize-logs --destination $T/logs")
     shown = capsys.readouterr().out
     assert "enriched_access_combined" in shown and "Smartphone" in shown
@@ -92,6 +94,7 @@ def test_event_file_commands(run, tmp_path):
 
 def test_attribute_commands(run, rows_at):
     settings = "--source $D/flow_records.parquet --catalog $C --prefix http.headers."
+    settings += " --device-headers X-Original-User-Agent User-Agent"
     run(f"route-attributes {settings} --output $T/batch")
     run(f"stream --job attributes --catch-up {settings} --output $T/stream")
     assert rows_at("batch/success") == rows_at("stream/success") > 0
@@ -131,6 +134,8 @@ def test_life_of_a_catalog(spark, run, rows_at, tmp_path):
         ("refresh-catalog --store $T/out --events $T", "either --rules or --service-url"),
         ("refresh-catalog --store $T/out --events $T --service-url nowhere", "no HTTP address"),
         ("stream --job sessions --text-lines --source $T --catalog $C --output $T/out", "text"),
+        ("detect-requests --requests $T --service-url nowhere --output $T/out", "no HTTP address"),
+        ("ingest-forensic-log --source $T --catalog $C --destination $T/out --rules $C", "store"),
         ("enrich-event-files --source $C --catalog $C --output $T", "already exists"),
     ],
 )

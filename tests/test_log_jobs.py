@@ -6,10 +6,15 @@ import time
 
 import pytest
 
+from devicetrail.catalog.maintenance import GrowingCatalog
+from devicetrail.catalog.rules import RuleSet, classify_agents
+from devicetrail.catalog.store import CatalogStore
 from devicetrail.filesystem import Location
+from devicetrail.jobs import forensic_log
 from devicetrail.jobs.access_log import migrate_access_log, retry_failed_lookups
 from devicetrail.jobs.forensic_log import ingest_forensic_log
 from devicetrail.jobs.lease import LEASE_SECONDS, AlreadyRunningError, exclusive
+from devicetrail.jobs.log_backfill import backfill_capabilities
 from devicetrail.jobs.log_store import FILES, INDEXES, LogStore
 from devicetrail.operators.policies import LookupFailedError
 from tests.samples import BROKEN, PHONE, UNKNOWN, access_line, forensic_line, tuples
@@ -80,6 +85,16 @@ def test_later_migrations_keep_strictly_within_their_bounds(table, catalog, stor
     assert (record_ids(store.records), record_ids(store.rejected)) == ([5, 101, 698, 700], [699])
 
 
+def test_rejects_that_arrive_behind_an_earlier_one_are_not_lost(table, catalog, store):
+    rows = [(1, "main", 100, access_line()), (2, "main", 105, "noise")]
+    migrate_access_log(table("access_log", rows), catalog, store)
+    rows += [(3, "main", 105, access_line(BROKEN)), (4, "main", 104, "noise")]
+    rows += [(5, "main", 105, access_line()), (6, "main", 110, access_line())]
+    for _ in range(2):
+        migrate_access_log(table("access_log", rows), catalog, store)
+        assert (record_ids(store.records), record_ids(store.rejected)) == ([1, 5, 6], [2, 3, 4])
+
+
 def test_both_time_bounds_reach_the_scan(table, catalog, store, monkeypatch):
     raw_log = table("access_log", [(second, "main", second, "") for second in (100, 150, 900)])
     store.create(table("ingest_progress", [("main", 100)]))
@@ -122,7 +137,7 @@ def test_failed_lookups_are_recovered_once(table, catalog, store):
     mended = table("agent_catalog", [(BROKEN, {"device_id": "mended"}, None)])
     for _ in range(2):
         retry_failed_lookups(mended, store)
-        assert record_ids(store.records) == [1, 2]
+        assert (record_ids(store.records), record_ids(store.rejected)) == ([1, 2, 3], [])
     migrate_access_log(raw_log, mended, store)
     retry_failed_lookups(mended, store)
     assert record_ids(store.records) == [1, 2, 3]
@@ -219,3 +234,68 @@ def test_headers_cannot_pose_as_fields(table, catalog, store):
     ]
     envelope = tuples(store.records.read(), "host", "source", "sourcetype")
     assert envelope == [("site.example", "a.log", "mod_log_forensic")]
+
+
+def test_a_failed_forensic_line_is_recovered_once_like_any_other(
+    spark, table, catalog, store, tmp_path
+):
+    texts = [forensic_line(1, BROKEN) + "|Last:x\r\r", "noise", forensic_line(3)]
+    lines = table("forensic_log", [("a.log", *numbered) for numbered in enumerate(texts)])
+    mended = table("agent_catalog", [(BROKEN, {"device_id": "mended"}, None)])
+    direct = LogStore(spark, str(tmp_path / "direct"))
+    ingest_forensic_log(lines, mended, direct)
+    ingest_forensic_log(lines, catalog, store)
+    for _ in range(2):
+        forensic_log.retry_failed_lookups(mended, store)
+        assert tuples(store.records.read())[:-1] == tuples(direct.records.read())[:1]
+        assert [item["reason"] for item in payloads(store.rejected)] == ["malformed"]
+        assert positions(store, FILES) == {"a.log": 3}
+
+
+def test_unknown_agents_are_resolved_once_and_an_outage_stores_nothing(
+    spark, table, catalog, store, tmp_path
+):
+    raw_log = table("access_log", [(n, "main", n, access_line(UNKNOWN)) for n in (1, 2)])
+    stored, asked = CatalogStore(spark, str(tmp_path / "catalog")).start_from(catalog), []
+    rules = RuleSet(table("detection_rules", [(1, "Unheard", {"device_id": "found"})]))
+
+    def unreachable(_):
+        raise Stopped
+
+    def resolve(agents):
+        asked.append(tuples(agents))
+        return classify_agents(agents, rules)
+
+    with pytest.raises(Stopped):
+        migrate_access_log(raw_log, GrowingCatalog(stored, unreachable), store)
+    assert not store.exists() and stored.read().count() == catalog.count()
+    for _ in range(2):
+        migrate_access_log(raw_log, GrowingCatalog(stored, resolve), store)
+        assert [item["device_id"] for item in payloads(store.records)] == ["found"] * 2
+    assert asked == [[(UNKNOWN,)]]
+
+
+def test_a_stopped_and_repeated_backfill_equals_a_fresh_ingest(
+    spark, table, catalog, store, tmp_path, monkeypatch
+):
+    raw_log = table("access_log", [(1, "main", 1, access_line()), (2, "main", 2, access_line("?"))])
+    lines = table("forensic_log", [("a.log", 0, forensic_line(1))])
+    fresh, wanted = LogStore(spark, str(tmp_path / "fresh")), ["input_kind", "brand_name"]
+    for destination, capabilities in ((store, ["brand_name", "is_tablet"]), (fresh, wanted)):
+        migrate_access_log(raw_log, catalog, destination, capabilities=capabilities)
+        ingest_forensic_log(lines, catalog, destination, capabilities=capabilities)
+    move_to = Location.move_to
+
+    def move_or_stop(source, target):
+        if "/revised/" in source.path:
+            raise Stopped
+        return move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "move_to", move_or_stop)
+        backfill_capabilities(catalog, store, wanted)
+    failing = table("agent_catalog", [(PHONE, None, "Timed out")])
+    run_no = backfill_capabilities(failing, store, wanted)
+    assert tuples(store.records.read()) == tuples(fresh.records.read())
+    assert (positions(store), positions(store, FILES)) == ({"main": 2}, {"a.log": 1})
+    assert not (tmp_path / "destination" / "runs" / f"run_no={run_no}" / "superseded").exists()

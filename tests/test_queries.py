@@ -12,7 +12,6 @@ WITHOUT_SQL = {
     "brand_reach_estimate",
     "detection_rule_induction",
     "form_factor_classifier",
-    "remote_device_detection",
     "response_size_quantiles",
     "robot_behaviour_model",
     "rolling_agent_cardinality",

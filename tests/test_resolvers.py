@@ -7,11 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PythonException
 
-from devicetrail.catalog.queries import remote_device_detection
 from devicetrail.catalog.resolvers import ServiceUnavailableError, resolve_agents, resolve_headers
-from devicetrail.catalog.service import OfflineResolver, ServiceClient
+from devicetrail.catalog.service import ServiceClient
 from devicetrail.functions.headers import HEADER_LIST
-from devicetrail.operators.queries import lookup_by_headers
 from tests.samples import frame, lines_in, tuples
 
 
@@ -67,23 +65,6 @@ def test_an_outage_stops_the_job(spark):
         resolve_agents(frame(spark, "user_agent string", [("a",)]), lambda: unreachable)
 
 
-def test_remote_detection_equals_asking_for_each_request(spark, data_dir):
-    def expected(agent):
-        try:
-            return OfflineResolver()(agent)["platform"] if agent else "generic"
-        except LookupError as error:
-            return str(error)
-
-    def actual(outcome, capabilities, error):
-        return json.loads(capabilities)["platform"] if outcome == "matched" else error or outcome
-
-    agents = tuples(lookup_by_headers(spark, data_dir), "request_id", "device_agent")
-    found = tuples(remote_device_detection(spark, data_dir))
-    assert [(number, by, actual(*answer)) for number, by, *answer in found] == [
-        (number, "offline", expected(agent)) for number, agent in agents
-    ]
-
-
 class ScriptedConnection:
     """Plays back responses, as ``(status, body)``, and errors."""
 
@@ -134,6 +115,12 @@ def test_the_client_tells_a_bad_request_from_an_outage(script, error, text):
         client_with(*script)({"User-Agent": "agent"})
 
 
+@pytest.mark.parametrize("answer", [{}, [], None, {"status": "maintenance"}, {"capabilities": []}])
+def test_an_answer_of_the_wrong_shape_is_an_outage(answer):
+    with pytest.raises(ServiceUnavailableError, match="neither capabilities nor an error"):
+        client_with(*[(200, answer)] * 3)("agent")
+
+
 def test_the_client_needs_an_http_address():
     with pytest.raises(ValueError, match="no HTTP address"):
         ServiceClient("detection.example")

@@ -1,6 +1,7 @@
 """Sources and sinks on real files."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,7 +15,7 @@ from devicetrail.sinks.files import write_csv
 from devicetrail.sinks.tables import AppendTable, PeriodTable, SnapshotTable
 from devicetrail.sources.capability_csv import read_capability_csv
 from devicetrail.sources.event_files import read_whole_files
-from devicetrail.sources.log_files import read_log_files
+from devicetrail.sources.log_files import read_line_table, read_log_files
 from devicetrail.sources.tables import SCHEMAS, scan_raw_log
 from tests.samples import at, frame, tuples
 
@@ -66,6 +67,16 @@ def test_log_files_resume(spark, tmp_path, saved, closed, lines, reached):
     assert tuples(unread.reached, "saved_position", "read_until") == reached
 
 
+def test_consumed_blocks_of_a_line_table_are_not_shuffled(spark, table):
+    lines = table("forensic_log", [(it, 100 * n, f"{n + 1}") for it in "ab" for n in range(2_000)])
+    progress = frame(spark, PROGRESS, [("a", 1_995, None), ("b", 2_000, None)])
+    unread = read_line_table(lines, progress).lines
+    assert tuples(unread) == [("a", n, str(n)) for n in range(1_996, 2_001)]
+    explained = spark._jvm.PythonSQLUtils.explainString(unread._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", explained)
+    assert shuffled and max(map(float, shuffled)) < 100
+
+
 def test_whole_files_keep_their_names_and_text(spark, tmp_path):
     files = {"a b+c%20.json": "[\r\n]\n", "é.json": "砚", "empty.json": ""}
     for name, text in files.items():
@@ -104,6 +115,20 @@ def test_csv_is_read_by_column_name(spark, tmp_path, line_breaks):
     assert tuples(records, *cells, "brand_name") == [(True, 720, "007", None)]
 
 
+def test_one_csv_file_can_be_split_unless_a_cell_has_a_line_break(spark, tmp_path):
+    session, file = spark.newSession(), tmp_path / "records.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    rest = "," * (len(USUAL_CAPABILITIES) - 1)
+    file.write_text(",".join(USUAL_CAPABILITIES) + f'\n"a,""b"{rest}' * 500)
+    records = read_capability_csv(session, str(file), line_breaks=False)
+    assert tuples(records, USUAL_CAPABILITIES[0]) == [('a,"b',)] * 500
+    assert records.select(F.spark_partition_id()).distinct().count() > 3
+
+    file.write_text(f'{file.read_text()}\n"two\nlines"{rest}')
+    with pytest.raises(ValueError, match="line break"):
+        read_capability_csv(session, str(file), line_breaks=False)
+
+
 def test_csv_without_the_usual_columns_is_refused(spark, tmp_path):
     (tmp_path / "records.csv").write_text("device_id\nx\n")
     with pytest.raises(ValueError, match="lacks the columns complete_device_name"):

@@ -12,8 +12,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from devicetrail.catalog.maintenance import upsert_catalog
 from devicetrail.catalog.rules import RuleSet, classify_agents
+from devicetrail.catalog.store import CatalogStore
 from devicetrail.cli.commands import STREAMS
+from devicetrail.filesystem import Location
 from devicetrail.functions.times import DAY, HOUR
 from devicetrail.operators.attributes import HEADER_PREFIX, HeaderSource
 from devicetrail.sinks.tables import AppendTable, PeriodTable
@@ -22,7 +25,8 @@ from devicetrail.sources.tables import SCHEMAS, read_table, table_path
 from devicetrail.streaming.attributes import AttributeRouting
 from devicetrail.streaming.catalog_growth import CatalogGrowth
 from devicetrail.streaming.job import StreamJob
-from devicetrail.streaming.messages import DeviceStream, TypedStream
+from devicetrail.streaming.messages import DeviceStream, TypedStream, VersionedStream
+from devicetrail.streaming.running_counts import RunningBrandCounts
 from devicetrail.streaming.sessions import ViewingSessions
 from devicetrail.streaming.windows import BrandWindows, FailureAlerts
 from tests.comparing import assert_same_table
@@ -84,9 +88,7 @@ def outcome(request, spark, awkward_dir, tmp_path_factory):
     extra_settings = {
         "attributes": {"headers": HeaderSource(HEADER_PREFIX)},
         "catalog-growth": {"resolve": partial(classify_agents, rules=rules)},
-        "running-counts": {"period_seconds": DAY},
-        "deduplicate": {"period_seconds": DAY},
-        "sessions": {"period_seconds": DAY},
+        "failure-alerts": {"min_plays": 3},
     }
     root = tmp_path_factory.mktemp("streams")
 
@@ -105,10 +107,13 @@ def outcome(request, spark, awkward_dir, tmp_path_factory):
             run_until_stopped(new_job(output), with_second, after_one_table)
         disturbed = new_job(output).catch_up(inbox.deliver(third))
 
-        for table in tables_of(calm).keys() - {"alerts"}:
+        for table in tables_of(calm):
             actual, expected = (getattr(job, table).read().toArrow() for job in (disturbed, calm))
             assert len(expected) > 0
             assert_same_table(actual, expected)
+            if table != "records":
+                as_stored = spark.read.parquet(getattr(disturbed, table).location.path)
+                assert as_stored.count() == len(expected)
 
     yield from start_cases(request, check)
 
@@ -224,7 +229,51 @@ def test_a_straggler_joins_two_stored_sessions(spark, catalog, tmp_path):
         assert tuples(job.sessions.read(), "event_count") == sizes
 
 
-def test_each_window_alerts_once_when_it_closes(spark, catalog, tmp_path):
+def test_a_straggler_rewrites_only_the_files_of_its_own_session(spark, catalog, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path, "video_events"), tmp_path / "out" / "sessions"
+    job = ViewingSessions(catalog, str(tmp_path / "out"))
+    others = [video_event(1, 0, user_agent=TABLET), video_event(2, 5 * HOUR), video_event(3, DAY)]
+    job.catch_up(inbox.deliver(others))
+    untouched = set(folder.rglob("part-*"))
+    job.catch_up(inbox.deliver([video_event(4, 0)]))
+    job.catch_up(inbox.deliver([video_event(5, 60)]))
+    assert len(set(folder.rglob("part-*")) ^ untouched) == 1
+    assert tuples(spark.read.parquet(str(folder)), "event_count") == [(1,), (1,), (1,), (2,)]
+
+
+def test_running_counts_by_hand_with_a_stop_in_mid_revision(spark, catalog, tmp_path, monkeypatch):
+    inbox, output = Inbox(spark, tmp_path, "event_messages"), str(tmp_path / "out")
+    first = [(1, at(5), message(PHONE, PHONE)), (2, at(29), "[]"), (3, at(30), message(PHONE))]
+    RunningBrandCounts(catalog, output).catch_up(inbox.deliver(first))
+    source, move_to = inbox.deliver([(4, at(1), message(TABLET, PHONE))]), Location.move_to
+
+    def move_or_stop(files, target):
+        if "running_counts" in target.path and target.name == "batch_no=1":
+            raise RuntimeError("stopped by the test")
+        return move_to(files, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Location, "move_to", move_or_stop)
+        RunningBrandCounts(catalog, output).catch_up(source)
+    counts = RunningBrandCounts(catalog, output).catch_up(source).counts.read()
+    assert tuples(counts.drop("batch_start")) == [
+        *((1, "Acme", 3), (1, "Bórea", 1), (2, "Acme", 3), (2, "Bórea", 1)),
+        *((3, "Acme", 1), (4, "Acme", 1), (4, "Bórea", 1)),
+    ]
+
+
+def test_a_job_sees_an_upsert_made_between_two_batches(spark, table, catalog, tmp_path):
+    inbox = Inbox(spark, tmp_path, "event_messages")
+    store = CatalogStore(spark, str(tmp_path / "catalog")).start_from(catalog)
+    job = VersionedStream(store, str(tmp_path / "out"))
+    job.catch_up(inbox.deliver([(1, at(0), message(UNKNOWN))]))
+    upsert_catalog(store, table("catalog_updates", [(1, UNKNOWN, {"device_id": "new"}, "", at(0))]))
+    job.catch_up(inbox.deliver([(2, at(1), message(UNKNOWN))]))
+    found = tuples(job.events.read(), "message_id", "catalog_version", "device_id")
+    assert found == [(1, 1, "generic"), (2, 2, "new")]
+
+
+def test_alerts_follow_their_windows_whatever_the_arrival_order(spark, catalog, tmp_path):
     inbox = Inbox(spark, tmp_path, "video_events")
     new_job = partial(FailureAlerts, catalog, str(tmp_path / "out"))
 
@@ -234,10 +283,8 @@ def test_each_window_alerts_once_when_it_closes(spark, catalog, tmp_path):
 
     names = ["VIDEO_FAILURE"] * 5 + ["VIDEO_OK"] * 15
     outage = [video_event(number, number, event_name=name) for number, name in enumerate(names)]
-    assert alerted_hours(new_job().catch_up(inbox.deliver(outage))) == []
-    # This play closes two windows, and lowers the failures of the last three below a quarter.
+    job = new_job().catch_up(inbox.deliver([*outage, video_event(99, 2 * DAY)]))
+    assert alerted_hours(job) == [-5, -4, -3, -2, -1, 0]
+    # This play lowers the failures of the last three windows below a quarter.
     job = new_job().catch_up(inbox.deliver([video_event(20, 3 * HOUR)]))
-    assert alerted_hours(job) == [-5, -4]
-    for _ in range(2):
-        job.raise_alerts()
-        assert alerted_hours(job) == [-5, -4, -3]
+    assert alerted_hours(job) == [-5, -4, -3]
