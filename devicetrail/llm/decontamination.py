@@ -101,11 +101,12 @@ def benchmark_overlaps(
     texts = as_characters(texts_of(documents))
     suspects = store(map_texts(texts, step, f"doc_id long, {_SEEDED}", MEBIBYTE // 4))
 
-    hits = join_lookup(_seed_rows(suspects, "doc_id").toDF("doc_id", "seed", "place"), seeds, "seed")
+    passed = _seed_rows(suspects, "doc_id").toDF("doc_id", "seed", "place")
+    hits = join_lookup(passed, seeds, "seed", "inner")
     alignments = hits.selectExpr("doc_id", "item", "place - item_place AS shift").distinct()
     item_words = items.selectExpr("item", "item_id", "words AS item_words")
     aligned = (
-        join_lookup(alignments, item_words, "item", before_shuffle=store)
+        join_lookup(alignments, item_words, "item", "inner", before_shuffle=store)
         .join(suspects.select("doc_id", "words"), "doc_id")
         .selectExpr("*", "greatest(shift, 0) AS start", "greatest(-shift, 0) AS item_start")
         .selectExpr("*", "least(size(words) - start, size(item_words) - item_start) AS length")
@@ -135,7 +136,7 @@ def _seed_rows(seeded: DataFrame, key: str) -> DataFrame:
 
 
 def _bloom_filter(seeds: DataFrame) -> Broadcast:
-    """At most 32 MiB that spare the join the seeds no item has. A fuller filter only spares less."""
+    """At most 32 MiB that keep useless seeds from the join. A full filter only costs time."""
     wanted = (seeds.count() * _FILTER_BITS_PER_SEED).bit_length()
     power = min(max(wanted, _LEAST_FILTER_POWER), _MOST_FILTER_POWER)
 
@@ -194,11 +195,12 @@ def _seed_batch(
     places, seeds = found[:, np.argsort(found[0], kind="stable")]
 
     offsets = np.searchsorted(places, words.offsets)
+    places -= words.offsets[arrays.rows_of(offsets)]
     columns = (
         *batch.drop_columns("text").columns,
         arrays.to_lists(words.hashes.view(np.int64), words.offsets),
         arrays.to_lists(seeds, offsets),
-        arrays.to_lists((places - words.offsets[arrays.rows_of(offsets)]).astype(np.int32), offsets),
+        arrays.to_lists(places.astype(np.int32), offsets),
     )
     return tuple(column.filter(np.diff(offsets) > 0) for column in columns)
 

@@ -10,8 +10,6 @@ from typing import Self
 
 import numpy as np
 
-from devicetrail.llm import arrays
-
 _SEARCHES_IN_STEP = 256
 _EXPANDED_PER_STEP = 4
 
@@ -90,7 +88,7 @@ class Graph:
                 fresh, slots = np.nonzero(~visited[marks])
                 visited[marks] = True
                 rows, nodes = rows[fresh], neighbours[fresh, slots]
-                cosines = _dots(queries.take(active[rows], axis=0), self.vectors.take(nodes, axis=0))
+                cosines = _dots(queries.take(active[rows], 0), self.vectors.take(nodes, 0))
                 met[rows, turn, slots] = _entries(cosines, nodes)
             merged = np.sort(np.hstack([current, met.reshape(len(active), -1)]))[:, :beam]
             beams[active] = merged

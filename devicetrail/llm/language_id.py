@@ -97,13 +97,15 @@ def fit_languages(documents: DataFrame, most_grams: int = 2_000_000) -> dict[str
         filled_text().alias("text"),
     )
     labelled = as_characters(labelled.where(F.col("lang").isNotNull()))
+    schema = "lang string, calibrates boolean, gram long, n long"
     counts = store(
-        map_text_stream(labelled, _count_grams, "lang string, calibrates boolean, gram long, n long")
+        map_text_stream(labelled, _count_grams, schema)
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.sum(F.expr("IF(calibrates, 0, n)")).alias("elsewhere"))
     )
     models = _estimate(counts.drop("elsewhere"), most_grams)
-    trial = _estimate(counts.selectExpr("lang", "gram", "elsewhere AS n").where("n > 0"), most_grams)
+    elsewhere = counts.selectExpr("lang", "gram", "elsewhere AS n").where("n > 0")
+    trial = _estimate(elsewhere, most_grams)
     for lang, *calibration in _calibrate(labelled.where("calibrates"), trial).collect():
         usual_bits, excesses, texts = calibration
         models[lang] = replace(

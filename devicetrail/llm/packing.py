@@ -39,7 +39,7 @@ def pack_documents(
 def pack_pieces(
     pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GROUP
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored pieces with ``doc_id``, ``piece``, ``length``."""
+    """Add ``sequence_id`` and ``offset`` to stored ``(doc_id, piece, length)`` rows."""
     demand = np.zeros(capacity + 1, np.int64)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     for length, count in pieces.groupBy(fitting).count().collect():
@@ -66,7 +66,8 @@ def _rank_within_lengths(pieces: DataFrame, demand: np.ndarray, pieces_per_group
     """Number the pieces of each length from 0. A frequent length is numbered in many groups."""
     groups = np.clip(-(-demand // pieces_per_group), 1, _MOST_GROUPS)
     groups_by_length = F.from_json(F.lit(str(groups.tolist())), "array<int>")
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.get(groups_by_length, F.col("length").cast("int")))
+    group_count = F.get(groups_by_length, F.col("length").cast("int"))
+    group = F.pmod(F.xxhash64("doc_id", "piece"), group_count)
     grouped, key = pieces.withColumn("_group", group), ["length", "_group"]
 
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("_group"))

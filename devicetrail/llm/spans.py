@@ -46,7 +46,7 @@ def cut_spans(text: str, spans: Column) -> Column:
     def gaps(data: Column) -> Column:
         # Only text can be joined, but casts between text and binary leave the bytes as they are.
         pieces = F.zip_with(
-            starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string")
+            starts, ends, lambda low, high: F.substring(data, low + 1, high - low).cast("string")
         )
         return F.array_join(pieces, "")
 

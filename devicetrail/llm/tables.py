@@ -24,14 +24,12 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def stored[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """Make a step store its result, and remove the tables that it stored on the way.
-
-    The step's first argument must be a DataFrame.
-    """
+    """Make a step store its result, and remove the tables that it stored on the way."""
 
     @functools.wraps(step)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
-        spark = args[0].sparkSession
+        tables = (it for it in (*args, *kwargs.values()) if isinstance(it, DataFrame))
+        spark = next(tables).sparkSession
         path = scratch_folder(spark, "table").path
         with scratch_scope(spark):
             return _store_at(step(*args, **kwargs), path)

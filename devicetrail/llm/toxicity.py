@@ -184,7 +184,8 @@ def _words(batch: pa.RecordBatch) -> Words:
 
 def _terms(words: Words) -> np.ndarray:
     """The two 63-bit terms of each word: itself and its stem."""
-    stems = fingerprints(words.data, words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES))
+    stem_ends = np.minimum(words.ends, words.starts + _STEM_BYTES)
+    stems = fingerprints(words.data, words.starts, stem_ends)
     return np.stack([words.hashes, arrays.mix(stems)]) >> np.uint64(1)
 
 

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SYLLABLES = ("ka", "lo", "mi", "ren", "tus", "pe", "dor", "vi", "an", "shu", "bel", "ño", "zé", "go")
+SYLLABLES = tuple("ka lo mi ren tus pe dor vi an shu bel ño zé go".split())
 
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
