@@ -51,6 +51,14 @@ class Location:
         uri = self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
         return pyarrow.fs.FileSystem.from_uri(uri)
 
+    def is_open_to_tasks(self) -> bool:
+        """Whether Arrow reaches this file system too, and not only Spark."""
+        try:
+            self.for_tasks()
+        except (OSError, pyarrow.ArrowException):
+            return False
+        return True
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -82,7 +90,11 @@ class Location:
 
     def empty_files(self) -> list[str]:
         """The names of the empty files here, apart from hidden ones such as ``_SUCCESS``."""
-        names = (entry.base_name for entry in self.files() if entry.size == 0)
+        if self.is_open_to_tasks():
+            names = (entry.base_name for entry in self.files() if entry.size == 0)
+        else:
+            empty = (entry for entry in self._entries() if entry.getLen() == 0 and entry.isFile())
+            names = (entry.getPath().getName() for entry in empty)
         return [name for name in names if not name.startswith(("_", "."))]
 
     def modification_times(self) -> dict[str, float]:

@@ -27,9 +27,11 @@ def read_event_objects(spark: SparkSession, path: str) -> DataFrame:
     """The events of files that hold back-to-back JSON objects, by ``file_name`` and ``event_no``.
 
     A damaged tail gives rows with a null ``event_no`` and its ``unreadable_text``. Files are
-    streamed, so they may be larger than a task's memory.
+    streamed, so they may be larger than a task's memory, unless only Spark reaches them.
     """
     source = Location(spark, path).require()
+    if not source.is_open_to_tasks():
+        return explode_objects(read_whole_files(spark, path), "file_text")
     files, _ = source.for_tasks()
     visible = [entry for entry in source.files() if not entry.base_name.startswith(("_", "."))]
     tasks = math.ceil(sum(entry.size for entry in visible) / _BYTES_PER_TASK)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devicetrail.catalog.maintenance import lookup_parsed
 from devicetrail.functions.expressions import named
 from devicetrail.operators.logs import parse_access_log
-from devicetrail.operators.lookup import lookup_user_agent
 from devicetrail.plans.scratch import cached
 from devicetrail.sinks.envelopes import rejection_reason
 from devicetrail.sinks.tables import AppendTable, SnapshotTable, write_together
@@ -47,7 +47,7 @@ class DeviceInventory(StreamJob):
         lines = parse_access_log(batch, keep_malformed=True)
         device = ("useragent", "device_id", "device_os_version")
         return (
-            lookup_user_agent(lines, self.catalog, "useragent", ["device_os_version"])
+            lookup_parsed(lines, self.catalog, "useragent", ["device_os_version"])
             .withColumn("reason", rejection_reason(is_malformed=F.isnull("host")))
             .withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
             .select(*self.set_aside.schema.names, *device)

@@ -7,7 +7,7 @@ from devicetrail.functions.events import typed_device_agent
 from devicetrail.functions.text import BYTE_ORDER_MARK
 from devicetrail.functions.times import DAY, interval_start
 from devicetrail.operators.events import explode_messages, project_events
-from devicetrail.operators.lookup import lookup_user_agent
+from devicetrail.operators.lookup import sum_by_device
 from devicetrail.plans.joins import join_lookup
 from devicetrail.plans.ordering import ROWS_SO_FAR, with_chunks
 from devicetrail.plans.scratch import materialize_measuring
@@ -68,9 +68,7 @@ def tally_messages(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     events = project_events(explode_messages(messages))
     place = ["received_at", "message_id"]
     with_events = (
-        lookup_user_agent(events, catalog, typed_device_agent(), ["brand_name"])
-        .groupBy(*place, "brand_name")
-        .count()
+        sum_by_device(events, catalog, typed_device_agent(), ["brand_name"], place, count=F.lit(1))
         .groupBy(*place)
         .agg(F.collect_list(F.struct("brand_name", "count")).alias("brands"))
     )
