@@ -86,18 +86,32 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: f
     return np.where(keys[places] == wanted, values[places], default)
 
 
+def collapse_repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Almost distinct 64-bit values in no order, and each value's place among them.
+
+    Sorting hashes that carry their index in the low bits is much faster than an ``argsort``.
+    """
+    index_mask = np.uint64((1 << len(values).bit_length()) - 1)
+    keys = (values ^ values >> np.uint64(32)) * GOLDEN & ~index_mask
+    keys |= np.arange(len(values), dtype=np.uint64)
+    keys.sort()
+    keys &= index_mask
+    order = keys.view(np.int64)
+    grouped = values.take(order)
+    heads, places = run_heads(grouped), np.empty(len(values), np.int32)
+    places[order] = np.cumsum(heads, dtype=np.int32) - 1
+    return grouped[heads], places
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, sorted, and each value's place among them. Fast if many repeat."""
-    encoded = pa.array(values).dictionary_encode()
-    found = encoded.dictionary.to_numpy()
-    order = np.argsort(found)
-    places = np.empty(len(found), np.int64)
-    places[order] = np.arange(len(found))
-    return found[order], places.take(encoded.indices.to_numpy())
+    """The distinct 64-bit values, sorted, and each value's place among them."""
+    fewer, places = collapse_repeats(values)
+    unique, inner_places = np.unique(fewer, return_inverse=True)
+    return unique, inner_places.take(places)
 
 
 def tally(
-    chunks: Iterable[np.ndarray], most_keys: int = 1 << 21
+    chunks: Iterable[np.ndarray], most_keys: int = 1 << 20
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Count a stream of keys in bounded memory. A key may come back in several partial counts."""
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -136,6 +150,6 @@ def from_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def eight_bytes_at(data: np.ndarray, padding: int = 0) -> np.ndarray:
-    """For each place, the eight bytes from there as a little-endian number; zeros follow the end."""
+    """The eight bytes from each place as a little-endian number; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(padding + 8, np.uint8)])
     return np.ndarray(len(data) + padding, "<u8", padded, strides=(1,))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from devicetrail.llm import arrays
 from devicetrail.llm.corpus import Columns, map_text_stream
 from devicetrail.llm.words import SPACES
-from devicetrail.plans.layout import MEBIBYTE
 
 # The contexts: the last one, two, three and four bytes, and the word so far.
 CONTEXT_MASKS = np.array(
@@ -35,6 +34,7 @@ COUNT_OF_CODE = np.concatenate([np.arange(EXACT_COUNTS), EXACT_COUNTS * 1.125 **
 _SPACE = ord(" ")
 _PLAIN_BYTES = bytes(_SPACE if chr(it) in SPACES else it for it in range(256)).lower()
 _HISTORY = 4
+_FILLER = np.uint64(0xFEFEFEFEFEFEFEFE)
 _LETTER_CODES = arrays.random_words(32 * 256).astype(np.uint32)
 _REGION_BITS = 9
 _BUCKET_MIXER, _CHECK_MIXER = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
@@ -75,27 +75,30 @@ def _word_hashes(data: np.ndarray) -> np.ndarray:
     return before - np.repeat(before[starts], lengths)
 
 
-def build_table(texts: DataFrame, bucket_bits: int) -> np.ndarray:
+def build_table(texts: DataFrame, bucket_bits: int, fan_in: int = 64) -> np.ndarray:
     """Count every byte of the texts in every context, into ``2 ** bucket_bits`` buckets.
 
-    Tasks count their part, Spark sums the counts, and each region of the table is built by one
-    group. Of several contexts with one bucket, the most frequent gets it.
+    Tasks count their part of the corpus. The counts of each region of the table are then summed in
+    a tree, so no group gets those of more than ``fan_in`` tasks. Of several contexts with one
+    bucket, the most frequent gets it.
     """
     region_size = 1 << (bucket_bits - _REGION_BITS)
 
-    def build_region(key: tuple[pa.Scalar, ...], counts: pa.Table) -> pa.Table:
-        keys, totals = counts["key"].to_numpy(), counts["n"].to_numpy()
-        states = _region_states(keys, totals, bucket_bits).tobytes()
-        return pa.table({"region": [key[0].as_py()], "states": [states]})
-
-    regions = (
-        map_text_stream(texts, _count_bytes, "key long, n long", 2 * MEBIBYTE)
-        .groupBy("key")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("region", F.shiftright("key", 40 - _REGION_BITS))
-        .groupBy("region")
-        .applyInArrow(build_region, "region long, states binary")
-    )
+    def build_region(parts: pa.Table) -> pa.Table:
+        states = _region_states(*_summed(parts), bucket_bits).tobytes()
+        return pa.table({"region": parts["region"][:1], "states": [states]})
+
+    def merge(parts: pa.Table) -> pa.Table:
+        lists = (arrays.to_lists(it, [0, len(it)]) for it in _summed(parts))
+        return pa.table([parts["region"][:1], *lists, parts["part"][:1]], parts.column_names)
+
+    schema, part = "region int, keys array<long>, counts array<long>", F.spark_partition_id()
+    counts = map_text_stream(texts, _count_bytes, schema).withColumn("part", part)
+    last_part = texts.select(part.alias("part")).agg(F.max("part")).first()[0] or 0
+    while last_part := last_part // fan_in:
+        coarser = counts.withColumn("part", F.expr(f"int(part div {fan_in})"))
+        counts = coarser.groupBy("region", "part").applyInArrow(merge, f"{schema}, part int")
+    regions = counts.groupBy("region").applyInArrow(build_region, "region int, states binary")
     table = np.zeros((1 << _REGION_BITS, region_size * BUCKET), np.uint16)
     for region, states in regions.collect():
         table[region] = np.frombuffer(states, np.uint16)
@@ -105,7 +108,7 @@ def build_table(texts: DataFrame, bucket_bits: int) -> np.ndarray:
 def bit_states(table: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The states by predictor, bit and event, 0 where the context is unseen, and the true bits."""
     bucket_bits = (len(table) // BUCKET).bit_length() - 1
-    contexts, byte = _context_hashes(events), events.astype(np.uint8)
+    contexts, byte = _context_hashes(events, CONTEXT_MASKS[:, None]), events.astype(np.uint8)
     states = np.empty((len(contexts), 8, len(events)), np.uint16)
     for half, (buckets, checks, nibbles) in enumerate(_halves(contexts, byte, bucket_bits)):
         firsts = buckets.astype(np.intp) * BUCKET
@@ -116,9 +119,9 @@ def bit_states(table: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.nd
     return states, np.unpackbits(byte[None], axis=0)
 
 
-def _context_hashes(events: np.ndarray) -> np.ndarray:
-    contexts = events & CONTEXT_MASKS[:, None]
-    return arrays.mix(contexts + arrays.random_words(len(contexts))[:, None]).astype(np.uint32)
+def _context_hashes(events: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """The bits outside the mask become a pattern of no text, which keeps the predictors apart."""
+    return arrays.mix(events & mask | _FILLER & ~mask).astype(np.uint32)
 
 
 def _halves(
@@ -128,18 +131,32 @@ def _halves(
     inner_bits = bucket_bits - _REGION_BITS
     regions = contexts >> (32 - _REGION_BITS) << inner_bits
     high, low = byte >> 4, byte & 15
-    for hashes, nibbles in ((contexts, high), (contexts ^ (high + np.uint32(1)) * _CHECK_MIXER, low)):
+    after_high = contexts ^ (high + np.uint32(1)) * _CHECK_MIXER
+    for hashes, nibbles in ((contexts, high), (after_high, low)):
         buckets = regions | hashes * _BUCKET_MIXER >> (32 - inner_bits)
         yield buckets, (hashes * _CHECK_MIXER >> 16).astype(np.uint16), nibbles
 
 
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Partial counts by a key of the context's hash and the byte."""
+    """Partial counts by a key of the context's hash and the byte, in one row per region."""
+    regions = np.arange((1 << _REGION_BITS) + 1)
     for events, counts in arrays.tally(byte_events(batch["text"])[0] for batch in batches):
-        for predictor, mask in enumerate(CONTEXT_MASKS):
-            seen, places = arrays.distinct(events & (mask | np.uint64(0xFF)))
-            keys = _context_hashes(seen)[predictor].astype(np.int64) << 8 | seen.astype(np.uint8)
-            yield keys, np.bincount(places, counts).astype(np.int64)
+        keys, sums = [], []
+        for mask in CONTEXT_MASKS:
+            seen, places = arrays.collapse_repeats(events & (mask | np.uint64(0xFF)))
+            keys.append(_context_hashes(seen, mask).astype(np.int64) << 8 | seen.astype(np.uint8))
+            sums.append(np.bincount(places, counts).astype(np.int64))
+        keys, sums = np.concatenate(keys), np.concatenate(sums)
+        order = np.argsort(keys)
+        keys, sums = keys[order], sums[order]
+        offsets = np.searchsorted(keys, regions << (40 - _REGION_BITS))
+        yield regions[:-1], arrays.to_lists(keys, offsets), arrays.to_lists(sums, offsets)
+
+
+def _summed(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = (arrays.from_lists(parts[it].combine_chunks())[0] for it in ("keys", "counts"))
+    keys, places = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(places, counts).astype(np.int64)
 
 
 def _region_states(keys: np.ndarray, counts: np.ndarray, bucket_bits: int) -> np.ndarray:

@@ -40,6 +40,7 @@ _MOST_LOG_ODDS = 12
 _MAP_CELLS = 2 * _MOST_LOG_ODDS + 1
 
 _LEARNERS = 4
+_WIDEST_STRIDE = 16
 _EVENTS_PER_UPDATE, _EVENTS_PER_SCORING = 512, 4096
 _LEARNING_RATE = 0.04
 
@@ -71,7 +72,7 @@ class Mixer(NamedTuple):
         inputs = _LOG_ODDS.take(states)
         longest, word = _CONFIDENCE.take(states[-2:])
         gates = longest * _LEVELS + word + np.arange(8)[:, None] * _LEVELS**2
-        mixed = sum(weights.take(gates) * it for weights, it in zip(self.weights, inputs, strict=True))
+        mixed = sum(own.take(gates) * it for own, it in zip(self.weights, inputs, strict=True))
         bounded = np.clip(mixed, -_MOST_LOG_ODDS, _MOST_LOG_ODDS)
         cells = gates * _MAP_CELLS + (bounded + _MOST_LOG_ODDS).astype(np.intp)
         return Prediction(inputs, gates, cells, bounded, bounded + self.corrections.take(cells))
@@ -101,7 +102,7 @@ def fit_context_model(
     """Learn the predictors from every byte of the documents, and then how to mix them.
 
     The table has ``2 ** bucket_bits`` buckets of 32 bytes. The mixer is a bit classifier with a few
-    thousand weights; it is fitted on about ``mixer_bytes`` bytes drawn evenly from all texts, by
+    thousand weights; it is fitted on about ``mixer_bytes`` bytes drawn at random from them, by
     several online learners whose weights are averaged. Without documents, a byte costs 8 bits.
     """
     if not 10 <= bucket_bits <= 24:
@@ -135,13 +136,14 @@ def score_texts(documents: DataFrame, model: ContextModel) -> DataFrame:
         return batch["doc_id"], -nats / np.log(10), nats / np.log(2) / np.diff(offsets)
 
     schema = "doc_id long, score double, bits_per_byte double"
-    return map_texts(texts_of(documents), score, schema, 2 * MEBIBYTE)
+    return map_texts(texts_of(documents), score, schema, 3 * MEBIBYTE)
 
 
 def _draw_events(texts: DataFrame, wanted: int) -> DataFrame:
-    """Every so-manieth event of each text, with a ``turn`` that shuffles them."""
+    """Evenly spaced events of texts chosen by hash, with a ``turn`` that shuffles them."""
     total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    stride = total // wanted + 1
+    stride = min(total // wanted + 1, _WIDEST_STRIDE)
+    chosen = texts.where(F.xxhash64("doc_id") % (total // (wanted * stride) + 1) == 0)
 
     def draw(batch: pa.RecordBatch) -> Columns:
         events, offsets = byte_events(batch["text"])
@@ -151,7 +153,7 @@ def _draw_events(texts: DataFrame, wanted: int) -> DataFrame:
         turns = arrays.mix(seeds[rows] + places.view(np.uint64))
         return events[offsets[rows] + places].view(np.int64), turns.view(np.int64)
 
-    return map_texts(texts, draw, "event long, turn long", MEBIBYTE // 4)
+    return map_texts(chosen, draw, "event long, turn long", MEBIBYTE // 4)
 
 
 def _learn_online(table: np.ndarray, stream: Iterator[np.ndarray]) -> Mixer:
