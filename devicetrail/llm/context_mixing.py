@@ -116,6 +116,8 @@ def fit_context_model(
 
     lessons = _draw_events(texts, mixer_bytes).repartition(_LEARNERS).sortWithinPartitions("turn")
     learned = lessons.mapInArrow(learn, "weights array<float>, map array<float>").collect()
+    if not learned:
+        return ContextModel(table, Mixer.untrained())
     weights, corrections = (np.mean(it, axis=0, dtype="f4") for it in zip(*learned, strict=True))
     return ContextModel(table, Mixer(weights.reshape(-1, _GATES), corrections))
 

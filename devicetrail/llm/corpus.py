@@ -14,7 +14,7 @@ from devicetrail.llm.arrays import offsets_of, run_heads
 from devicetrail.plans.layout import MEBIBYTE, spread
 
 # What a task makes of a batch: one array per column of the result.
-type Columns = tuple[np.ndarray | pa.Array | list, ...]
+Columns = tuple[np.ndarray | pa.Array | list, ...]
 
 _ROWS_PER_RESULT_BATCH = 1 << 16
 

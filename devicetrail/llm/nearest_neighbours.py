@@ -124,8 +124,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     typed = unique.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     # Spark orders NaN above infinity.
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
-    has_null = F.array_contains("embedding", math.inf).isNull()
-    sound = typed.where((largest > 0) & (largest < math.inf) & ~has_null)
+    sound = typed.where((largest > 0) & (largest < math.inf) & F.forall("embedding", F.isnotnull))
     return sound.withColumn("dimensions", F.size("embedding"))
 
 
