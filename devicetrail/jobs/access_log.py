@@ -10,13 +10,14 @@ from devicetrail.catalog.maintenance import GrowingCatalog, lookup_parsed
 from devicetrail.functions.capabilities import DEFAULT_CAPABILITIES
 from devicetrail.functions.events import ARRIVAL_DELAY
 from devicetrail.functions.logs import ACCESS_FIELDS
-from devicetrail.jobs.log_store import INDEXES, LogStore, RunOutput
+from devicetrail.jobs.log_store import INDEXES, LogStore, Revision, RunOutput
 from devicetrail.operators.logs import parse_access_log
 from devicetrail.operators.policies import apply_error_policy
 from devicetrail.plans.joins import join_lookup
 from devicetrail.plans.layout import spread
-from devicetrail.plans.scratch import materialize
+from devicetrail.plans.scratch import materialize, materialize_measuring
 from devicetrail.sinks.envelopes import (
+    REJECTED,
     envelop,
     payload_capabilities,
     rejection_reason,
@@ -59,7 +60,7 @@ def migrate_access_log(
     cutoff = (int(time.time()) if clock is None else clock) - delay
 
     def prepare(progress: DataFrame) -> RunOutput:
-        if store.exists():
+        if is_later_run := store.exists():
             due = _due_records(raw_log, store, progress, cutoff)
         else:
             due = raw_log.withColumn("was_set_aside", F.lit(False))
@@ -70,7 +71,9 @@ def migrate_access_log(
         )
         is_sound = rejection_reason(is_malformed=F.isnull("host")).isNull()
         news = looked_up.where(is_sound | ~F.col("was_set_aside"))
-        return RunOutput(_envelop(news, capabilities, source), _positions_reached)
+        mended = looked_up.where(is_sound & F.col("was_set_aside"))
+        revised = _no_longer_set_aside(store, mended) if is_later_run else {}
+        return RunOutput(_envelop(news, capabilities, source), _positions_reached, revised)
 
     return store.run(INDEXES, prepare, run_no)
 
@@ -116,7 +119,7 @@ def open_access_records(envelopes: DataFrame, *fields: str) -> DataFrame:
     return (
         with_payload_fields(own, "record_id", *fields)
         .withColumn("record_id", F.col("record_id").cast("bigint"))
-        .withColumnsRenamed({"origin": "index_name", "position": "index_time"})
+        .selectExpr("*", "origin AS index_name", "position AS index_time")
     )
 
 
@@ -167,6 +170,18 @@ def _due_records(
     )
 
 
+def _no_longer_set_aside(store: LogStore, mended: DataFrame) -> dict[str, Revision]:
+    """A record that failed in an earlier run and is stored by this one leaves ``rejected``."""
+    ids, measured = materialize_measuring(
+        mended.select("record_id", "index_time"), earliest=F.min("index_time")
+    )
+    if measured["earliest"] is None:
+        return {}
+    recent = store.rejected.read_numbered().where(F.col("position") >= measured["earliest"])
+    rejects = materialize(open_access_records(recent).join(ids, "record_id", "left_semi"))
+    return {REJECTED: store.rejected_without(rejects)}
+
+
 def _positions_reached(records: DataFrame, rejected: DataFrame) -> DataFrame:
     written = records.withColumn("written", F.col("position"))
     return (

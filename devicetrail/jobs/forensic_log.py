@@ -76,7 +76,7 @@ def retry_failed_lookups(
     capabilities = payload_capabilities(capabilities, _TAKEN_NAMES)
 
     def look_up(failed: DataFrame) -> DataFrame:
-        lines = failed.withColumnsRenamed({"origin": "file_path", "position": "line_no"})
+        lines = failed.selectExpr("*", "origin AS file_path", "position AS line_no")
         return lookup_parsed(_parse_again(lines), catalog, "device_agent", capabilities)
 
     return store.retry(FILES, SOURCETYPE, look_up, lambda it: _envelop(it, capabilities), run_no)

@@ -13,7 +13,7 @@ from devicetrail.functions.text import equals_ignoring_case
 from devicetrail.jobs.lease import exclusive
 from devicetrail.operators.lookup import has_failed
 from devicetrail.plans.joins import join_lookup
-from devicetrail.plans.scratch import materialize_measuring, scratch_scope
+from devicetrail.plans.scratch import materialize, scratch_scope
 from devicetrail.sinks.envelopes import (
     ENVELOPE,
     LOOKUP_FAILED,
@@ -119,27 +119,27 @@ class LogStore:
     ) -> int:
         """Move the set-aside lines whose lookup no longer fails to the records, as one run.
 
-        ``look_up`` gets their envelopes with the ``raw_line``. No position changes.
+        ``look_up`` adds to their envelopes, which have the ``raw_line``. No position changes.
         """
         self.records.location.require()
 
         def prepare(progress: DataFrame) -> RunOutput:
-            complaint = F.struct("sourcetype", "origin", "payload")
-            rejected = self.rejected.read_numbered().withColumn("complaint", complaint)
-            failed = with_payload_fields(rejected, "reason", "raw_line").where(
+            failed = with_payload_fields(self.rejected.read_numbered(), "reason", "raw_line").where(
                 (F.col("sourcetype") == sourcetype) & (F.col("reason") == LOOKUP_FAILED)
             )
-            mended, measured = materialize_measuring(
-                look_up(failed).where(~has_failed()), runs=F.collect_set("run_no")
-            )
-            left = rejected.where(F.col("run_no").isin(measured["runs"])).join(
-                mended.select("complaint"), "complaint", "left_anti"
-            )
-            revised = {REJECTED: Revision(measured["runs"], left.drop("complaint"))}
+            mended = materialize(look_up(failed).where(~has_failed()))
+            revised = {REJECTED: self.rejected_without(mended)}
             return RunOutput(envelop(mended), lambda *_: progress.limit(0), revised)
 
         return self.run(kind, prepare, run_no)
 
+    def rejected_without(self, mended: DataFrame) -> Revision:
+        """The revision that takes these stored, numbered rows of ``rejected`` out of it."""
+        (runs,) = mended.agg(F.collect_set("run_no")).first()
+        rejected = self.rejected.read_numbered().where(F.col("run_no").isin(runs))
+        left = rejected.join(mended, ["sourcetype", "origin", "payload"], "left_anti")
+        return Revision(runs, left.select(rejected.columns))
+
     def save_progress(self, run_no: int) -> None:
         """Upsert a run's positions. None is ever lowered, and other sources keep theirs."""
         run = self._runs.folder(run_no)

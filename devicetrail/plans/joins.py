@@ -77,7 +77,7 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    if before_shuffle:
+    if before_shuffle and not rows.isStreaming:
         rows = before_shuffle(rows)
 
     # Agents all begin alike, which makes them slow to sort. Their hash goes first in the join key.

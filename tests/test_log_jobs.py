@@ -143,6 +143,16 @@ def test_failed_lookups_are_recovered_once(table, catalog, store):
     assert record_ids(store.records) == [1, 2, 3]
 
 
+def test_a_record_that_a_migration_recovers_is_not_retried(table, catalog, store):
+    raw_log = table("access_log", [(1, "main", 1, access_line(BROKEN)), (2, "main", 2, "noise")])
+    migrate_access_log(raw_log, catalog, store)
+    mended = table("agent_catalog", [(BROKEN, {"device_id": "mended"}, None)])
+    migrate_access_log(raw_log, mended, store)
+    assert (record_ids(store.records), record_ids(store.rejected)) == ([1], [2])
+    retry_failed_lookups(mended, store)
+    assert (record_ids(store.records), record_ids(store.rejected)) == ([1], [2])
+
+
 def test_numbered_runs_are_done_once_and_in_order(table, catalog, store):
     raw_log = table("access_log", [(1, "main", 1, access_line())])
     assert [migrate_access_log(raw_log, catalog, store, run_no=5) for _ in range(2)] == [5, 5]

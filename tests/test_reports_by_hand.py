@@ -3,7 +3,17 @@
 import pytest
 
 from devicetrail.queries import QUERIES
-from tests.samples import CATALOG, PHONE, UNKNOWN, access_line, at, tuples, video_event, write_table
+from tests.samples import (
+    CATALOG,
+    PHONE,
+    PHONE_CAPABILITIES,
+    UNKNOWN,
+    access_line,
+    at,
+    tuples,
+    video_event,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -75,3 +85,16 @@ def test_the_key_inventory_tells_numbers_apart_by_their_text(run):
     messages = [(1, at(0), '[{"v":13.1},{"v":13.10},{"v":"13.10"},{"v":null},{}]')]
     ((*counts, _, is_typed),) = run("event_key_inventory", event_messages=messages)
     assert (counts, is_typed) == (["v", 4, 0.8, 1, 2], False)
+
+
+def test_validation_names_each_problem_of_answers_that_did_not_fail(run):
+    flaws = {"device_id": "", "brand_name": None, "is_robot": "1", "resolution_width": "7.0"}
+    catalog = [("sound", PHONE_CAPABILITIES, ""), ("failed", None, "Timed out"), ("bare", {}, None)]
+    catalog.append(("flawed", PHONE_CAPABILITIES | flaws, None))
+    assert run("catalog_validation", agent_catalog=catalog) == [
+        ("bare", "no_answer", "", None),
+        ("flawed", "bad_flag", "is_robot", "1"),
+        ("flawed", "bad_resolution", "resolution_width", "7.0"),
+        ("flawed", "empty_id", "device_id", ""),
+        ("flawed", "missing", "brand_name", None),
+    ]
