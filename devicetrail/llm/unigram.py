@@ -22,34 +22,31 @@ def model_words(texts: pa.Array) -> Words:
 
 @stored
 def score_unigrams(
-    documents: DataFrame, training: DataFrame, broadcast_words: int = 1_500_000
+    documents: DataFrame, training: DataFrame, broadcast_words: int = 4_000_000
 ) -> DataFrame:
     """Score each document's words and one end token by their counts in all of ``training``.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``, the sum of
-    ``log10((count + 1) / (train_tokens + distinct tokens + 1))``. The counts of at most
-    ``broadcast_words`` frequent words go to every task; all other words are joined to theirs.
+    ``log10((count + 1) / (train_tokens + distinct tokens + 1))``. The counts of the words that
+    are more than one in ``broadcast_words`` tokens, of which there are fewer than that, go to every
+    task. All other words are joined to theirs.
 
     A null or empty text is the end token alone, and a long one is counted whole. Rows without an
     id take no part, repeated rows are one document, other columns are ignored, and no documents
     give no rows.
     """
     training = texts_of(training)
-    counted = map_text_stream(training, _count_words, "word long, n long", 4 * MEBIBYTE)
+    counted = map_text_stream(training, _count_words, "word long, n long", 2 * MEBIBYTE)
     counts = store(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    octaves = counts.groupBy(F.length(F.bin("n")) - 1).agg(F.count("*"), F.sum("n")).collect()
+    distinct, words = counts.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
     ends = training.count()
-    tokens = ends + sum(total for _, _, total in octaves)
-    distinct, least_frequent = min(ends, 1), tokens + 1
-    for octave, words, _ in sorted(octaves, reverse=True):
-        distinct += words
-        if distinct <= broadcast_words:
-            least_frequent = 1 << octave
-
-    partial = store(_score_frequent(texts_of(documents), counts.where(F.col("n") >= least_frequent)))
+    tokens, distinct = words + ends, distinct + min(ends, 1)
+
+    is_frequent = F.col("n") > tokens // broadcast_words
+    partial = store(_score_frequent(texts_of(documents), counts.where(is_frequent)))
     rare = (
         partial.select("doc_id", F.explode("rare").alias("word"))
-        .join(counts.where(F.col("n") < least_frequent), "word")
+        .join(counts.where(~is_frequent), "word")
         .groupBy("doc_id")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"))
     )
