@@ -19,10 +19,8 @@ from devicetrail.llm.tables import flag_possible, join_counted, join_shuffled, s
 from devicetrail.llm.union_find import follow_roots, links_between_roots, union_find
 from devicetrail.plans.layout import with_costly_column
 
-# Shingles are cut from UTF-32, in which a character is found without counting from the start.
-_WIDE_LINE = "encode(make_valid_utf8(line), 'UTF-32')"
-_WIDTH = 4
-_LENDERS = 6
+_BORROWING_STEPS = 3
+_LINES_PER_PIECE = 500
 _BITMAP = [f"bits{word}" for word in range(16)]
 
 
@@ -72,7 +70,7 @@ def without_lines() -> Column:
     def kept(lines: Column) -> Column:
         befores = F.array_prepend("removed", -1)
         afters = F.array_append("removed", F.size(lines))
-        runs = F.zip_with(befores, afters, lambda low, high: F.slice(lines, low + 2, high - low - 1))
+        runs = F.zip_with(befores, afters, lambda low, top: F.slice(lines, low + 2, top - low - 1))
         return F.array_join(F.flatten(runs), "\n")
 
     return F.nvl2("removed", bind(F.split("text", "\n"), kept), F.col("text"))
@@ -96,63 +94,71 @@ def find_similar_lines(documents: DataFrame, settings: LineSettings | None = Non
 
 def _lines(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.ltrim("line", F.lit(" \t\r\f\v")) != "").withColumn("node", F.xxhash64("line"))
-
-
-def _shingle_starts(size: int) -> str:
-    return f"sequence(1, greatest(length(wide) - {size * _WIDTH - 1}, 1), {_WIDTH})"
-
-
-def _shingle_hash(size: int) -> str:
-    return f"xxhash64(substring(wide, start, {size * _WIDTH}))"
+    # Most lines show by their first character that they are not blank.
+    is_filled = (F.col("line") >= "!") | F.col("line").rlike(r"\S")
+    return lines.where(is_filled).withColumn("node", F.xxhash64("line"))
 
 
 def _sign(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """Each different line's node and band hashes.
+    """Each different line's node, number of copies and band hashes.
 
     This is one-permutation MinHash (Li, Owen and Zhang, 2012): a shingle is hashed once, and
     competes in just one of the signature's bins. An empty bin borrows from others, in an order
     that is the same for all lines (Shrivastava, 2017), and at last from the whole line.
     """
     bins, rows = settings.banding.hashes, settings.banding.rows
+    # Shingles are cut from UTF-16, in which a place is found without counting from the start.
+    width = 2 * settings.shingle
+    minima = (F.expr(f"min(value) FILTER (WHERE bin = {it}) AS bin{it}") for it in range(bins))
     least = (
-        lines.selectExpr("node", f"{_WIDE_LINE} AS wide")
-        .selectExpr("*", f"explode({_shingle_starts(settings.shingle)}) AS start")
-        .selectExpr("node", f"{_shingle_hash(settings.shingle)} AS hash")
-        .selectExpr("node", "int(hash >> 32) AS value", f"int((hash & 65535) * {bins} >> 16) AS bin")
+        lines.selectExpr("node", "encode(line, 'UTF-16LE') AS wide")
+        .selectExpr("*", f"explode(sequence(1, greatest(length(wide) - {width - 1}, 1), 2)) AS at")
+        .selectExpr("node", "at", f"xxhash64(substring(wide, at, {width})) AS hash")
+        .selectExpr("*", "int(hash >> 32) AS value", f"int((hash & 65535) * {bins} >> 16) AS bin")
         .groupBy("node")
-        .agg(*(F.expr(f"min(value) FILTER (WHERE bin = {it}) AS bin{it}") for it in range(bins)))
-        .withColumn("overall", F.least(*(f"bin{it}" for it in range(bins)), F.lit(None)))
+        .agg(F.expr("count(*) FILTER (WHERE at = 1) AS copies"), *minima)
     )
-    lenders = np.argsort(random_words(bins * bins).reshape(bins, bins) * ~np.eye(bins, dtype=bool))
-    filled = [F.coalesce(*(f"bin{it}" for it in own[: _LENDERS + 1]), "overall") for own in lenders]
+    names = least.columns[2:]
+    # A step that reads every column twice gets a generated method of its own. In a single method,
+    # these steps would be too long for the JVM to compile.
+    carried = ("least(node, node) AS node", "least(copies, copies) AS copies")
+    for lenders in np.argsort(random_words(_BORROWING_STEPS * bins).reshape(-1, bins)):
+        borrowed = (f"coalesce(bin{it}, bin{lenders[it]}) AS bin{it}" for it in range(bins))
+        least = least.selectExpr(*carried, *borrowed)
+    least = least.withColumn("overall", F.least(*names, F.lit(None)))
+    filled = [F.coalesce(name, "overall") for name in names]
     bands = (F.xxhash64(F.lit(it), *filled[it : it + rows]) for it in range(0, bins, rows))
-    return least.select("node", *(band.alias(f"band{it}") for it, band in enumerate(bands)))
+    return least.select("node", "copies", *(it.alias(f"band{n}") for n, it in enumerate(bands)))
 
 
 @stored
 def _bucket_members(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """The ``(bucket, node, leader)`` of the buckets with several lines; the least node leads."""
+    """The ``(bucket, node, leader)`` of the buckets with several lines.
+
+    The line with most copies leads: it is usually the original, which its variants resemble most.
+    """
     signed = store(_sign(lines, settings))
-    entries = signed.select("node", F.explode(F.array(*signed.columns[1:])).alias("bucket"))
+    each_bucket = F.explode(F.array(*signed.columns[2:])).alias("bucket")
+    entries = signed.select("node", "copies", each_bucket)
     shared = store(entries.groupBy("bucket").agg(F.count("*").alias("uses")).where("uses > 1"))
-    likely = store(flag_possible(entries, shared, "bucket").where("possible").drop("possible"))
-    led = likely.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("uses"))
-    return join_counted(likely, store(led.where("uses > 1")), "bucket", F.col("node")).drop("uses")
+    likely = store(flag_possible(entries, shared, "bucket").where("possible"))
+    leader = F.max_by("node", F.expr("copies << 24 | node >>> 40")).alias("leader")
+    led = store(likely.groupBy("bucket").agg(leader, F.count("*").alias("uses")).where("uses > 1"))
+    return join_counted(likely.select("bucket", "node"), led, "bucket", F.col("node")).drop("uses")
 
 
 @stored
 def _sketch(lines: DataFrame, members: DataFrame, shingle: int) -> DataFrame:
-    """The members' lines, each with the ``size`` of its shingle set and a bitmap of that set."""
+    """The members' lines, each with the ``size`` of its shingle set and a parity bitmap."""
     lines = store(join_shuffled(lines, members.select("node").distinct(), "node"))
     words = (
-        F.expr(f"coalesce(bit_or(bit) FILTER (WHERE word = {word}), 0)").alias(name)
+        F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {word}), 0)").alias(name)
         for word, name in enumerate(_BITMAP)
     )
     bitmaps = (
         lines.select("node", F.array_distinct(_shingles("line", shingle)).alias("shingles"))
         .selectExpr("node", "size(shingles) AS size", "shingles")
-        .selectExpr("node", "size", "explode(shingles) AS hash")
+        .selectExpr("node", "size", "explode_outer(shingles) AS hash")
         .selectExpr("*", "int(hash >>> 60) AS word", "shiftleft(1L, int(hash & 63)) AS bit")
         .groupBy("node", "size")
         .agg(*words)
@@ -161,9 +167,14 @@ def _sketch(lines: DataFrame, members: DataFrame, shingle: int) -> DataFrame:
 
 
 def _shingles(line: str, size: int) -> Column:
-    """The one-element lists bind a value once, where it would be computed for every shingle."""
-    shingles = f"transform({_shingle_starts(size)}, start -> {_shingle_hash(size)})"
-    return F.expr(f"transform(transform(array({line}), line -> {_WIDE_LINE}), wide -> {shingles})[0]")
+    """The hashes of all runs of so many characters, or else of the whole of a shorter line."""
+
+    def hashes(wide: Column) -> Column:
+        last = F.greatest(F.length(wide) - (4 * size - 1), F.lit(1))
+        starts = F.sequence(F.lit(1), last, F.lit(4))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, 4 * size)))
+
+    return bind(F.encode(line, "UTF-32"), hashes)
 
 
 def _connect(members: DataFrame, sketches: DataFrame, settings: LineSettings) -> DataFrame:
@@ -176,7 +187,8 @@ def _connect(members: DataFrame, sketches: DataFrame, settings: LineSettings) ->
     members = members.where("node != leader")
     roots = union_find(_verify(members.select("leader", "node"), sketches, settings))
 
-    rooted = store(follow_roots(members.selectExpr("bucket", "node", "node AS root"), "root", roots))
+    own_roots = members.selectExpr("bucket", "node", "node AS root")
+    rooted = store(follow_roots(own_roots, "root", roots))
     split = (
         rooted.groupBy("bucket", "root")
         .count()
@@ -185,12 +197,15 @@ def _connect(members: DataFrame, sketches: DataFrame, settings: LineSettings) ->
         .where("largest.count < uses")
     )
     unsettled = join_counted(rooted, store(split), "bucket", F.col("node")).selectExpr(
-        "bucket", "node", "root", "root != largest.root AS outside"
+        *("bucket", "node", "root", "root != largest.root AS outside"),
+        f"ceil(uses / {_LINES_PER_PIECE}) AS pieces",
     )
     unsettled = store(join_shuffled(unsettled, sketches.drop("line"), "node"))
-    left, right = _as_side(unsettled, "left"), _as_side(unsettled.where("outside"), "right")
+    dealt = unsettled.selectExpr("*", "pmod(node, pieces) AS piece")
+    copied = unsettled.where("outside").selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
+    left, right = _as_side(dealt, "left"), _as_side(copied, "right")
     is_open = F.expr(
-        "left_bucket = right_bucket AND left_root != right_root "
+        "left_bucket = right_bucket AND left_piece = right_piece AND left_root != right_root "
         "AND (left_node < right_node OR NOT left_outside)"
     )
     pairs = left.join(right.hint("merge"), is_open & _may_be_similar(settings.threshold))
@@ -207,7 +222,8 @@ def _as_side(rows: DataFrame, side: str) -> DataFrame:
 def _may_be_similar(threshold: float) -> Column:
     """A cheap test that no similar pair fails: each differing bit is a shingle of one set only."""
     differing = " + ".join(f"bit_count(left_{word} ^ right_{word})" for word in _BITMAP)
-    return F.expr(differing) < F.expr("left_size + right_size") * (1 - threshold) / (1 + threshold) + 1
+    allowed = F.expr("left_size + right_size") * (1 - threshold) / (1 + threshold)
+    return F.expr(differing) < allowed + 1
 
 
 @stored
