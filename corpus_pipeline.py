@@ -21,7 +21,7 @@ from devicetrail.llm.toxicity import fit_toxicity, score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from ``labels`` rejects; one half rejects."""
     model = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return _without(docs, score_toxicity(docs, model).where("predicted = 1"))
+    return _without(docs, store(score_toxicity(docs, model).where("predicted = 1")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from devicetrail.plans.layout import MEBIBYTE, core_count, shuffle_partitions
 from devicetrail.plans.scratch import scratch_folder, scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # Nothing reads the shuffles behind a stored table again, so Spark may drop their files.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(6 * MEBIBYTE),
+}
 _MERGES_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 _READ_PER_FILE = 4 * MEBIBYTE
 _ROWS_PER_PIECE = 1_000
@@ -38,14 +43,15 @@ def stored[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
 
 
 def _store_at(rows: DataFrame, path: str) -> DataFrame:
-    """Nothing reads the shuffles behind a stored table again, so Spark may drop their files."""
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
     try:
+        for setting in _WHILE_STORING.items():
+            spark.conf.set(*setting)
         _in_few_files(rows).write.parquet(path)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for setting in before.items():
+            spark.conf.set(*setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 
