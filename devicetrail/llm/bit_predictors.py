@@ -4,19 +4,24 @@ The modelled text is a document's words with single spaces between them, and the
 byte is one 64-bit *event*: the byte lowest, then the four before it, then a hash of the word so
 far. A predictor's context is a part of the event.
 
-All predictors share one table of fixed size. A bucket holds the 15 bit states of one half byte
-after one context, and a check that tells this context from others with the same bucket.
+The counts of all contexts are stored, cut into regions. Every task gets a table of the frequent
+ones, in which a bucket holds the 15 bit states of one half byte after one context. A block of texts
+fetches the other states that it needs from their regions, so the table's size changes no result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devicetrail.llm import arrays
+from devicetrail.llm.blocks import map_groups
 from devicetrail.llm.corpus import Columns, map_text_stream
+from devicetrail.llm.tables import store
 from devicetrail.llm.words import SPACES
 
 # The contexts: the last one, two, three and four bytes, and the word so far.
@@ -34,10 +39,26 @@ COUNT_OF_CODE = np.concatenate([np.arange(EXACT_COUNTS), EXACT_COUNTS * 1.125 **
 _SPACE = ord(" ")
 _PLAIN_BYTES = bytes(_SPACE if chr(it) in SPACES else it for it in range(256)).lower()
 _HISTORY = 4
-_FILLER = np.uint64(0xFEFEFEFEFEFEFEFE)
 _LETTER_CODES = arrays.random_words(32 * 256).astype(np.uint32)
-_REGION_BITS = 9
-_BUCKET_MIXER, _CHECK_MIXER = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
+_CODE_BOUNDS = (COUNT_OF_CODE[1:] + COUNT_OF_CODE[:-1]) / 2
+_PREDICTORS = np.arange(len(CONTEXT_MASKS), dtype=np.uint64)
+_CONTEXT_BITS, _REGION_BITS = 35, 9
+_CONTEXT_MIXER = (arrays.GOLDEN >> (64 - _CONTEXT_BITS) | 1) << (64 - _CONTEXT_BITS)
+_REGION_STARTS = np.arange((1 << _REGION_BITS) + 1) << (_CONTEXT_BITS + 8 - _REGION_BITS)
+_BUCKET_MIXER = np.uint32(0x9E3779B1)
+_STORED_COUNTS = "region int, first long, keys binary, counts binary"
+_KEYS_PER_ROW = 256
+_EVENTS_PER_PROBE = 2048
+_BLOCKS_PER_SHARE = 1024
+
+
+class Table(NamedTuple):
+    """The states and the owner's check of each bucket, and fetched states by their sorted keys."""
+
+    states: np.ndarray
+    checks: np.ndarray
+    fetched_keys: np.ndarray = np.empty(0, np.int64)
+    fetched_states: np.ndarray = np.empty((0, 8), np.uint16)
 
 
 def byte_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,18 +96,12 @@ def _word_hashes(data: np.ndarray) -> np.ndarray:
     return before - np.repeat(before[starts], lengths)
 
 
-def build_table(texts: DataFrame, bucket_bits: int, fan_in: int = 64) -> np.ndarray:
-    """Count every byte of the texts in every context, into ``2 ** bucket_bits`` buckets.
+def count_contexts(texts: DataFrame, fan_in: int = 64) -> DataFrame:
+    """Count every byte of the texts in every context: per ``region``, ``keys`` and ``counts``.
 
-    Tasks count their part of the corpus. The counts of each region of the table are then summed in
-    a tree, so no group gets those of more than ``fan_in`` tasks. Of several contexts with one
-    bucket, the most frequent gets it.
+    Tasks count their part of the corpus. The counts of each region are then summed in a tree, so
+    no group gets those of more than ``fan_in`` tasks.
     """
-    region_size = 1 << (bucket_bits - _REGION_BITS)
-
-    def build_region(parts: pa.Table) -> pa.Table:
-        states = _region_states(*_summed(parts), bucket_bits).tobytes()
-        return pa.table({"region": parts["region"][:1], "states": [states]})
 
     def merge(parts: pa.Table) -> pa.Table:
         lists = (arrays.to_lists(it, [0, len(it)]) for it in _summed(parts))
@@ -98,59 +113,133 @@ def build_table(texts: DataFrame, bucket_bits: int, fan_in: int = 64) -> np.ndar
     while last_part := last_part // fan_in:
         coarser = counts.withColumn("part", F.expr(f"int(part div {fan_in})"))
         counts = coarser.groupBy("region", "part").applyInArrow(merge, f"{schema}, part int")
-    regions = counts.groupBy("region").applyInArrow(build_region, "region int, states binary")
-    table = np.zeros((1 << _REGION_BITS, region_size * BUCKET), np.uint16)
-    for region, states in regions.collect():
-        table[region] = np.frombuffer(states, np.uint16)
-    return table.ravel()
-
-
-def bit_states(table: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The states by predictor, bit and event, 0 where the context is unseen, and the true bits."""
-    bucket_bits = (len(table) // BUCKET).bit_length() - 1
-    contexts, byte = _context_hashes(events, CONTEXT_MASKS[:, None]), events.astype(np.uint8)
+    return store(map_groups([counts], ["region"], _sum_region, _STORED_COUNTS))
+
+
+def build_table(counts: DataFrame, bucket_bits: int) -> Table:
+    """A table of ``2 ** bucket_bits`` buckets, each of which holds its most frequent context."""
+
+    def build_region(parts: pa.Table) -> Iterator[Columns]:
+        states, checks = _region_states(*_unpacked(parts), bucket_bits)
+        yield [parts["region"][0]], [states.tobytes()], [checks.tobytes()]
+
+    schema = "region int, states binary, checks binary"
+    checks = np.zeros((1 << _REGION_BITS, 1 << (bucket_bits - _REGION_BITS)), np.uint32)
+    states = np.zeros((len(checks), checks.shape[1] * BUCKET), np.uint16)
+    for row in map_groups([counts], ["region"], build_region, schema).collect():
+        states[row.region] = np.frombuffer(row.states, np.uint16)
+        checks[row.region] = np.frombuffer(row.checks, np.uint32)
+    return Table(states.ravel(), checks.ravel())
+
+
+def fetch_states(
+    blocks: DataFrame, block_count: int, counts: DataFrame, wanted: Callable[[pa.Table], np.ndarray]
+) -> DataFrame:
+    """Per ``block`` and ``region``, the ``states`` of the sorted keys that the block wants."""
+
+    def ask(rows: pa.Table) -> Iterator[Columns]:
+        keys = wanted(rows)
+        offsets = np.searchsorted(keys, _REGION_STARTS)
+        regions = np.flatnonzero(np.diff(offsets))
+        lists = [keys[offsets[it] : offsets[it + 1]].tobytes() for it in regions]
+        yield pa.repeat(rows["block"][0], len(regions)), regions, lists
+
+    def answer(asked: pa.Table, parts: pa.Table) -> Iterator[Columns]:
+        if len(asked):
+            keys, places = arrays.distinct(_joined(asked["keys"], np.uint64))
+            states = _key_states(*_unpacked(parts), keys.view(np.int64)).take(places, axis=0)
+            ends = np.cumsum(pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize)
+            lists = [it.tobytes() for it in np.split(states, ends[:-1])]
+            yield asked["block"].to_numpy(), asked["region"].to_numpy(), lists
+
+    # A region answers a share of the blocks at a time, so no group grows with their number.
+    asked = map_groups([blocks], ["block"], ask, "block long, region int, keys binary")
+    last_share = (block_count - 1) // _BLOCKS_PER_SHARE
+    sides = [
+        asked.selectExpr("*", f"block div {_BLOCKS_PER_SHARE} AS share"),
+        counts.selectExpr("*", f"explode(sequence(0L, {last_share}L)) AS share"),
+    ]
+    return map_groups(sides, ["region", "share"], answer, "block long, region int, states binary")
+
+
+def missing_keys(table: Table, events: np.ndarray) -> np.ndarray:
+    """The sorted keys of context and byte for which the buckets lack a state of these events."""
+    keys = [np.empty(0, np.int64)]
+    for first in range(0, len(events), _EVENTS_PER_PROBE):
+        part = events[first : first + _EVENTS_PER_PROBE]
+        contexts, byte = _contexts(part, _PREDICTORS[:, None]), part.astype(np.uint8)
+        halves = _halves(contexts, byte, len(table.checks).bit_length() - 1)
+        high, low = (table.checks.take(buckets) != checks for buckets, checks, _ in halves)
+        keys.append(_keys(contexts, byte)[high | low])
+    keys = np.sort(np.concatenate(keys))
+    return keys[arrays.run_heads(keys)]
+
+
+def completed(table: Table, events: np.ndarray, fetched: pa.Table) -> Table:
+    """The table with the rows that ``fetch_states`` gave for the events' missing keys."""
+    keys = missing_keys(table, events)
+    states = _joined(fetched.sort_by("region")["states"], np.uint16).reshape(len(keys), 8)
+    return table._replace(fetched_keys=keys, fetched_states=states)
+
+
+def bit_states(table: Table, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The states by predictor, bit and event, 0 where the table has none, and the true bits."""
+    bucket_bits = len(table.checks).bit_length() - 1
+    contexts, byte = _contexts(events, _PREDICTORS[:, None]), events.astype(np.uint8)
     states = np.empty((len(contexts), 8, len(events)), np.uint16)
+    is_whole = np.ones(contexts.shape, bool)
     for half, (buckets, checks, nibbles) in enumerate(_halves(contexts, byte, bucket_bits)):
-        firsts = buckets.astype(np.intp) * BUCKET
-        is_own = table.take(firsts) == checks
+        firsts, is_own = buckets * BUCKET, table.checks.take(buckets) == checks
+        is_whole &= is_own
         for depth in range(4):
             nodes = (nibbles | BUCKET) >> (4 - depth)
-            np.multiply(table.take(firsts + nodes), is_own, out=states[:, 4 * half + depth])
+            np.multiply(table.states.take(firsts + nodes), is_own, out=states[:, 4 * half + depth])
+    if len(table.fetched_keys):
+        predictors, places = np.nonzero(~is_whole)
+        rows = table.fetched_keys.searchsorted(_keys(contexts[predictors, places], byte[places]))
+        states[predictors, :, places] = table.fetched_states.take(rows, axis=0)
     return states, np.unpackbits(byte[None], axis=0)
 
 
-def _context_hashes(events: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """The bits outside the mask become a pattern of no text, which keeps the predictors apart."""
-    return arrays.mix(events & mask | _FILLER & ~mask).astype(np.uint32)
+def _contexts(events: np.ndarray, predictors: np.ndarray) -> np.ndarray:
+    """The predictor and the 32 bits of its context, scrambled one to one."""
+    masked = events & CONTEXT_MASKS[predictors]
+    packed = (masked >> 8 | masked >> 40 << 8).astype(np.uint32) | predictors << 32
+    return packed * _CONTEXT_MIXER >> (64 - _CONTEXT_BITS)
+
+
+def _keys(contexts: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    return contexts.view(np.int64) << 8 | byte
 
 
 def _halves(
     contexts: np.ndarray, byte: np.ndarray, bucket_bits: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The bucket, check and value of each half byte. Both buckets lie in the context's region."""
+    """The bucket, check and value of each half byte. Both buckets lie in the context's region.
+
+    A check is never 0, and no two in one region are alike.
+    """
     inner_bits = bucket_bits - _REGION_BITS
-    regions = contexts >> (32 - _REGION_BITS) << inner_bits
-    high, low = byte >> 4, byte & 15
-    after_high = contexts ^ (high + np.uint32(1)) * _CHECK_MIXER
-    for hashes, nibbles in ((contexts, high), (after_high, low)):
-        buckets = regions | hashes * _BUCKET_MIXER >> (32 - inner_bits)
-        yield buckets, (hashes * _CHECK_MIXER >> 16).astype(np.uint16), nibbles
+    regions = contexts.view(np.int64) >> (_CONTEXT_BITS - _REGION_BITS) << inner_bits
+    high, low, stems = byte >> 4, byte & 15, contexts.astype(np.uint32) << 5
+    for checks, nibbles in ((stems | 1, high), (stems | high + 2, low)):
+        yield regions | checks * _BUCKET_MIXER >> (32 - inner_bits), checks, nibbles
 
 
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Partial counts by a key of the context's hash and the byte, in one row per region."""
-    regions = np.arange((1 << _REGION_BITS) + 1)
+    """Partial counts by a key of the context and the byte, in one row per region."""
+    regions = np.arange(1 << _REGION_BITS)
     for events, counts in arrays.tally(byte_events(batch["text"])[0] for batch in batches):
         keys, sums = [], []
-        for mask in CONTEXT_MASKS:
+        for predictor, mask in zip(_PREDICTORS, CONTEXT_MASKS, strict=True):
             seen, places = arrays.collapse_repeats(events & (mask | np.uint64(0xFF)))
-            keys.append(_context_hashes(seen, mask).astype(np.int64) << 8 | seen.astype(np.uint8))
+            keys.append(_keys(_contexts(seen, predictor), seen.astype(np.uint8)))
             sums.append(np.bincount(places, counts).astype(np.int64))
         keys, sums = np.concatenate(keys), np.concatenate(sums)
         order = np.argsort(keys)
         keys, sums = keys[order], sums[order]
-        offsets = np.searchsorted(keys, regions << (40 - _REGION_BITS))
-        yield regions[:-1], arrays.to_lists(keys, offsets), arrays.to_lists(sums, offsets)
+        offsets = np.searchsorted(keys, _REGION_STARTS)
+        yield regions, arrays.to_lists(keys, offsets), arrays.to_lists(sums, offsets)
 
 
 def _summed(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -159,23 +248,57 @@ def _summed(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.bincount(places, counts).astype(np.int64)
 
 
-def _region_states(keys: np.ndarray, counts: np.ndarray, bucket_bits: int) -> np.ndarray:
+def _sum_region(parts: pa.Table) -> Iterator[Columns]:
+    """A region's sums in short rows, as Parquet is read thousands of rows at a time."""
+    keys, counts = _summed(parts)
+    firsts = np.arange(0, len(keys), _KEYS_PER_ROW)
+    lists = ([it[at : at + _KEYS_PER_ROW].tobytes() for at in firsts] for it in (keys, counts))
+    yield pa.repeat(parts["region"][0], len(firsts)), firsts, *lists
+
+
+def _unpacked(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    parts = parts.sort_by("first")
+    return _joined(parts["keys"], np.int64), _joined(parts["counts"], np.int64)
+
+
+def _joined(binaries: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(binaries.to_pylist()), dtype)
+
+
+def _state(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return _CODE_BOUNDS.searchsorted(ones) << 8 | _CODE_BOUNDS.searchsorted(zeros)
+
+
+def _key_states(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The eight states of each wanted key. Each bit halves the range of keys that count."""
+    before, states = arrays.offsets_of(counts), np.empty((len(wanted), 8), np.uint16)
+    low, top = (before[keys.searchsorted((wanted >> 8) + it << 8)] for it in (0, 1))
+    for bit, shift in enumerate(range(7, -1, -1)):
+        middle = before[keys.searchsorted((wanted >> shift | 1) << shift)]
+        states[:, bit] = _state(middle - low, top - middle)
+        is_one = wanted >> shift & 1
+        low, top = np.where(is_one, middle, low), np.where(is_one, top, middle)
+    return states
+
+
+def _region_states(
+    keys: np.ndarray, counts: np.ndarray, bucket_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
     size = 1 << (bucket_bits - _REGION_BITS)
-    halves = _halves((keys >> 8).astype(np.uint32), keys.astype(np.uint8), bucket_bits)
+    halves = _halves(keys >> 8, keys.astype(np.uint8), bucket_bits)
     buckets, checks, nibbles = map(np.concatenate, zip(*halves, strict=True))
-    buckets, counts = buckets.astype(np.int64) % size, np.tile(counts, 2)
+    buckets, counts = buckets % size, np.tile(counts, 2)
 
-    rivals, places = np.unique(buckets << 16 | checks, return_inverse=True)
-    rivals = rivals[np.lexsort((-np.bincount(places, counts), rivals >> 16))]
-    owners = rivals[arrays.run_heads(rivals >> 16)]
-    states = np.zeros((size, BUCKET), np.uint16)
-    states[owners >> 16, 0] = owners & 0xFFFF
+    rivals, places = np.unique(buckets << 32 | checks, return_inverse=True)
+    rivals = rivals[np.lexsort((-np.bincount(places, counts), rivals >> 32))]
+    winners = rivals[arrays.run_heads(rivals >> 32)]
+    states, owners = np.zeros((size, BUCKET), np.uint16), np.zeros(size, np.uint32)
+    owners[winners >> 32] = winners & 0xFFFFFFFF
 
-    is_own = states[buckets, 0] == checks
+    is_own = owners[buckets] == checks
     sums = np.bincount(buckets * BUCKET + nibbles, counts * is_own, size * BUCKET)
     for nodes in (8, 4, 2, 1):
         sums = sums.reshape(size, nodes, 2)
-        codes = np.searchsorted((COUNT_OF_CODE[1:] + COUNT_OF_CODE[:-1]) / 2, sums)
-        states[:, nodes : 2 * nodes] = codes[..., 1] << 8 | codes[..., 0]
+        states[:, nodes : 2 * nodes] = _state(sums[..., 0], sums[..., 1])
         sums = sums.sum(axis=2)
-    return states
+    return states, owners

@@ -6,7 +6,7 @@ then refines the sum (Mahoney, 2005). Mixer and map learn online: they predict s
 and take a gradient step. Scoring changes nothing, so a text's score depends on no other row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -21,11 +21,18 @@ from devicetrail.llm.bit_predictors import (
     CONTEXT_MASKS,
     COUNT_OF_CODE,
     EXACT_COUNTS,
+    Table,
     bit_states,
     build_table,
     byte_events,
+    completed,
+    count_contexts,
+    fetch_states,
+    missing_keys,
 )
+from devicetrail.llm.blocks import in_blocks, map_groups
 from devicetrail.llm.corpus import Columns, map_texts, texts_of
+from devicetrail.llm.tables import stored
 from devicetrail.plans.layout import MEBIBYTE
 
 # By state: its log-odds, and its confidence, which rises at each of these totals.
@@ -39,6 +46,7 @@ _GATES = 8 * _LEVELS**2
 _MOST_LOG_ODDS = 12
 _MAP_CELLS = 2 * _MOST_LOG_ODDS + 1
 
+_BLOCK_BYTES = 3 * MEBIBYTE
 _LEARNERS = 4
 _WIDEST_STRIDE = 16
 _EVENTS_PER_UPDATE, _EVENTS_PER_SCORING = 512, 4096
@@ -77,7 +85,7 @@ class Mixer(NamedTuple):
         cells = gates * _MAP_CELLS + (bounded + _MOST_LOG_ODDS).astype(np.intp)
         return Prediction(inputs, gates, cells, bounded, bounded + self.corrections.take(cells))
 
-    def code_lengths(self, table: np.ndarray, events: np.ndarray) -> np.ndarray:
+    def code_lengths(self, table: Table, events: np.ndarray) -> np.ndarray:
         """Minus the natural logarithm of each event's probability."""
         lengths = np.empty(len(events), np.float32)
         for first in range(0, len(events), _EVENTS_PER_SCORING):
@@ -90,8 +98,9 @@ class Mixer(NamedTuple):
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The predictors' table, as sent to the executors, and the mixer."""
+    """The counts of all contexts, the executors' table of the frequent ones, and the mixer."""
 
+    counts: DataFrame
     table: Broadcast
     mixer: Mixer
 
@@ -108,20 +117,28 @@ def fit_context_model(
     if not 10 <= bucket_bits <= 24:
         raise ValueError("bucket_bits must be from 10 to 24")
     texts = texts_of(documents)
-    table = texts.sparkSession.sparkContext.broadcast(build_table(texts, bucket_bits))
+    counts = count_contexts(texts)
+    table = texts.sparkSession.sparkContext.broadcast(build_table(counts, bucket_bits))
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = _learn_online(table.value, (batch["event"].to_numpy() for batch in batches))
-        yield pa.record_batch({"weights": [mixer.weights.ravel()], "map": [mixer.corrections]})
+    def drawn(rows: pa.Table) -> np.ndarray:
+        return rows.sort_by("turn")["event"].to_numpy().view(np.uint64)
 
-    lessons = _draw_events(texts, mixer_bytes).repartition(_LEARNERS).sortWithinPartitions("turn")
-    learned = lessons.mapInArrow(learn, "weights array<float>, map array<float>").collect()
+    def learn(rows: pa.Table, fetched: pa.Table) -> Iterator[Columns]:
+        events = drawn(rows)
+        mixer = _learn_online(completed(table.value, events, fetched), [events])
+        yield [mixer.weights.ravel()], [mixer.corrections]
+
+    lessons = _draw_events(texts, mixer_bytes).withColumn("block", F.pmod("turn", F.lit(_LEARNERS)))
+    rest = fetch_states(lessons, _LEARNERS, counts, lambda it: missing_keys(table.value, drawn(it)))
+    schema = "weights array<float>, map array<float>"
+    learned = map_groups([lessons, rest], ["block"], learn, schema).collect()
     if not learned:
-        return ContextModel(table, Mixer.untrained())
+        return ContextModel(counts, table, Mixer.untrained())
     weights, corrections = (np.mean(it, axis=0, dtype="f4") for it in zip(*learned, strict=True))
-    return ContextModel(table, Mixer(weights.reshape(-1, _GATES), corrections))
+    return ContextModel(counts, table, Mixer(weights.reshape(-1, _GATES), corrections))
 
 
+@stored
 def score_texts(documents: DataFrame, model: ContextModel) -> DataFrame:
     """Score whole texts: ``doc_id``, ``score`` (log10 of the probability) and ``bits_per_byte``.
 
@@ -129,16 +146,34 @@ def score_texts(documents: DataFrame, model: ContextModel) -> DataFrame:
     white space or ASCII case tie. Rows without an id take no part, repeated rows are one document,
     other columns are ignored, and no documents give no rows.
     """
+    table, mixer = model.table, model.mixer
 
-    def score(batch: pa.RecordBatch) -> Columns:
-        events, offsets = byte_events(batch["text"])
+    def score(rows: pa.Table, fetched: pa.Table) -> Iterator[Columns]:
+        events, offsets = byte_events(rows["text"].combine_chunks())
         events, places = arrays.distinct(events)
-        lengths = model.mixer.code_lengths(model.table.value, events)
+        lengths = mixer.code_lengths(completed(table.value, events, fetched), events)
         nats = arrays.row_sums(lengths.take(places), offsets)
-        return batch["doc_id"], -nats / np.log(10), nats / np.log(2) / np.diff(offsets)
+        yield rows["doc_id"].to_numpy(), -nats / np.log(10), nats / np.log(2) / np.diff(offsets)
 
     schema = "doc_id long, score double, bits_per_byte double"
-    return map_texts(texts_of(documents), score, schema, 3 * MEBIBYTE)
+    return _map_blocks(texts_of(documents), model.counts, table, score, schema)
+
+
+def _map_blocks(
+    texts: DataFrame,
+    counts: DataFrame,
+    table: Broadcast,
+    step: Callable[[pa.Table, pa.Table], Iterator[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Run ``step`` on each block of texts, with the states that the table lacks for them."""
+    blocks, count = in_blocks(texts, _BLOCK_BYTES)
+    rest = fetch_states(blocks, count, counts, lambda it: missing_keys(table.value, _tally(it)[0]))
+    return map_groups([blocks, rest], ["block"], step, schema)
+
+
+def _tally(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(byte_events(rows["text"].combine_chunks())[0], return_counts=True)
 
 
 def _draw_events(texts: DataFrame, wanted: int) -> DataFrame:
@@ -158,7 +193,7 @@ def _draw_events(texts: DataFrame, wanted: int) -> DataFrame:
     return map_texts(chosen, draw, "event long, turn long", MEBIBYTE // 4)
 
 
-def _learn_online(table: np.ndarray, stream: Iterator[np.ndarray]) -> Mixer:
+def _learn_online(table: Table, stream: Iterator[np.ndarray]) -> Mixer:
     """Predict, see the bits, and update, with a step size that adapts to each weight (AdaGrad)."""
     mixer = Mixer.untrained()
     squares = [np.ones_like(it) for it in mixer]

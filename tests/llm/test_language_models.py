@@ -2,14 +2,15 @@ import math
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from devicetrail.llm import queries
-from devicetrail.llm.bit_predictors import END, bit_states, build_table, byte_events
-from devicetrail.llm.context_mixing import ContextModel, Mixer, fit_context_model, score_texts
+from devicetrail.llm import bit_predictors, context_mixing, queries
+from devicetrail.llm.bit_predictors import END, bit_states, build_table, byte_events, count_contexts
+from devicetrail.llm.context_mixing import Mixer, fit_context_model, score_texts
 from devicetrail.llm.unigram import score_unigrams
 from tests.llm.samples import SYLLABLES, by_id, documents, prose, with_odd_rows
 
@@ -44,12 +45,24 @@ def test_events_are_the_normalised_text_and_its_end():
 
 def test_bits_are_counted_exactly_through_a_tree_of_merges(spark):
     texts = documents(spark, ["ab"] * 7 + ["ac"] * 3).repartition(5)
-    states, bits = bit_states(build_table(texts, 16, fan_in=2), byte_events(pa.array(["ab"]))[0])
+    table = build_table(count_contexts(texts, fan_in=2), 16)
+    states, bits = bit_states(table, byte_events(pa.array(["ab"]))[0])
     assert bits[:, 1].tolist() == [0, 1, 1, 0, 0, 0, 1, 0]
     ones_and_zeros = [10, 10 << 8, 10 << 8, 10, 10, 10, 10 << 8, 3 << 8 | 7]
     assert states[:, :, 1].tolist() == [ones_and_zeros] * 5
 
 
+def test_scores_do_not_depend_on_how_many_contexts_the_table_holds(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_BLOCK_BYTES", 8_000)
+    monkeypatch.setattr(bit_predictors, "_BLOCKS_PER_SHARE", 3)
+    texts = documents(spark_at_scale, [prose(seed, 100) for seed in range(40)])
+    crowded, roomy = (
+        by_id(score_texts(texts, fit_context_model(texts.where("doc_id < 30"), bucket_bits)))
+        for bucket_bits in (10, 20)
+    )
+    assert len(crowded) == 40 and crowded == roomy
+
+
 def test_the_bytes_after_any_context_are_a_distribution(model):
     for event in byte_events(pa.array(["kalo zz"]))[0]:
         successors = event & ~np.uint64(0xFF) | np.arange(256, dtype=np.uint64)
@@ -60,7 +73,7 @@ def test_the_bytes_after_any_context_are_a_distribution(model):
 def test_learned_mixing_nears_the_entropy_of_unseen_text_and_tells_it_from_noise(spark, model):
     unseen = documents(spark, [prose("unseen", 2_000), prose("unseen", 2_000)[::-1]])
     learned = by_id(score_texts(unseen, model))
-    averaged = by_id(score_texts(unseen, ContextModel(model.table, Mixer.untrained())))
+    averaged = by_id(score_texts(unseen, replace(model, mixer=Mixer.untrained())))
     # A word is two to four random syllables and a space, which no model can predict better.
     word_bytes = 3 * len("".join(SYLLABLES).encode()) / len(SYLLABLES) + 1
     entropy = math.log2(3 * len(SYLLABLES) ** 3) / word_bytes
