@@ -31,7 +31,7 @@ from devicetrail.llm.bit_predictors import (
     missing_keys,
 )
 from devicetrail.llm.blocks import in_blocks, map_groups
-from devicetrail.llm.corpus import Columns, map_texts, texts_of
+from devicetrail.llm.corpus import Columns, texts_of
 from devicetrail.llm.tables import stored
 from devicetrail.plans.layout import MEBIBYTE
 
@@ -47,8 +47,7 @@ _MOST_LOG_ODDS = 12
 _MAP_CELLS = 2 * _MOST_LOG_ODDS + 1
 
 _BLOCK_BYTES = 3 * MEBIBYTE
-_LEARNERS = 4
-_WIDEST_STRIDE = 16
+_LEAST_LESSONS = 100_000
 _EVENTS_PER_UPDATE, _EVENTS_PER_SCORING = 512, 4096
 _LEARNING_RATE = 0.04
 
@@ -105,36 +104,23 @@ class ContextModel:
     mixer: Mixer
 
 
-def fit_context_model(
-    documents: DataFrame, bucket_bits: int = 20, mixer_bytes: int = 4_000_000
-) -> ContextModel:
-    """Learn the predictors from every byte of the documents, and then how to mix them.
+def fit_context_model(documents: DataFrame, bucket_bits: int = 20) -> ContextModel:
+    """Learn the predictors, and then how to mix them, both from every byte of the documents.
 
-    The table has ``2 ** bucket_bits`` buckets of 32 bytes. The mixer is a bit classifier with a few
-    thousand weights; it is fitted on about ``mixer_bytes`` bytes drawn at random from them, by
-    several online learners whose weights are averaged. Without documents, a byte costs 8 bits.
+    The executors' table has ``2 ** bucket_bits`` buckets of 36 bytes; a smaller one only leaves
+    more states to fetch. Each block of texts has an online learner, and their mixers are averaged
+    by the bytes that they saw. Without documents, a byte costs 8 bits.
     """
     if not 10 <= bucket_bits <= 24:
         raise ValueError("bucket_bits must be from 10 to 24")
     texts = texts_of(documents)
     counts = count_contexts(texts)
     table = texts.sparkSession.sparkContext.broadcast(build_table(counts, bucket_bits))
-
-    def drawn(rows: pa.Table) -> np.ndarray:
-        return rows.sort_by("turn")["event"].to_numpy().view(np.uint64)
-
-    def learn(rows: pa.Table, fetched: pa.Table) -> Iterator[Columns]:
-        events = drawn(rows)
-        mixer = _learn_online(completed(table.value, events, fetched), [events])
-        yield [mixer.weights.ravel()], [mixer.corrections]
-
-    lessons = _draw_events(texts, mixer_bytes).withColumn("block", F.pmod("turn", F.lit(_LEARNERS)))
-    rest = fetch_states(lessons, _LEARNERS, counts, lambda it: missing_keys(table.value, drawn(it)))
-    schema = "weights array<float>, map array<float>"
-    learned = map_groups([lessons, rest], ["block"], learn, schema).collect()
+    learned = sorted(_average_mixer(texts, counts, table).collect())
     if not learned:
         return ContextModel(counts, table, Mixer.untrained())
-    weights, corrections = (np.mean(it, axis=0, dtype="f4") for it in zip(*learned, strict=True))
+    values = np.array([value for _, value in learned], np.float32)
+    weights, corrections = np.split(values, [len(CONTEXT_MASKS) * _GATES])
     return ContextModel(counts, table, Mixer(weights.reshape(-1, _GATES), corrections))
 
 
@@ -176,40 +162,52 @@ def _tally(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(byte_events(rows["text"].combine_chunks())[0], return_counts=True)
 
 
-def _draw_events(texts: DataFrame, wanted: int) -> DataFrame:
-    """Evenly spaced events of texts chosen by hash, with a ``turn`` that shuffles them."""
-    total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    stride = min(total // wanted + 1, _WIDEST_STRIDE)
-    chosen = texts.where(F.xxhash64("doc_id") % (total // (wanted * stride) + 1) == 0)
+@stored
+def _average_mixer(texts: DataFrame, counts: DataFrame, table: Broadcast) -> DataFrame:
+    """The learners' mean ``value`` at each ``place`` of the weights and then the corrections."""
 
-    def draw(batch: pa.RecordBatch) -> Columns:
-        events, offsets = byte_events(batch["text"])
-        seeds = arrays.mix(batch["doc_id"].to_numpy().view(np.uint64))
-        phases = (seeds % np.uint64(stride)).view(np.int64)
-        rows, places, _ = arrays.split_ranges(phases, np.diff(offsets) - phases, stride)
-        turns = arrays.mix(seeds[rows] + places.view(np.uint64))
-        return events[offsets[rows] + places].view(np.int64), turns.view(np.int64)
+    def learn(rows: pa.Table, fetched: pa.Table) -> Iterator[Columns]:
+        events, times = _tally(rows)
+        mixer = _learn_online(completed(table.value, events, fetched), *_lessons(events, times))
+        yield [times.sum()], [np.concatenate([it.ravel() for it in mixer])]
 
-    return map_texts(chosen, draw, "event long, turn long", MEBIBYTE // 4)
+    return (
+        _map_blocks(texts, counts, table, learn, "bytes long, mixer array<float>")
+        .select("bytes", F.posexplode("mixer").alias("place", "value"))
+        .groupBy("place")
+        .agg(F.expr("sum(double(value) * bytes) / sum(bytes) AS value"))
+    )
+
+
+def _lessons(events: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All occurrences of the events as shuffled lessons: an event, and how many it stands for.
+
+    Equal events have equal gradients, so a few of them share one prediction.
+    """
+    heaviest = max(times.sum() // _LEAST_LESSONS, 1)
+    owners, _, shares = arrays.split_ranges(np.zeros_like(times), times, heaviest)
+    order = np.argsort(arrays.random_words(len(owners)))
+    return events[owners[order]], shares[order].astype(np.float32)
 
 
-def _learn_online(table: Table, stream: Iterator[np.ndarray]) -> Mixer:
+def _learn_online(table: Table, events: np.ndarray, times: np.ndarray) -> Mixer:
     """Predict, see the bits, and update, with a step size that adapts to each weight (AdaGrad)."""
     mixer = Mixer.untrained()
     squares = [np.ones_like(it) for it in mixer]
-    for events in stream:
-        for first in range(0, len(events), _EVENTS_PER_UPDATE):
-            part = events[first : first + _EVENTS_PER_UPDATE].view(np.uint64)
-            states, bits = bit_states(table, part)
-            made = mixer.predict(_without_own_bit(states, bits))
-            mixer_error, map_error = (bits - _squash(it) for it in (made.mixed, made.refined))
-            gradients = (
-                np.stack([_sums(made.gates, it * mixer_error, _GATES) for it in made.inputs]),
-                _sums(made.cells, map_error, _GATES * _MAP_CELLS),
-            )
-            for values, square, gradient in zip(mixer, squares, gradients, strict=True):
-                square += gradient**2
-                values += _LEARNING_RATE * gradient / np.sqrt(square)
+    for first in range(0, len(events), _EVENTS_PER_UPDATE):
+        part = slice(first, first + _EVENTS_PER_UPDATE)
+        states, bits = bit_states(table, events[part])
+        made = mixer.predict(_without_own_bit(states, bits))
+        mixer_error, map_error = (
+            (bits - _squash(it)) * times[part] for it in (made.mixed, made.refined)
+        )
+        gradients = (
+            np.stack([_sums(made.gates, it * mixer_error, _GATES) for it in made.inputs]),
+            _sums(made.cells, map_error, _GATES * _MAP_CELLS),
+        )
+        for values, square, gradient in zip(mixer, squares, gradients, strict=True):
+            square += gradient**2
+            values += _LEARNING_RATE * gradient / np.sqrt(square)
     return mixer
 
 

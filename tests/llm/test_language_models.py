@@ -63,6 +63,19 @@ def test_scores_do_not_depend_on_how_many_contexts_the_table_holds(spark_at_scal
     assert len(crowded) == 40 and crowded == roomy
 
 
+def test_the_mixer_learns_from_every_byte_of_a_corpus_of_several_blocks(spark, monkeypatch):
+    taught, learn_online = spark.sparkContext.accumulator(0), context_mixing._learn_online
+
+    def counting(table, events, times):
+        taught.add(int(times.sum(dtype=np.float64)))
+        return learn_online(table, events, times)
+
+    monkeypatch.setattr(context_mixing, "_learn_online", counting)
+    texts = [prose(seed, 1_000) for seed in range(20)] * 30
+    fit_context_model(documents(spark, texts), bucket_bits=17)
+    assert taught.value == sum(len(it.encode()) + 1 for it in texts) > 4_000_000
+
+
 def test_the_bytes_after_any_context_are_a_distribution(model):
     for event in byte_events(pa.array(["kalo zz"]))[0]:
         successors = event & ~np.uint64(0xFF) | np.arange(256, dtype=np.uint64)
