@@ -3,10 +3,11 @@
 Each language has an interpolated Kneser-Ney model of 4-grams over lower-cased letters, in which
 everything else is one space. Spark counts the grams of all training texts and derives the weights.
 A gram is four 16-bit symbols in one number, the predicted symbol lowest, so its suffix is a mask
-away and its context a shift. The models travel as arrays sorted by the grams' hashes.
+away and its context a shift. The frequent contexts travel to every task, as arrays sorted by the
+grams' hashes. The others stay in a table, to which blocks of texts join their grams.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
@@ -18,17 +19,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicetrail.llm import arrays
+from devicetrail.llm.blocks import in_blocks, map_groups
 from devicetrail.llm.corpus import (
     Columns,
     as_characters,
     filled_text,
     map_text_stream,
-    map_texts,
     one_row_per_id,
     texts_of,
 )
-from devicetrail.llm.tables import store
-from devicetrail.plans.layout import spread
+from devicetrail.llm.tables import join_shuffled, store
+from devicetrail.plans.layout import MEBIBYTE, spread
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -55,18 +56,20 @@ class HashTable(NamedTuple):
 class CharacterModel:
     """One language: ``p(gram) = weights[gram] + backoffs[context] * p(suffix)``.
 
+    ``rare`` has the weights and backoffs that the arrays lack, if any, under the language's name.
     The rest describes unseen texts of the language: their usual cross-entropy, the quantiles of
     their ``excess``, and how many there were.
     """
 
     weights: HashTable
     backoffs: HashTable
+    rare: DataFrame | None = None
     usual_bits: float = 0.0
     excesses: tuple[float, ...] = ()
     calibrated_on: int = 0
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each gram's last symbol after the others."""
+        """The probability of each gram's last symbol after the others, by the arrays alone."""
         estimate = np.full(len(grams), 2.0**-_SYMBOL_BITS)
         for order in range(1, ORDER + 1):
             suffixes = grams & np.uint64(_mask(order))
@@ -87,11 +90,12 @@ class CharacterModel:
 def fit_languages(documents: DataFrame, most_grams: int = 2_000_000) -> dict[str, CharacterModel]:
     """Learn a model for each ``lang`` from all documents that have one and have letters.
 
-    The models hold ``most_grams`` grams at most, in equal shares. If a language has more, the
-    probability of its rarest goes to the shorter grams. Rejection is calibrated on an eighth of
-    the documents, with models that have not seen them.
+    Every task gets ``most_grams`` grams at most, in equal shares. A language's other grams are
+    joined to the texts that need them, so this number changes no result. Rejection is calibrated
+    on an eighth of the documents, with models that have not seen them.
     """
     labelled = spread(one_row_per_id(documents.select("doc_id", "text", "lang"))).select(
+        "doc_id",
         F.col("lang").cast("string"),
         (F.xxhash64("doc_id") % _ONE_CALIBRATES_IN == 0).alias("calibrates"),
         filled_text().alias("text"),
@@ -130,7 +134,7 @@ def identify_languages(
     """
     names = sorted(models)
 
-    def identify(batch: pa.RecordBatch) -> Columns:
+    def identify(batch: pa.RecordBatch, models: dict[str, CharacterModel]) -> Iterator[Columns]:
         bits, lengths = _cross_entropies(batch["text"], [models[name] for name in names])
         # A last row of no merit stands for no language.
         bits = np.vstack([bits, np.where(lengths > 0, np.inf, -1) if names else lengths * 0])
@@ -140,7 +144,7 @@ def identify_languages(
         for place, name in enumerate(names):
             won = best == place
             typicality[won] = models[name].typicality(least[won], lengths[won])
-        return (
+        yield (
             batch["doc_id"],
             pa.array([*names, UNDETERMINED]).take(best),
             lead * np.minimum(typicality / false_rejections, 1),
@@ -149,7 +153,46 @@ def identify_languages(
         )
 
     schema = "doc_id long, lang_pred string, score double, rejected boolean, bits_per_char double"
-    return map_texts(as_characters(texts_of(documents)), identify, schema)
+    return _map_with_models(as_characters(texts_of(documents)), models, identify, schema)
+
+
+def _map_with_models(
+    texts: DataFrame,
+    models: dict[str, CharacterModel],
+    step: Callable[[pa.RecordBatch, dict[str, CharacterModel]], Iterator[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Run ``step`` on batches of texts, with models whose arrays hold all that the batch needs."""
+    frequent = {lang: replace(model, rare=None) for lang, model in models.items()}
+    tables = [
+        table.where(F.col("lang").isin([lang for lang, it in models.items() if it.rare is table]))
+        for table in {model.rare for model in models.values()} - {None}
+    ]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield from step(batch, frequent)
+
+    def ask(rows: pa.Table) -> Iterator[Columns]:
+        grams = arrays.distinct(character_grams(rows["text"].combine_chunks())[0])[0]
+        suffixes = np.concatenate([grams & np.uint64(_mask(it + 1)) for it in range(ORDER)])
+        keys = np.union1d(suffixes, suffixes >> np.uint64(_SYMBOL_BITS))
+        yield pa.repeat(rows["block"][0], len(keys)), keys.view(np.int64)
+
+    def run_block(rows: pa.Table, fetched: pa.Table) -> Iterator[Columns]:
+        whole = {
+            lang: _extended(model, fetched.filter(pc.field("lang") == lang))
+            for lang, model in frequent.items()
+        }
+        for batch in rows.combine_chunks().to_batches():
+            yield from step(batch, whole)
+
+    if not tables:
+        return map_text_stream(texts, run, schema)
+    blocks, _ = in_blocks(texts, MEBIBYTE)
+    asked = map_groups([blocks], ["block"], ask, "block long, key long")
+    fetched = join_shuffled(asked, reduce(DataFrame.union, tables), "key")
+    return map_groups([blocks, fetched], ["block"], run_block, schema)
 
 
 def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -215,56 +258,76 @@ def _estimate(counts: DataFrame, most_grams: int) -> dict[str, CharacterModel]:
         levels.append(levels[-1].groupBy("lang", suffix).agg(F.count("*").alias("n")))
     grams = store(reduce(DataFrame.union, levels))
 
-    # A context has at most one gram for each symbol.
+    # A context has at most one gram for each symbol. What they leave of it is its backoff.
     context = F.shiftrightunsigned("gram", _SYMBOL_BITS)
-    weight = (F.col("n") - DISCOUNT) / F.sum("n").over(Window.partitionBy("lang", context))
-    weighted = grams.select("lang", "gram", weight.alias("weight"), _octave().alias("octave"))
-    kept = weighted.join(_octaves_that_fit(grams, most_grams), ["lang", "octave"]).toArrow()
+    siblings = Window.partitionBy("lang", context)
+    total = F.sum("n").over(siblings)
+    weighted = store(
+        grams.select(
+            *("lang", "gram", context.alias("context")),
+            ((F.col("n") - DISCOUNT) / total).alias("weight"),
+            (DISCOUNT * F.count("*").over(siblings) / total).alias("backoff"),
+            F.floor(F.log2(total)).alias("octave"),
+        )
+    )
+    sizes = dict(weighted.groupBy("lang").count().collect())
+    share = most_grams // max(len(sizes), 1)
+    frequent, rare = weighted, None
+    if any(size > share for size in sizes.values()):
+        fitting = _octaves_that_fit(weighted, share)
+        frequent = weighted.join(fitting, ["lang", "octave"], "left_semi")
+        rare = store(_entries(weighted.join(fitting, ["lang", "octave"], "left_anti")))
+    entries = _entries(frequent).toArrow()
+    nothing = HashTable(np.empty(0, np.uint64), np.empty(0, np.float32))
     return {
-        lang: _to_model(kept.filter(pc.field("lang") == lang))
-        for lang in pc.unique(kept["lang"]).to_pylist()
+        lang: _extended(
+            CharacterModel(nothing, nothing, rare if size > share else None),
+            entries.filter(pc.field("lang") == lang),
+        )
+        for lang, size in sizes.items()
     }
 
 
-def _octave() -> Column:
-    return F.floor(F.log2("n"))
-
-
-def _octaves_that_fit(grams: DataFrame, most_grams: int) -> DataFrame:
-    """Per language, the octaves of counts, from the highest down, whose grams fit its share."""
-    sizes = grams.groupBy("lang", _octave().alias("octave")).count()
-    share = most_grams // max(sizes.select("lang").distinct().count(), 1)
+def _octaves_that_fit(grams: DataFrame, share: int) -> DataFrame:
+    """Per language, the octaves of context counts, from the highest down, whose grams fit."""
+    sizes = grams.groupBy("lang", "octave").count()
     so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("octave")))
     fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= share)
     return F.broadcast(fitting.select("lang", "octave"))
 
 
-def _to_model(rows: pa.Table) -> CharacterModel:
-    """What a context's grams leave of its probability is its backoff."""
-    rows = rows.sort_by("gram")
-    grams, weights = rows["gram"].to_numpy().view(np.uint64), rows["weight"].to_numpy()
-    contexts, places = np.unique(grams >> np.uint64(_SYMBOL_BITS), return_inverse=True)
-    backoffs = 1 - np.bincount(places, weights)
-    return CharacterModel(_hash_table(grams, weights), _hash_table(contexts, backoffs))
+def _entries(weighted: DataFrame) -> DataFrame:
+    """The weight of each gram and the backoff of each context, as ``value`` by ``key``."""
+    weights = weighted.selectExpr("lang", "gram AS key", "false AS is_context", "weight AS value")
+    return weights.union(weighted.selectExpr("lang", "context", "true", "backoff").distinct())
+
+
+def _extended(model: CharacterModel, entries: pa.Table) -> CharacterModel:
+    is_context = pc.field("is_context")
+    return replace(
+        model,
+        weights=_with_entries(model.weights, entries.filter(~is_context)),
+        backoffs=_with_entries(model.backoffs, entries.filter(is_context)),
+    )
 
 
-def _hash_table(grams: np.ndarray, values: np.ndarray) -> HashTable:
-    hashes = arrays.mix(grams)
-    order = np.argsort(hashes)
-    return HashTable(hashes[order], values[order].astype(np.float32))
+def _with_entries(table: HashTable, entries: pa.Table) -> HashTable:
+    hashes = np.concatenate([table.hashes, arrays.mix(entries["key"].to_numpy().view(np.uint64))])
+    values = np.concatenate([table.values, entries["value"].to_numpy()], dtype=np.float32)
+    order = np.argsort(hashes, kind="stable")
+    return HashTable(hashes[order], values[order])
 
 
 def _calibrate(unseen: DataFrame, models: dict[str, CharacterModel]) -> DataFrame:
     """Per language, its texts' median cross-entropy, their excess quantiles and their number."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for lang in models.keys() & set(pc.unique(batch["lang"]).to_pylist()):
-                own = batch.filter(pc.equal(batch["lang"], lang))
-                bits, lengths = _cross_entropies(own["text"], [models[lang]])
-                yield own["lang"], bits[0], lengths
+    def measure(batch: pa.RecordBatch, models: dict[str, CharacterModel]) -> Iterator[Columns]:
+        for lang in models.keys() & set(pc.unique(batch["lang"]).to_pylist()):
+            own = batch.filter(pc.equal(batch["lang"], lang))
+            bits, lengths = _cross_entropies(own["text"], [models[lang]])
+            yield own["lang"], bits[0], lengths
 
-    measured = map_text_stream(unseen, measure, "lang string, bits double, length long")
+    measured = _map_with_models(unseen, models, measure, "lang string, bits double, length long")
     measured = store(measured.where("length > 0"))
     usual = measured.groupBy("lang").agg(F.percentile_approx("bits", 0.5).alias("usual"))
     excess = F.expr(f"(bits - usual) * sqrt(least(length, {_STEADY_LENGTH}))")

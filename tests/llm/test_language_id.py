@@ -83,6 +83,16 @@ def test_a_model_cut_to_its_bound_is_still_a_distribution(spark):
         assert model.probabilities(successors).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_results_do_not_depend_on_how_many_grams_the_tasks_hold(spark):
+    rows = [(prose(it, 30, LANGUAGES[lang]), lang) for lang in LANGUAGES for it in range(40)]
+    texts = documents(spark, [None, "xq", *(prose("new", 20, it) for it in LANGUAGES.values())])
+    joined, whole = (
+        sorted(identify_languages(texts, fit_languages(labelled(spark, rows), most)).collect())
+        for most in (450, 2_000_000)
+    )
+    assert len(joined) == 5 and joined == whole
+
+
 def test_empty_tables(spark):
     assert fit_languages(labelled(spark, [])) == {}
     assert identify_languages(documents(spark, []), {}).collect() == []
