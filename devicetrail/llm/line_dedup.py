@@ -31,7 +31,7 @@ class LineSettings:
     ``recall`` is the chance that a pair exactly at the threshold becomes a candidate.
     """
 
-    shingle: int = 8
+    shingle: int = 5
     threshold: float = 0.8
     recall: float = 0.99
     most_hashes: int = 40

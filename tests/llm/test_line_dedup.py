@@ -10,7 +10,7 @@ from tests.llm.samples import by_id, components, documents, edited, prose, with_
 
 
 def similarity(one: str, other: str) -> float:
-    ours, theirs = ({it[at : at + 8] for at in range(max(len(it) - 7, 1))} for it in (one, other))
+    ours, theirs = ({it[at : at + 5] for at in range(max(len(it) - 4, 1))} for it in (one, other))
     return len(ours & theirs) / len(ours | theirs)
 
 
@@ -44,7 +44,7 @@ def test_odd_texts_and_rows_match_brute_force_without_python_in_any_plan(spark,
         return writer(rows)
 
     monkeypatch.setattr(DataFrame, "write", property(recording))
-    line, long, tie = prose("line", 60), prose("long", 20_000), "abcdefghijklmnopq"
+    line, long, tie = prose("line", 60), prose("long", 20_000), "abcdefghijklmn"
     wide = "".join(random.Random(0).choices("日本語の文章😀です", k=300))
     texts = [
         *(None, "", "\n \n\n", "ok\nok\nOK\n\nok", f"{line}\n{prose(1, 30)}\n{edited(line, 9)}\n"),
@@ -68,6 +68,14 @@ def test_chains_and_a_hot_family_match_brute_force(spark_at_scale):
     assert texts_by_id(remove_similar_lines(documents(spark_at_scale, texts))) == brute_force(texts)
 
 
+def test_short_lines_with_one_edit_are_removed(spark):
+    # Made-up lines, and copies of them damaged for the test.
+    short, longer = prose("short", 20)[:60], prose("longer", 30)[:100]
+    copies = f"{short[:30]}#{short[31:]}\n{longer[:50]}WORD{longer[54:]}"
+    rows = by_id(remove_similar_lines(documents(spark, [f"{short}\n{longer}", copies])))
+    assert (rows[0].removed, rows[1].removed) == ([], [0, 1])
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
 
