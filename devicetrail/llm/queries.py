@@ -82,9 +82,12 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the lines that go because they equal or resemble an earlier line."""
+    """Each document without the lines that equal or resemble an earlier line, and which went."""
     return remove_similar_lines(read_corpus_table(spark, data_dir)).select(
-        "doc_id", F.size("removed").alias("n_removed"), F.col("removed").alias("removed_lines")
+        "doc_id",
+        F.size("removed").alias("n_removed"),
+        F.col("removed").alias("removed_lines"),
+        "text",
     )
 
 

@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from devicetrail.llm import queries
 from devicetrail.llm.line_dedup import remove_similar_lines
 from devicetrail.llm.union_find import union_find
 from tests.llm.samples import by_id, components, documents, edited, prose, with_odd_rows
@@ -76,6 +77,12 @@ def test_short_lines_with_one_edit_are_removed(spark):
     assert (rows[0].removed, rows[1].removed) == ([], [0, 1])
 
 
+def test_the_query_returns_the_remaining_text(spark, tmp_path):
+    documents(spark, ["ka\nlo", "mi\nka\nren"]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.fuzzy_line_dedup(spark, str(tmp_path)).collect())
+    assert rows == [(0, 0, [], "ka\nlo"), (1, 1, [1], "mi\nren")]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
 
