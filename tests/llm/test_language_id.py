@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from devicetrail.llm import queries
+from devicetrail.llm import language_id, queries
 from devicetrail.llm.language_id import character_grams, fit_languages, identify_languages
 from tests.llm.samples import SYLLABLES, documents, prose, with_odd_rows
 
@@ -93,6 +93,21 @@ def test_results_do_not_depend_on_how_many_grams_the_tasks_hold(spark):
     assert len(joined) == 5 and joined == whole
 
 
+def test_only_grams_with_rare_contexts_are_joined(spark, monkeypatch):
+    rows = [("kalo miren " * 500, "aa"), (f"{prose(0, 50, LANGUAGES['bb'])} miren", "bb")]
+    models, asked = fit_languages(labelled(spark, rows), most_grams=150), []
+
+    def counting(keys, table, key):
+        asked.append(keys.count())
+        return keys.join(table, key)
+
+    monkeypatch.setattr(language_id, "join_shuffled", counting)
+    for text in ("kalo miren", "kalo miren strich xq"):
+        assert identify_languages(documents(spark, [text]), models).count() == 1
+    # Only the three grams that open a text, and their contexts, are rare in the first one.
+    assert asked[0] <= 5 < asked[1]
+
+
 def test_empty_tables(spark):
     assert fit_languages(labelled(spark, [])) == {}
     assert identify_languages(documents(spark, []), {}).collect() == []
