@@ -12,6 +12,8 @@ from devicetrail.jobs.log_store import INDEXES, LogStore, Revision, RunOutput
 from devicetrail.operators.lookup import has_failed
 from devicetrail.sinks.envelopes import RECORDS
 
+_ONE_TRIED_FIRST_IN = 1_000
+
 
 def backfill_capabilities(
     catalog: DataFrame, store: LogStore, capabilities: Sequence[str], run_no: int | None = None
@@ -24,28 +26,36 @@ def backfill_capabilities(
     """
     store.records.location.require()
     payloads = {log: log.payload_of(capabilities) for log in (access_log, forensic_log)}
-    values = {
-        name: F.when(has_failed(), F.get_json_object("payload", f"$.{name}")).otherwise(F.col(name))
-        for name in ("outcome", *with_device_id(capabilities))
-    }
-
-    def rewritten(records: DataFrame) -> DataFrame:
-        parts = []
+    names = ("outcome", *with_device_id(capabilities))
+    old = {name: f"_old{place}" for place, name in enumerate(names)}
+    values = {name: F.when(has_failed(), F.col(old[name])).otherwise(F.col(name)) for name in old}
+
+    def rewritten(records: DataFrame, *unwanted: str) -> DataFrame:
+        """The records with their ``new`` payload. Unwanted columns stay out of the lookup."""
+        parts, stored = [], F.struct(*records.drop(*unwanted).columns).alias("stored")
+        old_values = F.json_tuple("payload", *old).alias(*old.values())
         for log, payload in payloads.items():
             own = records.where(F.col("sourcetype") == log.SOURCETYPE)
-            opened = log.reopen_payloads(own.select("payload", F.struct("*").alias("stored")))
+            opened = log.reopen_payloads(own.select("payload", stored, old_values)).drop("payload")
             looked_up = lookup_parsed(opened, catalog, "device_agent", capabilities)
             parts.append(looked_up.withColumns(values).select("stored.*", payload.alias("new")))
         return DataFrame.union(*parts)
 
+    def changing_runs(records: DataFrame) -> list[int]:
+        return rewritten(records).where("new != payload").agg(F.collect_set("run_no")).first()[0]
+
     def prepare(progress: DataFrame) -> RunOutput:
-        records = rewritten(store.records.read_numbered())
-        (runs,) = records.where("new != payload").agg(F.collect_set("run_no")).first()
-        revised = records.where(F.col("run_no").isin(runs)).withColumn("payload", F.col("new"))
+        records, run = store.records.read_numbered(), F.col("run_no")
+        # One changed record settles its run. Only the other runs are compared record by record.
+        runs = changing_runs(records.where(F.xxhash64("position") % _ONE_TRIED_FIRST_IN == 0))
+        if unsettled := sorted(set(store.records.numbers()) - set(runs)):
+            runs += changing_runs(records.where(run.isin(unsettled)))
+        revised = rewritten(records.where(run.isin(runs)), "payload")
+        revised = revised.withColumnRenamed("new", "payload").select(records.columns)
         return RunOutput(
             store.records.read().limit(0).withColumn("route", F.lit(RECORDS)),
             lambda *_: progress.limit(0),
-            {RECORDS: Revision(runs, revised.drop("new"))},
+            {RECORDS: Revision(runs, revised)},
         )
 
     return store.run(INDEXES, prepare, run_no)

@@ -1,5 +1,7 @@
 """With a catalog too large to broadcast, each input row is still computed only once."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from devicetrail.jobs.access_log import migrate_access_log
 from devicetrail.jobs.log_store import LogStore
 from devicetrail.operators.attributes import HeaderSource, enrich_attributes
 from devicetrail.operators.lookup import lookup_headers
+from devicetrail.plans import joins
+from devicetrail.plans.scratch import materialize
 from devicetrail.reports.devices import version_changes
 from devicetrail.sources.tables import SCHEMAS
 from tests.samples import PHONE, access_line, at, frame, video_event
@@ -57,3 +61,21 @@ def test_the_hot_agent_is_still_split(spark_at_scale, catalog_path):
     looked_up = lookup_headers(rows, spark_at_scale.read.parquet(catalog_path))
     per_task = looked_up.groupBy(F.spark_partition_id(), "outcome").count()
     assert per_task.agg(F.max("count")).first()[0] < 400
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_rows_with_popular_keys_are_not_shuffled(spark, monkeypatch, how):
+    session, shuffled, salted_join = spark.newSession(), [], joins._salted_join
+    session.conf.set(joins.BROADCAST_SETTING, "1000")
+    keys = ["k0", "k1", "unknown", None] * 200 + [f"k{it}" for it in range(250, 350)]
+    rows = session.createDataFrame(list(enumerate(keys)), "id long, key string").coalesce(2)
+    lookup = materialize(session.range(400).selectExpr("'k' || id % 300 AS key", "id AS answer"))
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.count())
+        return salted_join(rows, *arguments)
+
+    monkeypatch.setattr(joins, "_salted_join", counting)
+    joined = joins.join_lookup(rows, lookup, "key", how, before_shuffle=materialize)
+    assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", how).collect())
+    assert shuffled == [100]

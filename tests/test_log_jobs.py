@@ -10,7 +10,7 @@ from devicetrail.catalog.maintenance import GrowingCatalog
 from devicetrail.catalog.rules import RuleSet, classify_agents
 from devicetrail.catalog.store import CatalogStore
 from devicetrail.filesystem import Location
-from devicetrail.jobs import forensic_log
+from devicetrail.jobs import forensic_log, log_backfill
 from devicetrail.jobs.access_log import migrate_access_log, retry_failed_lookups
 from devicetrail.jobs.forensic_log import ingest_forensic_log
 from devicetrail.jobs.lease import LEASE_SECONDS, AlreadyRunningError, exclusive
@@ -309,3 +309,20 @@ def test_a_stopped_and_repeated_backfill_equals_a_fresh_ingest(
     assert tuples(store.records.read()) == tuples(fresh.records.read())
     assert (positions(store), positions(store, FILES)) == ({"main": 2}, {"a.log": 1})
     assert not (tmp_path / "destination" / "runs" / f"run_no={run_no}" / "superseded").exists()
+
+
+def test_a_backfill_keeps_most_old_payloads_out_of_the_lookup(table, catalog, store, monkeypatch):
+    raw_log = table("access_log", [(it, "main", it, access_line()) for it in range(1, 5_001)])
+    migrate_access_log(raw_log, catalog, store, capabilities=["is_tablet"])
+    carried, lookup_parsed = [], log_backfill.lookup_parsed
+
+    def counting(rows, *arguments):
+        if "payload" in rows.schema.simpleString():
+            carried.append(rows.count())
+        return lookup_parsed(rows, *arguments)
+
+    monkeypatch.setattr(log_backfill, "lookup_parsed", counting)
+    backfill_capabilities(catalog, store, ["brand_name"])
+    payloads = [json.loads(row.payload) for row in store.records.read().collect()]
+    assert len(payloads) == 5_000 and sum(carried) < 100
+    assert all("brand_name" in it and "is_tablet" not in it for it in payloads)
