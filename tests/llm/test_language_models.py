@@ -52,6 +52,28 @@ def test_bits_are_counted_exactly_through_a_tree_of_merges(spark):
     assert states[:, :, 1].tolist() == [ones_and_zeros] * 5
 
 
+def test_a_context_that_many_events_share_is_looked_up_once(monkeypatch):
+    probed, halves = [], bit_predictors._halves
+
+    def counting(contexts, byte, bucket_bits):
+        probed.append(contexts.size)
+        return halves(contexts, byte, bucket_bits)
+
+    monkeypatch.setattr(bit_predictors, "_halves", counting)
+    events = np.unique(byte_events(pa.array([prose(0, 5_000)]))[0])
+    empty = bit_predictors.Table(np.zeros(16 << 10, np.uint16), np.zeros(1 << 10, np.uint32))
+    assert Mixer.untrained().code_lengths(empty, events) == pytest.approx(8 * math.log(2))
+    masks = bit_predictors.CONTEXT_MASKS | np.uint64(0xFF)
+    assert sum(probed) == sum(len(np.unique(events & mask)) for mask in masks)
+
+
+def test_the_events_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["", "a", prose(0, 30_000), "ab", " ", prose(1, 30_000), "abc d"]
+    events, offsets = byte_events(pa.array(texts))
+    for text, own in zip(texts, np.split(events, offsets[1:-1]), strict=True):
+        assert np.array_equal(own, byte_events(pa.array([text]))[0])
+
+
 def test_scores_do_not_depend_on_how_many_contexts_the_table_holds(spark_at_scale, monkeypatch):
     monkeypatch.setattr(context_mixing, "_BLOCK_BYTES", 8_000)
     monkeypatch.setattr(bit_predictors, "_BLOCKS_PER_SHARE", 3)
