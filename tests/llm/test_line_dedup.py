@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from devicetrail.llm import queries
+from devicetrail.llm import queries, tables
 from devicetrail.llm.line_dedup import remove_similar_lines
 from devicetrail.llm.union_find import union_find
 from tests.llm.samples import by_id, components, documents, edited, prose, with_odd_rows
@@ -77,6 +77,23 @@ def test_short_lines_with_one_edit_are_removed(spark):
     assert (rows[0].removed, rows[1].removed) == ([], [0, 1])
 
 
+def test_the_text_of_false_candidates_is_never_stored(spark, monkeypatch):
+    written, store_at = set(), tables._store_at
+
+    def recording(rows, path):
+        table = store_at(rows, path)
+        if "line" in table.columns:
+            written.update(row.line for row in table.select("line").collect())
+        return table
+
+    monkeypatch.setattr(tables, "_store_at", recording)
+    half_alike = [f"{prose('shared', 25)} {prose(it, 20)}" for it in range(30)]
+    alike = [prose("line", 60), edited(prose("line", 60), 9)]
+    rows = by_id(remove_similar_lines(documents(spark, [*half_alike, *alike])))
+    assert [doc_id for doc_id, row in rows.items() if row.removed] == [31]
+    assert written == set(alike)
+
+
 def test_the_query_returns_the_remaining_text(spark, tmp_path):
     documents(spark, ["ka\nlo", "mi\nka\nren"]).write.parquet(str(tmp_path / "documents.parquet"))
     rows = sorted(queries.fuzzy_line_dedup(spark, str(tmp_path)).collect())
