@@ -14,14 +14,13 @@ from devicetrail.llm.decontamination import benchmark_overlaps
 from devicetrail.llm.jaccard_join import jaccard_classes
 from devicetrail.llm.line_dedup import find_similar_lines, without_lines
 from devicetrail.llm.queries import packing_manifest, read_corpus_table
-from devicetrail.llm.tables import join_shuffled, store
+from devicetrail.llm.tables import join_shuffled, store, stored
 from devicetrail.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from ``labels`` rejects; one half rejects."""
-    model = fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return _without(docs, store(score_toxicity(docs, model).where("predicted = 1")))
+    return _without(docs, _toxic_ids(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,6 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+@stored
+def _toxic_ids(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return score_toxicity(docs, fit_toxicity(docs, labels)).where("predicted = 1").select("doc_id")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     kept = join_shuffled(one_row_per_id(docs), rejected.select("doc_id"), "doc_id", "left_anti")
     return kept.to(docs.schema)
