@@ -94,7 +94,7 @@ def test_results_do_not_depend_on_how_many_grams_the_tasks_hold(spark):
 
 
 def test_only_grams_with_rare_contexts_are_joined(spark, monkeypatch):
-    rows = [("kalo miren " * 500, "aa"), (f"{prose(0, 50, LANGUAGES['bb'])} miren", "bb")]
+    rows = [("kalo miren " * 500, "aa"), (f"{prose(0, 50, LANGUAGES['cc'])} miren", "cc")]
     models, asked = fit_languages(labelled(spark, rows), most_grams=150), []
 
     def counting(keys, table, key):
