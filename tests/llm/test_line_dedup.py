@@ -1,11 +1,12 @@
 import itertools
+import math
 import random
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from devicetrail.llm import queries, tables
-from devicetrail.llm.line_dedup import remove_similar_lines
+from devicetrail.llm import line_dedup, queries, tables
+from devicetrail.llm.line_dedup import LineSettings, remove_similar_lines
 from devicetrail.llm.union_find import union_find
 from tests.llm.samples import by_id, components, documents, edited, prose, with_odd_rows
 
@@ -94,6 +95,44 @@ def test_the_text_of_false_candidates_is_never_stored(spark, monkeypatch):
     assert written == set(alike)
 
 
+def test_lines_that_only_share_a_phrase_are_not_shingled_again(spark, monkeypatch):
+    sketched, sketch = set(), line_dedup._sketch
+
+    def recording(lines, shingle):
+        sketched.update(row.line for row in lines.collect())
+        return sketch(lines, shingle)
+
+    monkeypatch.setattr(line_dedup, "_sketch", recording)
+    # Made-up lines of random letters, ten of which begin with each phrase.
+    letters = tuple("abcdefghijklmnopqrstuvwxyz")
+    phrases = [prose(("phrase", it), 20, letters) for it in range(2_000)]
+    unrelated = [f"{phrases[it // 10]} {prose(it, 100, letters)}" for it in range(20_000)]
+    alike = [prose("line", 60), edited(prose("line", 60), 9)]
+    rows = by_id(remove_similar_lines(documents(spark, [*unrelated, *alike])))
+    assert [doc_id for doc_id, row in rows.items() if row.removed] == [20_001]
+    assert sketched == set(alike)
+
+
+def test_a_crowded_bucket_loses_none_of_its_near_copies(spark):
+    # A made-up line, and copies of it damaged for the test.
+    original = prose("crowd", 100)
+    variants = [edited(original, it % 100, seed=it) for it in range(1_200)]
+    rows = by_id(remove_similar_lines(documents(spark, [*variants, prose("apart", 100)])))
+    assert {doc_id for doc_id, row in rows.items() if not row.removed} == {0, 1_200}
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95, 1.0])
+def test_comparing_signatures_keeps_the_recall(threshold):
+    settings = LineSettings(threshold=threshold)
+    for filled in range(settings.banding.hashes + 1):
+        missed = sum(
+            math.comb(filled, it) * (1 - threshold) ** it * threshold ** (filled - it)
+            for it in range(settings.most_differing(filled) + 1, filled + 1)
+        )
+        assert missed <= 1e-6
+        assert settings.banding.recall(threshold) - missed >= settings.recall
+
+
 def test_the_query_returns_the_remaining_text(spark, tmp_path):
     documents(spark, ["ka\nlo", "mi\nka\nren"]).write.parquet(str(tmp_path / "documents.parquet"))
     rows = sorted(queries.fuzzy_line_dedup(spark, str(tmp_path)).collect())
