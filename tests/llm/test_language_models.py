@@ -98,6 +98,40 @@ def test_the_mixer_learns_from_every_byte_of_a_corpus_of_several_blocks(spark, m
     assert taught.value == sum(len(it.encode()) + 1 for it in texts) > 4_000_000
 
 
+def test_fitting_and_scoring_each_go_through_a_text_once(spark, monkeypatch):
+    made, events = spark.sparkContext.accumulator(0), bit_predictors._events
+
+    def counting(texts):
+        made.add(len(texts))
+        return events(texts)
+
+    monkeypatch.setattr(bit_predictors, "_events", counting)
+    texts = documents(spark, [prose(seed, 50) for seed in range(20)])
+    fitted = fit_context_model(texts, bucket_bits=10)
+    assert made.value == 20
+    assert len(score_texts(texts, fitted).collect()) == 20 and made.value == 40
+
+
+@pytest.mark.parametrize("slot_bits", [9, 21])
+def test_scores_equal_a_prediction_of_each_byte_with_any_number_of_frequent_events(
+    spark, model, monkeypatch, slot_bits
+):
+    monkeypatch.setattr(context_mixing, "_MOST_SLOT_BITS", slot_bits)
+    monkeypatch.setattr(context_mixing, "_BLOCK_BYTES", 20_000)
+    texts = ["", "\0" * 9, prose(0, 100), prose("unseen", 1_000), prose("unseen", 1_000)[::-1]]
+    scores = by_id(score_texts(documents(spark, texts), model))
+
+    rows = sorted(model.counts.contexts.collect())
+    keys, counts = (np.frombuffer(b"".join(row[it] for row in rows), np.int64) for it in (2, 3))
+    empty = bit_predictors.Table(np.zeros(16 << 10, np.uint16), np.zeros(1 << 10, np.uint32))
+    for doc_id, text in enumerate(texts):
+        events = byte_events(pa.array([text]))[0]
+        wanted = bit_predictors.missing_keys(empty, events)
+        states = bit_predictors._key_states(keys, counts, wanted)
+        nats = math.fsum(model.mixer.code_lengths(empty._replace(fetched=states), events))
+        assert scores[doc_id].score == pytest.approx(-nats / math.log(10), rel=1e-12)
+
+
 def test_the_bytes_after_any_context_are_a_distribution(model):
     for event in byte_events(pa.array(["kalo zz"]))[0]:
         successors = event & ~np.uint64(0xFF) | np.arange(256, dtype=np.uint64)
